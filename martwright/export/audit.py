@@ -42,12 +42,11 @@ def audit_marts(
     specs: Sequence[TableSpec], staged: Mapping[str, DataFrame], published: Mapping[str, DataFrame]
 ) -> dict[str, MartAudit]:
     """Check all staged marts in one query, which brings back one row of counts for each."""
-
-    def findings(spec: TableSpec) -> DataFrame:
-        old_rows = count_of(published[spec.name]) if spec.name in published else F.lit(0)
-        return audit_table(spec, staged).withColumn("old_rows", old_rows)
-
-    report = union_labelled({spec.name: findings(spec) for spec in specs}, "mart")
+    findings = {
+        spec.name: audit_table(spec, staged).withColumn("old_rows", count_of(published[spec.name]))
+        for spec in specs
+    }
+    report = union_labelled(findings, "mart")
     report = report.withColumn("verdict", count_verdict(F.col("old_rows"), F.col("row_count")))
     rows = report.select("mart", *MartAudit._fields).collect()
     return {mart: MartAudit(*figures) for mart, *figures in rows}

@@ -67,10 +67,7 @@ class ExportRun:
     def ingest(self) -> None:
         """Create what storage lacks, and add the pinned files that the raw layer lacks."""
         self.storage.target.prepare(self.source.specs)
-        for feed in self.source.feeds:
-            self.storage.raw.create_table(feed)
-        for feed in self.source.feeds:
-            self.storage.raw.ingest(feed, feed.urls(self.periods), self.source.locate, self.run_id)
+        self.storage.raw.ingest_source(self.source, self.periods, self.run_id)
 
     def stage(self) -> None:
         """Rebuild all marts from the whole raw layer into this run's staging folder.
@@ -84,7 +81,7 @@ class ExportRun:
     def check(self) -> None:
         """Raise ``PublishRefused`` unless every staged mart passes its count gates and rules."""
         specs = self.source.specs
-        self.audits = audit_marts(specs, self.staged, self.storage.target.published(specs))
+        self.audits = audit_marts(specs, self.staged, self.storage.published(specs))
         objections = [text for spec in specs for text in self.audits[spec.name].objections(spec)]
         if objections:
             raise PublishRefused(f"publish refused: {'; '.join(objections)}")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
-from martwright.export.definition import Feed
+from martwright.export.definition import Feed, Source
 from martwright.sources.contracts import ContractViolation
 from martwright.sources.folders import Folder, OwnedFolder
 from martwright.sources.journal import Journal
@@ -32,6 +32,11 @@ LOG_SCHEMA = """
 _SCHEMA_FILE = "_schema.ddl"
 
 
+def file_name(url: str) -> str:
+    """The last part of a URL, with which the rows of its file are stamped."""
+    return url.rpartition("/")[2]
+
+
 class IngestError(Exception):
     """A file was rejected. If it broke its column contract, ``column`` is the first offender."""
 
@@ -80,6 +85,13 @@ class RawLayer:
         elif folder.read_text(_SCHEMA_FILE) != schema:
             raise ValueError(f"raw table {feed.table} was filled under another column contract")
 
+    def ingest_source(self, source: Source, periods: Sequence[str], run_id: str | None = None) -> None:
+        """Create all of a source's tables, and then ingest each one's files for the periods."""
+        for feed in source.feeds:
+            self.create_table(feed)
+        for feed in source.feeds:
+            self.ingest(feed, feed.urls(periods), source.locate, run_id)
+
     def ingest(
         self,
         feed: Feed,
@@ -116,7 +128,7 @@ class RawLayer:
     def store(self, feed: Feed, url: str, locate: Callable[[str], str] = str) -> StoredFile:
         """Convert and check one file in a single pass, stamping its rows with its name."""
         folder = (self.folder / feed.table).new_folder("file")
-        stamp = {} if feed.is_lookup else {SOURCE_FILE: F.lit(url.rpartition("/")[2])}
+        stamp = {} if feed.is_lookup else {SOURCE_FILE: F.lit(file_name(url))}
         try:
             delivered = feed.read(self.spark, locate(url))
             row_count = feed.contract.copy(delivered, (folder / "rows").path, stamp)

@@ -1,11 +1,15 @@
 """The layers that an export keeps between runs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.sql import DataFrame
+
 from martwright.export.ledger import RunLedger
 from martwright.export.raw import RawLayer
 from martwright.export.targets import DatabaseTarget, FileTarget, ServingTarget
+from martwright.operators.constraints import TableSpec
 from martwright.sources.catalog import Namespace
 from martwright.sources.folders import Folder
 from martwright.sources.jdbc import Database
@@ -48,6 +52,14 @@ class ExportStorage:
             ledger=RunLedger(folder / "ledger"),
         )
 
+    def published(self, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
+        """The marts that readers get now, by name. Those never published are empty."""
+        served = self.target.published(specs)
+        return {
+            spec.name: served[spec.name] if spec.name in served else spec.empty(self.raw.spark)
+            for spec in specs
+        }
+
     def unused_folders(self) -> list[str]:
         """Folders that nothing reads any more, provided that no export is running."""
         published = self.target.store.expired() if isinstance(self.target, FileTarget) else []

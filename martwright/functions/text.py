@@ -29,18 +29,17 @@ def json_document(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def parse_json(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is valid JSON.
+def json_integers(text: Column, keys: Iterable[str]) -> Column:
+    """A struct of the integers that a JSON object holds under exactly those keys.
 
-    Spark's parser ignores whatever follows the first value, so the text is parsed inside an array
-    that must go on with an end marker.
+    A key that is absent or holds anything else gives null, and so do all if the text is not valid
+    JSON. Spark's parser keeps what it read before an error and ignores what follows a value, so the
+    text is parsed inside an object that must go on to an end marker.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    is_whole = F.try_variant_get(framed, "$[1]", "string") == "end"
-    return F.when(is_whole, F.try_variant_get(framed, "$[0]", "variant"))
-
-
-def json_integer(document: Column, key: str) -> Column:
-    """The integer that a parsed JSON object holds under ``key``; null for anything else."""
-    value = F.try_variant_get(document, f'$["{key}"]', "variant")
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    fields = ", ".join(f"`{key}`: bigint" for key in keys)
+    framed = F.from_json(
+        F.concat(F.lit('{"document":'), text, F.lit(',"is_whole":true}')),
+        f"document struct<{fields}>, is_whole boolean",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return F.when(framed["is_whole"], framed["document"])

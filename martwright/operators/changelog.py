@@ -75,20 +75,22 @@ def merge_changes(
     """
     base = store.current()
     table = base[spec.name]
-    checked = check_values(_pending(base, spec, changes, defaults), spec, base)
-    judged = materialize(_check_targets(checked, spec, table))
-    judged = _reject_after_delete(_reject_whole_requests(judged), spec)
-    inserted = _new_rows(judged, spec, table)
-    edits = judged.where(F.col("reason").isNull() & (F.col("op") != INSERT))
-    merged = apply_edits(table, spec, fold_edits(as_edits(edits, spec), spec))
+    checked = materialize(check_values(_pending(base, spec, changes, defaults), spec, base))
+    inserts = _reject_whole_requests(checked.where(F.col("op") == INSERT))
+    edits = checked.where(F.col("op") != INSERT)
+    inserted = _new_rows(inserts, spec, table)
+    # Edits of unknown or deleted rows change nothing anyway, and are only told apart for the report.
+    folded = fold_edits(as_edits(edits.where(F.col("reason").isNull()), spec), spec)
+    outcomes = _outcomes(inserts).unionByName(_outcomes(_reject_lost_edits(edits, spec, table)))
     written = store.write(
         {
-            spec.name: merged.unionByName(inserted.drop("change_id")),
-            _outcomes_table(spec): _outcomes(judged),
+            spec.name: apply_edits(table, spec, folded).unionByName(inserted.drop("change_id")),
+            _outcomes_table(spec): outcomes,
         }
     )
     after = store.commit(base, {**appended(base, written), spec.name: written[spec.name]})
-    return Applied(after[spec.name], inserted, _rejected(judged))
+    rejected = _rejected(written[_outcomes_table(spec)].read(store.spark))
+    return Applied(after[spec.name], inserted, rejected)
 
 
 def check_values(changes: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -157,25 +159,18 @@ def _pending(
     )
 
 
-def _check_targets(changes: DataFrame, spec: TableSpec, table: DataFrame) -> DataFrame:
-    rows = table.select(*spec.key, F.lit(True).alias("_found"))
-    is_lost = F.col("op").isin(UPDATE, DELETE) & F.col("_found").isNull()
-    return _reject(join_lookup(changes, rows, spec.key), is_lost, "unknown row").drop("_found")
-
+def _reject_whole_requests(inserts: DataFrame) -> DataFrame:
+    spoiled = inserts.where(F.col("reason").isNotNull()).select("mutation_id").distinct()
+    joined = join_lookup(inserts, spoiled.withColumn("_spoiled", F.lit(True)), ["mutation_id"])
+    return _reject(joined, F.col("_spoiled"), "another row of the request is invalid")
 
-def _reject_whole_requests(changes: DataFrame) -> DataFrame:
-    is_insert = F.col("op") == INSERT
-    spoiled = changes.where(is_insert & F.col("reason").isNotNull()).select("mutation_id").distinct()
-    joined = join_lookup(changes, spoiled.withColumn("_spoiled", F.lit(True)), ["mutation_id"])
-    reason = "another row of the request is invalid"
-    return _reject(joined, is_insert & F.col("_spoiled"), reason).drop("_spoiled")
 
-
-def _reject_after_delete(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    deletes = changes.where(F.col("op") == DELETE).groupBy(*spec.key)
-    joined = join_lookup(changes, deletes.agg(F.min("change_id").alias("_deleted_by")), spec.key)
-    is_late = (F.col("op") != INSERT) & (F.col("change_id") > F.col("_deleted_by"))
-    return _reject(joined, is_late, "row already deleted").drop("_deleted_by")
+def _reject_lost_edits(edits: DataFrame, spec: TableSpec, table: DataFrame) -> DataFrame:
+    first_delete = F.min(F.when(F.col("op") == DELETE, F.col("change_id"))).alias("_deleted_by")
+    rows = table.select(*spec.key, F.lit(True).alias("_found"))
+    targets = edits.groupBy(*spec.key).agg(first_delete).join(rows, list(spec.key))
+    joined = _reject(join_lookup(edits, targets, spec.key), F.col("_found").isNull(), "unknown row")
+    return _reject(joined, F.col("change_id") > F.col("_deleted_by"), "row already deleted")
 
 
 def _reject(changes: DataFrame, condition: Column, reason: str) -> DataFrame:

@@ -25,9 +25,3 @@ def scalar_of(frame: DataFrame, measure: Column) -> Column:
 def count_of(frame: DataFrame) -> Column:
     """A frame's number of rows, as a scalar subquery."""
     return scalar_of(frame, F.count("*"))
-
-
-def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per table: its name under ``label``, and its ``row_count``."""
-    counts = {name: frame.agg(F.count("*").alias("row_count")) for name, frame in tables.items()}
-    return union_labelled(counts, label)

@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.logic import none_null
 from martwright.operators.combine import count_of
-from martwright.operators.skew import without_keys
+from martwright.operators.skew import join_lookup, without_keys
+from martwright.sources.literals import empty_frame
+from martwright.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,10 @@ class TableSpec:
         """All columns that need a value, the key included."""
         return [*self.key, *self.not_null]
 
-    @property
-    def schema(self) -> str:
-        """The columns as a Spark schema string."""
-        return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows."""
+        columns = (f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
+        return empty_frame(spark, ", ".join(columns))
 
     def conform(self, frame: DataFrame) -> DataFrame:
         """Exactly the declared columns, found by name and given their declared types."""
@@ -98,6 +100,17 @@ def repeated_keys(
     )
 
 
+def possible_repeats(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is repeated, and hardly any others: a cheap first step for wide keys.
+
+    Only a hash of each key is shuffled to find them. A collision lets a few rows too many through,
+    which ``repeated_keys`` then tells apart.
+    """
+    hashed = frame.where(none_null(key)).withColumn("_key_hash", F.xxhash64(*key))
+    repeated = materialize(repeated_keys(hashed, ["_key_hash"]).select("_key_hash"))
+    return join_lookup(hashed, repeated, ["_key_hash"], "left_semi").drop("_key_hash")
+
+
 def missing_parents(child: DataFrame, parent: DataFrame, foreign_key: ForeignKey) -> DataFrame:
     """Each ``missing_id`` that the parent lacks, with the number of ``child_rows`` that use it.
 

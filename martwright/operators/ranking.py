@@ -1,11 +1,13 @@
 """Order, limit and number rows without pulling a table or a hot group through one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import find_hot_keys, hot_key_rows
+from martwright.operators.combine import union_all
+from martwright.operators.skew import find_hot_keys
 from martwright.sources.scratch import materialize
 
 POSITION = "position"
@@ -13,6 +15,19 @@ POSITION = "position"
 _ROW_BITS = 33
 
 
+@dataclass(frozen=True)
+class RankedGroups:
+    """Numbered rows. Those of ordinary groups lie together by group; those of hot ones are spread."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+
+    @property
+    def parts(self) -> list[DataFrame]:
+        """The frames that hold rows. Grouping each on its own spares the ordinary ones a shuffle."""
+        return [self.ordinary] if self.hot is None else [self.ordinary, self.hot]
+
+
 def ascending(column: str) -> Column:
     """A rising sort key with nulls last, as in the serving database (Spark puts them first)."""
     return F.asc_nulls_last(column)
@@ -35,12 +50,9 @@ def top_rows(frame: DataFrame, order: Sequence[Column], limit: int) -> DataFrame
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str = POSITION) -> DataFrame:
     """Number all rows from 1 in that order, without gaps, in as many tasks as the sort takes.
 
-    The sort gives each partition a range of the order. Rows are numbered within their partition,
-    and the sizes of the partitions before it are added. The sorted rows are written out first,
-    since a second sort might choose other ranges.
+    Rows are numbered within their range of the sort, and the sizes of the ranges before are added.
     """
-    ranged = materialize(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_range", F.shiftright("_id", _ROW_BITS))
+    ranged = _sorted_ranges(frame, order)
     # One row per partition of the sort, which bounds both the window and the broadcast.
     ranges = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
     last_position = F.sum("rows").over(Window.orderBy("_range"))
@@ -50,72 +62,82 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str = POSITION)
     )
 
 
-def number_within(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = POSITION
-) -> DataFrame:
-    """Number each group's rows from 1 in that order, however large a group is.
+def with_previous(frame: DataFrame, order: Sequence[Column], copied: Mapping[str, str]) -> DataFrame:
+    """Give every row the nearest non-null values before it, in one order over the whole frame.
 
-    Ordinary groups go through a window. Hot groups are numbered together by a distributed sort,
-    and each is then shifted to start at 1.
+    ``copied`` maps each new column to the column it is taken from. Each range of the sort looks back
+    within itself, and falls back on what the ranges before it ended with.
     """
-    hot = find_hot_keys(frame, group)
-    if not hot:
-        return number_within_small_groups(frame, group, order, name)
-    numbered = number_rows(frame.where(hot.matches), [*map(F.col, group), *order], name)
-    numbered = numbered.withColumn("_group", F.struct(*group))
-    # One row per hot key, of which there are MAX_HOT_KEYS at most.
-    starts = numbered.groupBy("_group").agg((F.min(name) - 1).alias("_before"))
+
+    def nearest(column: str, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
+
+    def final(column: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_id")))
+
+    ranged = _sorted_ranges(frame, order)
+    # One row per partition of the sort, which bounds both the window and the broadcast.
+    ends = ranged.groupBy("_range").agg(*(final(old).alias(new) for new, old in copied.items()))
+    carried = F.struct(*(nearest(new, Window.orderBy("_range")).alias(new) for new in copied))
+    in_range = Window.partitionBy("_range").orderBy("_id")
     return (
-        numbered.join(F.broadcast(starts), "_group")
-        .select(*frame.columns, (F.col(name) - F.col("_before")).alias(name))
-        .unionByName(number_within_small_groups(frame.where(~hot.matches), group, order, name))
+        ranged.withColumns({new: nearest(old, in_range) for new, old in copied.items()})
+        .join(F.broadcast(ends.select("_range", carried.alias("_carried"))), "_range")
+        .withColumns({new: F.coalesce(new, F.col("_carried")[new]) for new in copied})
+        .drop("_range", "_id", "_carried")
     )
 
 
-def number_within_small_groups(
+def number_within(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = POSITION
 ) -> DataFrame:
-    """``number_within`` for groups that are known to fit one task each."""
-    window = Window.partitionBy(*group).orderBy(*order)
-    return frame.withColumn(name, F.row_number().over(window).cast("bigint"))
+    """Number each group's rows from 1 in that order, however large a group is."""
+    return union_all(rank_groups(frame, group, order, name).parts)
 
 
-def top_within(
+def rank_groups(
     frame: DataFrame,
     group: Sequence[str],
     order: Sequence[Column],
-    limit: int,
     name: str = POSITION,
-) -> DataFrame:
-    """Each group's first ``limit`` rows in that order, numbered from 1.
-
-    For limits up to its threshold Spark cuts every group down before the shuffle, so a hot group
-    sends only ``limit`` rows from each partition. Larger limits take the route for hot groups.
+    limit: int | None = None,
+    bounded: bool = False,
+) -> RankedGroups:
+    """Number each group's rows from 1 in that order, keeping the first ``limit`` if one is given.
+
+    Ordinary groups go through a window. Hot groups are numbered together by a distributed sort, and
+    each is then shifted to start at 1. Nobody looks for hot groups if the groups are known to be
+    ``bounded``, or if the limit is so low that Spark cuts them down before its shuffle.
     """
     threshold = int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if limit > threshold:
-        return number_within(frame, group, order, name).where(F.col(name) <= limit)
-    ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
+    may_be_hot = not bounded and (limit is None or limit > threshold)
+    hot = find_hot_keys(frame, group) if may_be_hot else None
+    is_wanted = F.lit(True) if limit is None else F.col(name) <= limit
+    ordinary = (
+        (frame.where(~hot.matches) if hot else frame)
+        .withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        .where(is_wanted)
+        .withColumn(name, F.col(name).cast("bigint"))
+    )
+    if not hot:
+        return RankedGroups(ordinary)
+    numbered = number_rows(frame.where(hot.matches), [*map(F.col, group), *order], name)
+    numbered = numbered.withColumn("_group", F.struct(*group))
+    # One row per hot key, of which there are MAX_HOT_KEYS at most.
+    starts = numbered.groupBy("_group").agg((F.min(name) - 1).alias("_before"))
+    shifted = numbered.join(F.broadcast(starts), "_group").select(
+        *frame.columns, (F.col(name) - F.col("_before")).alias(name)
+    )
+    return RankedGroups(ordinary, shifted.where(is_wanted))
 
 
-def with_previous(
-    frame: DataFrame, order: Sequence[Column], copied: Mapping[str, str]
-) -> DataFrame:
-    """Give every row values of the row just before it in one order over the whole frame.
+def _sorted_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows with an ``_id`` that rises with the order, and is consecutive within each ``_range``.
 
-    ``copied`` maps each new column to the column it is taken from; the first row gets nulls. The
-    order is cut into equal blocks, and each block's last row is lent to the next block.
+    Ties are settled by the partition that a row came from, so that even a mass of equal rows fills
+    many ranges. The result is written out, since a second sort might choose other ranges.
     """
-    numbered = number_rows(frame, order, "_position")
-    block_rows = hot_key_rows(frame.sparkSession)
-    own_block = F.expr(f"_position div {block_rows}")
-    next_rows_block = F.expr(f"(_position + 1) div {block_rows}")
-    window = Window.partitionBy("_block").orderBy("_position")
-    blocks = F.array_distinct(F.array(own_block, next_rows_block))
-    return (
-        numbered.withColumn("_block", F.explode(blocks))
-        .withColumns({name: F.lag(source).over(window) for name, source in copied.items()})
-        .where(F.col("_block") == own_block)
-        .drop("_block", "_position")
-    )
+    in_order = frame.withColumn("_id", F.spark_partition_id()).orderBy(*order, "_id")
+    ranged = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    return ranged.withColumn("_range", F.shiftright("_id", _ROW_BITS))

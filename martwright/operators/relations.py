@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.logic import none_null
-from martwright.operators.combine import scalar_of
-from martwright.operators.ranking import number_within, number_within_small_groups, top_within
+from martwright.operators.combine import scalar_of, union_all
+from martwright.operators.ranking import RankedGroups, rank_groups
 from martwright.operators.skew import join_lookup
 
 DEFAULT_PAGE_ROWS = 10_000
@@ -83,12 +83,15 @@ def nest_many(
     page in many tasks, and only the finished pages are joined up. Without a limit the list must
     still fit one row in the end; where it might not, use ``nest_pages``.
     """
-    pages = _pages(_ranked(related, link, order, limit, offset), link, fields, DEFAULT_PAGE_ROWS)
-    lists = pages.groupBy(*link.keys).agg(
-        F.flatten(_collect_in_order("_page", F.col("_nested"))).alias("_nested")
-    )
+    ranked = _ranked(related, link, order, limit, offset)
+    items = _collect_in_order("_rank", F.struct(*fields))
+    lists = ranked.ordinary.groupBy(*link.keys).agg(items.alias("_nested"))
+    if ranked.hot is not None:
+        pages = _pages(ranked.hot, link, fields, DEFAULT_PAGE_ROWS)
+        joined_up = F.flatten(_collect_in_order("_page", F.col("_nested")))
+        lists = lists.unionByName(pages.groupBy(*link.keys).agg(joined_up.alias("_nested")))
     joined = _attach(rows, lists, link)
-    return joined.withColumn(link.name, F.coalesce("_nested", F.array())).drop("_nested")
+    return joined.withColumn(link.name, _nested_or(F.array())).drop("_nested")
 
 
 def nest_pages(
@@ -103,11 +106,12 @@ def nest_pages(
 
     No list outgrows a page, however many rows share a key. A row without any has one empty page.
     """
-    pages = _pages(_ranked(related, link, order), link, fields, page_rows)
+    ranked = _ranked(related, link, order)
+    pages = union_all(_pages(part, link, fields, page_rows) for part in ranked.parts)
     return (
         _attach(rows, pages, link)
         .withColumn("page", F.coalesce("_page", F.lit(1)))
-        .withColumn(link.name, F.coalesce("_nested", F.array()))
+        .withColumn(link.name, _nested_or(F.array()))
         .drop("_page", "_nested")
     )
 
@@ -129,10 +133,10 @@ def nest_aggregate(
     if limit is None and not offset:
         chosen = _keyed_related(related, link)
     else:
-        chosen = _ranked(related, link, order, limit, offset)
+        chosen = union_all(_ranked(related, link, order, limit, offset).parts)
     joined = _attach(rows, chosen.groupBy(*link.keys).agg(summary.alias("_nested")), link)
     over_nothing = scalar_of(related.limit(0), summary)
-    return joined.withColumn(link.name, F.coalesce("_nested", over_nothing)).drop("_nested")
+    return joined.withColumn(link.name, _nested_or(over_nothing)).drop("_nested")
 
 
 def filter_related(rows: DataFrame, related: DataFrame, link: Link) -> DataFrame:
@@ -151,23 +155,28 @@ def _attach(rows: DataFrame, per_key: DataFrame, link: Link, how: str = "left")
     return join_lookup(keyed, per_key, link.keys, how).drop(*link.keys)
 
 
+def _nested_or(default: Column) -> Column:
+    # Unlike coalesce, this leaves the type nullable, which Arrow needs inside an object that is null.
+    return F.when(F.col("_nested").isNull(), default).otherwise(F.col("_nested"))
+
+
 def _ranked(
     related: DataFrame,
     link: Link,
     order: Sequence[Column],
     limit: int | None = None,
     offset: int = 0,
-) -> DataFrame:
+) -> RankedGroups:
     """The wanted slice of every key's related rows, each with its ``_rank``."""
-    keyed = _keyed_related(related, link)
-    order = order or [F.col(link.keys[0])]
-    if limit is not None:
-        ranked = top_within(keyed, link.keys, order, offset + limit, "_rank")
-    elif link.bounded:
-        ranked = number_within_small_groups(keyed, link.keys, order, "_rank")
-    else:
-        ranked = number_within(keyed, link.keys, order, "_rank")
-    return ranked.where(F.col("_rank") > offset) if offset else ranked
+    ranked = rank_groups(
+        _keyed_related(related, link),
+        link.keys,
+        order or [F.col(link.keys[0])],
+        "_rank",
+        limit=None if limit is None else offset + limit,
+        bounded=link.bounded,
+    )
+    return RankedGroups(*(part.where(F.col("_rank") > offset) for part in ranked.parts))
 
 
 def _pages(ranked: DataFrame, link: Link, fields: Sequence[str], page_rows: int) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
@@ -41,16 +41,11 @@ def is_small(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Count rows per key in one pre-aggregated pass over the key columns. Small frames skip it."""
     if is_small(frame):
         return HotKeys(columns)
-    limit = hot_key_rows(frame.sparkSession)
+    limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hottest = (
         frame.groupBy(F.xxhash64(*columns).alias("key_hash"))
         .agg(F.count("*").alias("rows"))

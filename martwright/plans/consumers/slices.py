@@ -61,6 +61,7 @@ def answer_read(tables: Mapping[str, DataFrame], caller: Caller, read: Read) ->
 
 def standing_reads() -> dict[str, tuple[Caller, Read]]:
     """The reads that the known applications make, and some that they must never get an answer to."""
+    is_high_revenue = F.col("total_revenue") > HIGH_REVENUE
     most_revenue = [descending("total_revenue"), ascending("zone_id"), ascending("day")]
     busiest_days = Read(
         "zone_daily_stats",
@@ -77,6 +78,7 @@ def standing_reads() -> dict[str, tuple[Caller, Read]]:
     top_days = Read(
         "zone_daily_stats",
         ["day", "total_revenue"],
+        where=is_high_revenue,
         nested=[Read("taxi_zone", ["zone_name", "borough"])],
         order=most_revenue,
         limit=3,
@@ -84,7 +86,7 @@ def standing_reads() -> dict[str, tuple[Caller, Read]]:
     high_revenue_zones = Read(
         "taxi_zones",
         ["zone_id", "zone_name"],
-        having=[Read("zone_daily_stats", where=F.col("total_revenue") > HIGH_REVENUE)],
+        having=[Read("zone_daily_stats", where=is_high_revenue)],
     )
     zone_list = Read(
         "taxi_zones",

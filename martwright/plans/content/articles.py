@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.constraints import ForeignKey, TableSpec
 from martwright.operators.ranking import ascending, descending, number_rows
 from martwright.operators.relations import Link, filter_related, nest_many, nest_one, nest_pages
+from martwright.operators.skew import join_lookup
 from martwright.operators.views import define_view
 from martwright.sources.tables import read_table, table_path
 
@@ -27,7 +28,7 @@ AUTHOR_BY_NAME = Link("author", {"author_name": "name"})
 ARTICLES_OF_AUTHOR = Link("articles", {"id": "author_id"})
 
 PUBLISHED_VIEW = "published_articles"
-# A plain join of two tables, so adaptive execution splits a prolific author's partition.
+# The view as it is saved. It is a plain join, so adaptive execution splits a prolific author's rows.
 _PUBLISHED_SELECT = """
     SELECT article.id, title, created_at, author_id, author.name AS author_name
     FROM {articles} AS article JOIN {authors} AS author ON author_id = author.id
@@ -42,7 +43,9 @@ def newest_article_first() -> list[Column]:
 
 def published_articles(articles: DataFrame, authors: DataFrame) -> DataFrame:
     """The rows of the view: published articles that have an author, with ``author_name``."""
-    return articles.sparkSession.sql(_PUBLISHED_SELECT, articles=articles, authors=authors)
+    names = authors.select(F.col("id").alias("author_id"), F.col("name").alias("author_name"))
+    named = join_lookup(articles.where(F.col("is_published")), names, ["author_id"], "inner")
+    return named.select("id", "title", "created_at", "author_id", "author_name")
 
 
 def authors_with_articles(spark: SparkSession, sf_dir: str) -> DataFrame:

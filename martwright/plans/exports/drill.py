@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_concurrently
 from martwright.export import ExportRun, ExportStorage, Source, run_export
+from martwright.export.raw import LoggedFile
 from martwright.operators.combine import union_labelled
 from martwright.plans.taxi.marts import TAXI_SOURCE
 from martwright.plans.taxi.source import PINNED_MONTHS, ZONE_CONTRACT, ZONE_FEED, trip_urls
 from martwright.sources.catalog import Namespace
 from martwright.sources.jdbc import Database
 from martwright.sources.landing import LandingZone
-from martwright.sources.literals import empty_frame
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import read_table
 
@@ -26,8 +26,7 @@ class Aftermath:
 
     run: ExportRun
     raw: Mapping[str, DataFrame]
-    ingest_log: DataFrame
-    ledger: DataFrame
+    logged_files: Sequence[LoggedFile]
     published: Mapping[str, DataFrame]
 
 
@@ -45,14 +44,9 @@ class Drill:
         return self.note(run_export(self.source, periods, self.storage))
 
     def note(self, run: ExportRun) -> Aftermath:
-        """Add what storage holds now to the history. Marts never published show as empty."""
-        specs, raw = self.source.specs, self.storage.raw
-        published = dict(self.storage.target.published(specs))
-        for spec in specs:
-            if spec.name not in published:
-                published[spec.name] = empty_frame(raw.spark, spec.schema)
-        ledger = self.storage.ledger.runs()
-        self.history.append(Aftermath(run, raw.tables(), raw.log_table(), ledger, published))
+        """Add what storage holds now to the history."""
+        raw, published = self.storage.raw, self.storage.published(self.source.specs)
+        self.history.append(Aftermath(run, raw.tables(), raw.logged_files(), published))
         return self.history[-1]
 
     def report(self, rows_per_run: Sequence[DataFrame]) -> DataFrame:
@@ -61,12 +55,12 @@ class Drill:
             run_no: rows.withColumn("run_id", F.lit(after.run.run_id))
             for run_no, (after, rows) in enumerate(zip(self.history, rows_per_run, strict=True), 1)
         }
-        return union_labelled(numbered, "run_no").join(self.history[-1].ledger, "run_id")
+        return union_labelled(numbered, "run_no").join(self.storage.ledger.runs(), "run_id")
 
-    def figures(self, **columns: Column) -> DataFrame:
-        """One row made of scalar subqueries."""
+    def figures(self, **counts: Column | int) -> DataFrame:
+        """One row of counts, each a number or a scalar subquery."""
         one_row = self.storage.raw.spark.range(1, numPartitions=1)
-        return one_row.select([column.alias(name) for name, column in columns.items()])
+        return one_row.select([F.lit(n).cast("bigint").alias(name) for name, n in counts.items()])
 
 
 @contextmanager

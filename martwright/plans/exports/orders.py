@@ -14,7 +14,6 @@ from martwright.operators.constraints import TableSpec
 from martwright.operators.skew import join_lookup
 from martwright.plans.exports.drill import empty_drill
 from martwright.sources.contracts import ColumnContract, ContractColumn
-from martwright.sources.literals import empty_frame
 from martwright.sources.tables import read_table
 
 CUSTOMER_FEED = Feed(
@@ -76,7 +75,7 @@ def export_second_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     year = F.lpad(F.year("o_orderdate").cast("string"), 4, "0")
     years = sorted(row[0] for row in orders.select(year).dropna().distinct().collect())
     if not years:
-        return empty_frame(spark, SEGMENT_DAILY_STATS.schema)
+        return SEGMENT_DAILY_STATS.empty(spark)
     order_url = F.replace(F.lit(ORDER_FEED.url), F.lit(PERIOD_PLACEHOLDER), year)
     with empty_drill(spark, ORDER_SOURCE) as drill:
         addressed = orders.withColumn("url", order_url)

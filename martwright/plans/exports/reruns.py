@@ -17,20 +17,21 @@ from martwright.sources.scratch import scratch_folder
 
 def export_cached_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export twice, the second time with the source out of reach. Nothing is reread or doubled."""
+    figures = []
     with taxi_drill(spark, sf_dir) as drill:
-        drill.export(PINNED_MONTHS)
-        drill.landing.withdraw(file.source_url for file in drill.storage.raw.logged_files())
-        drill.export(PINNED_MONTHS)
-    figures = [
-        drill.figures(
-            files_ingested=count_of(after.ingest_log.where(F.col("run_id") == after.run.run_id)),
-            raw_trips=count_of(after.raw["trips"]),
-            ledger_rows=count_of(after.ledger),
-            zone_days=count_of(after.published["zone_daily_stats"]),
-            payment_days=count_of(after.published["payment_daily_stats"]),
-        )
-        for after in drill.history
-    ]
+        for _ in range(2):
+            after = drill.export(PINNED_MONTHS)
+            drill.landing.withdraw(file.source_url for file in after.logged_files)
+            new_files = [file for file in after.logged_files if file.run_id == after.run.run_id]
+            figures.append(
+                drill.figures(
+                    files_ingested=len(new_files),
+                    raw_trips=count_of(after.raw["trips"]),
+                    ledger_rows=drill.storage.ledger.runs().count(),
+                    zone_days=count_of(after.published["zone_daily_stats"]),
+                    payment_days=count_of(after.published["payment_daily_stats"]),
+                )
+            )
     return drill.report(figures).select("run_no", "status", *figures[0].columns)
 
 
@@ -74,7 +75,7 @@ def export_short_file(spark: SparkSession, sf_dir: str) -> DataFrame:
             drill.export(months)
     figures = [
         drill.figures(
-            logged_files=count_of(after.ingest_log),
+            logged_files=len(after.logged_files),
             raw_trips=count_of(after.raw["trips"]),
             zone_days=count_of(after.published["zone_daily_stats"]),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.export.ledger import SUCCESS, fold_runs
 from martwright.functions.temporal import elapsed_seconds, instant, utc_day
-from martwright.functions.text import json_integer, parse_json
+from martwright.functions.text import json_integers
 from martwright.operators.gates import lost_over_half
 from martwright.operators.ranking import POSITION, ascending, descending, top_rows, with_previous
 from martwright.plans.taxi.marts import TAXI_SOURCE
@@ -59,23 +59,31 @@ def runs_in_window(
 
 def row_drops(runs: DataFrame, marts: Sequence[str]) -> DataFrame:
     """Successful runs that loaded under half the rows of the last success that counted that mart."""
-    successes = runs.where(F.col("status") == SUCCESS).select(
-        "run_id", "started_at", parse_json(F.col("rows_loaded")).alias("counts")
+
+    def load(mart: str) -> Column:
+        rows = F.col("counts")[mart]
+        return F.when(rows.isNotNull(), F.struct("run_id", rows.alias("rows")))
+
+    def comparison(mart: str) -> Column:
+        return F.struct(
+            F.lit(mart).alias("mart"),
+            "started_at",
+            F.col(f"old_{mart}.run_id").alias("previous_run_id"),
+            F.col(f"old_{mart}.rows").alias("old_rows"),
+            F.col(f"new_{mart}.rows").alias("new_rows"),
+        )
+
+    loads = (
+        runs.where(F.col("status") == SUCCESS)
+        .withColumn("counts", json_integers(F.col("rows_loaded"), marts))
+        .select("run_id", "started_at", *(load(mart).alias(f"new_{mart}") for mart in marts))
     )
-    entries = [
-        F.struct(F.lit(mart).alias("mart"), json_integer(F.col("counts"), mart).alias("new_rows"))
-        for mart in marts
-    ]
-    counts = successes.select("run_id", "started_at", F.inline(F.array(*entries)))
-    paired = with_previous(
-        counts.where(F.col("new_rows").isNotNull()),
-        order=[F.col("mart"), F.col("started_at"), F.col("run_id")],
-        copied={"previous_mart": "mart", "previous_run_id": "run_id", "old_rows": "new_rows"},
+    oldest_first = [F.col("started_at"), F.col("run_id")]
+    return (
+        with_previous(loads, oldest_first, {f"old_{mart}": f"new_{mart}" for mart in marts})
+        .select("run_id", F.inline(F.array(*map(comparison, marts))))
+        .where(lost_over_half(F.col("old_rows"), F.col("new_rows")))
     )
-    return paired.where(
-        (F.col("mart") == F.col("previous_mart"))
-        & lost_over_half(F.col("old_rows"), F.col("new_rows"))
-    ).select("run_id", "mart", "started_at", "previous_run_id", "old_rows", "new_rows")
 
 
 def daily_run_totals(runs: DataFrame) -> DataFrame:

@@ -45,10 +45,11 @@ def count_statements(log: DataFrame) -> DataFrame:
 
 def workload_totals(log: DataFrame, excluded: Sequence[str] = HOUSEKEEPING_PATTERNS) -> DataFrame:
     """Exact totals per statement that is no housekeeping, from a table or a stream of calls."""
-    text = F.col("query_text")
+    # Tying the text to an aggregate keeps the optimizer from moving the slow pattern test below the
+    # grouping, where it would run once per call instead of once per statement.
+    text = F.when(F.col("calls") > 0, F.col("query_text"))
     return (
-        log.where(text.isNotNull() & matches_none(text, excluded))
-        .withColumn("exec_ms", finite_or_null(F.col("exec_ms")))
+        log.withColumn("exec_ms", finite_or_null(F.col("exec_ms")))
         .groupBy("query_text")
         .agg(
             F.count("*").alias("calls"),
@@ -56,6 +57,7 @@ def workload_totals(log: DataFrame, excluded: Sequence[str] = HOUSEKEEPING_PATTE
             F.count("exec_ms").alias("timed_calls"),
             F.sum("row_count").alias("total_rows"),
         )
+        .where(text.isNotNull() & matches_none(text, excluded))
     )
 
 

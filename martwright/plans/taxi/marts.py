@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.export.definition import Mart, Source
 from martwright.functions.exact import (
+    EXACT_TYPE,
     MAX_RATIO,
     MAX_SUMMABLE,
     exact_sum,
@@ -152,15 +153,13 @@ def zone_measures() -> dict[str, Column]:
         checked = F.when(F.col(f"bad_{total}") > 0, error).otherwise(value)
         return to_decimal(checked, ZONE_DAILY_STATS.columns[name])
 
-    # The narrow type keeps Spark from giving up decimal places to make room for the product.
-    listings = F.col("lookup_rows").cast("decimal(9,0)")
-    amount = F.col("amount")
+    listings, amount = F.col("lookup_rows").cast("int"), F.col("amount")
+    # Spark gives up decimal places to make room for a product, so a sum is multiplied only if needed.
+    revenue = F.when(listings > 1, (amount * listings).cast(EXACT_TYPE)).otherwise(amount)
     kilometres = F.col("miles") * F.lit(KM_PER_MILE).cast("decimal(6,5)")
     return {
-        "trips": F.col("trips") * F.col("lookup_rows"),
-        "total_revenue": F.when(listings == 1, finished("total_revenue", "amount", amount)).otherwise(
-            finished("total_revenue", "amount", amount * listings)
-        ),
+        "trips": F.col("trips") * listings,
+        "total_revenue": finished("total_revenue", "amount", revenue),
         "avg_distance_km": finished(
             "avg_distance_km", "miles", F.try_divide(kilometres, "trips_with_miles")
         ),

@@ -10,7 +10,12 @@ from martwright.functions.exact import is_finite, to_decimal
 from martwright.functions.logic import any_of, first_that_holds, is_true, none_null
 from martwright.functions.temporal import DayRange
 from martwright.operators.combine import union_labelled
-from martwright.operators.constraints import count_where, null_counts, repeated_keys
+from martwright.operators.constraints import (
+    count_where,
+    null_counts,
+    possible_repeats,
+    repeated_keys,
+)
 from martwright.operators.gates import OK, at_most_percent, count_verdict
 from martwright.plans.taxi.marts import (
     MAX_TIP_RATIO,
@@ -251,7 +256,7 @@ def repeated_trip_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if(amount < 0).alias("refund_rows"),
         F.count_if(amount.isNull()).alias("unpriced_rows"),
     ]
-    return repeated_keys(read_trips(spark, sf_dir), TRIP_KEY, measures)
+    return repeated_keys(possible_repeats(read_trips(spark, sf_dir), TRIP_KEY), TRIP_KEY, measures)
 
 
 def gate_null_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:

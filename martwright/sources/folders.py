@@ -93,6 +93,7 @@ class OwnedFolder(Folder):
     def remove(self) -> None:
         """Remove the folder with everything in it."""
         self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the Spark application's JVM shuts down."""

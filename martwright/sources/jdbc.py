@@ -61,7 +61,7 @@ class Database:
     """A database, and the most connections that one read or load may open to it."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000

@@ -1,6 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +24,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts its lineage, gives the optimizer its true size, and fixes values that would come out
     differently if a lost executor's work were done again.
     """
-    spark = frame.sparkSession
-    path = (scratch_folder(spark, "materialized") / "rows").path
+    return _written(frame, scratch_folder(frame.sparkSession, "materialized"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the space is given back."""
+    with scratch_folder(frame.sparkSession, "materialized") as folder:
+        yield _written(frame, folder)
+
+
+def _written(frame: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> Folder:

@@ -4,7 +4,7 @@ The functions that take ``(spark, sf_dir)`` replay a whole table through one of
 deliveries, and return the final result.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +71,7 @@ def watch_published_articles(
         return top_rows(published, newest_article_first(), limit)
 
     folded_edits = fold_edits(edits, ARTICLES, also_by=["named_author"])
-    return LiveQuery("published_articles", folded_edits, "complete", advance)
+    return LiveQuery("published_articles", folded_edits, "complete", advance, writes_batch=True)
 
 
 def watch_run_status(events: DataFrame, limit: int = 5) -> LiveQuery:
@@ -181,6 +181,7 @@ def live_payment_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
         sf_dir,
         "trip_records",
         lambda records: watch_payment_mart(TRIP_CONTRACT.renamed(records), PINNED_DAYS),
+        columns=["tpep_pickup_datetime", "payment_type", "total_amount"],
     )
 
 
@@ -190,9 +191,11 @@ def live_zone_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     def followed_rows(marts: Mapping[str, DataFrame]) -> DataFrame:
         return marts["zone_daily_stats"].where(F.col("day") == FOLLOWED_DAY.isoformat())
 
+    measures = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
+    columns = ["tpep_pickup_datetime", "pulocationid", *measures]
     with scratch_folder(spark, "replay") as workspace:
-        trips = TRIP_CONTRACT.renamed(replay_table(spark, sf_dir, "trip_records", workspace))
-        mart = watch_zone_mart(trips, read_zones(spark, sf_dir), PINNED_DAYS)
+        records = replay_table(spark, sf_dir, "trip_records", workspace, columns)
+        mart = watch_zone_mart(TRIP_CONTRACT.renamed(records), read_zones(spark, sf_dir), PINNED_DAYS)
         publisher = Subscription(mart, workspace / "publisher")
         subscriber = Subscription(
             watch_publications(publisher.store, followed_rows), scratch_folder(spark, "subscription")
@@ -207,8 +210,12 @@ def live_zone_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _replayed(
-    spark: SparkSession, sf_dir: str, table: str, watch: Callable[[DataFrame], LiveQuery]
+    spark: SparkSession,
+    sf_dir: str,
+    table: str,
+    watch: Callable[[DataFrame], LiveQuery],
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     with scratch_folder(spark, "replay") as workspace:
-        query = watch(replay_table(spark, sf_dir, table, workspace))
+        query = watch(replay_table(spark, sf_dir, table, workspace, columns))
         return Subscription(query, scratch_folder(spark, "subscription")).catch_up()

@@ -1,6 +1,7 @@
 """Read a stored table as a stream, to bring a live query up to date with history."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,20 @@ DELIVERIES = 3
 
 
 def replay_table(
-    spark: SparkSession, sf_dir: str, name: str, workspace: Folder, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    sf_dir: str,
+    name: str,
+    workspace: Folder,
+    columns: Sequence[str] = ("*",),
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """All rows of an input table, unchanged, as a file stream of about that many deliveries.
 
-    A table of enough files is streamed where it lies. Any other is first cut into more files in the
-    workspace. Either way a delivery is a share of the files, and is read by many tasks.
+    A table of enough files is streamed where it lies. Of any other, the wanted columns are first cut
+    into more files in the workspace. Either way a delivery is a share of the files, and is read by
+    many tasks.
     """
-    table, path = read_table(spark, sf_dir, name), table_path(sf_dir, name)
+    table, path = read_table(spark, sf_dir, name).select(*columns), table_path(sf_dir, name)
     files = len(table.inputFiles())
     if files < max(deliveries, 2):
         path = (workspace / name).path

@@ -1,6 +1,7 @@
 """Run a live query, committing its whole result once for every delivery."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators.combine import union_labelled
 from martwright.operators.ranking import POSITION, top_rows
 from martwright.sources.folders import Folder
+from martwright.sources.scratch import materialized
 from martwright.sources.store import TableStore
 
 RETAINED_RESULTS = 20
@@ -26,8 +28,11 @@ class LiveQuery:
         updates: The streaming frame.
         output_mode: Spark's output mode for it, which decides what a batch holds.
         advance: Gives the next result from the previous one, None at first, and a batch. By
-            default the batch is the result. It should use the batch only once.
+            default the batch is the result.
         present: Turns a stored result into what subscribers see.
+        writes_batch: Whether each batch is written out before ``advance`` gets it. Set it to join a
+            batch that holds all of a large state: the optimizer would otherwise judge its size by
+            the latest delivery alone, and might broadcast it.
     """
 
     name: str
@@ -35,6 +40,7 @@ class LiveQuery:
     output_mode: str
     advance: Advance = lambda previous, batch: batch
     present: Callable[[DataFrame], DataFrame] = lambda result: result
+    writes_batch: bool = False
 
 
 class Subscription:
@@ -80,8 +86,9 @@ class Subscription:
             # Stateful operators save their state only when their batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        result = self.query.advance(base.get(self.query.name), batch)
-        self.store.replace({self.query.name: result}, {"batch_id": batch_id}, base)
+        with materialized(batch) if self.query.writes_batch else nullcontext(batch) as rows:
+            result = self.query.advance(base.get(self.query.name), rows)
+            self.store.replace({self.query.name: result}, {"batch_id": batch_id}, base)
 
 
 def keep_leaders(key: str, order: Sequence[Column], limit: int) -> Advance:

@@ -24,8 +24,11 @@ from martwright.plans.taxi.marts import TAXI_SOURCE
 from martwright.session import build_session
 from martwright.sources.folders import Folder
 from martwright.sources.jdbc import Database
+from martwright.sources.scratch import scratch_folder
 from martwright.sources.store import TableStore
 from martwright.sources.tables import read_table
+from martwright.streaming.live import watch_run_status
+from martwright.streaming.subscription import Subscription
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -62,8 +65,13 @@ def inspect(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def runs(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Show the newest runs in the ledger."""
-    return _show(run_report(_storage(spark, options).ledger.runs()))
+    """Show the newest runs in the ledger, once or whenever they change."""
+    ledger = _storage(spark, options).ledger
+    if not options.follow:
+        return _show(run_report(ledger.runs()))
+    status = watch_run_status(ledger.event_stream())
+    Subscription(status, scratch_folder(spark, "runs"), on_result=_show).start().awaitTermination()
+    return EXIT_OK
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -130,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--months", "--periods", **months)
     options.add_argument("--source", type=pkgutil.resolve_name, help="a Source, as MODULE:NAME")
     add(inspect)
-    add(runs)
+    add(runs).add_argument("--follow", action="store_true", help="keep watching until stopped")
     add(merge, ingests=True).add_argument("--months", **months)
     add(backfill, ingests=True).add_argument("--month", required=True, type=_period)
     options = add(dashboard)

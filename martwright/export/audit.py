@@ -7,46 +7,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.combine import count_of, union_labelled
-from martwright.operators.constraints import TableSpec, audit_table
-from martwright.operators.gates import DROPPED, EMPTY, count_verdict
-
-
-class PublishRefused(Exception):
-    """Staged marts broke a rule, so none of them is published."""
+from martwright.operators.constraints import Findings, TableSpec, audit_table
+from martwright.operators.gates import DROPPED, EMPTY, OK, count_verdict
 
 
 class MartAudit(NamedTuple):
-    """The findings on one staged mart. ``old_rows`` counts its published version."""
+    """The findings on a staged mart, and the verdict on its size against the published version."""
 
-    row_count: int
-    null_rows: int
-    repeated_keys: int
-    missing_parents: int
+    findings: Findings
     old_rows: int
     verdict: str
 
     def objections(self, spec: TableSpec) -> list[str]:
         """Each broken rule, in words. The mart may be published only if there are none."""
-        parents = ", ".join(link.parent for link in spec.foreign_keys)
-        findings = {
-            "is empty": self.verdict == EMPTY,
-            f"drops from {self.old_rows} to {self.row_count} rows": self.verdict == DROPPED,
-            f"has {self.null_rows} rows with a null in ({', '.join(spec.required)})": self.null_rows,
-            f"repeats {self.repeated_keys} keys ({', '.join(spec.key)})": self.repeated_keys,
-            f"uses {self.missing_parents} ids missing from {parents}": self.missing_parents,
+        by_verdict = {
+            OK: [],
+            EMPTY: [f"{spec.name} is empty"],
+            DROPPED: [f"{spec.name} drops from {self.old_rows} to {self.findings.row_count} rows"],
         }
-        return [f"{spec.name} {finding}" for finding, applies in findings.items() if applies]
+        return by_verdict[self.verdict] + self.findings.violations(spec)
 
 
 def audit_marts(
     specs: Sequence[TableSpec], staged: Mapping[str, DataFrame], published: Mapping[str, DataFrame]
 ) -> dict[str, MartAudit]:
     """Check all staged marts in one query, which brings back one row of counts for each."""
-    findings = {
+    per_mart = {
         spec.name: audit_table(spec, staged).withColumn("old_rows", count_of(published[spec.name]))
         for spec in specs
     }
-    report = union_labelled(findings, "mart")
-    report = report.withColumn("verdict", count_verdict(F.col("old_rows"), F.col("row_count")))
-    rows = report.select("mart", *MartAudit._fields).collect()
-    return {mart: MartAudit(*figures) for mart, *figures in rows}
+    report = union_labelled(per_mart, "mart").select(
+        "mart",
+        F.struct(*Findings._fields),
+        "old_rows",
+        count_verdict(F.col("old_rows"), F.col("row_count")),
+    )
+    return {
+        mart: MartAudit(Findings(*findings), old_rows, verdict)
+        for mart, findings, old_rows, verdict in report.collect()
+    }

@@ -12,6 +12,8 @@ from martwright.sources.formats import read_parquet
 
 PERIOD_PLACEHOLDER = "{period}"
 
+Locate = Callable[[str], str]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -70,7 +72,7 @@ class Source:
 
     feeds: Sequence[Feed]
     marts: Sequence[Mart]
-    locate: Callable[[str], str] = str
+    locate: Locate = str
 
     def __post_init__(self) -> None:
         earlier: set[str] = set()
@@ -81,6 +83,10 @@ class Source:
                 raise ValueError(f"mart {spec.name} must come after {', '.join(sorted(missing))}")
             earlier.add(spec.name)
 
+    def build(self, raw: Mapping[str, DataFrame], days: DayRange) -> dict[str, DataFrame]:
+        """All marts by name, neither stored nor checked."""
+        return {mart.spec.name: mart.build(raw, days) for mart in self.marts}
+
     @property
     def specs(self) -> list[TableSpec]:
         """The shapes and rules of the marts, in order."""

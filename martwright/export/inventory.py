@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.export.storage import ExportStorage
-from martwright.operators.combine import count_of
-from martwright.sources.literals import literal_frame
+from martwright.operators.combine import union_all
 
 
 def inventory(storage: ExportStorage) -> DataFrame:
@@ -16,18 +15,20 @@ def inventory(storage: ExportStorage) -> DataFrame:
     """
     layers = {"raw": storage.raw.tables(), "marts": storage.staging.current()}
     tables = [(layer, name) for layer, frames in layers.items() for name in sorted(frames)]
-    counted = literal_frame(
-        storage.raw.spark,
-        [
-            (position, layer, name, count_of(layers[layer][name]))
-            for position, (layer, name) in enumerate(tables, start=1)
-        ],
-        "position int, layer string, name string, row_count bigint",
-    )
+    counted = [
+        layers[layer][name].agg(
+            F.lit(position).alias("position"),
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("name"),
+            F.count("*").alias("row_count"),
+        )
+        for position, (layer, name) in enumerate(tables, start=1)
+    ]
     files = storage.raw.log_table().select(
         (F.col("number") + len(tables)).alias("position"),
         F.lit("files").alias("layer"),
         F.substring_index("source_url", "/", -1).alias("name"),
         "row_count",
     )
-    return counted.unionByName(files).orderBy("position")
+    # A row per table and file is so little that one task sorts it, with no job to sample ranges.
+    return union_all([*counted, files]).repartition(1).sortWithinPartitions("position")

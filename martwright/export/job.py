@@ -5,11 +5,14 @@ import secrets
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import run_concurrently
-from martwright.export.audit import MartAudit, PublishRefused, audit_marts
+from martwright.export.audit import MartAudit, audit_marts
 from martwright.export.definition import Source
+from martwright.export.errors import BuildError, ExportFailure, PublishRefused, describe
 from martwright.export.ledger import FAILED, RUNNING, SUCCESS
 from martwright.export.staging import stage_run
 from martwright.export.storage import ExportStorage
@@ -21,9 +24,10 @@ logger = logging.getLogger(__name__)
 def run_export(source: Source, periods: Sequence[str], storage: ExportStorage) -> "ExportRun":
     """Export the pinned months or years of a source, and return the finished run.
 
-    All marts are published or none is. A failure is recorded in the ledger and in the run's
-    ``status`` and ``error``; only an invalid or empty list of periods raises, before anything is
-    written. After any failure or kill, simply run the export again.
+    All marts are published or none is, and every failure is recorded in the ledger. One that the
+    data caused shows in the run's ``status`` and ``error``; any other is raised as well. An invalid
+    or empty list of periods is refused before anything is written. After any failure or kill,
+    simply run the export again.
     """
     run = ExportRun(source, periods, storage)
     with run.recorded():
@@ -59,10 +63,11 @@ class ExportRun:
         try:
             yield
         except Exception as error:
-            self.status, self.error = FAILED, _without_stack_trace(error)
+            self.status, self.error = FAILED, describe(error)
             logger.error("run %s failed: %s", self.run_id, self.error)
-            logger.debug("where it failed", exc_info=True)
             self.storage.ledger.fail(self.run_id, self.error)
+            if not isinstance(error, ExportFailure):
+                raise
 
     def ingest(self) -> None:
         """Create what storage lacks, and add the pinned files that the raw layer lacks."""
@@ -74,8 +79,11 @@ class ExportRun:
 
         No raw file is skipped for its month, since its stray rows may belong to a pinned one.
         """
-        raw = self.storage.raw.tables()
-        staged = stage_run(self.storage.staging, self.source.marts, raw, self.days, self.run_id)
+        built = self.source.build(self.storage.raw.tables(), self.days)
+        try:
+            staged = stage_run(self.storage.staging, self.source.marts, built, self.run_id)
+        except (PySparkException, Py4JJavaError) as error:
+            raise BuildError(f"cannot build the marts: {describe(error)}") from error
         self.staged = dict(staged)
 
     def check(self) -> None:
@@ -93,7 +101,7 @@ class ExportRun:
 
     def publish(self) -> None:
         """Switch readers to the checked and loaded marts, and record the success."""
-        rows_loaded = {spec.name: self.audits[spec.name].row_count for spec in self.source.specs}
+        rows_loaded = {name: self.audits[name].findings.row_count for name in self.staged}
         self.storage.target.publish(self.source.specs, self.run_id)
         try:
             self.storage.target.refresh_statistics(self.source.specs)
@@ -103,7 +111,3 @@ class ExportRun:
         self.storage.ledger.succeed(self.run_id, rows_loaded)
         self.status = SUCCESS
         logger.info("run %s published %s", self.run_id, rows_loaded)
-
-
-def _without_stack_trace(error: Exception) -> str:
-    return str(error).partition("\n\tat ")[0] or type(error).__name__

@@ -6,10 +6,9 @@ it again cannot double any. A logged URL is never read again, even if its file h
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -17,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
-from martwright.export.definition import Feed, Source
+from martwright.export.definition import Feed, Locate, Source
+from martwright.export.errors import IngestError, describe
 from martwright.sources.contracts import ContractViolation
 from martwright.sources.folders import Folder, OwnedFolder
 from martwright.sources.journal import Journal
@@ -37,15 +37,6 @@ def file_name(url: str) -> str:
     return url.rpartition("/")[2]
 
 
-class IngestError(Exception):
-    """A file was rejected. If it broke its column contract, ``column`` is the first offender."""
-
-    def __init__(self, url: str, cause: Exception | str) -> None:
-        super().__init__(f"cannot ingest {url}: {cause}")
-        self.url = url
-        self.column = cause.column if isinstance(cause, ContractViolation) else None
-
-
 @dataclass(frozen=True)
 class StoredFile:
     """A file that passed its checks and was converted, but may not be logged yet."""
@@ -85,38 +76,22 @@ class RawLayer:
         elif folder.read_text(_SCHEMA_FILE) != schema:
             raise ValueError(f"raw table {feed.table} was filled under another column contract")
 
-    def ingest_source(self, source: Source, periods: Sequence[str], run_id: str | None = None) -> None:
-        """Create all of a source's tables, and then ingest each one's files for the periods."""
-        for feed in source.feeds:
-            self.create_table(feed)
-        for feed in source.feeds:
-            self.ingest(feed, feed.urls(periods), source.locate, run_id)
+    def ingest_source(
+        self, source: Source, periods: Sequence[str], run_id: str | None = None
+    ) -> None:
+        """``ingest`` the files of all of a source's feeds for the periods, in the feeds' order."""
+        deliveries = [(feed, feed.urls(periods)) for feed in source.feeds]
+        self._ingest(deliveries, source.locate, run_id)
 
     def ingest(
-        self,
-        feed: Feed,
-        urls: Sequence[str],
-        locate: Callable[[str], str] = str,
-        run_id: str | None = None,
+        self, feed: Feed, urls: Sequence[str], locate: Locate = str, run_id: str | None = None
     ) -> None:
         """Store and log the files that are still pending.
 
         Several are converted at a time, but they are logged in order. The first rejected file
         raises ``IngestError``: those before it stay, and nothing of it or later ones does.
         """
-        attempt = partial(self.try_store, feed, locate=locate)
-        self.create_table(feed)
-        for wave in batched(self.pending(feed, urls), MAX_CONCURRENT_ACTIONS):
-            rejection = None
-            for outcome in map_concurrently(self.spark, attempt, wave):
-                if isinstance(outcome, IngestError):
-                    rejection = rejection or outcome
-                elif rejection:
-                    outcome.folder.remove()
-                else:
-                    self.log(outcome, run_id)
-            if rejection:
-                raise rejection
+        self._ingest([(feed, urls)], locate, run_id)
 
     def pending(self, feed: Feed, urls: Sequence[str]) -> list[str]:
         """The URLs that are not logged yet. A lookup that is loaded has none, whatever its URL."""
@@ -125,7 +100,7 @@ class RawLayer:
             return []
         return [url for url in dict.fromkeys(urls) if url not in logged]
 
-    def store(self, feed: Feed, url: str, locate: Callable[[str], str] = str) -> StoredFile:
+    def store(self, feed: Feed, url: str, locate: Locate = str) -> StoredFile:
         """Convert and check one file in a single pass, stamping its rows with its name."""
         folder = (self.folder / feed.table).new_folder("file")
         stamp = {} if feed.is_lookup else {SOURCE_FILE: F.lit(file_name(url))}
@@ -133,15 +108,14 @@ class RawLayer:
             delivered = feed.read(self.spark, locate(url))
             row_count = feed.contract.copy(delivered, (folder / "rows").path, stamp)
             if row_count < feed.min_rows:
-                raise ValueError(f"it has {row_count} rows, and at least {feed.min_rows} are needed")
+                raise ValueError(f"it has {row_count} rows, but needs {feed.min_rows}")
         except Exception as error:
             folder.remove()
-            raise IngestError(url, error) from error
+            column = error.column if isinstance(error, ContractViolation) else None
+            raise IngestError(url, describe(error), column) from error
         return StoredFile(feed.table, url, folder, row_count)
 
-    def try_store(
-        self, feed: Feed, url: str, locate: Callable[[str], str] = str
-    ) -> StoredFile | IngestError:
+    def try_store(self, feed: Feed, url: str, locate: Locate = str) -> StoredFile | IngestError:
         """Like ``store``, but return a rejection instead of raising it."""
         try:
             return self.store(feed, url, locate)
@@ -196,5 +170,25 @@ class RawLayer:
         ]
         return [(self.folder / path).path for path in stored if path not in logged]
 
+    def _ingest(
+        self, deliveries: Sequence[tuple[Feed, Sequence[str]]], locate: Locate, run_id: str | None
+    ) -> None:
+        for feed, _ in deliveries:
+            self.create_table(feed)
+        files = [(feed, url) for feed, urls in deliveries for url in self.pending(feed, urls)]
+        for wave in batched(files, MAX_CONCURRENT_ACTIONS):
+            rejection = None
+            for outcome in map_concurrently(
+                self.spark, lambda file: self.try_store(*file, locate), wave
+            ):
+                if isinstance(outcome, IngestError):
+                    rejection = rejection or outcome
+                elif rejection:
+                    outcome.folder.remove()
+                else:
+                    self.log(outcome, run_id)
+            if rejection:
+                raise rejection
+
     def _table_names(self) -> list[str]:
         return [name for name in self.folder.subfolders() if (self.folder / name).has(_SCHEMA_FILE)]

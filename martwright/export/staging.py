@@ -1,31 +1,26 @@
-"""Build marts into the staging area."""
+"""Write a run's marts into the staging area."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from martwright.export.definition import Mart
-from martwright.functions.temporal import DayRange
 from martwright.sources.store import Snapshot, TableStore
 
 
 def stage_run(
-    staging: TableStore,
-    marts: Sequence[Mart],
-    raw: Mapping[str, DataFrame],
-    days: DayRange,
-    run_id: str,
+    staging: TableStore, marts: Sequence[Mart], built: Mapping[str, DataFrame], run_id: str
 ) -> Snapshot:
-    """Write every mart with its declared types into a new folder for the run.
+    """Write every mart's rows, with its declared types, into a new folder for the run.
 
     The run counts as staged only once all its marts are. Earlier runs' folders are never changed,
     though the oldest may fall out of the store's retention.
     """
     base = staging.current()
-    frames = {mart.spec.name: _laid_out(mart, raw, days) for mart in marts}
+    frames = {mart.spec.name: _laid_out(mart, built[mart.spec.name]) for mart in marts}
     return staging.commit(base, staging.write(frames, label=run_id), {"run_id": run_id})
 
 
-def _laid_out(mart: Mart, raw: Mapping[str, DataFrame], days: DayRange) -> DataFrame:
-    frame = mart.spec.conform(mart.build(raw, days))
+def _laid_out(mart: Mart, rows: DataFrame) -> DataFrame:
+    frame = mart.spec.conform(rows)
     return frame.sortWithinPartitions(*mart.sort_by) if mart.sort_by else frame

@@ -1,12 +1,10 @@
-"""Labels, pattern filters and JSON."""
+"""Labels and JSON."""
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martwright.functions.logic import all_of
-
 
 def decode_labels(code: Column, labels: Mapping[int, str], default: str) -> Column:
     """The label of each code. Null and unlisted codes get the default."""
@@ -19,11 +17,6 @@ def fill_empty(text: Column, label: str) -> Column:
     return F.when(text != "", text).otherwise(label)
 
 
-def matches_none(text: Column, patterns: Iterable[str]) -> Column:
-    """Whether the text matches none of the LIKE patterns, ignoring case. Null for null text."""
-    return all_of(~text.ilike(pattern) for pattern in patterns)
-
-
 def json_document(*columns: Column | str) -> Column:
     """The columns as one compact JSON object, in order, with null fields kept at every level."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

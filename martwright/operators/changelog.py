@@ -20,10 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.logic import first_that_holds
-from martwright.operators.combine import scalar_of
 from martwright.operators.constraints import TableSpec
-from martwright.operators.mutations import appended
-from martwright.operators.ranking import number_rows
+from martwright.operators.mutations import with_serial_ids
 from martwright.operators.skew import join_lookup
 from martwright.sources.scratch import materialize
 from martwright.sources.store import Snapshot, TableStore
@@ -48,7 +46,7 @@ class Applied:
     rejected: DataFrame
 
 
-def insert_rows(
+def apply_inserts(
     store: TableStore, spec: TableSpec, changes: DataFrame, defaults: Mapping[str, Column]
 ) -> Applied:
     """Apply only the log's inserts. The table's existing files are not rewritten.
@@ -61,7 +59,7 @@ def insert_rows(
     judged = _reject_whole_requests(materialize(check_values(inserts, spec, base)))
     inserted = _new_rows(judged, spec, base[spec.name])
     written = store.write({spec.name: inserted, _outcomes_table(spec): _outcomes(judged)})
-    after = store.commit(base, appended(base, written))
+    after = store.commit(base, base.appended(written))
     return Applied(after[spec.name], written[spec.name].read(store.spark), _rejected(judged))
 
 
@@ -88,7 +86,7 @@ def merge_changes(
             _outcomes_table(spec): outcomes,
         }
     )
-    after = store.commit(base, {**appended(base, written), spec.name: written[spec.name]})
+    after = store.commit(base, {**base.appended(written), spec.name: written[spec.name]})
     rejected = _rejected(written[_outcomes_table(spec)].read(store.spark))
     return Applied(after[spec.name], inserted, rejected)
 
@@ -177,15 +175,10 @@ def _reject(changes: DataFrame, condition: Column, reason: str) -> DataFrame:
     return changes.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def _new_rows(judged: DataFrame, spec: TableSpec, table: DataFrame) -> DataFrame:
-    (serial,) = spec.key
-    accepted = judged.where((F.col("op") == INSERT) & F.col("reason").isNull())
-    values = accepted.select("change_id", *_value_columns(spec))
-    last_id = F.coalesce(scalar_of(table, F.max(serial)), F.lit(0))
-    numbered = number_rows(values, [F.col("change_id")], serial)
-    return numbered.withColumn(serial, F.col(serial) + last_id).select(
-        "change_id", *(F.col(name).cast(sql_type) for name, sql_type in spec.columns.items())
-    )
+def _new_rows(inserts: DataFrame, spec: TableSpec, table: DataFrame) -> DataFrame:
+    accepted = inserts.where(F.col("reason").isNull()).select("change_id", *_value_columns(spec))
+    typed = [F.col(name).cast(sql_type) for name, sql_type in spec.columns.items()]
+    return with_serial_ids(accepted, spec, table, [F.col("change_id")]).select("change_id", *typed)
 
 
 def _outcomes(judged: DataFrame) -> DataFrame:

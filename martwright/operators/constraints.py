@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,36 @@ class TableSpec:
         return frame.select([F.col(name).cast(sql_type) for name, sql_type in self.columns.items()])
 
 
+class Findings(NamedTuple):
+    """What ``audit_table`` counts.
+
+    Attributes:
+        row_count: All rows.
+        null_rows: Rows that lack a required value.
+        repeated_keys: Distinct keys that are held more than once.
+        missing_parents: Distinct values of a foreign key that its parent lacks.
+    """
+
+    row_count: int
+    null_rows: int
+    repeated_keys: int
+    missing_parents: int
+
+    def violations(self, spec: TableSpec) -> list[str]:
+        """Each broken rule, in words."""
+        parents = dict.fromkeys(link.parent for link in spec.foreign_keys)
+        counts = {
+            f"rows with a null in ({', '.join(spec.required)})": self.null_rows,
+            f"repeated keys ({', '.join(spec.key)})": self.repeated_keys,
+            f"ids missing from {', '.join(parents)}": self.missing_parents,
+        }
+        return [f"{spec.name} has {count} {what}" for what, count in counts.items() if count]
+
+
+class ConstraintViolation(Exception):
+    """A table breaks its declared rules."""
+
+
 def count_where(
     frame: DataFrame,
     conditions: Mapping[str, Column],
@@ -126,11 +157,7 @@ def missing_parents(child: DataFrame, parent: DataFrame, foreign_key: ForeignKey
 
 
 def audit_table(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Check all rules of one of the tables; the others serve as its parents.
-
-    One row: ``row_count``; ``null_rows``, which lack a required value; ``repeated_keys``, the
-    distinct keys held more than once; and ``missing_parents``, the distinct values without a parent.
-    """
+    """One row of ``Findings`` on one of the tables. The others serve as its parents."""
     frame = tables[spec.name]
     per_key = frame.groupBy(*spec.key).agg(
         F.count("*").alias("_rows"), F.count_if(~none_null(spec.required)).alias("_null_rows")
@@ -143,3 +170,9 @@ def audit_table(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
         F.zeroifnull(F.sum("_null_rows")).alias("null_rows"),
         F.count_if(none_null(spec.key) & (F.col("_rows") > 1)).alias("repeated_keys"),
     ).withColumn("missing_parents", sum(orphans, F.lit(0).cast("bigint")))
+
+
+def enforce(spec: TableSpec, tables: Mapping[str, DataFrame]) -> None:
+    """Raise ``ConstraintViolation`` unless one of the tables keeps all its rules."""
+    if violations := Findings(**audit_table(spec, tables).first().asDict()).violations(spec):
+        raise ConstraintViolation("; ".join(violations))

@@ -1,7 +1,7 @@
 """Set-based inserts, updates, deletes and upserts on the tables of a store.
 
-Every change is one commit: readers see all of it or none. The rows it affected are committed with
-it as a side table, which stays until the next change of that kind.
+Every change is one commit: readers see all of it or none. Given ``rules``, a change is checked
+after it is written, and is committed only if those tables still keep their constraints.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.functions.logic import is_true
+from martwright.operators.combine import scalar_of
+from martwright.operators.constraints import TableSpec, enforce
+from martwright.operators.ranking import number_rows
 from martwright.sources.store import Snapshot, StoredTable, TableStore
 
 AFFECTED = "affected"
@@ -33,51 +36,76 @@ class Delete:
     deleted: DataFrame
 
 
-def append_rows(store: TableStore, base: Snapshot, additions: Mapping[str, DataFrame]) -> Snapshot:
-    """Add rows to tables, creating those that are new. Existing files are not rewritten."""
-    return store.commit(base, appended(base, store.write(additions)))
+def insert_rows(
+    store: TableStore,
+    spec: TableSpec,
+    rows: DataFrame,
+    defaults: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Insert all the rows, or none if they would break the table's rules, and return them as stored.
+
+    Columns that the rows lack get their default, or null. If they lack the key, it is a serial id.
+    Existing files are not rewritten.
+    """
+    base = store.current()
+    absent = [column for column in spec.columns if column not in (*rows.columns, *spec.key)]
+    rows = rows.withColumns({name: (defaults or {}).get(name, F.lit(None)) for name in absent})
+    if not set(spec.key) <= set(rows.columns):
+        rows = with_serial_ids(rows, spec, base.get(spec.name), order=[*map(F.col, rows.columns)])
+    written = store.write({spec.name: spec.conform(rows)})
+    _commit_checked(store, base, base.appended(written), [spec])
+    return written[spec.name].read(store.spark)
 
 
-def appended(base: Snapshot, additions: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
-    """All tables of a snapshot, with written rows added to those of their names."""
-    grown = {
-        name: base.tables[name].appended(rows) if name in base else rows
-        for name, rows in additions.items()
-    }
-    return {**base.tables, **grown}
+def with_serial_ids(
+    rows: DataFrame, spec: TableSpec, table: DataFrame | None, order: Sequence[Column]
+) -> DataFrame:
+    """Give new rows consecutive keys in that order, from one above the table's largest, or from 1."""
+    (serial,) = spec.key
+    last_id = F.lit(0) if table is None else F.zeroifnull(scalar_of(table, F.max(serial)))
+    return number_rows(rows, order, serial).withColumn(serial, F.col(serial) + last_id)
 
 
 def update_rows(
-    store: TableStore, name: str, condition: Column, assignments: Mapping[str, Column]
+    store: TableStore,
+    name: str,
+    condition: Column,
+    assignments: Mapping[str, Column],
+    rules: Sequence[TableSpec] = (),
 ) -> Update:
     """Set columns where the condition is true. Condition and values are judged on the old row."""
     base = store.current()
     schema = base.tables[name].schema
-    changed = {
-        column: F.when(F.col(AFFECTED), value.cast(schema[column].dataType)).otherwise(F.col(column))
-        for column, value in assignments.items()
-    }
+
+    def assigned(column: str) -> Column:
+        value = assignments[column].cast(schema[column].dataType)
+        return F.when(F.col(AFFECTED), value).otherwise(F.col(column))
+
     tally = Observation()
     flagged = (
         base[name]
         .withColumn(AFFECTED, is_true(condition))
-        .withColumns(changed)
+        .withColumns({column: assigned(column) for column in assignments})
         .observe(tally, F.count_if(AFFECTED).alias("rows"))
     )
     written = store.write({name: flagged})[name]
     # The files hold the flag too, but the committed table keeps its schema and does not show it.
-    store.commit(base, {**base.tables, name: StoredTable(schema, written.parts)})
+    _commit_checked(store, base, {name: StoredTable(schema, written.parts)}, rules)
     return Update(written.read(store.spark), tally.get["rows"])
 
 
-def delete_rows(store: TableStore, name: str, condition: Column) -> Delete:
-    """Remove the rows for which the condition is true; where it is unknown, they stay."""
+def delete_rows(
+    store: TableStore, name: str, condition: Column, rules: Sequence[TableSpec] = ()
+) -> Delete:
+    """Remove the rows for which the condition is true; where it is unknown, they stay.
+
+    The removed rows are committed as the table ``<name>_deleted``, until the next delete.
+    """
     base = store.current()
     rows, is_deleted = base[name], is_true(condition)
     side_table = f"{name}_deleted"
-    after = store.replace(
-        {name: rows.where(~is_deleted), side_table: rows.where(is_deleted)}, base=base
-    )
+    written = store.write({name: rows.where(~is_deleted), side_table: rows.where(is_deleted)})
+    after = _commit_checked(store, base, written, rules)
     return Delete(after[name], after[side_table])
 
 
@@ -97,3 +125,15 @@ def upserted(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFra
     )
     chosen = paired.select(*key, F.coalesce("_new", "_old").alias("_values"), action.alias(ACTION))
     return chosen.select(*key, "_values.*", ACTION)
+
+
+def _commit_checked(
+    store: TableStore,
+    base: Snapshot,
+    changed: Mapping[str, StoredTable],
+    rules: Sequence[TableSpec],
+) -> Snapshot:
+    tables = {**base.tables, **changed}
+    for spec in rules:
+        enforce(spec, Snapshot(store.spark, tables=tables))
+    return store.commit(base, tables)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from martwright.functions.temporal import utc_day
 from martwright.operators.access import AGGREGATE, ALLOWED, INSERT, SELECT, Policy
 from martwright.operators.combine import count_of
-from martwright.operators.mutations import append_rows
 from martwright.operators.ranking import ascending
 from martwright.operators.relations import Link, nest_many
 from martwright.operators.skew import without_keys
 from martwright.plans.consumers.policy import KIOSK, POLICY, UNDERAGE_USER, USERS, served_tables
 from martwright.plans.taxi.marts import mart_totals
 from martwright.plans.taxi.source import read_zones
+from martwright.sources.literals import literal_frame
 from martwright.sources.scratch import materialize
 from martwright.sources.store import TableStore
 from martwright.sources.tables import read_table, working_copy
@@ -50,6 +50,25 @@ def daily_request_metrics(requests: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def count_grant_use(requests: DataFrame, policy: Policy) -> DataFrame:
+    """How often each granted operation was used, and when last. Unused ones can be withdrawn."""
+    subject = ["role", "target_table", "op"]
+    granted = literal_frame(
+        requests.sparkSession,
+        [(grant.role, grant.table, op) for grant in policy.grants for op in grant.operations],
+        "role string, target_table string, op string",
+    )
+    return (
+        with_verdict(requests, policy)
+        .where(F.col("verdict") == ALLOWED)
+        .select(*subject, "request_id", "requested_at")
+        .distinct()
+        .unionByName(granted, allowMissingColumns=True)
+        .groupBy(*subject)
+        .agg(F.count("request_id").alias("requests"), F.max("requested_at").alias("last_used_at"))
+    )
+
+
 def answer_kiosks(requests: DataFrame, zones: DataFrame, policy: Policy) -> DataFrame:
     """Each kiosk request with the first ``zones`` by name of its claimed borough, if ``allowed``.
 
@@ -133,9 +152,8 @@ def sign_up_users(
         .agg(F.min("request_id").alias("request_id"), F.min_by("new_dob", "request_id").alias("dob"))
     )
     new_users = materialize(without_keys(earliest, users, ["id"]))
-    no_values = users.limit(0)
-    rows = no_values.unionByName(new_users.drop("request_id"), allowMissingColumns=True)
-    append_rows(store, base, {table: rows})
+    rows = users.limit(0).unionByName(new_users.drop("request_id"), allowMissingColumns=True)
+    store.commit(base, base.appended(store.write({table: rows})))
     outcome = (
         F.when(~is_allowed, F.col("verdict")).when(F.col("id").isNull(), EXISTS).otherwise(INSERTED)
     )
@@ -157,6 +175,11 @@ def request_metrics_by_app(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily_request_metrics(_log(spark, sf_dir), POLICY)
 
 
+def grant_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A least-privilege audit: every grant of the policy, with the requests that it allowed."""
+    return count_grant_use(_log(spark, sf_dir), POLICY)
+
+
 def kiosk_zone_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every kiosk request, answered with the first four zones of the borough in its own claim."""
     return answer_kiosks(_log(spark, sf_dir), read_zones(spark, sf_dir), POLICY)

@@ -10,6 +10,7 @@ from martwright.operators.skew import join_lookup
 from martwright.operators.views import define_view
 from martwright.sources.tables import read_table, table_path
 
+AUTHORS = TableSpec("authors", {"id": "bigint", "name": "string"}, key=["id"], not_null=["name"])
 ARTICLES = TableSpec(
     "articles",
     {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.temporal import instant
-from martwright.operators.changelog import insert_rows, merge_changes
+from martwright.operators.changelog import apply_inserts, merge_changes
 from martwright.operators.combine import union_labelled
 from martwright.operators.mutations import update_rows
 from martwright.operators.views import MaterializedView
@@ -36,7 +36,7 @@ def insert_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     store = working_copy(spark, sf_dir, "articles", "authors")
     changes = read_table(spark, sf_dir, "article_changes").withColumnRenamed("article_id", "id")
-    return insert_rows(store, ARTICLES, changes, article_defaults()).inserted
+    return apply_inserts(store, ARTICLES, changes, article_defaults()).inserted
 
 
 def update_articles(spark: SparkSession, sf_dir: str) -> DataFrame:

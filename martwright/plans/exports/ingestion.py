@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import map_concurrently
-from martwright.export.raw import SOURCE_FILE, IngestError, RawLayer, StoredFile
+from martwright.export.errors import IngestError
+from martwright.export.raw import SOURCE_FILE, RawLayer, StoredFile
 from martwright.plans.exports.drill import empty_drill, land_trips, land_zones
 from martwright.plans.taxi.marts import TAXI_SOURCE, TAXI_ZONES
 from martwright.plans.taxi.source import PINNED_MONTHS, TRIP_FEED, ZONE_FEED, trip_urls

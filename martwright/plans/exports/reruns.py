@@ -2,14 +2,14 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.export import ExportRun
-from martwright.export.audit import MartAudit
 from martwright.export.raw import RawLayer
 from martwright.operators.combine import count_of, scalar_of, union_labelled
 from martwright.plans.exports.drill import Drill, land_zones, taxi_drill
+from martwright.plans.taxi.marts import mart_totals
 from martwright.plans.taxi.source import APRIL, FEBRUARY, JANUARY, MARCH, PINNED_MONTHS
 from martwright.sources.literals import literal_frame
 from martwright.sources.scratch import scratch_folder
@@ -110,19 +110,14 @@ def export_refused_bad_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _audit_trail(spark: SparkSession, drill: Drill) -> DataFrame:
     """Per run and mart: the audit's findings, if it got that far, and the rows served around it."""
-    schema = """
-        mart string, row_count bigint, null_rows bigint, repeated_keys bigint, verdict string,
-        old_rows bigint, published_rows bigint"""
-    not_audited = MartAudit(*[None] * len(MartAudit._fields))
-    served_before = {spec.name: F.lit(0) for spec in drill.source.specs}
+    schema = "mart string, row_count bigint, null_rows bigint, repeated_keys bigint, verdict string"
     per_run = []
     for after in drill.history:
-        served = {mart: count_of(frame) for mart, frame in after.published.items()}
-        rows = []
-        for mart in served:
-            audit = after.run.audits.get(mart, not_audited)
-            findings = (audit.row_count, audit.null_rows, audit.repeated_keys, audit.verdict)
-            rows.append((mart, *findings, served_before[mart], served[mart]))
-        per_run.append(literal_frame(spark, rows, schema))
-        served_before = served
-    return drill.report(per_run)
+        audits = [
+            (mart, found.row_count, found.null_rows, found.repeated_keys, verdict)
+            for mart, (found, _, verdict) in after.run.audits.items()
+        ]
+        served = mart_totals(after.published).selectExpr("mart", "row_count AS published_rows")
+        per_run.append(served.join(literal_frame(spark, audits, schema), "mart", "left"))
+    served_before = F.lag("published_rows", 1, 0).over(Window.partitionBy("mart").orderBy("run_no"))
+    return drill.report(per_run).withColumn("old_rows", served_before)

@@ -1,12 +1,12 @@
 """Reports on the run ledger. ``runs`` is always the ledger's state, one row per run."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.export.ledger import SUCCESS, fold_runs
+from martwright.export.ledger import RUNNING, SUCCESS, fold_runs
 from martwright.functions.temporal import elapsed_seconds, instant, utc_day
 from martwright.functions.text import json_integers
 from martwright.operators.gates import lost_over_half
@@ -18,6 +18,8 @@ from martwright.sources.tables import read_table
 
 EXPORT_RUNS = "export_runs"
 SHOWN_ERROR_LENGTH = 80
+# The moment that the ready-made reports are made at, unless they are given another.
+REPORT_TIME = datetime(2024, 3, 31, tzinfo=UTC)
 
 
 def read_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def run_report(runs: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def runs_in_window(
+def count_recent_runs(
     runs: DataFrame, as_of: datetime, window: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """The number of ``runs`` started after the window before ``as_of`` began, later ones included."""
@@ -86,6 +88,31 @@ def row_drops(runs: DataFrame, marts: Sequence[str]) -> DataFrame:
     )
 
 
+def outages(runs: DataFrame) -> DataFrame:
+    """Each unbroken stretch of runs that did not succeed, during which the marts grew stale.
+
+    ``recovered_by`` is the next successful run to start, and ``recovered_at`` its end. Both are
+    null for a stretch that still lasts.
+    """
+    is_success = F.col("status") == SUCCESS
+    success = F.when(is_success, F.struct("run_id", "finished_at")).alias("success")
+    latest_first = [F.desc("started_at"), F.desc("run_id")]
+    marked = runs.select("run_id", "started_at", "status", success)
+    return (
+        with_previous(marked, latest_first, {"recovery": "success"})
+        .where(~is_success)
+        .groupBy(
+            F.col("recovery.run_id").alias("recovered_by"),
+            F.col("recovery.finished_at").alias("recovered_at"),
+        )
+        .agg(
+            F.min("started_at").alias("began_at"),
+            F.count("*").alias("lost_runs"),
+            F.count_if(F.col("status") == RUNNING).alias("unfinished_runs"),
+        )
+    )
+
+
 def daily_run_totals(runs: DataFrame) -> DataFrame:
     """The number of runs, and their mean and longest duration, per UTC day of start and status."""
     return (
@@ -117,6 +144,16 @@ def recent_runs_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_report(read_runs(spark, sf_dir))
 
 
+def runs_in_window(spark: SparkSession, sf_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Dashboard figure: the number of runs started in the last 24 hours."""
+    return count_recent_runs(read_runs(spark, sf_dir), as_of)
+
+
+def export_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every time that exports kept failing or dying: since when, how often, and what ended it."""
+    return outages(read_runs(spark, sf_dir))
+
+
 def ledger_row_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An audit of past runs that were published although a mart lost over half its rows."""
     return row_drops(read_runs(spark, sf_dir), [spec.name for spec in TAXI_SOURCE.specs])

@@ -4,25 +4,22 @@ Statements are told apart by their whole, exact text. Run times that are NaN or
 skipped like nulls, though their calls still count.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.exact import exact_sum, finite_or_null, is_finite
+from martwright.functions.exact import exact_sum, finite_or_null
 from martwright.functions.temporal import utc_day
-from martwright.functions.text import matches_none
+from martwright.operators.quantiles import profile_measures
 from martwright.operators.ranking import POSITION, ascending, descending, top_rows
 from martwright.sources.tables import read_table
 
-# LIKE patterns for the monitoring and catalog queries that would crowd out the real workload.
-HOUSEKEEPING_PATTERNS = ("%pg_stat%", "%pg_catalog%")
+# Finds monitoring and catalog queries, which would crowd out the real workload. It matches what
+# ILIKE '%pg_stat%' or ILIKE '%pg_catalog%' does, where the underscore stands for any character.
+HOUSEKEEPING_PATTERN = "(?is)pg.(stat|catalog)"
 PANEL_ROWS = 15
 SHOWN_TEXT_LENGTH = 160
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-# Ranks are promised to one in 200 calls; the sketches are asked for a fifth of that.
-LATENCY_ACCURACY = 1_000
 # Distinct counts use 2 ** 14 registers, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
@@ -43,8 +40,8 @@ def count_statements(log: DataFrame) -> DataFrame:
     return log.select("query_text").distinct().agg(F.count("*").alias("statements"))
 
 
-def workload_totals(log: DataFrame, excluded: Sequence[str] = HOUSEKEEPING_PATTERNS) -> DataFrame:
-    """Exact totals per statement that is no housekeeping, from a table or a stream of calls."""
+def workload_totals(log: DataFrame, excluded: str = HOUSEKEEPING_PATTERN) -> DataFrame:
+    """Exact totals per statement, from a table or a stream. Null and excluded texts drop out."""
     # Tying the text to an aggregate keeps the optimizer from moving the slow pattern test below the
     # grouping, where it would run once per call instead of once per statement.
     text = F.when(F.col("calls") > 0, F.col("query_text"))
@@ -57,7 +54,7 @@ def workload_totals(log: DataFrame, excluded: Sequence[str] = HOUSEKEEPING_PATTE
             F.count("exec_ms").alias("timed_calls"),
             F.sum("row_count").alias("total_rows"),
         )
-        .where(text.isNotNull() & matches_none(text, excluded))
+        .where(~text.rlike(excluded))
     )
 
 
@@ -105,15 +102,9 @@ def estimate_daily_statements(log: DataFrame) -> DataFrame:
 
 def estimate_latencies(log: DataFrame) -> DataFrame:
     """Per statement: its ``timed_calls``, the slowest of them, and approximate quantiles."""
-    estimates = F.percentile_approx("exec_ms", list(LATENCY_QUANTILES.values()), LATENCY_ACCURACY)
-    return (
-        log.where(is_finite(F.col("exec_ms")))
-        .groupBy("query_text")
-        .agg(
-            F.count("*").alias("timed_calls"),
-            F.max("exec_ms").alias("max_ms"),
-            *(estimates[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES)),
-        )
+    profile = profile_measures(log, "query_text", ["exec_ms"], LATENCY_QUANTILES, rank_error=0.005)
+    return profile.selectExpr(
+        "query_text", "value_count AS timed_calls", "max_value AS max_ms", *LATENCY_QUANTILES
     )
 
 
@@ -122,6 +113,11 @@ def statement_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summarize_statements(read_table(spark, sf_dir, "statement_log"))
 
 
+def statement_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dashboard figure: the exact number of statements tracked."""
+    return count_statements(read_table(spark, sf_dir, "statement_log"))
+
+
 def top_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dashboard panel: the fifteen most-called statements, without catalog and monitoring queries."""
     return workload_panel(read_table(spark, sf_dir, "statement_log"))

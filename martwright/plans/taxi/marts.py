@@ -5,6 +5,7 @@ trip is shuffled or joined, and a zone with a third of them is no hotter than an
 """
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from martwright.functions.exact import (
     MAX_RATIO,
     MAX_SUMMABLE,
     exact_sum,
-    is_finite,
     ratio_mean,
     ratio_sum,
     to_decimal,
@@ -32,7 +32,7 @@ from martwright.plans.taxi.source import (
     read_zones,
 )
 
-KM_PER_MILE = "1.60934"
+KM_PER_MILE = Decimal("1.60934")
 # Smaller fares, and tips of more than this many times the fare, are meter junk.
 MIN_FARE = 1.0
 MAX_TIP_RATIO = 10.0
@@ -47,6 +47,19 @@ PAYMENT_LABELS = {
 }
 OTHER_PAYMENT = "other"
 
+# LEAST skips nulls, so a missing tip counts as the cap. Published figures depend on that.
+_TIP_RATIO = f"if(fare_amount >= {MIN_FARE}, least(tip_amount / fare_amount, {MAX_TIP_RATIO}), NULL)"
+# What the zone mart sums over trips: each value, and when it is too broken to be summed.
+_SUMMED = {
+    "amount": ("total_amount", f"abs(total_amount) >= {MAX_SUMMABLE}"),
+    "miles": ("trip_distance_miles", f"abs(trip_distance_miles) >= {MAX_SUMMABLE}"),
+    "ratio": (
+        _TIP_RATIO,
+        "greatest(abs(fare_amount), abs(tip_amount)) >= double('inf')"
+        f" OR abs({_TIP_RATIO}) >= {MAX_RATIO}",
+    ),
+}
+
 MONEY = "decimal(14,2)"
 MONEY_TOTAL = "decimal(24,2)"
 
@@ -109,20 +122,11 @@ def zone_day_totals(trips: DataFrame, days: DayRange) -> DataFrame:
     Every column can be added to the same of other trips. Values that cannot be summed are only
     counted here, since they do no harm in a zone that turns out to be unknown.
     """
-    fare, tip = F.col("fare_amount"), F.col("tip_amount")
-    # least skips nulls, so a missing tip counts as the cap. Published history was computed that way.
-    ratio = F.when(fare >= MIN_FARE, F.least(tip / fare, F.lit(MAX_TIP_RATIO)))
-    values = {"amount": F.col("total_amount"), "miles": F.col("trip_distance_miles"), "ratio": ratio}
-    is_bad = {
-        "amount": F.abs("total_amount") >= MAX_SUMMABLE,
-        "miles": F.abs("trip_distance_miles") >= MAX_SUMMABLE,
-        "ratio": ~is_finite(fare) | ~is_finite(tip) | (F.abs(ratio) >= MAX_RATIO),
-    }
-    screened = trips_within(trips, days).select(
-        F.col("pu_zone_id").alias("zone_id"),
+    screened = trips_within(trips, days).selectExpr(
+        "pu_zone_id AS zone_id",
         "day",
-        *(F.when(is_bad[name], None).otherwise(value).alias(name) for name, value in values.items()),
-        *(flag.alias(f"bad_{name}") for name, flag in is_bad.items()),
+        *(f"if({is_bad}, NULL, {value}) AS {name}" for name, (value, is_bad) in _SUMMED.items()),
+        *(f"{is_bad} AS bad_{name}" for name, (_, is_bad) in _SUMMED.items()),
     )
     return screened.groupBy("zone_id", "day").agg(
         F.count("*").alias("trips"),
@@ -131,7 +135,7 @@ def zone_day_totals(trips: DataFrame, days: DayRange) -> DataFrame:
         F.count("miles").alias("trips_with_miles"),
         ratio_sum("ratio").alias("ratio"),
         F.count("ratio").alias("trips_with_ratio"),
-        *(F.count_if(f"bad_{name}").alias(f"bad_{name}") for name in is_bad),
+        *(F.expr(f"count_if(bad_{name}) AS bad_{name}") for name in _SUMMED),
     )
 
 
@@ -149,23 +153,19 @@ def zone_measures() -> dict[str, Column]:
     """
 
     def finished(name: str, total: str, value: Column) -> Column:
-        error = F.raise_error(f"{name} cannot be computed from NaN, infinite or oversized values")
-        checked = F.when(F.col(f"bad_{total}") > 0, error).otherwise(value)
-        return to_decimal(checked, ZONE_DAILY_STATS.columns[name])
-
-    listings, amount = F.col("lookup_rows").cast("int"), F.col("amount")
-    # Spark gives up decimal places to make room for a product, so a sum is multiplied only if needed.
-    revenue = F.when(listings > 1, (amount * listings).cast(EXACT_TYPE)).otherwise(amount)
-    kilometres = F.col("miles") * F.lit(KM_PER_MILE).cast("decimal(6,5)")
+        error = f"'{name} cannot be computed from NaN, infinite or oversized values'"
+        guard = F.expr(f"if(bad_{total} > 0, raise_error({error}), NULL)")
+        return F.coalesce(guard, to_decimal(value, ZONE_DAILY_STATS.columns[name]))
+
+    # Spark gives up decimal places to make room for a product, so most sums are kept out of it.
+    revenue = f"if(lookup_rows > 1, CAST(amount * int(lookup_rows) AS {EXACT_TYPE}), amount)"
+    distance = f"try_divide(miles * {KM_PER_MILE}, trips_with_miles)"
+    tip_ratio = ratio_mean(F.col("ratio"), F.col("trips_with_ratio"))
     return {
-        "trips": F.col("trips") * listings,
-        "total_revenue": finished("total_revenue", "amount", revenue),
-        "avg_distance_km": finished(
-            "avg_distance_km", "miles", F.try_divide(kilometres, "trips_with_miles")
-        ),
-        "avg_tip_pct": finished(
-            "avg_tip_pct", "ratio", ratio_mean(F.col("ratio"), F.col("trips_with_ratio"))
-        ),
+        "trips": F.expr("trips * lookup_rows"),
+        "total_revenue": finished("total_revenue", "amount", F.expr(revenue)),
+        "avg_distance_km": finished("avg_distance_km", "miles", F.expr(distance)),
+        "avg_tip_pct": finished("avg_tip_pct", "ratio", tip_ratio),
     }
 
 
@@ -236,7 +236,7 @@ TAXI_SOURCE = Source(feeds=(ZONE_FEED, TRIP_FEED), marts=MARTS)
 
 def build_marts(raw: Mapping[str, DataFrame], days: DayRange = PINNED_DAYS) -> dict[str, DataFrame]:
     """The three standard marts by name, neither stored nor checked."""
-    return {mart.spec.name: mart.build(raw, days) for mart in MARTS}
+    return TAXI_SOURCE.build(raw, days)
 
 
 def mart_totals(tables: Mapping[str, DataFrame], label: str = "mart") -> DataFrame:

@@ -1,62 +1,26 @@
 """Profiles of the trips' measures, from which value-range gates are set and drift is spotted."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.functions.exact import finite_or_null
-from martwright.operators.outliers import clip_outliers
+from martwright.operators.outliers import ClippingRule, clip_outliers
+from martwright.operators.quantiles import profile_measures
 from martwright.plans.taxi.source import read_trips
 from martwright.sources.tables import read_table
 
+MEASURES = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-# Ranks are promised to a thousandth of the values; the sketches are asked for a quarter of that.
-SKETCH_ACCURACY = 4_000
-
-
-def profile_measures(frame: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
-    """Per group and ``measure``: the exact count and extremes of its finite values, and quantiles.
-
-    All measures are sketched in one pass, and only the sketches are shuffled.
-    """
-    values = {name: finite_or_null(F.col(name)) for name in measures}
-    profiles = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.percentile_approx(value, list(QUANTILES.values()), SKETCH_ACCURACY).alias("estimates"),
-        )
-        for name, value in values.items()
-    ]
-    return (
-        frame.groupBy(by)
-        .agg(F.array(*profiles).alias("profiles"))
-        .select(by, F.inline_outer("profiles"))
-        .where(F.col("value_count") > 0)
-        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)})
-        .drop("estimates")
-    )
+JUNK_RULE = ClippingRule(deviations=4, slack=0.001, max_passes=10)
 
 
 def trip_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate quantiles of each trip file's distances and amounts."""
-    measures = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
-    return profile_measures(read_table(spark, sf_dir, "trip_records"), "source_url", measures)
+    records = read_table(spark, sf_dir, "trip_records")
+    return profile_measures(records, "source_url", MEASURES, QUANTILES, rank_error=0.001)
 
 
 def amount_limits_by_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pickup zone's plausible range of totals, once meter junk is clipped at four deviations."""
-    limits = clip_outliers(
-        read_trips(spark, sf_dir),
-        group="pu_zone_id",
-        value="total_amount",
-        deviations=4,
-        slack=0.001,
-        max_passes=10,
-    )
+    limits = clip_outliers(read_trips(spark, sf_dir), "pu_zone_id", "total_amount", JUNK_RULE)
     return limits.toDF(
         "zone_id", "kept", "removed", "low_amount", "high_amount", "mean_amount", "rounds"
     )

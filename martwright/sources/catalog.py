@@ -51,6 +51,9 @@ class Namespace:
         location = {"path": stored.parts[WHOLE]}
         columns = _column_list(stored.schema)
         if spark.catalog.tableExists(table):
+            # Dropping a managed table would delete its files.
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"the name {table} is taken by something else")
             if _column_list(spark.table(table).schema) == columns:
                 spark.sql(f"ALTER TABLE {table} SET LOCATION :path", location)
                 return

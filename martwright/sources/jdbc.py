@@ -79,6 +79,10 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
         """A new, empty in-memory database. Only this JVM sees it, so it serves local mode alone."""
+        # Unless it was given a log file, Derby would start one in the working directory.
+        spark._jvm.System.setProperty(
+            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+        )
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     @property

@@ -1,33 +1,27 @@
 """Frames made of a few values that the program already holds, such as a list of pinned files.
 
-Unlike ``createDataFrame`` on a list, these need no Python workers and tell the optimizer how small
-they are.
+Unlike ``createDataFrame`` on a list, these need no Python workers, and the optimizer knows that
+they are small.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
-def literal_frame(
-    spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str
-) -> DataFrame:
-    """The rows as a frame. Values are Python scalars, lists of them, or scalar subqueries."""
-    if not rows:
-        return empty_frame(spark, schema)
-    row_type = _as_struct(schema)
-    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
-    packed = spark.range(1, numPartitions=1).select(F.array(*structs).alias("rows"))
-    return packed.select(F.inline("rows"))
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """The rows as a frame. Their values must be such as JSON can hold."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), ArrayType(row_type), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame with the schema's columns and no rows."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(*nulls).limit(0)
-
-
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -61,6 +61,14 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def appended(self, additions: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
+        """All tables, with written rows added to those of their names, ready to be committed."""
+        grown = {
+            name: self.tables[name].appended(rows) if name in self else rows
+            for name, rows in additions.items()
+        }
+        return {**self.tables, **grown}
+
 
 class TableStore:
     """A folder of tables and the commits that say which files are current.

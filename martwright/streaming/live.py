@@ -196,14 +196,17 @@ def live_zone_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_folder(spark, "replay") as workspace:
         records = replay_table(spark, sf_dir, "trip_records", workspace, columns)
         mart = watch_zone_mart(TRIP_CONTRACT.renamed(records), read_zones(spark, sf_dir), PINNED_DAYS)
-        publisher = Subscription(mart, workspace / "publisher")
-        subscriber = Subscription(
-            watch_publications(publisher.store, followed_rows), scratch_folder(spark, "subscription")
+        publisher = Subscription(
+            mart,
+            workspace / "publisher",
+            # A replay publishes without pause, so it waits for the subscriber to see each publish.
+            on_result=lambda published: following.processAllAvailable(),
         )
-        following = subscriber.start(interval="100 milliseconds")
+        one_day = watch_publications(publisher.store, followed_rows)
+        subscriber = Subscription(one_day, scratch_folder(spark, "subscription"))
+        following = subscriber.start(interval="50 milliseconds")
         try:
             publisher.catch_up()
-            following.processAllAvailable()
         finally:
             following.stop()
     return subscriber.current()

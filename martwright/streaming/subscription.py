@@ -49,11 +49,21 @@ class Subscription:
     Each result is committed together with the number of its batch. Spark offers a batch again if it
     stopped before noting that batch as done, and then the number shows that it is already counted.
     So a subscription made anew on the same folder neither loses nor doubles input.
+
+    ``on_result`` is called with each result once it is committed. After a stop, it may get the
+    latest one a second time.
     """
 
-    def __init__(self, query: LiveQuery, folder: Folder, keep: int = RETAINED_RESULTS) -> None:
+    def __init__(
+        self,
+        query: LiveQuery,
+        folder: Folder,
+        on_result: Callable[[DataFrame], object] | None = None,
+        keep: int = RETAINED_RESULTS,
+    ) -> None:
         self.query = query
         self.store = TableStore(folder / "results", keep)
+        self._on_result = on_result
         self._progress = folder / "progress"
 
     def start(self, interval: str | None = "10 seconds") -> StreamingQuery:
@@ -85,10 +95,12 @@ class Subscription:
         if batch_id <= base.notes.get("batch_id", -1):
             # Stateful operators save their state only when their batch is consumed.
             batch.write.format("noop").mode("append").save()
-            return
-        with materialized(batch) if self.query.writes_batch else nullcontext(batch) as rows:
-            result = self.query.advance(base.get(self.query.name), rows)
-            self.store.replace({self.query.name: result}, {"batch_id": batch_id}, base)
+        else:
+            with materialized(batch) if self.query.writes_batch else nullcontext(batch) as rows:
+                result = self.query.advance(base.get(self.query.name), rows)
+                self.store.replace({self.query.name: result}, {"batch_id": batch_id}, base)
+        if self._on_result:
+            self._on_result(self.current())
 
 
 def keep_leaders(key: str, order: Sequence[Column], limit: int) -> Advance:

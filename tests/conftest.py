@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from martwright import build_session
 from martwright.sources.folders import Folder
-from tests.building import SHUFFLE_EVERYTHING, arrow_table
+from tests.building import SHUFFLE_EVERYTHING, arrow_table, changed_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         master="local[*]",
         settings={
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
@@ -51,20 +53,8 @@ def frame(spark) -> Callable:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Change session settings until the test ends."""
-    before = spark.conf.getAll
-    changed = set()
-
-    def apply(settings: Mapping[str, str]) -> None:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-            changed.add(name)
-
-    yield apply
-    for name in changed:
-        if name in before:
-            spark.conf.set(name, before[name])
-        else:
-            spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture(params=["small", "large"])

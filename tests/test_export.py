@@ -82,7 +82,7 @@ def test_only_a_run_that_passes_every_check_replaces_the_marts(source, storage):
         "SELECT id AS code, id AS parent FROM {numbers} WHERE id < 0": "children is empty",
         "SELECT id AS code, id AS parent FROM {numbers} WHERE id = 0": "drops from 4 to 1 rows",
         "SELECT nullif(id, 0) AS code, id AS parent FROM {numbers}": "1 rows with a null in (code)",
-        "SELECT id div 2 AS code, id AS parent FROM {numbers}": "repeats 2 keys (code)",
+        "SELECT id div 2 AS code, id AS parent FROM {numbers}": "2 repeated keys (code)",
         "SELECT id AS code, id + 1 AS parent FROM {numbers}": "1 ids missing from parents",
         "SELECT id AS code, 1 div id AS parent FROM {numbers}": "Division by zero",
     }
@@ -124,6 +124,16 @@ def test_a_run_whose_statistics_fail_is_still_a_success(source, file_storage, mo
     assert served_names(file_storage) == {"first"}
 
 
+def test_a_failure_that_the_data_did_not_cause_is_recorded_and_raised(
+    source, file_storage, monkeypatch
+):
+    monkeypatch.setattr(file_storage.target, "load", lambda marts, run_id: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run_export(source(), ["2024"], file_storage)
+    outcomes = file_storage.ledger.runs().select("status", "error")
+    assert rows(outcomes) == [("failed", "division by zero")]
+
+
 def test_no_periods_is_refused_and_inspection_writes_nothing(source, folder):
     storage = ExportStorage.at(folder)
     with pytest.raises(ValueError, match="at least one"):

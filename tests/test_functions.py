@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.exact import exact_sum, ratio_mean, ratio_sum, to_decimal
 from martwright.functions.logic import all_of, any_of, first_that_holds
 from martwright.functions.temporal import DayRange, instant, utc_day, utc_midnight, utc_wall_clock
-from martwright.functions.text import json_document, json_integers, matches_none
+from martwright.functions.text import json_document, json_integers
 from tests.building import INF, NAN, utc
 from tests.comparing import assert_same_rows, rows
 
@@ -101,11 +101,6 @@ def test_conditions_combine_even_when_there_are_none(spark):
     assert rows(spark.range(1).select(all_of([]), any_of([]), first)) == [(True, False, "a")]
 
 
-def test_patterns_ignore_case_and_leave_null_unknown(frame):
-    texts = frame("text string", [("PG-STAT",), ("pgstat",), (None,)])
-    assert rows(texts.select(matches_none(F.col("text"), ["%pg_stat%"]))) == [(False,), (True,), (None,)]
-
-
 def test_json_documents_keep_nulls_and_escape_only_what_they_must(frame):
     values = frame("text string, inner struct<a:int>, gone int", [('"\\\x1f\né/', {"a": None}, None)])
     assert rows(values.select(json_document("*"))) == [

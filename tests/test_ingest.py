@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from martwright.export import Feed
-from martwright.export.raw import IngestError, RawLayer
+from martwright.export.errors import IngestError
+from martwright.export.raw import RawLayer
 from martwright.plans.taxi.source import ZONE_FEED
 from martwright.sources.contracts import ColumnContract, ContractColumn
 from martwright.sources.landing import LandingZone

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.changelog import insert_rows, merge_changes
-from martwright.operators.mutations import delete_rows, update_rows, upserted
-from martwright.plans.content.articles import ARTICLES
+from martwright.operators.changelog import apply_inserts, merge_changes
+from martwright.operators.constraints import ConstraintViolation
+from martwright.operators.mutations import delete_rows, insert_rows, update_rows, upserted
+from martwright.plans.content.articles import ARTICLES, AUTHORS
 from martwright.plans.content.edits import article_defaults
 from martwright.sources.store import TableStore
 from martwright.sources.tables import read_table, working_copy
@@ -92,9 +93,9 @@ def test_a_merge_that_is_stopped_and_repeated_applies_each_change_once(store, ch
 def test_inserts_are_stored_beside_the_old_files_and_only_once(store, changes):
     articles, reasons = replay(row for row in TABLES["article_changes"] if row[3] == "insert")
     old_files = set(store.current()["articles"].inputFiles())
-    applied = insert_rows(store, ARTICLES, changes, article_defaults())
+    applied = apply_inserts(store, ARTICLES, changes, article_defaults())
     assert_same_rows(applied.rejected.select("change_id", "reason"), reasons.items())
-    again = insert_rows(store, ARTICLES, changes, article_defaults())
+    again = apply_inserts(store, ARTICLES, changes, article_defaults())
     assert len(articles) > len(TABLES["articles"])
     assert_same_rows(again.table, articles)
     assert old_files < set(again.table.inputFiles())
@@ -102,7 +103,7 @@ def test_inserts_are_stored_beside_the_old_files_and_only_once(store, changes):
 
 def test_ids_start_at_one_in_an_empty_table(store, changes):
     store.replace({"articles": ARTICLES.empty(store.spark)})
-    inserted = insert_rows(store, ARTICLES, changes, article_defaults()).inserted
+    inserted = apply_inserts(store, ARTICLES, changes, article_defaults()).inserted
     ids = rows(inserted.orderBy("change_id").select("id"))
     assert ids
     assert ids == [(number + 1,) for number in range(len(ids))]
@@ -131,3 +132,33 @@ def test_an_upsert_replaces_whole_rows_even_with_nulls(frame):
     fresh = frame("key int, value int", [(2, None), (3, 30)])
     expected = [(1, 10, "kept"), (2, None, "updated"), (3, 30, "inserted")]
     assert_same_rows(upserted(stored, fresh, ["key"]), expected)
+
+
+class TestUnderConstraints:
+    @pytest.fixture
+    def store(self, frame, folder):
+        store = TableStore(folder)
+        insert_rows(store, AUTHORS, frame("name string", [("Second",), ("First",)]))
+        defaults = {"is_published": F.lit(False), "created_at": F.current_timestamp()}
+        insert_rows(store, ARTICLES, frame("author_id int, title string", [(2, "a")]), defaults)
+        return store
+
+    def test_inserted_rows_get_serial_ids_and_defaults(self, frame, store):
+        more = insert_rows(store, AUTHORS, frame("name string", [("Twin",), ("Twin",)]))
+        assert_same_rows(more, [(3, "Twin"), (4, "Twin")])
+        assert store.current()["authors"].count() == 4
+        assert_same_rows(store.current()["articles"].drop("created_at"), [(1, "a", 2, False)])
+
+    def test_a_change_that_would_break_a_rule_is_not_committed(self, frame, store):
+        before, is_second = store.current().number, F.col("id") == 2
+        with pytest.raises(ConstraintViolation, match="a null"):
+            insert_rows(store, AUTHORS, frame("name string", [("Fine",), (None,)]))
+        with pytest.raises(ConstraintViolation, match="repeated keys"):
+            insert_rows(store, AUTHORS, frame("id int, name string", [(1, "Again")]))
+        with pytest.raises(ConstraintViolation, match="missing from authors"):
+            update_rows(store, "authors", is_second, {"id": F.lit(9)}, [AUTHORS, ARTICLES])
+        with pytest.raises(ConstraintViolation, match="missing from authors"):
+            delete_rows(store, "authors", is_second, [ARTICLES])
+        assert store.current().number == before
+        remaining = delete_rows(store, "authors", ~is_second, [ARTICLES]).remaining
+        assert_same_rows(remaining, [(2, "Second")])

@@ -117,6 +117,16 @@ def test_statistics_are_saved_for_scalar_columns_and_follow_the_table(frame, fol
     assert first["t"].count() == 1
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, folder):
+    home = folder.new_folder("catalog")
+    namespace = Namespace.private(home)
+    namespace.create()
+    spark.range(3).write.saveAsTable(f"{namespace.database}.t")
+    with pytest.raises(ValueError, match="taken by something else"):
+        namespace.expose("t", TableStore(home).write({"t": spark.range(1).toDF("other")})["t"])
+    assert namespace.table("t").count() == 3
+
+
 def test_a_view_follows_its_table_and_refuses_writes(spark, folder):
     spark.range(2).write.parquet(folder.path)
     define_view(spark, "numbers", f"SELECT * FROM parquet.`{folder.path}`")

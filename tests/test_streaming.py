@@ -59,11 +59,13 @@ def test_runs_turn_from_running_to_their_outcome_in_any_order(follow):
 
 def test_the_ledger_of_an_export_can_be_followed(folder):
     ledger = RunLedger(folder / "ledger")
-    subscription = Subscription(live.watch_run_status(ledger.event_stream()), folder / "status")
+    status, pushed = live.watch_run_status(ledger.event_stream()), []
+    subscription = Subscription(status, folder, lambda result: pushed.append(rows(result)))
     ledger.start("r")
-    assert rows(subscription.catch_up()) == [(1, "r", "running", None)]
+    subscription.catch_up()
     ledger.succeed("r", {"m": 3})
-    assert rows(subscription.catch_up()) == [(1, "r", "success", '{"m": 3}')]
+    subscription.catch_up()
+    assert pushed == [[(1, "r", "running", None)], [(1, "r", "success", '{"m": 3}')]]
 
 
 def test_older_articles_move_up_when_newer_ones_leave(follow, frame):

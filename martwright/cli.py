@@ -75,7 +75,7 @@ def runs(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Ingest the pinned months, and upsert the trips not yet counted into the incremental zone mart."""
+    """Ingest the pinned months, and upsert their new trips into the incremental zone mart."""
     mart, files, raw = _ingest_for_zone_mart(spark, options, options.months)
     mart.merge(files, raw["trips"], raw["zones"], options.months)
     return EXIT_OK

@@ -1,7 +1,7 @@
 """Expected results, stated independently as DuckDB SQL over the input tables.
 
 A query's statement is the ``.sql`` file of its name beside its module. A line such as
-``-- uses: plans/taxi/zone_daily_stats`` makes another file's result available under that file's name.
+``-- uses: plans/taxi/zone_daily_stats`` makes another file's result available under its name.
 """
 
 import re

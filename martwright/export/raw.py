@@ -149,9 +149,10 @@ class RawLayer:
         return self._log.read(LOG_SCHEMA)
 
     def table(self, name: str) -> DataFrame:
-        """The rows of the files that are logged for a table now. Later ones do not show up in it."""
+        """The rows of the files that are logged for a table now. Later ones never show in it."""
         schema = (self.folder / name).read_text(_SCHEMA_FILE)
-        paths = [(self.folder / file.path).path for file in self.logged_files() if file.table == name]
+        logged = [file for file in self.logged_files() if file.table == name]
+        paths = [(self.folder / file.path).path for file in logged]
         if not paths:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -39,7 +39,7 @@ class ExportStorage:
     def at(
         cls, folder: Folder, schema: str = DEFAULT_SCHEMA, database: Database | None = None
     ) -> Self:
-        """The storage in a folder. Marts are served under ``schema``, from the database if given."""
+        """The storage in a folder. Marts are served under ``schema``, by the database if given."""
         if database:
             target = DatabaseTarget(database, schema)
         else:

@@ -53,7 +53,7 @@ def exact_sum(column: str) -> Column:
 
 
 def ratio_sum(column: str) -> Column:
-    """Aggregate: the sum of a column of quotients below ``MAX_RATIO``, each to 14 decimal places."""
+    """Aggregate: the sum of a column of quotients below ``MAX_RATIO``, each to 14 places."""
     shifted = f"`{column}` * 1e7"
     return _sum_digit_groups(
         {

@@ -51,8 +51,8 @@ def apply_inserts(
 ) -> Applied:
     """Apply only the log's inserts. The table's existing files are not rewritten.
 
-    New rows get consecutive ids above the table's largest, in ``change_id`` order. ``defaults`` fill
-    the values that were not supplied, and may use any column of the log.
+    New rows get consecutive ids above the table's largest, in ``change_id`` order. ``defaults``
+    fill the values that were not supplied, and may use any column of the log.
     """
     base = store.current()
     inserts = _pending(base, spec, changes.where(F.col("op") == INSERT), defaults)
@@ -77,7 +77,7 @@ def merge_changes(
     inserts = _reject_whole_requests(checked.where(F.col("op") == INSERT))
     edits = checked.where(F.col("op") != INSERT)
     inserted = _new_rows(inserts, spec, table)
-    # Edits of unknown or deleted rows change nothing anyway, and are only told apart for the report.
+    # Edits of unknown or deleted rows change nothing anyway; only the report tells them apart.
     folded = fold_edits(as_edits(edits.where(F.col("reason").isNull()), spec), spec)
     outcomes = _outcomes(inserts).unionByName(_outcomes(_reject_lost_edits(edits, spec, table)))
     written = store.write(

@@ -14,7 +14,7 @@ def lost_over_half(old_rows: Column, new_rows: Column) -> Column:
 
 
 def count_verdict(old_rows: Column, new_rows: Column) -> Column:
-    """Whether a table may replace its published version: ``ok``, or else ``empty`` or ``dropped``."""
+    """Whether a table may replace its published version: ``ok``, ``empty`` or ``dropped``."""
     is_dropped = lost_over_half(old_rows, new_rows)
     return F.when(new_rows == 0, EMPTY).when(is_dropped, DROPPED).otherwise(OK)
 

@@ -42,7 +42,7 @@ def insert_rows(
     rows: DataFrame,
     defaults: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Insert all the rows, or none if they would break the table's rules, and return them as stored.
+    """Insert all the rows, or none if they break the table's rules, and return them as stored.
 
     Columns that the rows lack get their default, or null. If they lack the key, it is a serial id.
     Existing files are not rewritten.
@@ -60,7 +60,7 @@ def insert_rows(
 def with_serial_ids(
     rows: DataFrame, spec: TableSpec, table: DataFrame | None, order: Sequence[Column]
 ) -> DataFrame:
-    """Give new rows consecutive keys in that order, from one above the table's largest, or from 1."""
+    """Give new rows consecutive keys in that order, following the table's largest if any."""
     (serial,) = spec.key
     last_id = F.lit(0) if table is None else F.zeroifnull(scalar_of(table, F.max(serial)))
     return number_rows(rows, order, serial).withColumn(serial, F.col(serial) + last_id)

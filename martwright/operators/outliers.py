@@ -72,7 +72,10 @@ def _clip_in_one_task(counts: DataFrame, group: str, rule: ClippingRule) -> Data
     moments = F.aggregate("end.kept", _no_moments(), _add_to_moments)
     return (
         counts.groupBy(group)
-        .agg(F.expr("collect_list(struct(value, copies)) AS entries"), F.expr("sum(copies) AS total"))
+        .agg(
+            F.expr("collect_list(struct(value, copies)) AS entries"),
+            F.expr("sum(copies) AS total"),
+        )
         .select(group, "total", F.aggregate(numbers, start, one_pass).alias("end"))
         .withColumns(
             {
@@ -103,7 +106,7 @@ def _add_to_moments(moments: Column, entry: Column) -> Column:
 
 
 def _clip_across_tasks(counts: DataFrame, group: str, rule: ClippingRule) -> list[DataFrame]:
-    """What a group keeps is one interval, so a pass is a join with its limits and an aggregation."""
+    """A group keeps one interval, so a pass is a join with its limits and an aggregation."""
     reach = rule.reach(F.col("variance"))
     has_outliers = F.expr("greatest(high - mean, mean - low)") > reach
     narrowed = {

@@ -17,14 +17,14 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class RankedGroups:
-    """Numbered rows. Those of ordinary groups lie together by group; those of hot ones are spread."""
+    """Numbered rows. Each ordinary group lies in one partition; hot groups are spread out."""
 
     ordinary: DataFrame
     hot: DataFrame | None = None
 
     @property
     def parts(self) -> list[DataFrame]:
-        """The frames that hold rows. Grouping each on its own spares the ordinary ones a shuffle."""
+        """The frames that hold rows. Grouping them apart spares the ordinary ones a shuffle."""
         return [self.ordinary] if self.hot is None else [self.ordinary, self.hot]
 
 
@@ -62,11 +62,13 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str = POSITION)
     )
 
 
-def with_previous(frame: DataFrame, order: Sequence[Column], copied: Mapping[str, str]) -> DataFrame:
+def with_previous(
+    frame: DataFrame, order: Sequence[Column], copied: Mapping[str, str]
+) -> DataFrame:
     """Give every row the nearest non-null values before it, in one order over the whole frame.
 
-    ``copied`` maps each new column to the column it is taken from. Each range of the sort looks back
-    within itself, and falls back on what the ranges before it ended with.
+    ``copied`` maps each new column to the column it is taken from. Each range of the sort looks
+    back within itself, and falls back on what the ranges before it ended with.
     """
 
     def nearest(column: str, window: WindowSpec) -> Column:
@@ -133,7 +135,7 @@ def rank_groups(
 
 
 def _sorted_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """The rows with an ``_id`` that rises with the order, and is consecutive within each ``_range``.
+    """The rows with an ``_id`` that rises with the order and has no gaps within a ``_range``.
 
     Ties are settled by the partition that a row came from, so that even a mass of equal rows fills
     many ranges. The result is written out, since a second sort might choose other ranges.

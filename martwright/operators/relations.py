@@ -156,7 +156,7 @@ def _attach(rows: DataFrame, per_key: DataFrame, link: Link, how: str = "left")
 
 
 def _nested_or(default: Column) -> Column:
-    # Unlike coalesce, this leaves the type nullable, which Arrow needs inside an object that is null.
+    # Unlike coalesce, this leaves the type nullable, which Arrow needs inside a null object.
     return F.when(F.col("_nested").isNull(), default).otherwise(F.col("_nested"))
 
 

@@ -34,7 +34,7 @@ def with_verdict(requests: DataFrame, policy: Policy) -> DataFrame:
 
 
 def daily_request_metrics(requests: DataFrame, policy: Policy) -> DataFrame:
-    """``requests``, how many were ``denied``, and distinct ``callers`` per day, app, role and op."""
+    """``requests``, those ``denied``, and distinct ``callers`` per UTC day, app, role and op."""
     groups = ["day", "app", "role", "op"]
     return (
         with_verdict(requests, policy)
@@ -138,8 +138,8 @@ def sign_up_users(
 ) -> DataFrame:
     """Add the users that callers in the role ask to insert, and return each request's ``outcome``.
 
-    The id is taken from the caller's claim, whatever the request sent. Of several requests for a new
-    id the earliest is ``inserted``; for the others, as for a known id, the outcome is ``exists``.
+    The id is taken from the caller's claim, whatever the request sent. The earliest request for a
+    new id is ``inserted``; for later ones, as for a known id, the outcome is ``exists``.
     """
     base = store.current()
     users = base[table]
@@ -149,7 +149,10 @@ def sign_up_users(
     earliest = (
         asked.where(is_allowed)
         .groupBy(F.col(claim).alias("id"))
-        .agg(F.min("request_id").alias("request_id"), F.min_by("new_dob", "request_id").alias("dob"))
+        .agg(
+            F.min("request_id").alias("request_id"),
+            F.min_by("new_dob", "request_id").alias("dob"),
+        )
     )
     new_users = materialize(without_keys(earliest, users, ["id"]))
     rows = users.limit(0).unionByName(new_users.drop("request_id"), allowMissingColumns=True)

@@ -50,7 +50,7 @@ def describe_slices(
 
 
 def answer_read(tables: Mapping[str, DataFrame], caller: Caller, read: Read) -> DataFrame:
-    """One JSON ``document`` per result row, or a single row whose ``verdict`` says why there is none."""
+    """A JSON ``document`` per result row, or one row whose ``verdict`` says why there is none."""
     try:
         rows = Reader(tables, RELATIONSHIPS, NESTED_READ_POLICY, caller).read(read)
     except AccessDenied as denial:
@@ -60,7 +60,7 @@ def answer_read(tables: Mapping[str, DataFrame], caller: Caller, read: Read) ->
 
 
 def standing_reads() -> dict[str, tuple[Caller, Read]]:
-    """The reads that the known applications make, and some that they must never get an answer to."""
+    """The reads that the known applications make, and some that must never be answered."""
     is_high_revenue = F.col("total_revenue") > HIGH_REVENUE
     most_revenue = [descending("total_revenue"), ascending("zone_id"), ascending("day")]
     busiest_days = Read(
@@ -119,11 +119,14 @@ def consumer_slices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The slice of the marts and the ledger that each consumer role gets."""
     served = served_tables(spark, sf_dir)
     callers = [Caller(ADMIN), Caller(ANALYST), Caller(OPS), FEATURED_KIOSK, Caller(None)]
-    return describe_slices({name: served[name] for name in (*MART_NAMES, EXPORT_RUNS)}, POLICY, callers)
+    exported = {name: served[name] for name in (*MART_NAMES, EXPORT_RUNS)}
+    return describe_slices(exported, POLICY, callers)
 
 
-def users_public_or_own(spark: SparkSession, sf_dir: str, caller: Caller | None = None) -> DataFrame:
-    """The users that a caller sees. By default that is the first private user, in a restricted role."""
+def users_public_or_own(
+    spark: SparkSession, sf_dir: str, caller: Caller | None = None
+) -> DataFrame:
+    """The users that a caller sees; by default, the first private user in a restricted role."""
     users = read_table(spark, sf_dir, "app_users")
     if caller is None:
         (first_private,) = users.where(~F.col("is_public")).agg(F.min("id")).first()

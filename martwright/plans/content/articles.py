@@ -29,7 +29,7 @@ AUTHOR_BY_NAME = Link("author", {"author_name": "name"})
 ARTICLES_OF_AUTHOR = Link("articles", {"id": "author_id"})
 
 PUBLISHED_VIEW = "published_articles"
-# The view as it is saved. It is a plain join, so adaptive execution splits a prolific author's rows.
+# The view as it is saved. In so plain a join, adaptive execution splits a prolific author's rows.
 _PUBLISHED_SELECT = """
     SELECT article.id, title, created_at, author_id, author.name AS author_name
     FROM {articles} AS article JOIN {authors} AS author ON author_id = author.id
@@ -81,7 +81,7 @@ def authors_having_published(spark: SparkSession, sf_dir: str) -> DataFrame:
 def published_articles_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All published articles, numbered from the newest, each with its author nested."""
     authors, articles = _tables(spark, sf_dir)
-    published = articles.where(F.col("is_published")).select("id", "title", "created_at", "author_id")
+    published = articles.where(F.col("is_published")).drop("is_published")
     feed = number_rows(published, newest_article_first())
     return nest_one(feed, authors, AUTHOR_OF_ARTICLE, ["id", "name"]).drop("author_id")
 

@@ -1,4 +1,4 @@
-"""Change the articles table. Each job works on its own copy and leaves the source folder as it is."""
+"""Change the articles table. Each job works on its own copy, and leaves the source as it is."""
 
 import logging
 from datetime import UTC, datetime
@@ -35,7 +35,7 @@ def insert_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     the table ``articles_change_outcomes``.
     """
     store = working_copy(spark, sf_dir, "articles", "authors")
-    changes = read_table(spark, sf_dir, "article_changes").withColumnRenamed("article_id", "id")
+    changes = _read_changes(spark, sf_dir)
     return apply_inserts(store, ARTICLES, changes, article_defaults()).inserted
 
 
@@ -60,8 +60,9 @@ def merge_article_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def published_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each author's rows in the stored view after the articles change: stale, and then refreshed."""
-    tables, folder = working_copy(spark, sf_dir, "articles", "authors"), scratch_folder(spark, "views")
+    """Each author's rows in the stored view after the articles change: stale, then refreshed."""
+    tables = working_copy(spark, sf_dir, "articles", "authors")
+    folder = scratch_folder(spark, "views")
     view = MaterializedView(
         PUBLISHED_VIEW,
         lambda current: published_articles(current["articles"], current["authors"]),
@@ -81,5 +82,9 @@ def published_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _merge(store: TableStore, sf_dir: str) -> DataFrame:
-    changes = read_table(store.spark, sf_dir, "article_changes").withColumnRenamed("article_id", "id")
+    changes = _read_changes(store.spark, sf_dir)
     return merge_changes(store, ARTICLES, changes, article_defaults()).table
+
+
+def _read_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "article_changes").withColumnRenamed("article_id", "id")

@@ -1,4 +1,9 @@
-SELECT id, title, author_id, true AS is_published, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS created_at,
+SELECT
+    id,
+    title,
+    author_id,
+    true AS is_published,
+    TIMESTAMPTZ '2024-04-01 00:00:00+00' AS created_at,
     true AS affected
 FROM articles
 WHERE NOT is_published AND created_at < '2023-07-01 00:00:00+00'

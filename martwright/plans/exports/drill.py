@@ -1,4 +1,4 @@
-"""The setting of a drill: landed source files, empty storage, and a record of each run's aftermath."""
+"""The setting of a drill: landed files, empty storage, and a record of each run's aftermath."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -67,7 +67,7 @@ class Drill:
 def empty_drill(
     spark: SparkSession, source: Source, database: Database | None = None
 ) -> Iterator[Drill]:
-    """A drill in which nothing has landed yet. Its storage outlasts the block; its landing does not."""
+    """A drill in which nothing has landed yet. Only its storage outlasts the block."""
     folder = scratch_folder(spark, "export")
     storage = ExportStorage.at(folder, Namespace.private(folder).database, database)
     with scratch_folder(spark, "landing") as landing_folder:

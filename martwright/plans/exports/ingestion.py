@@ -94,7 +94,7 @@ def ingest_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_zone_lookup_once(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the zone CSV, deliver a revised one at the same address, and return the unchanged mart."""
+    """Load the zone CSV, deliver a revised one at the same address, and return the zone mart."""
     with empty_drill(spark, TAXI_SOURCE) as drill:
         for delivery in ("zone_lookup", "zone_lookup_revised"):
             land_zones(drill.landing, spark, sf_dir, delivery)

@@ -85,7 +85,7 @@ def export_short_file(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_refused_row_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Narrow three pinned months to one, then to two. A mart that loses over half blocks a publish."""
+    """Narrow three pinned months to one, then to two. Losing over half a mart blocks a publish."""
     with taxi_drill(spark, sf_dir) as drill:
         for months in (PINNED_MONTHS, [JANUARY], [JANUARY, FEBRUARY]):
             drill.export(months)
@@ -96,7 +96,7 @@ def export_refused_row_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_refused_bad_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest afresh with the revised zone lookup. Nulls or repeated keys in it block the publish."""
+    """Ingest afresh with the revised zone lookup, whose nulls or repeated keys block a publish."""
     with taxi_drill(spark, sf_dir) as drill, scratch_folder(spark, "raw") as fresh_raw:
         drill.export(PINNED_MONTHS)
         land_zones(drill.landing, spark, sf_dir, "zone_lookup_revised")

@@ -10,7 +10,8 @@ mart_rows AS (
 )
 SELECT run_no, mart, count(origin) AS row_count, sum(trips)::BIGINT AS trips
 FROM (
-    SELECT *, unnest(['taxi_zones', 'zone_daily_stats', 'payment_daily_stats']) AS mart FROM retained
+    SELECT *, unnest(['taxi_zones', 'zone_daily_stats', 'payment_daily_stats']) AS mart
+    FROM retained
 )
 LEFT JOIN mart_rows ON origin = mart AND (day IS NULL OR list_contains(months, month(day)))
 GROUP BY run_no, mart

@@ -1,7 +1,8 @@
 SELECT
     *,
-    (row_number() OVER (PARTITION BY sampled_at ORDER BY connections DESC, application, state))::INTEGER
-        AS position
+    row_number() OVER (
+        PARTITION BY sampled_at ORDER BY connections DESC, application, state
+    )::INTEGER AS position
 FROM (
     SELECT
         sampled_at,

@@ -54,13 +54,13 @@ def run_report(runs: DataFrame, limit: int = 10) -> DataFrame:
 def count_recent_runs(
     runs: DataFrame, as_of: datetime, window: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """The number of ``runs`` started after the window before ``as_of`` began, later ones included."""
+    """The number of ``runs`` started strictly after ``as_of - window``, with no upper bound."""
     recent = runs.where(F.col("started_at") > instant(as_of - window))
     return recent.agg(F.count("*").alias("runs"))
 
 
 def row_drops(runs: DataFrame, marts: Sequence[str]) -> DataFrame:
-    """Successful runs that loaded under half the rows of the last success that counted that mart."""
+    """Successes that loaded under half the rows of the last success that counted that mart."""
 
     def load(mart: str) -> Column:
         rows = F.col("counts")[mart]

@@ -25,7 +25,7 @@ SKETCH_BITS = 14
 
 
 def summarize_statements(log: DataFrame) -> DataFrame:
-    """Per statement, null text included: ``calls``, ``total_ms``, ``mean_ms`` and ``total_rows``."""
+    """Per statement, null included: ``calls``, ``total_ms``, ``mean_ms`` and ``total_rows``."""
     run_time = finite_or_null(F.col("exec_ms"))
     return log.groupBy("query_text").agg(
         F.count("*").alias("calls"),
@@ -119,7 +119,7 @@ def statement_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Dashboard panel: the fifteen most-called statements, without catalog and monitoring queries."""
+    """Dashboard panel: the fifteen most-called statements that are no housekeeping."""
     return workload_panel(read_table(spark, sf_dir, "statement_log"))
 
 

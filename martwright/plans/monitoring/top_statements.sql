@@ -15,8 +15,8 @@ SELECT
     (row_number() OVER (ORDER BY calls DESC, whole_text))::INTEGER AS position,
     calls,
     round(total, 1)::DECIMAL(24, 1) AS total_ms,
-    ((sign(nanos) * ((2 * abs(nanos) + mean_unit) // (2 * mean_unit)))::BIGINT * 0.01)::DECIMAL(24, 2)
-        AS mean_ms,
+    ((sign(nanos) * ((2 * abs(nanos) + mean_unit) // (2 * mean_unit)))::BIGINT
+        * 0.01)::DECIMAL(24, 2) AS mean_ms,
     total_rows,
     whole_text[:160] AS query_text
 FROM totals

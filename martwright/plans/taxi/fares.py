@@ -57,8 +57,8 @@ def learn_tariff(usable: DataFrame) -> Tariff:
     """Fit a tariff to trips that include junk fares. Without trips, everything is free.
 
     One pass reduces the trips to a fixed grid of distances and durations, with each cell's median
-    fare, which ignores the junk. The line through the cells minimizes absolute errors, which ignores
-    the sparse cells whose median is junk as well.
+    fare, which ignores the junk. The line through the cells minimizes absolute errors, which
+    ignores the sparse cells whose median is junk as well.
     """
 
     def step(column: str, steps: int) -> Column:

@@ -48,7 +48,7 @@ class IncrementalZoneMart:
     def merge(
         self, files: Sequence[str], trips: DataFrame, zones: DataFrame, months: Sequence[str]
     ) -> None:
-        """Upsert every zone-day of those months in which the files have trips, late rows included."""
+        """Upsert each zone-day of those months in which the files have trips, however late."""
         base = self.store.current()
         counted = _counted_files(base)
         uncounted = {
@@ -73,7 +73,9 @@ class IncrementalZoneMart:
         now_counted = {month: [*counted.get(month, ()), *new] for month, new in uncounted.items()}
         self._replace_months(base, now_counted, {_TOTALS: totals, _STATS: stats})
 
-    def backfill(self, month: str, files: Sequence[str], trips: DataFrame, zones: DataFrame) -> None:
+    def backfill(
+        self, month: str, files: Sequence[str], trips: DataFrame, zones: DataFrame
+    ) -> None:
         """Recompute one month's days from all the files. No other month is read or rewritten."""
         base = self.store.current()
         wanted = trips.where(self._file.isin(list(files)))

@@ -1,7 +1,9 @@
 -- uses: plans/taxi/zone_daily_stats
 -- uses: plans/taxi/payment_daily_stats
 WITH payments AS (
-    SELECT day, sum(trips) AS trips, sum(total_amount) AS amount FROM payment_daily_stats GROUP BY day
+    SELECT day, sum(trips) AS trips, sum(total_amount) AS amount
+    FROM payment_daily_stats
+    GROUP BY day
 ),
 zones AS (
     SELECT day, sum(trips) AS trips, sum(total_revenue) AS amount FROM zone_daily_stats GROUP BY day

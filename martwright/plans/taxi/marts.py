@@ -48,7 +48,9 @@ PAYMENT_LABELS = {
 OTHER_PAYMENT = "other"
 
 # LEAST skips nulls, so a missing tip counts as the cap. Published figures depend on that.
-_TIP_RATIO = f"if(fare_amount >= {MIN_FARE}, least(tip_amount / fare_amount, {MAX_TIP_RATIO}), NULL)"
+_TIP_RATIO = (
+    f"if(fare_amount >= {MIN_FARE}, least(tip_amount / fare_amount, {MAX_TIP_RATIO}), NULL)"
+)
 # What the zone mart sums over trips: each value, and when it is too broken to be summed.
 _SUMMED = {
     "amount": ("total_amount", f"abs(total_amount) >= {MAX_SUMMABLE}"),

@@ -19,7 +19,7 @@ def trip_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def amount_limits_by_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each pickup zone's plausible range of totals, once meter junk is clipped at four deviations."""
+    """Each pickup zone's plausible range of totals, once junk is clipped at four deviations."""
     limits = clip_outliers(read_trips(spark, sf_dir), "pu_zone_id", "total_amount", JUNK_RULE)
     return limits.toDF(
         "zone_id", "kept", "removed", "low_amount", "high_amount", "mean_amount", "rounds"

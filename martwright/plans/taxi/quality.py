@@ -80,7 +80,7 @@ def place_trips(trips: DataFrame, days: DayRange) -> DataFrame:
 
 
 def reconcile_marts(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFrame:
-    """Per day: both fact marts' totals, and the trips of unknown zones that only one of them has."""
+    """Per day: both fact marts' totals, and the trips of unknown zones that only one has."""
     payments = build_payment_daily_stats(trips, days).select(
         "day", F.col("trips").alias("payment_trips"), F.col("total_amount").alias("payment_amount")
     )
@@ -179,7 +179,7 @@ def range_violations() -> dict[str, Column]:
 
 
 def quarantine_violations(trips: DataFrame, store: TableStore) -> DataFrame:
-    """Store each trip that breaks a value rule once, with its ``broken_rules``, and judge the files.
+    """Store each trip that breaks a value rule once, with its ``broken_rules``, and judge files.
 
     The trips go to the table ``quarantined_trips``. The verdict for each file and rule is committed
     with them, and returned.
@@ -199,12 +199,12 @@ def stray_rows_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Day by day, why the fact marts differ. A day is unbalanced only if the lookup repeats a zone."""
+    """Day by day, why the fact marts differ. Only a lookup that repeats a zone unbalances them."""
     return reconcile_marts(read_trips(spark, sf_dir), read_zones(spark, sf_dir), PINNED_DAYS)
 
 
 def mart_column_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the marts as catalog tables, analyze them, and report the statistics that were saved."""
+    """Store the marts as catalog tables, analyze them, and report the saved statistics."""
     folder = scratch_folder(spark, "marts")
     marts = TableStore(folder).replace(build_marts(read_raw(spark, sf_dir)))
     namespace = Namespace.private(folder)
@@ -249,7 +249,7 @@ def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_trip_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Trips recorded more than once, as resends, refunds or corrections. The marts count each row."""
+    """Trips that the marts count more than once, because of resends, refunds or corrections."""
     amount = F.col("total_amount")
     measures = [
         F.count_distinct("source_url").alias("files"),

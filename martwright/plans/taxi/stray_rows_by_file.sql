@@ -4,7 +4,8 @@ SELECT
         WHEN tpep_pickup_datetime IS NULL THEN 'no_pickup'
         WHEN tpep_pickup_datetime < '2024-01-01' THEN 'before'
         WHEN tpep_pickup_datetime >= '2024-04-01' THEN 'after'
-        WHEN ends_with(source_url, strftime(tpep_pickup_datetime, '_%Y-%m.parquet')) THEN 'own_month'
+        WHEN ends_with(source_url, strftime(tpep_pickup_datetime, '_%Y-%m.parquet'))
+            THEN 'own_month'
         ELSE 'other_month'
     END AS placement,
     count(*) AS trips,

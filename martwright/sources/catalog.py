@@ -31,7 +31,7 @@ class Namespace:
 
     @classmethod
     def private(cls, folder: OwnedFolder) -> Self:
-        """A namespace named after a folder of this process, so that it cannot clash with another."""
+        """A namespace named after a folder of this process, so that it clashes with no other."""
         return cls(folder.path.rpartition("/")[2].replace("-", "_"), folder)
 
     def table(self, name: str) -> DataFrame:

@@ -13,13 +13,14 @@ _CSV_DIALECT = {
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet delivery. No schema is imposed, since Spark would fill missing columns with null."""
+    """A Parquet delivery. Under an imposed schema, Spark would fill missing columns with null."""
     return spark.read.parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV delivery as text columns. Empty fields are null; ``N/A`` stays text."""
-    frame = spark.read.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_DIALECT)
+    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST")
+    frame = reader.csv(path, **_CSV_DIALECT)
     return frame.select([F.nullif(f"`{name}`", F.lit("")).alias(name) for name in frame.columns])
 
 

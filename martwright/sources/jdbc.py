@@ -68,7 +68,7 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Self | None:
-        """The database in ``spark.martwright.database.url``, ``.user`` and ``.password``, if any."""
+        """The database that ``spark.martwright.database.url``, ``.user`` and ``.password`` name."""
         settings = {
             name: value
             for name in ("url", "user", "password")
@@ -90,13 +90,13 @@ class Database:
         """The dialect that the URL names."""
         product = self.url.split(":")[1]
         if product not in DIALECTS:
-            raise ValueError(f"tables can be created in {', '.join(DIALECTS)}, but not in {product}")
+            raise ValueError(f"tables can be created in {', '.join(DIALECTS)}, not in {product}")
         return DIALECTS[product]
 
     def read(
         self, table: TableName, split_on: str | None = None, rows_per_reader: int = 100_000
     ) -> DataFrame:
-        """A whole table. Given an integer column, several readers share it by ranges of that column.
+        """A whole table. Given an integer column, several readers share it by that column's ranges.
 
         The outer ranges are open-ended and the first takes the nulls, so each row is read once.
         """

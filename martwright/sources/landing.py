@@ -20,7 +20,8 @@ class LandingZone:
     def unpack(self, frame: DataFrame, url_column: str, urls: Sequence[str]) -> None:
         """Write each URL's rows, unchanged, as its file. One pass serves all, without a shuffle."""
         folder = self._folder.new_folder("parquet") / "files"
-        numbers = literal_frame(folder.spark, list(enumerate(urls)), f"file int, {url_column} string")
+        numbers = literal_frame(folder.spark, enumerate(urls), f"file int, {url_column} string")
+        # One row per URL of a list that this process already holds.
         numbered = frame.join(F.broadcast(numbers), url_column).drop(url_column)
         numbered.write.partitionBy("file").parquet(folder.path)
         for name in folder.subfolders():

@@ -186,7 +186,7 @@ def live_payment_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def live_zone_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the zone mart after each delivery of trips, while a subscriber follows one day of it."""
+    """Publish the zone mart after each delivery of trips, while a subscriber follows one day."""
 
     def followed_rows(marts: Mapping[str, DataFrame]) -> DataFrame:
         return marts["zone_daily_stats"].where(F.col("day") == FOLLOWED_DAY.isoformat())
@@ -195,7 +195,8 @@ def live_zone_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     columns = ["tpep_pickup_datetime", "pulocationid", *measures]
     with scratch_folder(spark, "replay") as workspace:
         records = replay_table(spark, sf_dir, "trip_records", workspace, columns)
-        mart = watch_zone_mart(TRIP_CONTRACT.renamed(records), read_zones(spark, sf_dir), PINNED_DAYS)
+        trips = TRIP_CONTRACT.renamed(records)
+        mart = watch_zone_mart(trips, read_zones(spark, sf_dir), PINNED_DAYS)
         publisher = Subscription(
             mart,
             workspace / "publisher",

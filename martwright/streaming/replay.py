@@ -21,9 +21,9 @@ def replay_table(
 ) -> DataFrame:
     """All rows of an input table, unchanged, as a file stream of about that many deliveries.
 
-    A table of enough files is streamed where it lies. Of any other, the wanted columns are first cut
-    into more files in the workspace. Either way a delivery is a share of the files, and is read by
-    many tasks.
+    A table of enough files is streamed where it lies. Of any other, the wanted columns are first
+    cut into more files in the workspace. Either way a delivery is a share of the files, and is
+    read by many tasks.
     """
     table, path = read_table(spark, sf_dir, name).select(*columns), table_path(sf_dir, name)
     files = len(table.inputFiles())

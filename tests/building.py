@@ -35,9 +35,9 @@ AWKWARD_TEXTS = [
     "back\\slash\\",
     "two\nlines\r\n",
     "tab\tbell\x07unit\x1f",
-    "café",
-    "café",
-    "￮",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\uffee",
     "\U0001f695" * 90,
 ]
 EXTREME_IDS = [-(2**63), -1, 0, 2**62]
@@ -70,7 +70,7 @@ def trip_url(month: str) -> str:
 
 
 def trip(pickup: str | None = "2024-01-10T12:00", **changes: object) -> dict:
-    """An unremarkable row of ``trip_records``, in its own month's file, with some columns changed."""
+    """An unremarkable row of ``trip_records`` in its own month's file, with some changes."""
     start = datetime.fromisoformat(pickup) if pickup else None
     return {
         "source_url": trip_url(pickup[:7] if pickup else "2024-01"),
@@ -101,13 +101,14 @@ def arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows as an Arrow table. Columns that a dict leaves out are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [
-        row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows
+        row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True))
+        for row in rows
     ]
     return pa.Table.from_pylist(records, fields)
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
-    """Make a source folder of all input tables, empty unless they are given, and return its path."""
+    """Make a source folder of all input tables, empty unless given, and return its path."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.pop(name, [])), table_path(str(folder), name))
@@ -116,7 +117,7 @@ def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
 
 
 def monthly_trips(rows_by_month: Mapping[str, int], seed: int = 1) -> list[dict]:
-    """Trip files of given sizes that can be published, though they have strays and unknown zones."""
+    """Trip files of given sizes that can be published, despite strays and unknown zones."""
     chance = random.Random(seed)
     rows = []
     for month, count in rows_by_month.items():
@@ -174,7 +175,7 @@ def _awkward_taxi_tables(chance: random.Random) -> dict[str, list]:
         "2024-06-15T08:00",
         "2071-01-01T00:00",
     ]
-    urls = [*map(trip_url, ["2024-01", "2024-02", "2024-03", "2024-04"]), "s3://b/é [1]_2024-01.parquet"]
+    urls = [trip_url(f"2024-0{month}") for month in range(1, 5)] + ["s3://b/é [1]_2024-01.parquet"]
     zone_ids = [1, 1, 1, 2, 3, 4, 5, 6, 2**40, 99, None]
     money = [None, 0.0, 0.99, 1.0, 1.005, 2.5, 9.6, 16.0, -7.345, 1000.0, 120_000.004]
     trips = [
@@ -219,6 +220,7 @@ def _awkward_logs(chance: random.Random) -> dict[str, list]:
 
     run_ids = [f"{chance.choice('aA')}{number:x}" for number in range(90)]
     statuses = {"running": 0.9, "success": 0.8, "failed": 0.25, "Running": 0.05}
+    errors = [*AWKWARD_TEXTS, "", None]
     long_text = "SELECT " + "\U0001f695" * 160
     statements = [*AWKWARD_TEXTS, "", None, f"{long_text}1", f"{long_text}2"]
     statements += ["plain"] * 9 + ["from PG_Stat_x", "pg\ncatalog", "pgstat"]
@@ -226,7 +228,7 @@ def _awkward_logs(chance: random.Random) -> dict[str, list]:
         "run_events": _with_copies(
             chance,
             [
-                (run_id, _moment(chance), status, counts(), chance.choice([*AWKWARD_TEXTS, "", None]))
+                (run_id, _moment(chance), status, counts(), chance.choice(errors))
                 for run_id in run_ids
                 for status, likelihood in statuses.items()
                 if chance.random() < likelihood
@@ -283,7 +285,9 @@ def _awkward_content(chance: random.Random) -> dict[str, list]:
         for _ in range(60)
     ]
     return {
-        "authors": [(id_, chance.choice(AWKWARD_TEXTS[:6])) for id_ in [*range(1, 9), *EXTREME_IDS]],
+        "authors": [
+            (id_, chance.choice(AWKWARD_TEXTS[:6])) for id_ in [*range(1, 9), *EXTREME_IDS]
+        ],
         "articles": [
             (
                 id_,
@@ -313,11 +317,19 @@ def _request(chance: random.Random, request_id: int) -> dict:
     at_random = (
         chance.choice(roles),
         chance.choice([*tables, "roles", "stage_taxi_zones", None]),
-        chance.choice(["select", "aggregate", "aggregate", "insert", "update", "delete", "SELECT", None]),
+        chance.choice(["select", *["aggregate"] * 2, "insert", "update", "delete", "SELECT", None]),
     )
     usual = [("kiosk", "taxi_zones", "select"), ("underage_user", "users", "insert")]
     role, table, op = chance.choice([*usual, *[at_random] * 6])
-    fields = [None, [], ["zone_id", "borough"], ["service_zone"], ["id", "dob", "id"], ["name"], [None]]
+    fields = [
+        None,
+        [],
+        ["zone_id", "borough"],
+        ["service_zone"],
+        ["id", "dob", "id"],
+        ["name"],
+        [None],
+    ]
     return {
         "request_id": request_id,
         "requested_at": _moment(chance),
@@ -350,6 +362,6 @@ def _moment(chance: random.Random) -> datetime:
 
 def _with_copies(chance: random.Random, rows: list) -> list:
     """The rows in any order, with some repeated and one repeated many times."""
-    copied = [*rows, *chance.sample(rows, len(rows) // 10), *[chance.choice(rows)] * (len(rows) // 3)]
+    copied = rows + chance.sample(rows, len(rows) // 10) + [chance.choice(rows)] * (len(rows) // 3)
     chance.shuffle(copied)
     return copied

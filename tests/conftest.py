@@ -22,7 +22,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         master="local[*]",
         settings={
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },

@@ -43,10 +43,15 @@ def answer(frame):
         ),
         "sales": frame(
             "shop int, clerk int, price int",
-            [(1, 7, 10), (1, 7, 30), (1, 7, 20), (1, 8, 900), (2, 8, 800), (3, 7, 40), (1, None, 1)],
+            [(1, 7, 10), (1, 7, 30), (1, 7, 20), (3, 7, 40)]
+            + [(1, 8, 900), (2, 8, 800), (1, None, 1)],
         ),
     }
-    return lambda read, caller=CLERK: rows(Reader(tables, SHOP_LINKS, SHOP_POLICY, caller).read(read))
+
+    def answered(read, caller=CLERK):
+        return rows(Reader(tables, SHOP_LINKS, SHOP_POLICY, caller).read(read))
+
+    return answered
 
 
 @pytest.fixture(scope="module")
@@ -78,14 +83,16 @@ def test_filters_through_a_relationship_see_only_granted_rows(answer):
 
 def test_rows_can_be_ordered_by_a_nested_object_and_paged(answer):
     order = [descending("seller.town"), ascending("price")]
-    read = Read("sales", ["price"], nested=[Read("seller", ["town"])], order=order, limit=2, offset=1)
+    seller = Read("seller", ["town"])
+    read = Read("sales", ["price"], nested=[seller], order=order, limit=2, offset=1)
     assert answer(read) == [(10, ("north",)), (20, ("north",))]
 
 
 def test_a_top_level_aggregate_covers_the_filtered_and_limited_slice(answer):
     total = {"sum": F.sum("price")}
     assert answer(Read("sales", measures=total)) == [(100,)]
-    read = Read("sales", where=F.col("price") < 40, order=[descending("price")], limit=2, measures=total)
+    order = [descending("price")]
+    read = Read("sales", where=F.col("price") < 40, order=order, limit=2, measures=total)
     assert answer(read) == [(50,)]
 
 
@@ -143,13 +150,16 @@ def test_sign_ups_store_only_the_callers_own_row(frame, folder):
     asked = [(2, ["name"]), (2, ["dob"]), (2, None), (1, None), (None, None)]
     requests = [
         {"role": "underage_user", "op": "insert", "target_table": "users", "new_id": 99}
-        | {"request_id": n, "user_id_claim": claim, "field_names": fields, "new_dob": date(2012, 1, n)}
+        | {"request_id": n, "user_id_claim": claim, "field_names": fields}
+        | {"new_dob": date(2012, 1, n)}
         for n, (claim, fields) in enumerate(asked, start=1)
     ]
     log = frame(SCHEMAS["api_requests"], requests * 2)
     outcomes = sign_up_users(log, store, "users", POLICY, "underage_user").orderBy("request_id")
-    assert [row[1] for row in rows(outcomes)] == ["no_column", "inserted", "exists", "exists", "no_claim"]
-    assert_same_rows(store.current()["users"], [known, known, (2, None, date(2012, 1, 2), None, None)])
+    expected = ["no_column", "inserted", "exists", "exists", "no_claim"]
+    assert [row[1] for row in rows(outcomes)] == expected
+    added = (2, None, date(2012, 1, 2), None, None)
+    assert_same_rows(store.current()["users"], [known, known, added])
 
 
 def test_the_standing_reads_give_the_values_that_sql_does(spark, awkward_folder):
@@ -176,7 +186,8 @@ def test_the_standing_reads_give_the_values_that_sql_does(spark, awkward_folder)
                     list({{'a': day::VARCHAR, 'b': trips, 'c': total_revenue::DOUBLE}}
                          ORDER BY trips DESC, day)[:3] AS days
                 FROM {stats} GROUP BY zone_id) ON zone_id = locationid""",
-        "analyst_city_totals": f"SELECT sum(trips)::BIGINT, sum(total_revenue)::DOUBLE FROM {stats}",
+        "analyst_city_totals": f"""
+            SELECT sum(trips)::BIGINT, sum(total_revenue)::DOUBLE FROM {stats}""",
         "analyst_top_days": f"""
             SELECT day::VARCHAR, total_revenue::DOUBLE, taxi_zone
             FROM ({load_sql("plans/taxi/top_revenue_days")}) WHERE position <= 3""",
@@ -187,7 +198,8 @@ def test_the_standing_reads_give_the_values_that_sql_does(spark, awkward_folder)
             SELECT run_id, status FROM ({load_sql("plans/monitoring/latest_runs")})
             WHERE position <= 3""",
         "kiosk_zone_list": """
-            SELECT zone, borough FROM zone_lookup WHERE borough = 'Velmark' ORDER BY zone LIMIT 4""",
+            SELECT zone, borough FROM zone_lookup
+            WHERE borough = 'Velmark' ORDER BY zone LIMIT 4""",
         "young_user_directory": "SELECT id, name FROM app_users WHERE is_public OR id = 1",
         "admin_user_roles": f"""
             SELECT id, name, if(matches = 1, {{'label': user_roles.label}}, NULL)

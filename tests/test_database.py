@@ -58,7 +58,8 @@ def test_a_swap_that_the_database_rejects_is_rolled_back(spark, frame):
 
     def publish(zones):
         target.prepare([TAXI_ZONES])
-        target.load({"taxi_zones": frame(SCHEMAS["zone_lookup"], zones).toDF(*TAXI_ZONES.columns)}, "r")
+        mart = frame(SCHEMAS["zone_lookup"], zones).toDF(*TAXI_ZONES.columns)
+        target.load({"taxi_zones": mart}, "r")
         target.publish([TAXI_ZONES], "r")
 
     publish([(1, "a", "b", None)])
@@ -69,5 +70,6 @@ def test_a_swap_that_the_database_rejects_is_rolled_back(spark, frame):
 
 def test_credentials_stay_out_of_logs(spark):
     # The address and password are made up for the test.
-    database = Database(spark, "jdbc:postgresql://db.example/x?password=tiger", {"password": "tiger"})
+    url = "jdbc:postgresql://db.example/x?password=tiger"
+    database = Database(spark, url, {"password": "tiger"})
     assert "tiger" not in repr(database)

@@ -62,7 +62,8 @@ def test_latency_quantiles_keep_their_rank_error(spark, tmp_path):
     chance = random.Random(2)
     sizes = {"hot": 20_000, "Hot": 300, None: 2, "": 1, "untimed": 0}
     times = {text: [chance.expovariate(0.1) for _ in range(size)] for text, size in sizes.items()}
-    log = [(utc("2024-01-01T00:00"), text, ms, 1) for text in times for ms in times[text] + NOT_FINITE]
+    at = utc("2024-01-01T00:00")
+    log = [(at, text, ms, 1) for text in times for ms in times[text] + NOT_FINITE]
     found = rows(statement_latency_percentiles(spark, write_tables(tmp_path, statement_log=log)))
     assert len(found) == 4
     for text, calls, slowest, *estimates in found:
@@ -78,7 +79,8 @@ def test_distinct_statements_are_estimated_closely(spark, tmp_path, configure):
         date(2024, 2, 9): [f"SELECT {n}" for n in range(30_000, 50_000)] * 2,
     }
     log = [(utc(f"{day}T23:59"), text, 1.0, 1) for day in texts for text in texts[day]]
-    found = sorted(rows(daily_statement_count_approx(spark, write_tables(tmp_path, statement_log=log))))
+    tables = write_tables(tmp_path, statement_log=log)
+    found = sorted(rows(daily_statement_count_approx(spark, tables)))
     assert found[0] == (date(2024, 1, 1), 6, 5, 5)
     assert [row[:2] for row in found] == [(day, len(texts[day])) for day in texts]
     assert found[1][2:] == pytest.approx((40_000, 40_005), rel=0.05)
@@ -113,7 +115,8 @@ def test_clipping_equals_brute_force(spark, tmp_path, at_any_scale):
     ]
     expected = [(zone, *clipped(values)) for zone, values in amounts.items()]
     assert {0, 1, 10} <= {row[-1] for row in expected}
-    assert_same_rows(amount_limits_by_zone(spark, write_tables(tmp_path, trip_records=trips)), expected)
+    tables = write_tables(tmp_path, trip_records=trips)
+    assert_same_rows(amount_limits_by_zone(spark, tables), expected)
 
 
 def metered_trips(month, count, junk_fare):
@@ -125,7 +128,12 @@ def metered_trips(month, count, junk_fare):
         fare = 3 + 2.5 * miles + 0.5 * minutes if index % 10 else junk_fare
         dropoff = pickup + timedelta(minutes=minutes)
         trips.append(
-            trip(pickup.isoformat(), tpep_dropoff_datetime=dropoff, trip_distance=miles, fare_amount=fare)
+            trip(
+                pickup.isoformat(),
+                tpep_dropoff_datetime=dropoff,
+                trip_distance=miles,
+                fare_amount=fare,
+            )
         )
     return trips
 
@@ -204,7 +212,8 @@ def test_the_forecast_copes_with_odd_histories_and_never_sees_march(spark, tmp_p
             for day in days
             for _ in range(volume(zone, day))
         ]
-        return write_tables(tmp_path / name, trip_records=trips, zone_lookup=zones(1, 2, 3, 3, None))
+        lookup = zones(1, 2, 3, 3, None)
+        return write_tables(tmp_path / name, trip_records=trips, zone_lookup=lookup)
 
     with_march = tables("all", TRAINING_DAYS + DayRange.of("2024-03").days())
     forecast = assert_rivals_both_baselines(spark, with_march)

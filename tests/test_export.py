@@ -69,7 +69,7 @@ def ledger_entry(storage, run):
 
 
 def test_count_verdicts_at_their_boundaries(frame):
-    cases = [(0, 0, "empty"), (0, 1, "ok"), (100, 50, "ok"), (100, 49, "dropped"), (101, 50, "dropped")]
+    cases = [(0, 0, "empty"), (0, 1, "ok"), (10, 5, "ok"), (10, 4, "dropped"), (11, 5, "dropped")]
     counts = frame("old bigint, new bigint", [case[:2] for case in cases])
     assert_same_rows(counts.select("*", count_verdict(F.col("old"), F.col("new"))), cases)
 

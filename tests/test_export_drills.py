@@ -31,7 +31,8 @@ def tables(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def without_february(spark, tmp_path_factory):
     trips = [row for row in TRIPS if row["source_url"] != trip_url(FEB)]
-    return write_tables(tmp_path_factory.mktemp("gap"), trip_records=trips, zone_lookup=zones(*ZONE_IDS))
+    folder = tmp_path_factory.mktemp("gap")
+    return write_tables(folder, trip_records=trips, zone_lookup=zones(*ZONE_IDS))
 
 
 def daily(group_of, pinned=QUARTER, ingested=QUARTER):
@@ -58,7 +59,8 @@ def payment_days(**months):
 
 
 def sizes(**months):
-    return {ZONES: 5, ZONE_DAYS: len(zone_days(**months)), PAYMENT_DAYS: len(payment_days(**months))}
+    by_zone, by_payment = zone_days(**months), payment_days(**months)
+    return {ZONES: len(ZONE_IDS), ZONE_DAYS: len(by_zone), PAYMENT_DAYS: len(by_payment)}
 
 
 def trips_in(mart):
@@ -111,7 +113,8 @@ def test_an_added_month(spark, tables):
 def test_a_restart_after_a_stop(spark, tables):
     def served(months):
         by_zone = zone_days(pinned=months, ingested=months)
-        return len(by_zone), trips_in(by_zone), trips_in(payment_days(pinned=months, ingested=months))
+        by_payment = payment_days(pinned=months, ingested=months)
+        return len(by_zone), trips_in(by_zone), trips_in(by_payment)
 
     expected = [
         (1, "success", 2_100, *served([JAN, FEB])),
@@ -131,12 +134,13 @@ def test_a_short_file(spark, tables):
 
 def test_a_refused_row_drop(spark, tables):
     full, one, two = sizes(), sizes(pinned=[JAN]), sizes(pinned=[JAN, FEB])
+    narrowed = {ZONES: "ok", ZONE_DAYS: "dropped", PAYMENT_DAYS: "dropped"}
     expected = [
         row
         for mart in MARTS
         for row in [
             (1, mart, 0, full[mart], "ok", "success", full[mart]),
-            (2, mart, full[mart], one[mart], "ok" if mart == ZONES else "dropped", "failed", full[mart]),
+            (2, mart, full[mart], one[mart], narrowed[mart], "failed", full[mart]),
             (3, mart, full[mart], two[mart], "ok", "success", two[mart]),
         ]
     ]

@@ -97,12 +97,14 @@ def test_an_instant_needs_its_time_zone():
 
 
 def test_conditions_combine_even_when_there_are_none(spark):
-    first = first_that_holds({"unknown": F.lit(None).cast("boolean"), "a": F.lit(True), "b": F.lit(True)})
+    unknown = F.lit(None).cast("boolean")
+    first = first_that_holds({"unknown": unknown, "a": F.lit(True), "b": F.lit(True)})
     assert rows(spark.range(1).select(all_of([]), any_of([]), first)) == [(True, False, "a")]
 
 
 def test_json_documents_keep_nulls_and_escape_only_what_they_must(frame):
-    values = frame("text string, inner struct<a:int>, gone int", [('"\\\x1f\né/', {"a": None}, None)])
+    row = ('"\\\x1f\né/', {"a": None}, None)
+    values = frame("text string, inner struct<a:int>, gone int", [row])
     assert rows(values.select(json_document("*"))) == [
         ('{"text":"\\"\\\\\\u001F\\né/","inner":{"a":null},"gone":null}',)
     ]

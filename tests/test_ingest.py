@@ -19,7 +19,9 @@ from tests.comparing import assert_same_rows
 FEED = Feed(
     "facts",
     "https://files.example/{period}",
-    ColumnContract([ContractColumn("Count", "n", "int"), ContractColumn("At", "at", "timestamp_ntz")]),
+    ColumnContract(
+        [ContractColumn("Count", "n", "int"), ContractColumn("At", "at", "timestamp_ntz")]
+    ),
     min_rows=1,
 )
 NOON = datetime(2024, 1, 1, 12)
@@ -119,7 +121,8 @@ def test_a_table_keeps_the_contract_that_it_was_filled_under(raw):
 
 def test_a_csv_lookup_is_read_by_column_name_and_only_once(raw, tmp_path: Path):
     first, second = tmp_path / "zones.csv", tmp_path / "newer.csv"
-    first.write_bytes(b'Zone,extra,locationid,service_zone,Borough\r\n" a,""b\\",x,1,,N/A\r\nc,x,,"",d\r\n')
+    header = b"Zone,extra,locationid,service_zone,Borough\r\n"
+    first.write_bytes(header + b'" a,""b\\",x,1,,N/A\r\nc,x,,"",d\r\n')
     second.write_text("LocationID,Borough,Zone,service_zone\n5,e,f,g\n")
     for delivery in (first, second):
         raw.ingest(ZONE_FEED, [str(delivery)])

@@ -23,7 +23,7 @@ def plan(spark, data_dir, capsys):
 
 def test_the_zone_mart_aggregates_its_one_scan_of_trips_before_any_join(plan):
     text = plan(zone_daily_stats)
-    (above_trips,) = re.findall(r"Exchange hashpartitioning\(zone_id#\d+L, day.*?FileScan", text, re.S)
+    (above_trips,) = re.findall(r"hashpartitioning\(zone_id#\d+L, day.*?FileScan", text, re.S)
     assert text.count("FileScan") == 2
     assert "partial_sum" in above_trips
     assert "Join" not in above_trips

@@ -70,8 +70,9 @@ def test_previous_values_carry_across_ranges_that_have_none(frame, at_any_scale)
         [ascending("id")],
         {"last_rare": "rare", "last_dense": "dense"},
     )
+    before = [None, *range(199)]
     expected = [
-        (*row, max((n for n in (3, 4, 170) if n < row[0]), default=None), row[0] - 1 if row[0] else None)
+        (*row, max((n for n in (3, 4, 170) if n < row[0]), default=None), before[row[0]])
         for row in values
     ]
     assert_same_rows(paired, expected)
@@ -83,7 +84,8 @@ def test_a_salted_lookup_equals_a_plain_join(frame, configure, skewed, how):
     facts = frame("group string, id int", skewed + skewed[:1] * 50)
     lookup = frame("group string, label int", [("hot", 1), ("hot", 2), ("cold 1", 3), (None, 4)])
     assert len(find_hot_keys(facts, ["group"]).hashes) == 2
-    assert_same_rows(join_lookup(facts, lookup, ["group"], how), rows(facts.join(lookup, "group", how)))
+    plain = facts.join(lookup, "group", how)
+    assert_same_rows(join_lookup(facts, lookup, ["group"], how), rows(plain))
 
 
 def test_identical_rows_of_a_hot_key_are_joined_in_several_tasks(spark, configure):

@@ -44,7 +44,8 @@ def test_lists_are_ordered_and_never_null(parents, children):
 
 
 @pytest.mark.parametrize(
-    ("limit", "offset", "ids"), [(2, 0, [11, 12]), (2, 2, [13, 14]), (None, 3, [14, 15]), (0, 0, [])]
+    ("limit", "offset", "ids"),
+    [(2, 0, [11, 12]), (2, 2, [13, 14]), (None, 3, [14, 15]), (0, 0, [])],
 )
 def test_limit_and_offset_apply_to_each_list(parents, children, limit, offset, ids):
     nested = nest_many(parents, children, CHILDREN, ["id"], [ascending("id")], limit, offset)
@@ -67,7 +68,8 @@ def test_pages_hold_every_row_once(parents, children):
 def test_aggregates_over_no_rows_count_zero_and_sum_to_null(parents, children):
     measures = {"count": F.count("*"), "sum": F.sum("id")}
     chosen = parents.where("id <> 2")
-    assert_same_rows(nest_aggregate(chosen, children, CHILDREN, measures), [(1, (5, 65)), (3, (0, None))])
+    of_all = nest_aggregate(chosen, children, CHILDREN, measures)
+    assert_same_rows(of_all, [(1, (5, 65)), (3, (0, None))])
     of_top_two = nest_aggregate(chosen, children, CHILDREN, measures, [descending("id")], limit=2)
     assert_same_rows(of_top_two, [(1, (2, 29)), (3, (0, None))])
 

@@ -29,7 +29,8 @@ def test_a_journal_finds_its_end_at_any_length(folder):
     for number in range(1, 20):
         assert journal.last_number() == number - 1
         journal.add(number, {"square": number**2})
-    assert [record["square"] for record in Journal(folder).records()] == [n**2 for n in range(1, 20)]
+    squares = [record["square"] for record in Journal(folder).records()]
+    assert squares == [number**2 for number in range(1, 20)]
 
 
 def test_a_reader_keeps_its_snapshot_while_tables_are_replaced(spark, folder):
@@ -96,7 +97,7 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")
-    seen = map_concurrently(spark, lambda item: (item, context.getLocalProperty("owner")), range(20))
+    seen = map_concurrently(spark, lambda n: (n, context.getLocalProperty("owner")), range(20))
     context.setLocalProperty("owner", None)
     assert seen == [(item, "nightly") for item in range(20)]
 
@@ -148,7 +149,10 @@ def test_a_stored_view_changes_only_when_it_is_refreshed(spark, folder):
     home = folder.new_folder("views")
     tables = TableStore(folder / "tables")
     view = MaterializedView(
-        "high", lambda current: current["t"].where("id > 1"), TableStore(home), Namespace.private(home)
+        "high",
+        lambda current: current["t"].where("id > 1"),
+        TableStore(home),
+        Namespace.private(home),
     )
     view.refresh(tables.replace({"t": spark.range(3)}))
     tables.replace({"t": spark.range(3, 5)})

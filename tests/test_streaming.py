@@ -23,7 +23,7 @@ def at(minute):
 
 @pytest.fixture
 def follow(spark, frame, folder):
-    """Subscribe to a table's stream, giving a function that delivers rows and returns the result."""
+    """Subscribe to a table's stream, giving a function from a delivery's rows to the result."""
 
     def subscribe(table, watch):
         inbox = (folder / "inbox").path
@@ -54,7 +54,10 @@ def test_runs_turn_from_running_to_their_outcome_in_any_order(follow):
         (2, "a", "success", "{}"),
     ]
     older_run, tied_failure = ("c", at(0), "running", None, None), ("b", at(9), "failed", None, "x")
-    assert deliver(start, older_run, tied_failure) == [(1, "b", "failed", None), (2, "a", "success", "{}")]
+    assert deliver(start, older_run, tied_failure) == [
+        (1, "b", "failed", None),
+        (2, "a", "success", "{}"),
+    ]
 
 
 def test_the_ledger_of_an_export_can_be_followed(folder):
@@ -72,13 +75,15 @@ def test_older_articles_move_up_when_newer_ones_leave(follow, frame):
     articles = frame(SCHEMAS["articles"], [(id_, "old", 1, True, at(id_)) for id_ in (1, 2, 3)])
     authors = frame(SCHEMAS["authors"], [(1, "Known")])
     deliver = follow(
-        "article_changes", lambda stream: live.watch_published_articles(stream, articles, authors, 1)
+        "article_changes",
+        lambda stream: live.watch_published_articles(stream, articles, authors, limit=1),
     )
 
     def change(change_id, article_id, op="update", **values):
         return {"change_id": change_id, "article_id": article_id, "op": op, **values}
 
-    assert deliver(change(5, 3, title="new"), change(6, 3, is_published=False)) == [(1, 2, "old", at(2))]
+    renamed, withdrawn = change(5, 3, title="new"), change(6, 3, is_published=False)
+    assert deliver(renamed, withdrawn) == [(1, 2, "old", at(2))]
     skipped = change(9, 3, is_published=True, author_id=404)
     assert deliver(skipped, change(1, 2, "delete", author_id=404)) == [(1, 1, "old", at(1))]
     late = change(4, 3, title="overtaken", created_at=at(30))
@@ -88,7 +93,8 @@ def test_older_articles_move_up_when_newer_ones_leave(follow, frame):
 def test_a_statement_outside_the_list_keeps_its_calls(follow):
     deliver = follow("statement_log", lambda stream: live.watch_top_statements(stream, limit=1))
     a, b, monitoring = ((at(0), text, 0.125, 1) for text in ("a", "b", "pg_stat"))
-    assert deliver(a, a, a, b, b, *[monitoring] * 9) == [(1, 3, Decimal("0.4"), Decimal("0.13"), 3, "a")]
+    first = [a, a, a, b, b, *[monitoring] * 9]
+    assert deliver(*first) == [(1, 3, Decimal("0.4"), Decimal("0.13"), 3, "a")]
     assert deliver(b, b) == [(1, 4, Decimal("0.5"), Decimal("0.13"), 4, "b")]
 
 
@@ -103,7 +109,8 @@ def test_only_the_newest_poll_shows_however_it_arrives(follow):
 
 def test_a_batch_that_is_offered_again_is_counted_once(follow, monkeypatch):
     deliver = follow(
-        "trip_records", lambda stream: live.watch_payment_mart(TRIP_CONTRACT.renamed(stream), PINNED_DAYS)
+        "trip_records",
+        lambda stream: live.watch_payment_mart(TRIP_CONTRACT.renamed(stream), PINNED_DAYS),
     )
     replace = TableStore.replace
 
@@ -125,7 +132,9 @@ def test_a_subscriber_sees_each_publish_and_nothing_in_between(spark, follow, fr
         lambda stream: live.watch_zone_mart(TRIP_CONTRACT.renamed(stream), lookup, PINNED_DAYS),
     )
     published = TableStore(folder / "results")
-    query = live.watch_publications(published, lambda marts: marts["zone_daily_stats"].select("trips"))
+    query = live.watch_publications(
+        published, lambda marts: marts["zone_daily_stats"].select("trips")
+    )
     subscriber = Subscription(query, folder / "subscriber")
     deliver(trip())
     assert rows(subscriber.catch_up()) == [(1,)]
@@ -137,9 +146,10 @@ def test_a_subscriber_sees_each_publish_and_nothing_in_between(spark, follow, fr
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_delivers_every_row_once_in_three_deliveries(spark, frame, folder, tmp_path, files):
+def test_a_replay_has_every_row_once_in_three_deliveries(spark, frame, folder, tmp_path, files):
     authors = frame(SCHEMAS["authors"], [(id_, "x") for id_ in range(12)]).coalesce(1)
-    authors.write.option("maxRecordsPerFile", 12 // files).parquet(table_path(str(tmp_path), "authors"))
+    writer = authors.write.option("maxRecordsPerFile", 12 // files)
+    writer.parquet(table_path(str(tmp_path), "authors"))
     stream = replay_table(spark, str(tmp_path), "authors", folder / "workspace")
     subscription = Subscription(LiveQuery("total", stream.groupBy().count(), "complete"), folder)
     assert_same_rows(subscription.catch_up(), [(12,)])

@@ -6,6 +6,7 @@ Arguments can also be kept in a file, one to a line, and passed as @FILE.
 import argparse
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -13,6 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.export import ExportStorage, Source, inventory, run_export
+from martwright.export.errors import ExportFailure
 from martwright.export.ledger import SUCCESS
 from martwright.export.raw import SOURCE_FILE, file_name
 from martwright.export.storage import DEFAULT_SCHEMA, RETAINED_RUNS
@@ -42,7 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.command(build_session(), options)
+    try:
+        return options.command(build_session(), options)
+    except ExportFailure as failure:
+        print(failure, file=sys.stderr)
+        return EXIT_FAILED
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -136,16 +142,16 @@ def _parser() -> argparse.ArgumentParser:
     months = {"nargs": "+", "required": True, "type": _period, "help": "the pinned months"}
     options = add(export, ingests=True)
     options.add_argument("--months", "--periods", **months)
-    options.add_argument("--source", type=pkgutil.resolve_name, help="a Source, as MODULE:NAME")
+    options.add_argument("--source", type=_imported, help="a Source, as MODULE:NAME")
     add(inspect)
     add(runs).add_argument("--follow", action="store_true", help="keep watching until stopped")
     add(merge, ingests=True).add_argument("--months", **months)
     add(backfill, ingests=True).add_argument("--month", required=True, type=_period)
     options = add(dashboard)
     options.add_argument("--activity", required=True, help="folder of the two database logs")
-    options.add_argument("--at", type=datetime.fromisoformat, help="refresh time, with its zone")
+    options.add_argument("--at", type=_moment, help="refresh time; in UTC unless it names a zone")
     options = add(query)
-    options.add_argument("function", type=pkgutil.resolve_name, help="the query, as MODULE:NAME")
+    options.add_argument("function", type=_imported, help="the query, as MODULE:NAME")
     options.add_argument("tables", help="folder of the input tables")
     options.add_argument("--output", help="new folder to write the result to, as Parquet")
     return parser
@@ -159,6 +165,18 @@ def _period(text: str) -> str:
     return text
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _imported(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(error) from None
+
+
 def _source(options: argparse.Namespace) -> Source:
     source, urls = options.source, dict(options.url)
     if unknown := urls.keys() - {feed.table for feed in source.feeds}:

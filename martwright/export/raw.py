@@ -65,7 +65,7 @@ class RawLayer:
     def __init__(self, folder: Folder) -> None:
         self.spark = folder.spark
         self.folder = folder
-        self._log = Journal(folder / "_ingest_log")
+        self._log = Journal(folder / "ingest-log")
 
     def create_table(self, feed: Feed) -> None:
         """Create the feed's table, empty, unless it exists."""

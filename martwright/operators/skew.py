@@ -22,7 +22,7 @@ MAX_SPLITS = 4_096
 class HotKeys:
     """The hashes of a frame's hot keys, and the number of tasks that the hottest one needs."""
 
-    columns: Sequence[str]
+    columns: Sequence[Column | str]
     hashes: Sequence[int] = ()
     splits: int = 1
 
@@ -41,7 +41,7 @@ def is_small(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
+def find_hot_keys(frame: DataFrame, columns: Sequence[Column | str]) -> HotKeys:
     """Count rows per key in one pre-aggregated pass over the key columns. Small frames skip it."""
     if is_small(frame):
         return HotKeys(columns)
@@ -70,7 +70,7 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join is not a lookup")
-    hot = None if is_small(lookup) else find_hot_keys(rows, on)
+    hot = None if is_small(lookup) else find_hot_keys(rows, _as_compared(rows, lookup, on))
     if not hot:
         return rows.join(lookup, list(on), how)
     # The partition id spreads even identical rows, and a retried task draws the same one again.
@@ -91,3 +91,9 @@ def without_keys(per_key: DataFrame, known: DataFrame, on: Sequence[str]) -> Dat
     """
     marked = known.select(*on, F.lit(True).alias("_known")).distinct()
     return per_key.join(marked, list(on), "left").where(F.col("_known").isNull()).drop("_known")
+
+
+def _as_compared(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[Column]:
+    """The keys in the types that a join compares them in, so that equal keys hash alike."""
+    common = left.select(*on).unionByName(right.select(*on)).schema
+    return [F.col(field.name).cast(field.dataType) for field in common]

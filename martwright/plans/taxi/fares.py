@@ -74,7 +74,9 @@ def learn_tariff(usable: DataFrame) -> Tariff:
         return Tariff()
     predictors = np.column_stack([np.ones(len(grid)), np.sinh(grid[:, :2] / _CELL_STEPS)])
     fares = np.sinh(grid[:, 2] / _FARE_STEPS)
-    return Tariff(*map(float, _least_absolute_errors(predictors, fares, grid[:, 3])))
+    # The root keeps a mass of copies of one junk trip from outvoting all other cells.
+    weights = np.sqrt(grid[:, 3])
+    return Tariff(*map(float, _least_absolute_errors(predictors, fares, weights)))
 
 
 def flag_junk_fares(usable: DataFrame, tariff: Tariff) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from contextlib import closing
 from functools import cached_property
 from typing import Self
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +19,9 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        # The catalog would resolve a relative path against its warehouse, not against this process.
+        if not path.startswith("/") and not urlsplit(path).scheme:
+            self.path = self._file_system.makeQualified(self._hadoop_path).toString()
 
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.path!r})"

@@ -97,10 +97,7 @@ class TableStore:
         if number == 0:
             return Snapshot(self.spark)
         record = self.commits.record(number)
-        tables = {
-            name: StoredTable(StructType.fromJson(table["schema"]), table["parts"])
-            for name, table in record["tables"].items()
-        }
+        tables = {name: self._from_record(table) for name, table in record["tables"].items()}
         return Snapshot(self.spark, number, tables, record["notes"])
 
     def history(self, after: int = 0) -> list[Snapshot]:
@@ -134,10 +131,7 @@ class TableStore:
     ) -> Snapshot:
         """Make exactly these tables current. Refused if another commit came after ``base``."""
         snapshot = Snapshot(self.spark, base.number + 1, dict(tables), dict(notes or {}))
-        described = {
-            name: {"schema": table.schema.jsonValue(), "parts": dict(table.parts)}
-            for name, table in tables.items()
-        }
+        described = {name: self._to_record(table) for name, table in tables.items()}
         self.commits.add(snapshot.number, {"tables": described, "notes": snapshot.notes})
         if self.keep is not None and snapshot.number > self.keep:
             self._remove_own_expired()
@@ -168,6 +162,15 @@ class TableStore:
         }
         return [prefix + name for name in self._data.subfolders() if name not in used]
 
+    def _to_record(self, table: StoredTable) -> dict[str, Any]:
+        """Paths inside the store are recorded relative to it, so that it can be moved or copied."""
+        parts = _rebased(table.parts, f"{self.folder.path}/", "./")
+        return {"schema": table.schema.jsonValue(), "parts": parts}
+
+    def _from_record(self, record: Mapping[str, Any]) -> StoredTable:
+        parts = _rebased(record["parts"], "./", f"{self.folder.path}/")
+        return StoredTable(StructType.fromJson(record["schema"]), parts)
+
     def _new_folder(self, label: str) -> OwnedFolder:
         folder = self._data.new_folder(label)
         self._own_folders.append(folder)
@@ -178,3 +181,10 @@ class TableStore:
         for folder in [own for own in self._own_folders if own.path in expired]:
             folder.remove()
             self._own_folders.remove(folder)
+
+
+def _rebased(parts: Mapping[str, str], old: str, new: str) -> dict[str, str]:
+    return {
+        name: new + path.removeprefix(old) if path.startswith(old) else path
+        for name, path in parts.items()
+    }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.sources.folders import Folder
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.store import WHOLE, Snapshot, StoredTable, TableStore
 
@@ -56,8 +57,9 @@ def working_copy(spark: SparkSession, sf_dir: str, *names: str) -> TableStore:
     Jobs can change the tables in it while the source folder stays as it is.
     """
     store = TableStore(scratch_folder(spark, "tables"))
+    source = Folder(spark, sf_dir).path
     tables = {
-        name: StoredTable(StructType.fromDDL(SCHEMAS[name]), {WHOLE: table_path(sf_dir, name)})
+        name: StoredTable(StructType.fromDDL(SCHEMAS[name]), {WHOLE: table_path(source, name)})
         for name in names
     }
     store.commit(Snapshot(spark), tables)

@@ -140,6 +140,7 @@ def metered_trips(month, count, junk_fare):
 
 def test_junk_fares_are_flagged_and_never_shape_the_tariff(spark, tmp_path):
     history = metered_trips(1, 300, 4e5) + metered_trips(2, 300, -70.0)
+    history += [trip(trip_distance=30.0, fare_amount=0.0)] * 300
     unusable = [
         trip("2024-03-01T00:00", **changes)
         for changes in (

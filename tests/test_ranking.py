@@ -88,6 +88,12 @@ def test_a_salted_lookup_equals_a_plain_join(frame, configure, skewed, how):
     assert_same_rows(join_lookup(facts, lookup, ["group"], how), rows(plain))
 
 
+def test_a_hot_key_still_matches_a_lookup_key_of_another_type(spark, configure):
+    configure(SHUFFLE_EVERYTHING)
+    narrow = spark.range(80, numPartitions=8).selectExpr("int(id div 100) AS id")
+    assert join_lookup(narrow, spark.range(10), ["id"], "inner").count() == 80
+
+
 def test_identical_rows_of_a_hot_key_are_joined_in_several_tasks(spark, configure):
     configure({**SHUFFLE_EVERYTHING, "spark.martwright.hotKeyRows": "100"})
     copies = spark.range(6_400, numPartitions=64).selectExpr("id div 10000 AS id")

@@ -1,5 +1,7 @@
 """Folders, journals, the table store, scratch space and catalog names."""
 
+import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import map_concurrently
 from martwright.operators.views import MaterializedView, define_view
 from martwright.sources.catalog import ColumnStatistics, Namespace
+from martwright.sources.folders import Folder
 from martwright.sources.journal import Journal
 from martwright.sources.scratch import materialize, materialized, scratch_folder
 from martwright.sources.store import TableStore
@@ -42,6 +45,22 @@ def test_a_reader_keeps_its_snapshot_while_tables_are_replaced(spark, folder):
     assert {name: frame.count() for name, frame in after.items()} == {"a": 5, "b": 2}
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, folder, tmp_path):
+    TableStore(folder).replace({"a": spark.range(3)})
+    copy = shutil.copytree(folder.path, tmp_path / "backup")
+    table = TableStore(Folder(spark, str(copy))).current()["a"]
+    assert table.count() == 3
+    assert all(str(copy) in file for file in table.inputFiles())
+
+
+def test_a_store_at_a_relative_path_can_be_named_in_the_catalog(spark, tmp_path):
+    home = Folder(spark, os.path.relpath(tmp_path / "with space")).new_folder("catalog")
+    namespace = Namespace.private(home)
+    namespace.create()
+    namespace.expose("a", TableStore(home).replace({"a": spark.range(3)}).tables["a"])
+    assert namespace.table("a").count() == 3
+
+
 def test_one_failing_write_changes_no_table(spark, folder):
     store = TableStore(folder)
     store.replace({"a": spark.range(1), "b": spark.range(1)})

@@ -63,8 +63,10 @@ def inspect(spark: SparkSession, options: argparse.Namespace) -> int:
     lines = inventory(storage).collect()
     if not lines:
         print(f"Nothing has been exported to {options.storage} yet.")
+    times = {file_name(file.source_url): file.ingested_at for file in storage.raw.logged_files()}
     for line in lines:
-        print(f"{line.layer:6}{line.name:48}{line.row_count:18,}")
+        ingested = f"  ingested {times[line.name][:16]} UTC" if line.layer == "files" else ""
+        print(f"{line.layer:6}{line.name:40}{line.row_count:18,}{ingested}")
     for path in storage.unused_folders():
         print(f"No longer used: {path}")
     return EXIT_OK

@@ -83,8 +83,11 @@ def with_previous(
     ends = ranged.groupBy("_range").agg(*(final(old).alias(new) for new, old in copied.items()))
     carried = F.struct(*(nearest(new, Window.orderBy("_range")).alias(new) for new in copied))
     in_range = Window.partitionBy("_range").orderBy("_id")
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ranged.withColumns({new: nearest(old, in_range) for new, old in copied.items()})
+        # By number rather than by hash, which would put several ranges into some tasks.
+        ranged.repartitionById(partitions, "_range")
+        .withColumns({new: nearest(old, in_range) for new, old in copied.items()})
         .join(F.broadcast(ends.select("_range", carried.alias("_carried"))), "_range")
         .withColumns({new: F.coalesce(new, F.col("_carried")[new]) for new in copied})
         .drop("_range", "_id", "_carried")
@@ -142,4 +145,4 @@ def _sorted_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
     """
     in_order = frame.withColumn("_id", F.spark_partition_id()).orderBy(*order, "_id")
     ranged = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
-    return ranged.withColumn("_range", F.shiftright("_id", _ROW_BITS))
+    return ranged.withColumn("_range", F.shiftright("_id", _ROW_BITS).cast("int"))

@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key beyond this many holds under a thousandth of the rows, and is processed the ordinary way.
 MAX_HOT_KEYS = 1_000
+# Salts are dealt to tasks by hash, so it takes several times the bare number to even them out.
+SPARE_SPLITS = 4
 MAX_SPLITS = 4_096
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a frame's hot keys, and the number of tasks that the hottest one needs."""
+    """The hashes of a frame's hot keys, and the number of pieces to split each into."""
 
     columns: Sequence[Column | str]
     hashes: Sequence[int] = ()
@@ -55,7 +57,7 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[Column | str]) -> HotKeys:
     )
     if not hottest:
         return HotKeys(columns)
-    splits = min(math.ceil(hottest[0].rows / limit), MAX_SPLITS)
+    splits = min(SPARE_SPLITS * math.ceil(hottest[0].rows / limit), MAX_SPLITS)
     return HotKeys(columns, [key.key_hash for key in hottest], splits)
 
 

@@ -6,7 +6,8 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from martwright.plans.exports import ingestion, publishing, reruns
-from tests.building import monthly_trips, trip_url, write_tables, zones
+from martwright.sources.tables import SCHEMAS
+from tests.building import monthly_trips, trip, trip_url, write_tables, zones
 from tests.comparing import assert_same_rows, rows
 
 JAN, FEB, MAR, APR = "2024-01", "2024-02", "2024-03", "2024-04"
@@ -168,6 +169,17 @@ def test_a_resumed_ingest(spark, tables):
     ]
 
 
+def test_deliveries_are_accepted_or_rejected_one_by_one(spark, frame):
+    sound = frame(SCHEMAS["trip_records"], [trip(), trip(None, pulocationid=None, payment_type=4)])
+    deliveries = {"lacking": sound.drop("vendorid"), "sound": sound, "empty": sound.limit(0)}
+    expected = [
+        ("lacking", False, "vendorid", 0, None, None, 0),
+        ("sound", True, None, 2, trip()["tpep_pickup_datetime"], 5, 1),
+        ("empty", True, None, 0, None, None, 0),
+    ]
+    assert_same_rows(ingestion.ingest_deliveries(spark, deliveries), expected)
+
+
 class TestWhenAPinnedFileNeverCame:
     def test_nothing_is_published(self, spark, without_february):
         expected = [(mart, "failed", None, 0, None, None) for mart in MARTS]

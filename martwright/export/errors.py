@@ -1,5 +1,10 @@
 """The ways in which its data can stop an export."""
 
+import re
+
+# Spark's error states for a bad value, a raised check, and a missing, empty or unreadable file.
+_DATA_STATES = re.compile(r"SQLSTATE: (22\w{3}|P0001|42K03|42KD9|KD001)")
+
 
 class ExportFailure(Exception):
     """A run cannot go on with the data it was given. Nothing is wrong with the export itself."""
@@ -22,6 +27,11 @@ class PublishRefused(ExportFailure):
     """Staged marts broke a rule, so none of them is published."""
 
 
+def is_caused_by_data(error: Exception) -> bool:
+    """Whether an error from Spark, or one of its causes, blames the input and not the cluster."""
+    return bool(_DATA_STATES.search(str(error)))
+
+
 def describe(error: Exception) -> str:
     """An error's message, without the stack trace that errors from the JVM carry."""
     return str(error).partition("\n\tat ")[0] or type(error).__name__

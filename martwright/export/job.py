@@ -5,14 +5,18 @@ import secrets
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import run_concurrently
 from martwright.export.audit import MartAudit, audit_marts
 from martwright.export.definition import Source
-from martwright.export.errors import BuildError, ExportFailure, PublishRefused, describe
+from martwright.export.errors import (
+    BuildError,
+    ExportFailure,
+    PublishRefused,
+    describe,
+    is_caused_by_data,
+)
 from martwright.export.ledger import FAILED, RUNNING, SUCCESS
 from martwright.export.staging import stage_run
 from martwright.export.storage import ExportStorage
@@ -82,17 +86,16 @@ class ExportRun:
         built = self.source.build(self.storage.raw.tables(), self.days)
         try:
             staged = stage_run(self.storage.staging, self.source.marts, built, self.run_id)
-        except (PySparkException, Py4JJavaError) as error:
-            raise BuildError(f"cannot build the marts: {describe(error)}") from error
+        except Exception as error:
+            if is_caused_by_data(error):
+                raise BuildError(f"cannot build the marts: {describe(error)}") from error
+            raise
         self.staged = dict(staged)
 
     def check(self) -> None:
-        """Raise ``PublishRefused`` unless every staged mart passes its count gates and rules."""
+        """Audit the staged marts against their rules and the sizes of the published ones."""
         specs = self.source.specs
         self.audits = audit_marts(specs, self.staged, self.storage.published(specs))
-        objections = [text for spec in specs for text in self.audits[spec.name].objections(spec)]
-        if objections:
-            raise PublishRefused(f"publish refused: {'; '.join(objections)}")
 
     def load(self, marts: Collection[str] | None = None) -> None:
         """Copy the staged marts, or the named ones, to load tables that no reader sees."""
@@ -100,11 +103,15 @@ class ExportRun:
         self.storage.target.load({name: self.staged[name] for name in names}, self.run_id)
 
     def publish(self) -> None:
-        """Switch readers to the checked and loaded marts, and record the success."""
-        rows_loaded = {name: self.audits[name].findings.row_count for name in self.staged}
-        self.storage.target.publish(self.source.specs, self.run_id)
+        """Switch readers to the loaded marts and record the success, unless an audit objects."""
+        specs = self.source.specs
+        objections = [text for spec in specs for text in self.audits[spec.name].objections(spec)]
+        if objections:
+            raise PublishRefused(f"publish refused: {'; '.join(objections)}")
+        rows_loaded = {spec.name: self.audits[spec.name].findings.row_count for spec in specs}
+        self.storage.target.publish(specs, self.run_id)
         try:
-            self.storage.target.refresh_statistics(self.source.specs)
+            self.storage.target.refresh_statistics(specs)
         except Exception:
             # Readers already have the new marts, so calling this run failed would mislead.
             logger.exception("run %s is published, but its statistics are stale", self.run_id)

@@ -1,20 +1,38 @@
 """The run ledger: a write when a run starts and one when it ends, folded into a row per run."""
 
 import json
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.constraints import TableSpec
 from martwright.sources.folders import Folder
 from martwright.sources.literals import empty_frame
 from martwright.sources.tables import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 RUNNING = "running"
 SUCCESS = "success"
 FAILED = "failed"
 EVENT_SCHEMA = SCHEMAS["run_events"]
+RUNS = TableSpec(
+    "export_runs",
+    {
+        "run_id": "string",
+        "started_at": "timestamp",
+        "finished_at": "timestamp",
+        "status": "string",
+        "rows_loaded": "string",
+        "error": "string",
+    },
+    key=["run_id"],
+    not_null=["started_at", "status"],
+)
 
 
 def fold_runs(events: DataFrame) -> DataFrame:
@@ -42,23 +60,38 @@ def fold_runs(events: DataFrame) -> DataFrame:
     )
 
 
+class RunEvent(NamedTuple):
+    """One write to the ledger."""
+
+    run_id: str
+    written_at: datetime
+    status: str
+    rows_loaded: str | None = None
+    error: str | None = None
+
+
 class RunLedger:
-    """Ledger writes as one small JSON file each, so that none is ever changed."""
+    """Ledger writes as one small JSON file each, so that none is ever changed.
+
+    ``mirror`` is told of every write. The files are what counts, so its errors are only logged.
+    """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, mirror: Callable[[RunEvent], None] | None = None) -> None:
         self.folder = folder
+        self._mirror = mirror
 
     def start(self, run_id: str) -> None:
         """Record a run as running. An id that was used before raises ``FileExistsError``."""
-        self._write(run_id, RUNNING)
+        self._write(RunEvent(run_id, datetime.now(UTC), RUNNING))
 
     def succeed(self, run_id: str, rows_loaded: Mapping[str, int]) -> None:
         """Record a run's success with the row count of each mart."""
-        self._write(run_id, SUCCESS, rows_loaded=json.dumps(rows_loaded) if rows_loaded else None)
+        counts = json.dumps(rows_loaded) if rows_loaded else None
+        self._write(RunEvent(run_id, datetime.now(UTC), SUCCESS, rows_loaded=counts))
 
     def fail(self, run_id: str, error: str) -> None:
         """Record a run's failure with its cause."""
-        self._write(run_id, FAILED, error=error)
+        self._write(RunEvent(run_id, datetime.now(UTC), FAILED, error=error))
 
     def events(self) -> DataFrame:
         """The writes made so far."""
@@ -76,7 +109,11 @@ class RunLedger:
         """One row for each run recorded so far."""
         return fold_runs(self.events())
 
-    def _write(self, run_id: str, status: str, **details: str | None) -> None:
-        written_at = datetime.now(UTC).isoformat(timespec="microseconds")
-        event = {"run_id": run_id, "written_at": written_at, "status": status, **details}
-        self.folder.add_text(f"run-{run_id}-{status}.json", json.dumps(event))
+    def _write(self, event: RunEvent) -> None:
+        text = json.dumps(event._asdict(), default=datetime.isoformat)
+        self.folder.add_text(f"run-{event.run_id}-{event.status}.json", text)
+        if self._mirror:
+            try:
+                self._mirror(event)
+            except Exception:
+                logger.exception("the ledger's mirror missed a write of run %s", event.run_id)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
 from martwright.export.definition import Feed, Locate, Source
-from martwright.export.errors import IngestError, describe
+from martwright.export.errors import IngestError, describe, is_caused_by_data
 from martwright.sources.contracts import ContractViolation
 from martwright.sources.folders import Folder, OwnedFolder
 from martwright.sources.journal import Journal
@@ -107,12 +107,16 @@ class RawLayer:
         try:
             delivered = feed.read(self.spark, locate(url))
             row_count = feed.contract.copy(delivered, (folder / "rows").path, stamp)
-            if row_count < feed.min_rows:
-                raise ValueError(f"it has {row_count} rows, but needs {feed.min_rows}")
         except Exception as error:
             folder.remove()
-            column = error.column if isinstance(error, ContractViolation) else None
-            raise IngestError(url, describe(error), column) from error
+            if isinstance(error, ContractViolation):
+                raise IngestError(url, str(error), error.column) from error
+            if isinstance(error, FileNotFoundError) or is_caused_by_data(error):
+                raise IngestError(url, describe(error)) from error
+            raise
+        if row_count < feed.min_rows:
+            folder.remove()
+            raise IngestError(url, f"it has {row_count} rows, but needs {feed.min_rows}")
         return StoredFile(feed.table, url, folder, row_count)
 
     def try_store(self, feed: Feed, url: str, locate: Locate = str) -> StoredFile | IngestError:

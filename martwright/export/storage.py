@@ -42,14 +42,16 @@ class ExportStorage:
         """The storage in a folder. Marts are served under ``schema``, by the database if given."""
         if database:
             target = DatabaseTarget(database, schema)
+            ledger = RunLedger(folder / "ledger", mirror=target.mirror_ledger)
         else:
             published = TableStore(folder / "published", keep=RETAINED_RUNS)
             target = FileTarget(published, Namespace(schema, folder / "catalog"))
+            ledger = RunLedger(folder / "ledger")
         return cls(
             raw=RawLayer(folder / "raw"),
             staging=TableStore(folder / "staging", keep=RETAINED_RUNS),
             target=target,
-            ledger=RunLedger(folder / "ledger"),
+            ledger=ledger,
         )
 
     def published(self, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import map_concurrently
+from martwright.export.ledger import RUNNING, RUNS, RunEvent
 from martwright.operators.constraints import TableSpec
 from martwright.sources.catalog import Namespace
 from martwright.sources.jdbc import Database, TableName, quoted
@@ -129,6 +130,23 @@ class DatabaseTarget:
         for spec in specs:
             self.database.analyze(self.served_table(spec.name))
 
+    def mirror_ledger(self, event: RunEvent) -> None:
+        """Keep a table ``export_runs`` beside the marts, with the current state of each run."""
+        table = self.served_table(RUNS.name)
+        self.database.create_table(table, RUNS.columns, RUNS.key, RUNS.required)
+        run_id, written_at, status, rows_loaded, error = event
+        if status == RUNNING:
+            self.database.execute_with(
+                f'INSERT INTO {table} ("run_id", "started_at", "status") VALUES (?, ?, ?)',
+                [run_id, written_at, status],
+            )
+        else:
+            changes = '"finished_at" = ?, "status" = ?, "rows_loaded" = ?, "error" = ?'
+            self.database.execute_with(
+                f'UPDATE {table} SET {changes} WHERE "run_id" = ?',
+                [written_at, status, rows_loaded, error, run_id],
+            )
+
 
 def _integer_key(spec: TableSpec) -> str | None:
     return next((name for name in spec.key if spec.columns[name] in ("int", "bigint")), None)

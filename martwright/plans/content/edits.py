@@ -62,12 +62,11 @@ def merge_article_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def published_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each author's rows in the stored view after the articles change: stale, then refreshed."""
     tables = working_copy(spark, sf_dir, "articles", "authors")
-    folder = scratch_folder(spark, "views")
     view = MaterializedView(
         PUBLISHED_VIEW,
         lambda current: published_articles(current["articles"], current["authors"]),
-        TableStore(folder),
-        Namespace.private(folder),
+        TableStore(scratch_folder(spark, "views")),
+        Namespace.of_application(spark),
     )
     view.refresh(tables.current())
     _merge(tables, sf_dir)

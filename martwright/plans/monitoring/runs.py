@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.export.ledger import RUNNING, SUCCESS, fold_runs
+from martwright.export.ledger import RUNNING, RUNS, SUCCESS, fold_runs
 from martwright.functions.temporal import elapsed_seconds, instant, utc_day
 from martwright.functions.text import json_integers
 from martwright.operators.gates import lost_over_half
@@ -16,7 +16,7 @@ from martwright.sources.scratch import scratch_folder
 from martwright.sources.store import TableStore
 from martwright.sources.tables import read_table
 
-EXPORT_RUNS = "export_runs"
+EXPORT_RUNS = RUNS.name
 SHOWN_ERROR_LENGTH = 80
 # The moment that the ready-made reports are made at, unless they are given another.
 REPORT_TIME = datetime(2024, 3, 31, tzinfo=UTC)

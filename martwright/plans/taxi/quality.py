@@ -204,10 +204,13 @@ def mart_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mart_column_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the marts as catalog tables, analyze them, and report the saved statistics."""
-    folder = scratch_folder(spark, "marts")
-    marts = TableStore(folder).replace(build_marts(read_raw(spark, sf_dir)))
-    namespace = Namespace.private(folder)
+    """Store the marts as catalog tables, analyze them, and report the saved statistics.
+
+    They replace any earlier ones in ``Namespace.of_application``.
+    """
+    store = TableStore(scratch_folder(spark, "marts"))
+    marts = store.replace(build_marts(read_raw(spark, sf_dir)))
+    namespace = Namespace.of_application(spark)
     namespace.create()
 
     def analyzed(name: str) -> list[tuple]:

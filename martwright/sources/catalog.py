@@ -1,13 +1,15 @@
 """Give stored tables names in Spark's catalog, and keep their column statistics there."""
 
 import json
+import re
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, StructType
 
 from martwright.sources.folders import Folder, OwnedFolder
+from martwright.sources.scratch import scratch_folder
 from martwright.sources.store import WHOLE, StoredTable
 
 
@@ -34,6 +36,12 @@ class Namespace:
         """A namespace named after a folder of this process, so that it clashes with no other."""
         return cls(folder.path.rpartition("/")[2].replace("-", "_"), folder)
 
+    @classmethod
+    def of_application(cls, spark: SparkSession) -> Self:
+        """The namespace in which this application's later queries find its scratch tables."""
+        database = re.sub(r"\W", "_", f"scratch_{spark.sparkContext.applicationId}")
+        return cls(database, scratch_folder(spark, "catalog"))
+
     def table(self, name: str) -> DataFrame:
         """A table read through the catalog, so that the optimizer finds its statistics."""
         return self.folder.spark.table(self._qualified(name))

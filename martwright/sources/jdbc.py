@@ -1,7 +1,7 @@
 """Read and bulk-load relational databases over JDBC.
 
-Rows always travel between the executors and the database. Only DDL, counts and the statements of a
-publish go over this process's own connection, so the JDBC jar must be on the class path of both.
+Tables always travel between the executors and the database. Only single statements go over this
+process's own connection, so the JDBC jar must be on the class path of both.
 """
 
 import logging
@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any, NamedTuple, Self
 
 from py4j.java_gateway import JavaObject
@@ -26,18 +27,20 @@ class Dialect(NamedTuple):
 
     text_type: str
     key_text_type: str
+    instant_type: str
     analyze_statement: str
 
 
 DIALECTS = {
-    "postgresql": Dialect("TEXT", "TEXT", 'ANALYZE "{schema}"."{name}"'),
+    "postgresql": Dialect("TEXT", "TEXT", "TIMESTAMPTZ", 'ANALYZE "{schema}"."{name}"'),
     "derby": Dialect(
         "CLOB",
         "VARCHAR(1000)",
+        "TIMESTAMP",
         "CALL SYSCS_UTIL.SYSCS_UPDATE_STATISTICS('{schema}', '{name}', NULL)",
     ),
 }
-# Spark SQL types whose standard SQL name differs. Text is left to the dialect.
+# Spark SQL types whose standard SQL name differs. Text and instants are left to the dialect.
 _STANDARD_TYPES = {"double": "DOUBLE PRECISION", "float": "REAL", "timestamp_ntz": "TIMESTAMP"}
 
 
@@ -177,6 +180,20 @@ class Database:
                 runner.execute(statement)
             connection.commit()
 
+    def execute_with(self, statement: str, values: Sequence[str | datetime | None]) -> None:
+        """Run one statement, with texts and instants for its placeholders."""
+        java = self.spark._jvm.java
+        with self._connection() as connection:
+            prepared = connection.prepareStatement(statement)
+            for index, value in enumerate(values, start=1):
+                if isinstance(value, datetime):
+                    moment = java.time.OffsetDateTime.parse(value.isoformat()).toInstant()
+                    prepared.setTimestamp(index, getattr(java.sql.Timestamp, "from")(moment))
+                else:
+                    prepared.setString(index, value)
+            prepared.execute()
+            connection.commit()
+
     def first_row(self, query: str) -> tuple[Any, ...]:
         """The values of the first row that a query gives."""
         with self._connection() as connection, closing(connection.createStatement()) as runner:
@@ -204,6 +221,8 @@ class Database:
     def _column_type(self, sql_type: str, is_key: bool) -> str:
         if sql_type == "string":
             return self.dialect.key_text_type if is_key else self.dialect.text_type
+        if sql_type == "timestamp":
+            return self.dialect.instant_type
         return _STANDARD_TYPES.get(sql_type, sql_type.upper())
 
     def _options(self, table: TableName) -> dict[str, str]:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from martwright.export import ExportRun, ExportStorage, Feed, Mart, Source, inventory, run_export
@@ -134,6 +135,21 @@ def test_a_failure_that_the_data_did_not_cause_is_recorded_and_raised(
     assert rows(outcomes) == [("failed", "division by zero")]
 
 
+def test_storage_that_cannot_be_written_is_not_blamed_on_the_data(source, file_storage):
+    file_storage.staging.folder.add_text("data", "a file where a folder should be")
+    with pytest.raises(Py4JJavaError):
+        run_export(source(), ["2024"], file_storage)
+
+
+def test_a_database_shows_the_same_runs_as_the_ledger(spark, source, folder):
+    storage = ExportStorage.at(folder, database=Database.embedded(spark))
+    statuses = [run_export(source(), [year], storage).status for year in ("2024", "1999")]
+    storage.ledger.start("unfinished")
+    assert statuses == ["success", "failed"]
+    mirrored = storage.target.database.read(storage.target.served_table("export_runs"))
+    assert_same_rows(mirrored, rows(storage.ledger.runs()))
+
+
 def test_no_periods_is_refused_and_inspection_writes_nothing(source, folder):
     storage = ExportStorage.at(folder)
     with pytest.raises(ValueError, match="at least one"):

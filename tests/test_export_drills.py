@@ -7,7 +7,7 @@ import pytest
 
 from martwright.plans.exports import ingestion, publishing, reruns
 from martwright.sources.tables import SCHEMAS
-from tests.building import monthly_trips, trip, trip_url, write_tables, zones
+from tests.building import NAN, monthly_trips, trip, trip_url, write_tables, zones
 from tests.comparing import assert_same_rows, rows
 
 JAN, FEB, MAR, APR = "2024-01", "2024-02", "2024-03", "2024-04"
@@ -78,6 +78,14 @@ def test_a_full_run(spark, tables, drill):
     assert_same_rows(drill(spark, tables), [(ZONES, "success", 5, 5, None, None), *expected])
 
 
+@pytest.mark.parametrize("amount", [NAN, 1e13, 9e17], ids=["nan", "too_wide", "sum_overflows"])
+def test_a_mart_that_cannot_be_computed_fails_the_run(spark, tmp_path, amount):
+    trips = TRIPS + [trip(total_amount=amount)] * 20
+    tables = write_tables(tmp_path, trip_records=trips, zone_lookup=zones(*ZONE_IDS))
+    expected = [(mart, "failed", None, 0, None, None) for mart in MARTS]
+    assert_same_rows(publishing.export_full_run(spark, tables), expected)
+
+
 def test_an_added_mart(spark, tables):
     def route(row):
         ends = [row["pulocationid"], row["dolocationid"]]

@@ -80,6 +80,14 @@ def test_a_broken_contract_names_its_first_column(raw, landing, deliver, schema,
     assert raw.unlogged_folders() == []
 
 
+@pytest.mark.parametrize("name", ["absent", "empty_folder", "truncated"])
+def test_a_file_that_cannot_be_read_is_rejected(raw, tmp_path: Path, name):
+    (tmp_path / "empty_folder").mkdir()
+    (tmp_path / "truncated").write_bytes(b"PAR1 and then the download broke off")
+    with pytest.raises(IngestError, match=name):
+        raw.ingest(FEED, [str(tmp_path / name)])
+
+
 def test_files_before_a_short_one_stay_and_later_ones_do_not(raw, landing, deliver):
     urls = [deliver(name, [(1, NOON)] * size) for name, size in {"a": 3, "b": 2, "c": 3}.items()]
     for _ in range(2):

@@ -44,6 +44,12 @@ class Caller:
     role: str | None
     claims: Mapping[str, object] = field(default_factory=dict)
 
+    def claim(self, name: str) -> Column:
+        """A claim as a literal value. Raises ``AccessDenied`` if the caller lacks it."""
+        if self.claims.get(name) is None:
+            raise AccessDenied(NO_CLAIM, f"{self.role} needs the claim {name}")
+        return F.lit(self.claims[name])
+
 
 @dataclass(frozen=True)
 class OwnRows:
@@ -103,10 +109,8 @@ class Policy:
         grant = self.grant(caller.role, table, operation)
         frame = tables[table]
         if rule := grant.rows:
-            claim = caller.claims.get(rule.claim)
-            if claim is None:
-                raise AccessDenied(NO_CLAIM, f"{caller.role} needs the claim {rule.claim}")
-            is_own = F.col(rule.column) == F.lit(claim).cast(frame.schema[rule.column].dataType)
+            claim = caller.claim(rule.claim).cast(frame.schema[rule.column].dataType)
+            is_own = F.col(rule.column) == claim
             frame = frame.where(rule.is_public | is_own)
         columns = frame.columns if grant.columns is None else grant.columns
         # Without the alias, Spark would let a later filter or sort reach the columns left out.
@@ -117,6 +121,15 @@ class Policy:
         readable = [name for name in tables if self.permits(caller.role, name, SELECT)]
         return {name: self.slice(tables, name, caller) for name in readable}
 
+    def insertable(self, rows: DataFrame, table: str, caller: Caller) -> DataFrame:
+        """The rows as the caller may insert them: all of them their own, whatever they sent."""
+        grant = self.grant(caller.role, table, INSERT)
+        if grant.columns is not None and (others := set(rows.columns) - set(grant.columns)):
+            raise AccessDenied(NO_COLUMN, f"column {min(others)} not found")
+        if grant.rows is None:
+            return rows
+        return rows.withColumn(grant.rows.column, caller.claim(grant.rows.claim))
+
     def permits(self, role: str | None, table: str, operation: str) -> bool:
         """Whether any grant covers the request, leaving columns and claims aside."""
         return (role, table, operation) in self._by_request

@@ -9,6 +9,7 @@ from martwright.sources.folders import Folder
 from martwright.sources.tables import read_table, table_path
 
 DELIVERIES = 3
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def replay_table(
@@ -32,5 +33,22 @@ def replay_table(
         rows_per_file = math.ceil(table.count() / deliveries)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(table.schema)
+    tasks = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    reader = _with_partitions_up_to(spark, tasks).readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(files / deliveries)).parquet(path)
+
+
+def _with_partitions_up_to(spark: SparkSession, limit: int) -> SparkSession:
+    """A session like this one, with no more shuffle partitions than the limit.
+
+    Adaptive execution cannot merge the partitions of a stream's state, and each of them writes
+    files for every delivery, so a small table should not be split as finely as a huge one.
+    """
+    if int(spark.conf.get(_PARTITIONS_SETTING)) <= limit:
+        return spark
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, _PARTITIONS_SETTING: str(limit)}.items():
+        if inherited.get(name) != value and session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

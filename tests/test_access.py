@@ -143,6 +143,16 @@ def test_totals_are_not_shared_under_grants_that_limit_rows(frame):
         answer_aggregates(frame(SCHEMAS["api_requests"], []), {}, SHOP_POLICY)
 
 
+def test_a_restricted_insert_takes_its_id_from_the_claim(frame):
+    young, sent = Caller("underage_user", {"user_id": 5}), frame("id int, dob date", [(9, None)])
+    assert rows(POLICY.insertable(sent, "users", young)) == [(5, None)]
+    assert rows(POLICY.insertable(sent, "users", Caller("admin"))) == [(9, None)]
+    with pytest.raises(AccessDenied, match="column is_public not found"):
+        POLICY.insertable(sent.withColumn("is_public", F.lit(True)), "users", young)
+    with pytest.raises(AccessDenied, match="needs the claim"):
+        POLICY.insertable(sent, "users", Caller("underage_user"))
+
+
 def test_sign_ups_store_only_the_callers_own_row(frame, folder):
     known = (1, "Known", None, True, "member")
     store = TableStore(folder)

@@ -13,7 +13,7 @@ from martwright.sources.tables import SCHEMAS, table_path
 from martwright.streaming import live
 from martwright.streaming.replay import replay_table
 from martwright.streaming.subscription import LiveQuery, Subscription
-from tests.building import trip, utc, zones
+from tests.building import trip, utc, write_tables, zones
 from tests.comparing import assert_same_rows, rows
 
 
@@ -155,3 +155,12 @@ def test_a_replay_has_every_row_once_in_three_deliveries(spark, frame, folder, t
     assert_same_rows(subscription.catch_up(), [(12,)])
     assert [rows(result) for result in subscription.history()] == [[(4,)], [(8,)], [(12,)]]
     assert (folder / "workspace").exists() == (files == 1)
+
+
+def test_a_replay_of_a_small_table_gets_few_state_partitions(spark, configure, folder, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "5000", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    settings = replay_table(spark, write_tables(tmp_path), "authors", folder).sparkSession.conf
+    cores = spark.sparkContext.defaultParallelism
+    assert settings.get("spark.sql.shuffle.partitions") == str(cores)
+    assert settings.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"

@@ -19,6 +19,7 @@ from martwright.operators.access import (
     Caller,
     Policy,
 )
+from martwright.operators.ranking import number_rows, top_rows
 from martwright.operators.relations import (
     Link,
     filter_related,
@@ -53,6 +54,8 @@ class Read:
         offset: The number of rows to skip first.
         measures: Aggregates to return in place of the rows.
         alias: The name to nest under, if not the relationship's.
+        position: At the top level of an ordered read, the name of an extra column that numbers the
+            rows from 1, so that their order survives being stored or combined.
     """
 
     source: str
@@ -65,6 +68,7 @@ class Read:
     offset: int = 0
     measures: Mapping[str, Column] = field(default_factory=dict)
     alias: str | None = None
+    position: str | None = None
 
     @property
     def name(self) -> str:
@@ -112,7 +116,13 @@ class Reader:
             rows = rows.limit(read.limit)
         if read.measures:
             return rows.agg(*(measure.alias(name) for name, measure in read.measures.items()))
-        return rows.select(*read.columns)
+        if not (read.position and read.order):
+            return rows.select(*read.columns)
+        if read.limit is None:
+            rows = number_rows(rows, read.order, read.position)
+        else:
+            rows = top_rows(rows, read.order, read.limit, read.position)
+        return rows.select(read.position, *read.columns)
 
     def _rows(self, table: str, read: Read) -> DataFrame:
         """The caller's rows that pass the read's filters, with its nested reads attached."""

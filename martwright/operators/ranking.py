@@ -38,13 +38,15 @@ def descending(column: str) -> Column:
     return F.desc_nulls_first(column)
 
 
-def top_rows(frame: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
+def top_rows(
+    frame: DataFrame, order: Sequence[Column], limit: int, name: str = POSITION
+) -> DataFrame:
     """The first ``limit`` rows in that order, led by their ``position`` from 1.
 
     Each partition keeps only its own best rows, so the window sees ``limit`` rows at most.
     """
     leaders = frame.orderBy(*order).limit(limit)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(POSITION), "*")
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str = POSITION) -> DataFrame:

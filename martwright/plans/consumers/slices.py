@@ -1,6 +1,7 @@
 """What single callers get: their slices of the served tables, and answers to their nested reads."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,23 @@ def describe_slices(
 
 
 def answer_read(tables: Mapping[str, DataFrame], caller: Caller, read: Read) -> DataFrame:
-    """A JSON ``document`` per result row, or one row whose ``verdict`` says why there is none."""
+    """A JSON ``document`` per result row, or one row whose ``verdict`` says why there is none.
+
+    The rows of an ordered read have their ``position``; for any other it is null.
+    """
+    reader = Reader(tables, RELATIONSHIPS, NESTED_READ_POLICY, caller)
     try:
-        rows = Reader(tables, RELATIONSHIPS, NESTED_READ_POLICY, caller).read(read)
+        rows = reader.read(replace(read, position="_position"))
     except AccessDenied as denial:
         spark = next(iter(tables.values())).sparkSession
-        return literal_frame(spark, [(denial.verdict, None)], "verdict string, document string")
-    return rows.select(F.lit(ALLOWED).alias("verdict"), json_document("*").alias("document"))
+        schema = "verdict string, position bigint, document string"
+        return literal_frame(spark, [(denial.verdict, None, None)], schema)
+    position = F.col("_position") if "_position" in rows.columns else F.lit(None)
+    return rows.select(
+        F.lit(ALLOWED).alias("verdict"),
+        position.cast("bigint").alias("position"),
+        json_document(*(read.measures or read.columns)).alias("document"),
+    )
 
 
 def standing_reads() -> dict[str, tuple[Caller, Read]]:
@@ -134,14 +145,16 @@ def users_public_or_own(
     return POLICY.slice({USERS: users}, USERS, caller)
 
 
-def role_scoped_nested_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Answer each standing read within its caller's grants, as one JSON document per result row."""
+def role_scoped_nested_query(
+    spark: SparkSession, sf_dir: str, reads: Mapping[str, tuple[Caller, Read]] | None = None
+) -> DataFrame:
+    """Answer named reads, by default the standing ones, each within its caller's grants."""
     tables = served_tables(spark, sf_dir)
     tables["zone_daily_stats"] = materialize(tables["zone_daily_stats"])
     answers = {
         name: answer_read(tables, caller, read).select(
             F.lit(caller.role).cast("string").alias("role"), "*"
         )
-        for name, (caller, read) in standing_reads().items()
+        for name, (caller, read) in (reads or standing_reads()).items()
     }
     return union_labelled(answers, "request")

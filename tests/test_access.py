@@ -88,6 +88,13 @@ def test_rows_can_be_ordered_by_a_nested_object_and_paged(answer):
     assert answer(read) == [(10, ("north",)), (20, ("north",))]
 
 
+@pytest.mark.parametrize(("limit", "prices"), [(None, [30, 20, 10]), (2, [30, 20])])
+def test_ordered_rows_can_carry_their_position(answer, limit, prices):
+    order = [descending("price")]
+    read = Read("sales", ["price"], order=order, limit=limit, offset=1, position="place")
+    assert sorted(answer(read)) == list(enumerate(prices, start=1))
+
+
 def test_a_top_level_aggregate_covers_the_filtered_and_limited_slice(answer):
     total = {"sum": F.sum("price")}
     assert answer(Read("sales", measures=total)) == [(100,)]
@@ -174,7 +181,8 @@ def test_sign_ups_store_only_the_callers_own_row(frame, folder):
 
 def test_the_standing_reads_give_the_values_that_sql_does(spark, awkward_folder):
     documents, refusals = defaultdict(list), {}
-    for request, _, verdict, document in rows(role_scoped_nested_query(spark, awkward_folder)):
+    answers = role_scoped_nested_query(spark, awkward_folder).drop("role")
+    for request, verdict, _, document in sorted(rows(answers), key=lambda row: row[2] or 0):
         if verdict == "allowed":
             as_tuples = json.loads(document, object_hook=lambda fields: tuple(fields.values()))
             documents[request].append(as_tuples)
@@ -200,13 +208,13 @@ def test_the_standing_reads_give_the_values_that_sql_does(spark, awkward_folder)
             SELECT sum(trips)::BIGINT, sum(total_revenue)::DOUBLE FROM {stats}""",
         "analyst_top_days": f"""
             SELECT day::VARCHAR, total_revenue::DOUBLE, taxi_zone
-            FROM ({load_sql("plans/taxi/top_revenue_days")}) WHERE position <= 3""",
+            FROM ({load_sql("plans/taxi/top_revenue_days")}) ORDER BY position LIMIT 3""",
         "analyst_high_revenue_zones": f"""
             SELECT locationid, zone FROM zone_lookup
             WHERE locationid IN (SELECT zone_id FROM {stats} WHERE total_revenue > 100000)""",
         "ops_last_runs": f"""
             SELECT run_id, status FROM ({load_sql("plans/monitoring/latest_runs")})
-            WHERE position <= 3""",
+            ORDER BY position LIMIT 3""",
         "kiosk_zone_list": """
             SELECT zone, borough FROM zone_lookup
             WHERE borough = 'Velmark' ORDER BY zone LIMIT 4""",
@@ -218,3 +226,5 @@ def test_the_standing_reads_give_the_values_that_sql_does(spark, awkward_folder)
     assert documents.keys() == expected.keys()
     for request, sql in expected.items():
         assert_same_rows(documents[request], sql_rows(sql, awkward_folder))
+    for request in ("analyst_top_days", "ops_last_runs", "kiosk_zone_list"):
+        assert documents[request] == sql_rows(expected[request], awkward_folder)

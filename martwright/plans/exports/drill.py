@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_concurrently
 from martwright.export import ExportRun, ExportStorage, Source, run_export
-from martwright.export.raw import LoggedFile
+from martwright.export.raw import LoggedFile, RawLayer
 from martwright.operators.combine import union_labelled
 from martwright.plans.taxi.marts import TAXI_SOURCE
 from martwright.plans.taxi.source import PINNED_MONTHS, ZONE_CONTRACT, ZONE_FEED, trip_urls
 from martwright.sources.catalog import Namespace
+from martwright.sources.folders import Folder, OwnedFolder
 from martwright.sources.jdbc import Database
 from martwright.sources.landing import LandingZone
 from martwright.sources.scratch import scratch_folder
@@ -32,13 +33,27 @@ class Aftermath:
 
 @dataclass
 class Drill:
-    """Runs exports one after another on the same storage."""
+    """Runs exports one after another on the storage in one folder.
+
+    Setting ``other_raw_folder`` gives later runs that raw layer, with the same marts and ledger.
+    """
 
     source: Source
     landing: LandingZone
-    storage: ExportStorage
+    folder: OwnedFolder
+    database: Database | None = None
+    other_raw_folder: Folder | None = None
     history: list[Aftermath] = field(default_factory=list)
 
+    @property
+    def storage(self) -> ExportStorage:
+        """The storage opened afresh, so that each run knows only what a new process would."""
+        schema = Namespace.private(self.folder).database
+        storage = ExportStorage.at(self.folder, schema, self.database)
+        if self.other_raw_folder:
+            return replace(storage, raw=RawLayer(self.other_raw_folder))
+        return storage
+
     def export(self, periods: Sequence[str]) -> Aftermath:
         """Run the export to its end, whether that is success or failure."""
         return self.note(run_export(self.source, periods, self.storage))
@@ -59,7 +74,7 @@ class Drill:
 
     def figures(self, **counts: Column | int) -> DataFrame:
         """One row of counts, each a number or a scalar subquery."""
-        one_row = self.storage.raw.spark.range(1, numPartitions=1)
+        one_row = self.folder.spark.range(1, numPartitions=1)
         return one_row.select([F.lit(n).cast("bigint").alias(name) for name, n in counts.items()])
 
 
@@ -69,10 +84,9 @@ def empty_drill(
 ) -> Iterator[Drill]:
     """A drill in which nothing has landed yet. Only its storage outlasts the block."""
     folder = scratch_folder(spark, "export")
-    storage = ExportStorage.at(folder, Namespace.private(folder).database, database)
     with scratch_folder(spark, "landing") as landing_folder:
         landing = LandingZone(landing_folder)
-        yield Drill(replace(source, locate=landing.locate), landing, storage)
+        yield Drill(replace(source, locate=landing.locate), landing, folder, database)
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import map_concurrently
 from martwright.export.errors import IngestError
-from martwright.export.raw import SOURCE_FILE, RawLayer, StoredFile
+from martwright.export.raw import SOURCE_FILE, StoredFile
 from martwright.plans.exports.drill import empty_drill, land_trips, land_zones
 from martwright.plans.taxi.marts import TAXI_SOURCE, TAXI_ZONES
 from martwright.plans.taxi.source import PINNED_MONTHS, TRIP_FEED, ZONE_FEED, trip_urls
@@ -68,16 +68,16 @@ def ingest_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     urls = trip_urls(PINNED_MONTHS)
     with empty_drill(spark, TAXI_SOURCE) as drill:
         land_trips(drill.landing, spark, sf_dir, urls)
-        folder, locate = drill.storage.raw.folder, drill.landing.locate
+        locate = drill.landing.locate
         # A rejected file ends an attempt, and shows in the result by its absence from the log.
         with suppress(IngestError):
-            stopped = RawLayer(folder)
+            stopped = drill.storage.raw
             stopped.ingest(TRIP_FEED, urls[:1], locate, run_id="1")
             stopped.store(TRIP_FEED, urls[1], locate)
         for attempt in ("2", "3"):
             with suppress(IngestError):
-                RawLayer(folder).ingest(TRIP_FEED, urls, locate, run_id=attempt)
-    raw = RawLayer(folder)
+                drill.storage.raw.ingest(TRIP_FEED, urls, locate, run_id=attempt)
+    raw = drill.storage.raw
     stored = raw.table(TRIP_FEED.table).groupBy(SOURCE_FILE).count()
     is_its_file = F.substring_index("source_url", "/", -1) == F.col(SOURCE_FILE)
     return (

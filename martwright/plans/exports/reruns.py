@@ -1,12 +1,9 @@
 """Drills of several exports on the same storage: reruns, backfills, kills and refusals."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.export import ExportRun
-from martwright.export.raw import RawLayer
 from martwright.operators.combine import count_of, scalar_of, union_labelled
 from martwright.plans.exports.drill import Drill, land_zones, taxi_drill
 from martwright.plans.taxi.marts import mart_totals
@@ -100,7 +97,7 @@ def export_refused_bad_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     with taxi_drill(spark, sf_dir) as drill, scratch_folder(spark, "raw") as fresh_raw:
         drill.export(PINNED_MONTHS)
         land_zones(drill.landing, spark, sf_dir, "zone_lookup_revised")
-        drill.storage = replace(drill.storage, raw=RawLayer(fresh_raw))
+        drill.other_raw_folder = fresh_raw
         drill.export(PINNED_MONTHS)
     staged_rows = F.col("row_count").alias("staged_rows")
     return _audit_trail(spark, drill).select(

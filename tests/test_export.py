@@ -14,6 +14,8 @@ from martwright.operators.gates import count_verdict
 from martwright.sources.catalog import Namespace
 from martwright.sources.contracts import ColumnContract, ContractColumn
 from martwright.sources.jdbc import Database
+from martwright.streaming.live import watch_publications
+from martwright.streaming.subscription import Subscription
 from tests.comparing import assert_same_rows, rows
 
 PARENTS = TableSpec("parents", {"id": "bigint", "name": "string"}, key=["id"], not_null=["name"])
@@ -150,6 +152,18 @@ def test_a_database_shows_the_same_runs_as_the_ledger(spark, source, folder):
     assert_same_rows(mirrored, rows(storage.ledger.runs()))
 
 
+def test_a_subscriber_gets_published_runs_and_never_a_refused_one(source, file_storage, folder):
+    names = watch_publications(
+        file_storage.target.store, lambda marts: marts["parents"].select("name").distinct()
+    )
+    subscriber = Subscription(names, folder / "subscriber")
+    for key, name in [("id", "first"), ("0", "refused"), ("id", "third")]:
+        parents = f"SELECT {key} AS id, '{name}' AS name FROM {{numbers}}"
+        run_export(source(parents), ["2024"], file_storage)
+        subscriber.catch_up()
+    assert [rows(result) for result in subscriber.history()] == [[("first",)], [("third",)]]
+
+
 def test_no_periods_is_refused_and_inspection_writes_nothing(source, folder):
     storage = ExportStorage.at(folder)
     with pytest.raises(ValueError, match="at least one"):

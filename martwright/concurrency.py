@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,12 +19,15 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to every item and return the results in the items' order.
 
-    The actions keep the caller's job group and tags. All of them have ended by the time this
-    returns or raises, and the error raised is that of the earliest failing item.
+    The actions keep the caller's job group, tags and scratch scope. All of them have ended by the
+    time this returns or raises, and the error raised is that of the earliest failing item.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Wrapped once per item, because threads must not share one set of local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +12,60 @@ from martwright.sources.folders import Folder, OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_innermost_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
+
+class ScratchScope:
+    """A block at whose end all scratch space taken inside it is given back, however deep down.
+
+    Frames made in the block may rest on that space, so a result leaves it by being written to a
+    store or through ``keep``.
+    """
+
+    def __init__(self) -> None:
+        self._folders: list[OwnedFolder] = []
+        self._outer = _innermost_scope.get()
+
+    def __enter__(self) -> Self:
+        _innermost_scope.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _innermost_scope.set(self._outer)
+        for folder in self._folders:
+            folder.remove()
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """``materialize`` a result into space that outlasts this block."""
+        return _written(frame, _new_folder(frame.sparkSession, "result", self._outer))
+
+
+class RollingTable:
+    """The state of an iterative job. Storing the next state gives back the space of the last.
+
+    The final state lasts as long as the scope in which the table was made.
+    """
+
+    def __init__(self) -> None:
+        self._folder: OwnedFolder | None = None
+        self._scope = _innermost_scope.get()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """``materialize`` the next state, which may be computed from the one it replaces."""
+        replaced = self._folder
+        self._folder = _new_folder(frame.sparkSession, "state", self._scope)
+        stored = _written(frame, self._folder)
+        if replaced:
+            replaced.remove()
+        return stored
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = _shared_folder(spark).new_folder(purpose)
-    folder.remove_at_exit()
-    return folder
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``ScratchScope`` ends, or else until the application does.
+    """
+    return _new_folder(spark, purpose, _innermost_scope.get())
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -40,14 +90,20 @@ def _written(frame: DataFrame, folder: Folder) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _new_folder(spark: SparkSession, purpose: str, scope: ScratchScope | None) -> OwnedFolder:
+    folder = _shared_folder(spark).new_folder(purpose)
+    folder.remove_at_exit()
+    if scope:
+        scope._folders.append(folder)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if path:
         return Folder(spark, path)
-    if not context.master.startswith("local"):
+    # Only where all executors are threads of this process do they share its temporary folder.
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    folder = Folder(spark, f"file://{tempfile.gettempdir()}").new_folder("martwright")
-    folder.remove_at_exit()
-    context.setCheckpointDir(folder.path)
-    return folder
+    return Folder(spark, f"file://{tempfile.gettempdir()}")

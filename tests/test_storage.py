@@ -14,7 +14,13 @@ from martwright.operators.views import MaterializedView, define_view
 from martwright.sources.catalog import ColumnStatistics, Namespace
 from martwright.sources.folders import Folder
 from martwright.sources.journal import Journal
-from martwright.sources.scratch import materialize, materialized, scratch_folder
+from martwright.sources.scratch import (
+    RollingTable,
+    ScratchScope,
+    materialize,
+    materialized,
+    scratch_folder,
+)
 from martwright.sources.store import TableStore
 from tests.comparing import assert_same_rows
 
@@ -107,8 +113,30 @@ def test_materialized_rows_are_fixed_and_then_given_back(spark):
     assert not file.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_an_error():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def is_stored(frame) -> bool:
+    return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_a_scope_gives_back_all_scratch_space_but_what_is_kept(spark):
+    with ScratchScope() as scope:
+        (working,) = map_concurrently(spark, materialize, [spark.range(3)])
+        result = scope.keep(working)
+    assert not is_stored(working)
+    assert_same_rows(result, [(0,), (1,), (2,)])
+
+
+def test_a_rolling_table_holds_only_its_newest_state(spark):
+    state = RollingTable()
+    first = state.store(spark.range(3))
+    with ScratchScope():
+        second = state.store(first.where("id > 0"))
+    assert not is_stored(first)
+    assert_same_rows(second, [(1,), (2,)])
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_an_error(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
 

@@ -1,5 +1,6 @@
 """Derive value limits per group by repeatedly removing outliers (sigma clipping)."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.exact import is_finite
 from martwright.operators.combine import union_all
-from martwright.operators.skew import find_hot_keys, join_lookup
-from martwright.sources.scratch import materialize
+from martwright.operators.skew import join_lookup
+from martwright.sources.scratch import ScratchScope, materialize
+
+# A power of two, so that scaling by it changes no digit. Under it, no double's square overflows.
+_SHRINK = 2.0**-600
 
 
 @dataclass(frozen=True)
@@ -23,10 +27,6 @@ class ClippingRule:
         if self.deviations <= 1:
             raise ValueError("within one deviation, a pass could remove every value of a group")
 
-    def reach(self, variance: Column) -> Column:
-        """How far from the mean a value may lie, given the population variance."""
-        return self.deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + self.slack
-
 
 def clip_outliers(frame: DataFrame, group: str, value: str, rule: ClippingRule) -> DataFrame:
     """Remove each group's outliers until none is left, since extreme values hide milder ones.
@@ -35,97 +35,35 @@ def clip_outliers(frame: DataFrame, group: str, value: str, rule: ClippingRule)
     ``low``, ``high`` and ``mean`` of the kept values, and the ``passes`` that removed something.
 
     The input is read once, into a count per group and distinct value, which for prices is far
-    smaller. A group with few distinct values makes all its passes in one task. Any other is spread
-    over all tasks, at the cost of a job for each pass.
+    smaller. A group keeps one interval, so a pass is a join with its limits and an aggregation.
     """
-    counts = materialize(
-        frame.where(F.col(group).isNotNull() & is_finite(F.col(value)))
-        .groupBy(group, F.col(value).alias("value"))
-        .agg(F.count("*").alias("copies"))
-    )
-    hot = find_hot_keys(counts, [group])
-    summaries = [_clip_in_one_task(counts.where(~hot.matches) if hot else counts, group, rule)]
-    if hot:
-        summaries += _clip_across_tasks(counts.where(hot.matches), group, rule)
-    removed = F.expr("total - kept AS removed")
-    columns = [group, "kept", removed, "low", "high", "mean", "passes"]
-    return union_all(summary.select(columns) for summary in summaries)
-
-
-def _clip_in_one_task(counts: DataFrame, group: str, rule: ClippingRule) -> DataFrame:
-    def one_pass(state: Column, number: Column) -> Column:
-        def inside(moments: Column) -> Column:
-            reach = rule.reach(moments["squares"] / moments["count"])
-            return F.filter(state["kept"], lambda x: F.abs(x["value"] - moments["mean"]) <= reach)
-
-        def outcome(kept: Column) -> Column:
-            removed_any = F.size(kept) < F.size(state["kept"])
-            return F.when(removed_any, F.struct(kept.alias("kept"), number.alias("passes")))
-
-        kept = F.aggregate(state["kept"], _no_moments(), _add_to_moments, inside)
-        # A one-element array gives the kept values a name, so that they are computed only once.
-        clipped = F.transform(F.array(kept), outcome)[0]
-        return F.coalesce(F.when(state["passes"] == number - 1, clipped), state)
-
-    start = F.struct(F.col("entries").alias("kept"), F.lit(0).alias("passes"))
-    numbers = F.lit(list(range(1, rule.max_passes + 1))).cast("array<int>")
-    moments = F.aggregate("end.kept", _no_moments(), _add_to_moments)
-    return (
-        counts.groupBy(group)
-        .agg(
-            F.expr("collect_list(struct(value, copies)) AS entries"),
-            F.expr("sum(copies) AS total"),
-        )
-        .select(group, "total", F.aggregate(numbers, start, one_pass).alias("end"))
-        .withColumns(
-            {
-                "kept": moments["count"],
-                "mean": moments["mean"],
-                "low": F.array_min("end.kept.value"),
-                "high": F.array_max("end.kept.value"),
-                "passes": F.col("end.passes"),
-            }
-        )
-    )
-
-
-def _no_moments() -> Column:
-    return F.expr("struct(0L AS count, 0D AS mean, 0D AS squares)")
-
-
-def _add_to_moments(moments: Column, entry: Column) -> Column:
-    """Welford's update with weights, which loses no digits however large the values are."""
-    count = moments["count"] + entry["copies"]
-    distance = entry["value"] - moments["mean"]
-    shift = distance * (entry["copies"] / count)
-    return F.struct(
-        count.alias("count"),
-        (moments["mean"] + shift).alias("mean"),
-        (moments["squares"] + moments["count"] * distance * shift).alias("squares"),
-    )
-
-
-def _clip_across_tasks(counts: DataFrame, group: str, rule: ClippingRule) -> list[DataFrame]:
-    """A group keeps one interval, so a pass is a join with its limits and an aggregation."""
-    reach = rule.reach(F.col("variance"))
+    reach = rule.deviations * F.col("deviation") + rule.slack
     has_outliers = F.expr("greatest(high - mean, mean - low)") > reach
     narrowed = {
         "low": F.greatest("low", F.col("mean") - reach),
         "high": F.least("high", F.col("mean") + reach),
     }
-    limits, settled = materialize(_open_limits(counts, group)), []
-    for passes in range(rule.max_passes + 1):
-        tally = Observation()
-        summary = materialize(
-            _summarize(counts, limits, group)
-            .withColumn("goes_on", has_outliers & (passes < rule.max_passes))
-            .observe(tally, F.count_if("goes_on").alias("open_groups"))
+    with ScratchScope() as scope:
+        counts = materialize(
+            frame.where(F.col(group).isNotNull() & is_finite(F.col(value)))
+            .groupBy(group, F.col(value).alias("value"))
+            .agg(F.count("*").alias("copies"))
         )
-        settled.append(summary.where("NOT goes_on").withColumn("passes", F.lit(passes)))
-        if not tally.get["open_groups"]:
-            break
-        limits = summary.where("goes_on").withColumns(narrowed)
-    return settled
+        limits, settled = materialize(_open_limits(counts, group)), []
+        for passes in range(rule.max_passes + 1):
+            tally = Observation()
+            summary = materialize(
+                _summarize(counts, limits, group)
+                .withColumn("goes_on", has_outliers & (passes < rule.max_passes))
+                .observe(tally, F.count_if("goes_on").alias("open_groups"))
+            )
+            settled.append(summary.where("NOT goes_on").withColumn("passes", F.lit(passes)))
+            if not tally.get["open_groups"]:
+                break
+            limits = summary.where("goes_on").withColumns(narrowed)
+        removed = F.expr("total - kept AS removed")
+        columns = [group, "kept", removed, "low", "high", "mean", "passes"]
+        return scope.keep(union_all(settled).select(columns))
 
 
 def _open_limits(counts: DataFrame, group: str) -> DataFrame:
@@ -134,18 +72,33 @@ def _open_limits(counts: DataFrame, group: str) -> DataFrame:
     Sums of squares are taken around the centre, so that they lose no digits however large the
     outliers are. The median is found on a logarithmic grid, which bounds the aggregate's memory.
     """
+    step = "percentile(rint(sign(value) * log1p(abs(value)) * 100), 0.5, copies)"
+    median = f"sign({step}) * expm1(abs({step}) / 100)"
     return counts.groupBy(group).agg(
         F.expr("sum(copies) AS total"),
-        F.expr("sinh(percentile(rint(asinh(value) * 100), 0.5, copies) / 100) AS centre"),
+        F.expr(f"greatest(least({median}, max(value)), min(value)) AS centre"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
     )
 
 
 def _summarize(counts: DataFrame, limits: DataFrame, group: str) -> DataFrame:
-    """Count, extremes, mean and variance of the values within each group's limits."""
-    mean_offset = "sum((value - centre) * copies) / sum(copies)"
-    mean_square = "sum(pow(value - centre, 2) * copies) / sum(copies)"
+    """Count, extremes, mean and population deviation of the values within each group's limits."""
+
+    def average(term: Column) -> Column:
+        return F.sum(term * F.col("copies")) / F.sum("copies")
+
+    def mean(scale: float) -> Column:
+        return average(F.col("value") * scale) / scale
+
+    def deviation(scale: float) -> Column:
+        offset = F.col("value") * scale - F.col("centre") * scale
+        variance = average(offset * offset) - average(offset) ** 2
+        return F.sqrt(F.greatest(variance, F.lit(0.0))) / scale
+
+    def without_overflow(figure: Callable[[float], Column]) -> Column:
+        return F.when(is_finite(figure(1.0)), figure(1.0)).otherwise(figure(_SHRINK))
+
     return (
         join_lookup(counts, limits, [group], "inner")
         .where("value >= low AND value <= high")
@@ -154,7 +107,7 @@ def _summarize(counts: DataFrame, limits: DataFrame, group: str) -> DataFrame:
             F.expr("sum(copies) AS kept"),
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
-            F.expr("sum(value * copies) / sum(copies) AS mean"),
-            F.expr(f"{mean_square} - pow({mean_offset}, 2) AS variance"),
+            without_overflow(mean).alias("mean"),
+            without_overflow(deviation).alias("deviation"),
         )
     )

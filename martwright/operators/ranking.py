@@ -122,16 +122,16 @@ def rank_groups(
     hot = find_hot_keys(frame, group) if may_be_hot else None
     is_wanted = F.lit(True) if limit is None else F.col(name) <= limit
     ordinary = (
-        (frame.where(~hot.matches) if hot else frame)
+        (hot.ordinary_rows(frame) if hot else frame)
         .withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
         .where(is_wanted)
         .withColumn(name, F.col(name).cast("bigint"))
     )
     if not hot:
         return RankedGroups(ordinary)
-    numbered = number_rows(frame.where(hot.matches), [*map(F.col, group), *order], name)
+    numbered = number_rows(hot.hot_rows(frame), [*map(F.col, group), *order], name)
     numbered = numbered.withColumn("_group", F.struct(*group))
-    # One row per hot key, of which there are MAX_HOT_KEYS at most.
+    # One row per hot key, and find_hot_keys bounds their number.
     starts = numbered.groupBy("_group").agg((F.min(name) - 1).alias("_before"))
     shifted = numbered.join(F.broadcast(starts), "_group").select(
         *frame.columns, (F.col(name) - F.col("_before")).alias(name)

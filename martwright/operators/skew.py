@@ -4,37 +4,50 @@ Adaptive execution splits a skewed join only when both sides come straight from
 that was grouped by its key first does not, so the joins here split hot keys themselves.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources.scratch import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-# Any key beyond this many holds under a thousandth of the rows, and is processed the ordinary way.
-MAX_HOT_KEYS = 1_000
 # Salts are dealt to tasks by hash, so it takes several times the bare number to even them out.
 SPARE_SPLITS = 4
-MAX_SPLITS = 4_096
+# No stage has more tasks, so a key below this share of the rows is below an average task's load.
+# Fewer keys than this can exceed the share, which bounds the broadcast of the hot ones.
+FINEST_SHARE = 1_000_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a frame's hot keys, and the number of pieces to split each into."""
+    """A frame's hot keys: a table with the ``_key_hash`` and number of ``_splits`` of each."""
 
     columns: Sequence[Column | str]
-    hashes: Sequence[int] = ()
-    splits: int = 1
+    table: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.table is not None
+
+    def hot_rows(self, frame: DataFrame) -> DataFrame:
+        """The rows with a hot key."""
+        return self._matched(frame, "left_semi")
+
+    def ordinary_rows(self, frame: DataFrame) -> DataFrame:
+        """The rows with any other key."""
+        return self._matched(frame, "left_anti")
 
-    @property
-    def matches(self) -> Column:
-        """Whether a row's key is hot. Never null: a null key has a hash like any other."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+    def with_splits(self, frame: DataFrame) -> DataFrame:
+        """All rows with the ``_splits`` of their key, which is 1 for an ordinary key."""
+        matched = self._matched(frame, "left").drop("_key_hash")
+        return matched.withColumn("_splits", F.coalesce("_splits", F.lit(1)))
+
+    def _matched(self, frame: DataFrame, how: str) -> DataFrame:
+        # A null key has a hash like any other.
+        is_listed = F.xxhash64(*self.columns) == F.col("_key_hash")
+        return frame.join(F.broadcast(self.table), is_listed, how)
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -44,45 +57,53 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def find_hot_keys(frame: DataFrame, columns: Sequence[Column | str]) -> HotKeys:
-    """Count rows per key in one pre-aggregated pass over the key columns. Small frames skip it."""
+    """Count rows per key in one pre-aggregated pass over the key columns. Small frames skip it.
+
+    Every key with too many rows for one task is listed, and split in proportion to its own size.
+    """
     if is_small(frame):
         return HotKeys(columns)
     limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hottest = (
-        frame.groupBy(F.xxhash64(*columns).alias("key_hash"))
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > limit)
-        .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not hottest:
+    counts = frame.groupBy(F.xxhash64(*columns).alias("_key_hash")).agg(F.count("*").alias("rows"))
+    large = materialize(counts.where(F.col("rows") > limit))
+    (total,) = large.agg(F.sum("rows")).first()
+    if not total:
         return HotKeys(columns)
-    splits = min(SPARE_SPLITS * math.ceil(hottest[0].rows / limit), MAX_SPLITS)
-    return HotKeys(columns, [key.key_hash for key in hottest], splits)
+    loads = F.col("rows") / max(limit, total / FINEST_SHARE)
+    splits = (SPARE_SPLITS * F.ceil(loads)).cast("int").alias("_splits")
+    return HotKeys(columns, large.where(loads > 1).select("_key_hash", splits))
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for many, possibly skewed rows and few lookup rows per key.
 
     A lookup within the broadcast limit is left for Spark to broadcast. Beyond it both sides are
     shuffled: rows with a hot key, null included, are spread by a salt, and only the lookup rows of
-    those keys are repeated for every salt.
+    those keys are repeated for every salt. A job that joins the same rows again and again can find
+    their ``hot`` keys once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join is not a lookup")
-    hot = None if is_small(lookup) else find_hot_keys(rows, _as_compared(rows, lookup, on))
+    if is_small(lookup):
+        return rows.join(lookup, list(on), how)
+    if hot is None:
+        hot = find_hot_keys(rows, _as_compared(rows, lookup, on))
     if not hot:
         return rows.join(lookup, list(on), how)
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return hot.with_splits(frame).withColumn("_salt", salt).drop("_splits")
+
     # The partition id spreads even identical rows, and a retried task draws the same one again.
-    salt = F.when(hot.matches, F.pmod(F.spark_partition_id(), hot.splits)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.matches, hot.splits - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    spread = salted(rows, F.pmod(F.spark_partition_id(), "_splits"))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
+    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def without_keys(per_key: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -107,6 +107,8 @@ def test_clipping_equals_brute_force(spark, tmp_path, at_any_scale):
         4: [393_023.11] * 1_000 + [393_023.12],
         5: [0.1] * 99 + [0.1005],
         6: [-5.0],
+        8: [float(amount) for amount in range(10, 70)] + [1e160],
+        9: [float(amount) for amount in range(10, 70)] + [1.7e308, -1e200],
     }
     trips = [
         trip(None, pulocationid=zone, total_amount=amount)

@@ -83,11 +83,22 @@ def test_a_salted_lookup_equals_a_plain_join(frame, configure, skewed, how):
     configure(SHUFFLE_EVERYTHING)
     facts = frame("group string, id int", skewed + skewed[:1] * 50)
     lookup = frame("group string, label int", [("hot", 1), ("hot", 2), ("cold 1", 3), (None, 4)])
-    assert len(find_hot_keys(facts, ["group"]).hashes) == 2
+    assert find_hot_keys(facts, ["group"]).table.count() == 2
     plain = facts.join(lookup, "group", how)
     assert_same_rows(join_lookup(facts, lookup, ["group"], how), rows(plain))
 
 
+def test_every_hot_key_is_split_by_its_own_size(spark, configure):
+    configure(SHUFFLE_EVERYTHING)
+    facts = spark.range(9_000).selectExpr("if(id < 6000, id % 1500, 0) AS key")
+    hot = find_hot_keys(facts, ["key"])
+    splits = dict(rows(hot.with_splits(facts.distinct())))
+    assert len(splits) == 1_500
+    assert splits.pop(0) > 100 * max(splits.values())
+    assert min(splits.values()) > 1
+    assert join_lookup(facts, spark.range(1_500).toDF("key"), ["key"], "inner").count() == 9_000
+
+
 def test_a_hot_key_still_matches_a_lookup_key_of_another_type(spark, configure):
     configure(SHUFFLE_EVERYTHING)
     narrow = spark.range(80, numPartitions=8).selectExpr("int(id div 100) AS id")

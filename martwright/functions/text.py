@@ -27,7 +27,8 @@ def json_integers(text: Column, keys: Iterable[str]) -> Column:
 
     A key that is absent or holds anything else gives null, and so do all if the text is not valid
     JSON. Spark's parser keeps what it read before an error and ignores what follows a value, so the
-    text is parsed inside an object that must go on to an end marker.
+    text is parsed inside an object that must go on to an end marker. It must also be exactly one
+    element of an array, or it could bring further members of that object along.
     """
     fields = ", ".join(f"`{key}`: bigint" for key in keys)
     framed = F.from_json(
@@ -35,4 +36,5 @@ def json_integers(text: Column, keys: Iterable[str]) -> Column:
         f"document struct<{fields}>, is_whole boolean",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(framed["is_whole"], framed["document"])
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(framed["is_whole"] & is_one_value, framed["document"])

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martwright.functions.temporal import DayRange
 from martwright.operators.constraints import TableSpec
@@ -15,6 +15,15 @@ PERIOD_PLACEHOLDER = "{period}"
 Locate = Callable[[str], str]
 
 
+@dataclass(frozen=True)
+class Gate:
+    """A check of each file: at most ``max_percent`` of its converted rows may be ``violating``."""
+
+    name: str
+    violating: Column
+    max_percent: float
+
+
 @dataclass(frozen=True)
 class Feed:
     """The files that fill one raw table.
@@ -26,6 +35,7 @@ class Feed:
         contract: The columns to take from each file.
         read: The reader for the files' format.
         min_rows: A file with fewer rows is taken to be cut off, and is rejected.
+        gates: A file that fails any of these is rejected. One that passes enters whole.
     """
 
     table: str
@@ -33,6 +43,7 @@ class Feed:
     contract: ColumnContract
     read: Callable[[SparkSession, str], DataFrame] = read_parquet
     min_rows: int = 0
+    gates: Sequence[Gate] = ()
 
     @property
     def is_lookup(self) -> bool:
@@ -44,13 +55,29 @@ class Feed:
         return list(dict.fromkeys(self.url.replace(PERIOD_PLACEHOLDER, each) for each in periods))
 
 
+@dataclass(frozen=True)
+class Summary:
+    """Totals of a raw table that several marts share, and that can be kept file by file.
+
+    Attributes:
+        name: What marts find it under. They get the rows of the pinned days, and must add them up,
+            since each file may have its own row for a group.
+        table: The raw table.
+        summarize: Aggregates any of that table's rows by a ``day`` and whatever else marts need.
+    """
+
+    name: str
+    table: str
+    summarize: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Mart:
     """A served table.
 
     Attributes:
         spec: Its shape and rules.
-        build: Computes it from the raw tables, by name, for the pinned days.
+        build: Computes it from the raw tables and summaries, by name, for the pinned days.
         sort_by: The columns that readers filter on. Files are sorted by them, so that Parquet's
             statistics do the work of an index.
     """
@@ -68,11 +95,13 @@ class Source:
         feeds: The raw tables, in the order of ingesting.
         marts: The served tables, parents before their children.
         locate: Gives the path at which Spark can read a URL. By default that is the URL itself.
+        summaries: The totals that marts are built from in place of a large raw table.
     """
 
     feeds: Sequence[Feed]
     marts: Sequence[Mart]
     locate: Locate = str
+    summaries: Sequence[Summary] = ()
 
     def __post_init__(self) -> None:
         earlier: set[str] = set()
@@ -83,9 +112,9 @@ class Source:
                 raise ValueError(f"mart {spec.name} must come after {', '.join(sorted(missing))}")
             earlier.add(spec.name)
 
-    def build(self, raw: Mapping[str, DataFrame], days: DayRange) -> dict[str, DataFrame]:
-        """All marts by name, neither stored nor checked."""
-        return {mart.spec.name: mart.build(raw, days) for mart in self.marts}
+    def build(self, tables: Mapping[str, DataFrame], days: DayRange) -> dict[str, DataFrame]:
+        """All marts by name from the raw tables and summaries, neither stored nor checked."""
+        return {mart.spec.name: mart.build(tables, days) for mart in self.marts}
 
     @property
     def specs(self) -> list[TableSpec]:

@@ -1,6 +1,7 @@
 """The ways in which its data can stop an export."""
 
 import re
+from collections.abc import Iterable
 
 # Spark's error states for a bad value, a raised check, and a missing, empty or unreadable file.
 _DATA_STATES = re.compile(r"SQLSTATE: (22\w{3}|P0001|42K03|42KD9|KD001)")
@@ -11,12 +12,19 @@ class ExportFailure(Exception):
 
 
 class IngestError(ExportFailure):
-    """A file was rejected. If it broke its column contract, ``column`` is the first offender."""
+    """A file was rejected.
 
-    def __init__(self, url: str, reason: str, column: str | None = None) -> None:
+    If it broke its column contract, ``column`` is the first offender. If it failed gates of its
+    feed, ``gates`` has their names in order.
+    """
+
+    def __init__(
+        self, url: str, reason: str, column: str | None = None, gates: Iterable[str] = ()
+    ) -> None:
         super().__init__(f"cannot ingest {url}: {reason}")
         self.url = url
         self.column = column
+        self.gates = sorted(gates)
 
 
 class BuildError(ExportFailure):

@@ -6,10 +6,11 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.concurrency import run_concurrently
 from martwright.export.audit import MartAudit, audit_marts
-from martwright.export.definition import Source
+from martwright.export.definition import Source, Summary
 from martwright.export.errors import (
     BuildError,
     ExportFailure,
@@ -20,23 +21,30 @@ from martwright.export.errors import (
 from martwright.export.ledger import FAILED, RUNNING, SUCCESS
 from martwright.export.staging import stage_run
 from martwright.export.storage import ExportStorage
+from martwright.export.summaries import updated_summary
 from martwright.functions.temporal import DayRange
+from martwright.sources.scratch import ScratchScope, materialize
 
 logger = logging.getLogger(__name__)
 
 
-def run_export(source: Source, periods: Sequence[str], storage: ExportStorage) -> "ExportRun":
+def run_export(
+    source: Source, periods: Sequence[str], storage: ExportStorage, incremental: bool = False
+) -> "ExportRun":
     """Export the pinned months or years of a source, and return the finished run.
 
     All marts are published or none is, and every failure is recorded in the ledger. One that the
     data caused shows in the run's ``status`` and ``error``; any other is raised as well. An invalid
     or empty list of periods is refused before anything is written. After any failure or kill,
     simply run the export again.
+
+    An ``incremental`` run publishes the same marts, but takes the source's summaries of earlier
+    files from storage instead of reading those files again.
     """
     run = ExportRun(source, periods, storage)
     with run.recorded():
         run.ingest()
-        run.stage()
+        run.stage(incremental)
         run_concurrently(storage.raw.spark, run.check, run.load)
         run.publish()
     return run
@@ -52,10 +60,15 @@ class ExportRun:
         self.storage = storage
         self.run_id = secrets.token_hex(4)
         self.status = RUNNING
-        self.error: str | None = None
+        self.failure: Exception | None = None
         self.staged: dict[str, DataFrame] = {}
         self.audits: dict[str, MartAudit] = {}
 
+    @property
+    def error(self) -> str | None:
+        """Why the run failed, as the ledger has it."""
+        return None if self.failure is None else describe(self.failure)
+
     @contextmanager
     def recorded(self) -> Iterator[None]:
         """Enter the run in the ledger, and record an error in the block as its failure.
@@ -67,7 +80,7 @@ class ExportRun:
         try:
             yield
         except Exception as error:
-            self.status, self.error = FAILED, describe(error)
+            self.status, self.failure = FAILED, error
             logger.error("run %s failed: %s", self.run_id, self.error)
             self.storage.ledger.fail(self.run_id, self.error)
             if not isinstance(error, ExportFailure):
@@ -78,14 +91,19 @@ class ExportRun:
         self.storage.target.prepare(self.source.specs)
         self.storage.raw.ingest_source(self.source, self.periods, self.run_id)
 
-    def stage(self) -> None:
-        """Rebuild all marts from the whole raw layer into this run's staging folder.
+    def stage(self, incremental: bool = False) -> None:
+        """Build all marts of the whole raw layer into this run's staging folder.
 
         No raw file is skipped for its month, since its stray rows may belong to a pinned one.
         """
-        built = self.source.build(self.storage.raw.tables(), self.days)
         try:
-            staged = stage_run(self.storage.staging, self.source.marts, built, self.run_id)
+            with ScratchScope():
+                summaries = {
+                    summary.name: self._summarized(summary, incremental)
+                    for summary in self.source.summaries
+                }
+                built = self.source.build({**self.storage.raw.tables(), **summaries}, self.days)
+                staged = stage_run(self.storage.staging, self.source.marts, built, self.run_id)
         except Exception as error:
             if is_caused_by_data(error):
                 raise BuildError(f"cannot build the marts: {describe(error)}") from error
@@ -118,3 +136,9 @@ class ExportRun:
         self.storage.ledger.succeed(self.run_id, rows_loaded)
         self.status = SUCCESS
         logger.info("run %s published %s", self.run_id, rows_loaded)
+
+    def _summarized(self, summary: Summary, incremental: bool) -> DataFrame:
+        raw, is_pinned = self.storage.raw, self.days.holds_day(F.col("day"))
+        if incremental:
+            return updated_summary(self.storage.summaries, raw, summary).where(is_pinned)
+        return materialize(summary.summarize(raw.table(summary.table)).where(is_pinned))

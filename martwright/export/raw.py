@@ -12,12 +12,13 @@ from datetime import UTC, datetime
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
 from martwright.export.definition import Feed, Locate, Source
 from martwright.export.errors import IngestError, describe, is_caused_by_data
+from martwright.operators.combine import union_labelled
 from martwright.sources.contracts import ContractViolation
 from martwright.sources.folders import Folder, OwnedFolder
 from martwright.sources.journal import Journal
@@ -66,6 +67,7 @@ class RawLayer:
         self.spark = folder.spark
         self.folder = folder
         self._log = Journal(folder / "ingest-log")
+        self._logged: dict[tuple[str, str], LoggedFile] = {}
 
     def create_table(self, feed: Feed) -> None:
         """Create the feed's table, empty, unless it exists."""
@@ -95,7 +97,7 @@ class RawLayer:
 
     def pending(self, feed: Feed, urls: Sequence[str]) -> list[str]:
         """The URLs that are not logged yet. A lookup that is loaded has none, whatever its URL."""
-        logged = {file.source_url for file in self.logged_files() if file.table == feed.table}
+        logged = {file.source_url for file in self.logged_files(feed.table)}
         if feed.is_lookup and logged:
             return []
         return [url for url in dict.fromkeys(urls) if url not in logged]
@@ -104,9 +106,15 @@ class RawLayer:
         """Convert and check one file in a single pass, stamping its rows with its name."""
         folder = (self.folder / feed.table).new_folder("file")
         stamp = {} if feed.is_lookup else {SOURCE_FILE: F.lit(file_name(url))}
+        violations = Observation()
+
+        def finish(rows: DataFrame) -> DataFrame:
+            counts = [F.count_if(gate.violating).alias(gate.name) for gate in feed.gates]
+            return (rows.observe(violations, *counts) if counts else rows).withColumns(stamp)
+
         try:
             delivered = feed.read(self.spark, locate(url))
-            row_count = feed.contract.copy(delivered, (folder / "rows").path, stamp)
+            row_count = feed.contract.copy(delivered, (folder / "rows").path, finish)
         except Exception as error:
             folder.remove()
             if isinstance(error, ContractViolation):
@@ -117,6 +125,14 @@ class RawLayer:
         if row_count < feed.min_rows:
             folder.remove()
             raise IngestError(url, f"it has {row_count} rows, but needs {feed.min_rows}")
+        failed = {
+            gate.name: f"{gate.name} ({count} of {row_count} rows, over {gate.max_percent}%)"
+            for gate in feed.gates
+            if (count := violations.get[gate.name]) * 100 > row_count * gate.max_percent
+        }
+        if failed:
+            folder.remove()
+            raise IngestError(url, f"it fails {', '.join(failed.values())}", gates=failed)
         return StoredFile(feed.table, url, folder, row_count)
 
     def try_store(self, feed: Feed, url: str, locate: Locate = str) -> StoredFile | IngestError:
@@ -128,9 +144,10 @@ class RawLayer:
 
     def log(self, stored: StoredFile, run_id: str | None = None) -> None:
         """Add a stored file to the ingest log, and thereby to its table."""
-        earlier = self.logged_files()
-        if any((file.table, file.source_url) == (stored.table, stored.url) for file in earlier):
+        earlier = self._current_log()
+        if (stored.table, stored.url) in earlier:
             raise IngestError(stored.url, "another run has logged it meanwhile")
+        latest = next(reversed(earlier.values()), None)
         now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
         entry = LoggedFile(
             number=len(earlier) + 1,
@@ -138,15 +155,15 @@ class RawLayer:
             source_url=stored.url,
             path=(stored.folder / "rows").path.removeprefix(f"{self.folder.path}/"),
             row_count=stored.row_count,
-            ingested_at=max(now, earlier[-1].ingested_at) if earlier else now,
+            ingested_at=max(now, latest.ingested_at) if latest else now,
             run_id=run_id,
         )
         self._log.add(entry.number, entry._asdict())
         logger.info("ingested %s: %d rows", stored.url, stored.row_count)
 
-    def logged_files(self) -> list[LoggedFile]:
-        """The ingest log, oldest first."""
-        return [LoggedFile(**record) for record in self._log.records()]
+    def logged_files(self, table: str | None = None) -> list[LoggedFile]:
+        """The ingest log of one table or of all, oldest first."""
+        return [file for file in self._current_log().values() if table in (None, file.table)]
 
     def log_table(self) -> DataFrame:
         """The ingest log as a table, where ``number`` gives the order of ingesting."""
@@ -154,9 +171,17 @@ class RawLayer:
 
     def table(self, name: str) -> DataFrame:
         """The rows of the files that are logged for a table now. Later ones never show in it."""
+        return self.rows(name, self.logged_files(name))
+
+    def table_by_url(self, name: str) -> DataFrame:
+        """``table`` with each row's ``source_url``. A filter on that reads no other file."""
+        files = {file.source_url: self.rows(name, [file]) for file in self.logged_files(name)}
+        return union_labelled(files or {"": self.rows(name, [])}, "source_url")
+
+    def rows(self, name: str, files: Sequence[LoggedFile]) -> DataFrame:
+        """The rows of some of a table's logged files."""
         schema = (self.folder / name).read_text(_SCHEMA_FILE)
-        logged = [file for file in self.logged_files() if file.table == name]
-        paths = [(self.folder / file.path).path for file in logged]
+        paths = [(self.folder / file.path).path for file in files]
         if not paths:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -195,5 +220,11 @@ class RawLayer:
             if rejection:
                 raise rejection
 
+    def _current_log(self) -> dict[tuple[str, str], LoggedFile]:
+        """The log by table and URL. Entries never change, so only new ones are fetched."""
+        for record in self._log.records(after=len(self._logged)):
+            self._logged[record["table"], record["source_url"]] = LoggedFile(**record)
+        return self._logged
+
     def _table_names(self) -> list[str]:
         return [name for name in self.folder.subfolders() if (self.folder / name).has(_SCHEMA_FILE)]

@@ -25,12 +25,14 @@ class ExportStorage:
 
     Attributes:
         raw: The ingested files.
+        summaries: Their totals, file by file, as incremental runs have left them.
         staging: The marts as each run built them, one folder per run. The newest is the mart layer.
         target: The marts as readers get them.
         ledger: The record of all runs.
     """
 
     raw: RawLayer
+    summaries: TableStore
     staging: TableStore
     target: ServingTarget
     ledger: RunLedger
@@ -49,6 +51,7 @@ class ExportStorage:
             ledger = RunLedger(folder / "ledger")
         return cls(
             raw=RawLayer(folder / "raw"),
+            summaries=TableStore(folder / "summaries"),
             staging=TableStore(folder / "staging", keep=RETAINED_RUNS),
             target=target,
             ledger=ledger,
@@ -65,4 +68,5 @@ class ExportStorage:
     def unused_folders(self) -> list[str]:
         """Folders that nothing reads any more, provided that no export is running."""
         published = self.target.store.expired() if isinstance(self.target, FileTarget) else []
-        return [*self.raw.unlogged_folders(), *self.staging.expired(), *published]
+        working = [*self.summaries.expired(), *self.staging.expired()]
+        return [*self.raw.unlogged_folders(), *working, *published]

@@ -2,8 +2,11 @@
 
 Sources deliver money as doubles. Adding doubles gives a different last cent for every
 partitioning, and casting each row to a decimal makes an aggregation about four times slower. The
-sums here cut each value into groups of digits, add every group as a 64-bit integer, and assemble
-one decimal per output row.
+totals here cut each value into groups of digits and add every group as a 64-bit integer.
+
+A total is a struct: the sums of the ``whole`` and the ``fraction`` parts, the ``count`` of values,
+and how many of them are ``broken``. Making or combining totals never fails on a value. Only turning
+one into a number does, so a bad value matters only in a row that is returned.
 """
 
 from collections.abc import Mapping
@@ -12,8 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(37,18)"
-MAX_SUMMABLE = 1e18
-MAX_RATIO = 1e10
+_TOTAL_FIELDS = {
+    "whole": "decimal(38,0)",
+    "fraction": EXACT_TYPE,
+    "count": "bigint",
+    "broken": "bigint",
+}
 
 
 def is_finite(value: Column) -> Column:
@@ -26,50 +33,70 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def exact_sum(column: str) -> Column:
-    """Aggregate: the sum of a column of doubles as they are printed, exact to 18 decimal places.
+def exact_total(column: str) -> Column:
+    """Aggregate: the total of a column of doubles as they are printed, to 18 decimal places.
 
-    Nulls are skipped, and only nulls give null. NaN, the infinities and values from
-    ``MAX_SUMMABLE`` upwards are errors.
+    Nulls are skipped. NaN, the infinities and values of more than 27 digits, which is more than
+    any result has, count as broken.
     """
     value = f"`{column}`"
     millionths = f"rint({value} * 1e6)"
     # A decimal of up to 15 digits that converts back to the same double is how that double prints.
     # Nearly all values are that short, and never reach the slow cast below.
     is_short = f"abs({value}) < 1e9 AND {millionths} / 1e6 = {value}"
-    printed = f"""
-        if(abs({value}) >= {MAX_SUMMABLE:e},
-           raise_error('cannot sum a NaN, infinite or oversized value'),
-           CAST({value} AS {EXACT_TYPE}))"""
-    fraction = f"CAST({printed} % 1 AS decimal(18,18))"
-    return _sum_digit_groups(
+    fraction = f"CAST(try_cast({value} AS {EXACT_TYPE}) % 1 AS decimal(18,18))"
+    return _total(
+        value,
         {
-            0: f"if({is_short}, bigint({value}), bigint({printed}))",
-            6: f"if({is_short}, bigint({millionths}), bigint({fraction} * 1e6BD)) % 1000000",
-            12: f"if({is_short}, 0, bigint({fraction} * 1e12BD) % 1000000)",
-            18: f"if({is_short}, 0, bigint({fraction} * 1e18BD) % 1000000)",
-        }
+            -6: f"if({is_short}, bigint({millionths}), bigint({fraction} * 1e6BD)) % 1000000",
+            -12: f"if({is_short}, 0, bigint({fraction} * 1e12BD) % 1000000)",
+            -18: f"if({is_short}, 0, bigint({fraction} * 1e18BD) % 1000000)",
+        },
     )
 
 
-def ratio_sum(column: str) -> Column:
-    """Aggregate: the sum of a column of quotients below ``MAX_RATIO``, each to 14 places."""
-    shifted = f"`{column}` * 1e7"
-    return _sum_digit_groups(
-        {
-            7: f"bigint(rint({shifted}))",
-            14: f"bigint(rint(({shifted} - rint({shifted})) * 1e7))",
-        }
+def ratio_total(column: str) -> Column:
+    """Aggregate: the total of a column of quotients, each to 14 places."""
+    value = f"`{column}`"
+    shifted = f"if(abs({value}) < 1e18, {value} - bigint({value}), 0) * 1e7"
+    return _total(
+        value,
+        {-7: f"bigint(rint({shifted}))", -14: f"bigint(rint(({shifted} - rint({shifted})) * 1e7))"},
     )
 
 
-def ratio_mean(total: Column, count: Column) -> Column:
-    """The mean of a ``ratio_sum``, or null without rows.
+def combined_total(column: str) -> Column:
+    """Aggregate: the total of a column of totals."""
+    return _struct({field: f"sum(`{column}`.{field})" for field in _TOTAL_FIELDS})
+
+
+def sum_of(total: str, places: int = 18) -> Column:
+    """A column of totals as decimals; null without values, and an error if one was broken.
+
+    Fewer ``places`` leave room for larger sums. The rest is cut off towards zero, which changes no
+    later rounding to still fewer places.
+    """
+    whole, fraction, count, broken = (f"`{total}`.{field}" for field in _TOTAL_FIELDS)
+    decimal = f"decimal(37,{places})"
+    is_negative = f"{whole} < -floor({fraction})"
+    cut = f"if({is_negative}, ceil({fraction}, {places}), floor({fraction}, {places}))"
+    added = f"try_cast(try_cast({whole} AS {decimal}) + CAST({cut} AS {decimal}) AS {decimal})"
+    error = f"raise_error('{total} cannot be computed from NaN, infinite or oversized values')"
+    return F.expr(f"if({count} > 0, coalesce(if({broken} = 0, {added}, NULL), {error}), NULL)")
+
+
+def mean_of(total: str, places: int = 18) -> Column:
+    """``sum_of`` divided by the number of values."""
+    return F.try_divide(sum_of(total, places), F.col(total)["count"])
+
+
+def ratio_mean(total: str) -> Column:
+    """The mean of a ``ratio_total``, or null without values.
 
     The last place is rounded off because it only holds the error of cutting quotients short: three
     thirds must make a whole, or a mean that lies exactly on a half would later round the wrong way.
     """
-    return F.round(F.try_divide(total, count), 13)
+    return F.round(mean_of(total), 13)
 
 
 def to_decimal(value: Column, decimal_type: str) -> Column:
@@ -78,10 +105,36 @@ def to_decimal(value: Column, decimal_type: str) -> Column:
     return F.coalesce(value.try_cast(decimal_type), overflow)
 
 
-def _sum_digit_groups(groups: Mapping[int, str]) -> Column:
-    """Sum each integer expression, shift it right by its number of places, and add them up."""
+def _total(value: str, fraction_groups: Mapping[int, str]) -> Column:
+    # Java 17 prints some round values above 1e16 with a stray digit, so 15 digits are tried first.
+    brief = f"format_string('%.14e', {value})"
+    text = f"if(double({brief}) = {value}, {brief}, string({value}))"
+    printed = f"try_cast({text} AS decimal(36,9))"
+    is_small = f"abs({value}) < 1e9 OR {value} IS NULL"
+    whole_groups = {
+        0: f"if({is_small}, bigint({value}), bigint({printed} % 1e9BD))",
+        9: f"if({is_small}, 0, ({printed} div 1e9BD) % 1000000000)",
+        18: f"if({is_small}, 0, {printed} div 1e18BD)",
+    }
+    return _struct(
+        {
+            "whole": _sum_digit_groups(whole_groups, _TOTAL_FIELDS["whole"]),
+            "fraction": _sum_digit_groups(fraction_groups, EXACT_TYPE),
+            "count": f"count({value})",
+            "broken": f"count_if(abs({value}) >= 1e27)",
+        }
+    )
+
+
+def _struct(fields: Mapping[str, str]) -> Column:
+    typed = (f"CAST({value} AS {_TOTAL_FIELDS[name]}) AS {name}" for name, value in fields.items())
+    return F.expr(f"struct({', '.join(typed)})")
+
+
+def _sum_digit_groups(groups: Mapping[int, str], decimal: str) -> str:
+    """Sum each integer expression, multiply it by its power of ten, and add them up."""
     total = "0"
-    for places, digits in groups.items():
-        term = f"CAST(CAST(sum({digits}) AS decimal(19,0)) * 1e-{places}BD AS {EXACT_TYPE})"
-        total = f"CAST({total} + {term} AS {EXACT_TYPE})"
-    return F.expr(total)
+    for power, digits in groups.items():
+        term = f"CAST(coalesce(sum({digits}), 0) AS decimal(19,0)) * 1e{power}BD"
+        total = f"CAST({total} + CAST({term} AS {decimal}) AS {decimal})"
+    return total

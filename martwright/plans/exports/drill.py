@@ -54,9 +54,9 @@ class Drill:
             return replace(storage, raw=RawLayer(self.other_raw_folder))
         return storage
 
-    def export(self, periods: Sequence[str]) -> Aftermath:
+    def export(self, periods: Sequence[str], incremental: bool = False) -> Aftermath:
         """Run the export to its end, whether that is success or failure."""
-        return self.note(run_export(self.source, periods, self.storage))
+        return self.note(run_export(self.source, periods, self.storage, incremental))
 
     def note(self, run: ExportRun) -> Aftermath:
         """Add what storage holds now to the history."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_concurrently
 from martwright.export import Feed, Mart, Source
 from martwright.export.definition import PERIOD_PLACEHOLDER
-from martwright.functions.exact import exact_sum, finite_or_null, to_decimal
+from martwright.functions.exact import exact_total, finite_or_null, sum_of, to_decimal
 from martwright.functions.temporal import DayRange
 from martwright.operators.constraints import TableSpec
 from martwright.operators.skew import join_lookup
@@ -50,7 +50,8 @@ SEGMENT_DAILY_STATS = TableSpec(
 def build_segment_daily_stats(raw: Mapping[str, DataFrame], days: DayRange) -> DataFrame:
     """Orders and revenue of known customers per market segment and day. Bad prices count as 0."""
     orders = raw["orders"].where(days.holds_time(F.col("ordered_at")))
-    revenue = to_decimal(F.zeroifnull("revenue"), SEGMENT_DAILY_STATS.columns["revenue"])
+    unrounded = F.zeroifnull(sum_of("revenue", places=3))
+    revenue = to_decimal(unrounded, SEGMENT_DAILY_STATS.columns["revenue"])
     return (
         join_lookup(orders, raw["customers"], ["customer_id"], "inner")
         .withColumn("price", finite_or_null(F.col("price")))
@@ -58,7 +59,7 @@ def build_segment_daily_stats(raw: Mapping[str, DataFrame], days: DayRange) -> D
             F.coalesce("segment", F.lit("other")).alias("segment"),
             F.col("ordered_at").cast("date").alias("day"),
         )
-        .agg(F.count("*").alias("order_count"), exact_sum("price").alias("revenue"))
+        .agg(F.count("*").alias("order_count"), exact_total("price").alias("revenue"))
         .withColumn("revenue", revenue)
     )
 

@@ -1,13 +1,26 @@
 """Drills of several exports on the same storage: reruns, backfills, kills and refusals."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.export import ExportRun
+from martwright.export.errors import IngestError
 from martwright.operators.combine import count_of, scalar_of, union_labelled
 from martwright.plans.exports.drill import Drill, land_zones, taxi_drill
 from martwright.plans.taxi.marts import mart_totals
-from martwright.plans.taxi.source import APRIL, FEBRUARY, JANUARY, MARCH, PINNED_MONTHS
+from martwright.plans.taxi.quality import null_gates, range_gates
+from martwright.plans.taxi.source import (
+    APRIL,
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    PINNED_MONTHS,
+    TRIP_FEED,
+    ZONE_FEED,
+)
 from martwright.sources.literals import literal_frame
 from martwright.sources.scratch import scratch_folder
 
@@ -40,6 +53,44 @@ def export_add_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_labelled({1: before, 2: after}, "run_no")
 
 
+def export_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pin one more month per run, reading only its file, and show both fact marts after each."""
+    months = [*PINNED_MONTHS, APRIL]
+    with taxi_drill(spark, sf_dir, months) as drill:
+        published = {
+            run_no: _stacked_facts(drill.export(months[:run_no], incremental=True).published)
+            for run_no in range(1, len(months) + 1)
+        }
+    return union_labelled(published, "run_no")
+
+
+def export_strict_gates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add two months under null gates, under range gates, and under both with looser limits.
+
+    Per run: the file that was refused and the gates that it broke, and what storage then held.
+    """
+    attempts = [
+        ([JANUARY], []),
+        (PINNED_MONTHS, null_gates()),
+        (PINNED_MONTHS, range_gates()),
+        (PINNED_MONTHS, null_gates(max_percent=10) + range_gates(max_percent=10)),
+    ]
+    outcomes = []
+    with taxi_drill(spark, sf_dir) as drill:
+        for months, gates in attempts:
+            drill.source = replace(drill.source, feeds=[ZONE_FEED, replace(TRIP_FEED, gates=gates)])
+            after = drill.export(months)
+            error = after.run.failure
+            refusal = (error.url, error.gates) if isinstance(error, IngestError) else (None, [])
+            figures = {
+                "raw_trips": count_of(after.raw["trips"]),
+                "zone_trips": scalar_of(after.published["zone_daily_stats"], _all_trips()),
+            }
+            outcome = literal_frame(spark, [refusal], "refused_url string, broken array<string>")
+            outcomes.append(outcome.withColumns(figures))
+    return drill.report(outcomes).select("run_no", "status", *outcomes[0].columns)
+
+
 def export_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Abandon an export midway through loading. Readers keep the old marts until a new run ends."""
     with taxi_drill(spark, sf_dir) as drill:
@@ -51,13 +102,12 @@ def export_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
             killed.load(["taxi_zones"])
         drill.note(killed)
         drill.export(PINNED_MONTHS)
-    trips = F.zeroifnull(F.sum("trips"))
     figures = [
         drill.figures(
             raw_trips=count_of(after.raw["trips"]),
             zone_days=count_of(after.published["zone_daily_stats"]),
-            zone_trips=scalar_of(after.published["zone_daily_stats"], trips),
-            payment_trips=scalar_of(after.published["payment_daily_stats"], trips),
+            zone_trips=scalar_of(after.published["zone_daily_stats"], _all_trips()),
+            payment_trips=scalar_of(after.published["payment_daily_stats"], _all_trips()),
         )
         for after in drill.history
     ]
@@ -105,6 +155,24 @@ def export_refused_bad_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _all_trips() -> Column:
+    return F.zeroifnull(F.sum("trips"))
+
+
+def _stacked_facts(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of both fact marts, with null where one lacks a column of the other."""
+    zones, payments = (
+        marts[name].withColumnRenamed(money, "amount").withColumn("mart", F.lit(name))
+        for name, money in [
+            ("zone_daily_stats", "total_revenue"),
+            ("payment_daily_stats", "total_amount"),
+        ]
+    )
+    measures = ["trips", "amount", "avg_distance_km", "avg_tip_pct"]
+    both = zones.unionByName(payments, allowMissingColumns=True)
+    return both.select("mart", "zone_id", "payment_type", "day", *measures)
+
+
 def _audit_trail(spark: SparkSession, drill: Drill) -> DataFrame:
     """Per run and mart: the audit's findings, if it got that far, and the rows served around it."""
     schema = "mart string, row_count bigint, null_rows bigint, repeated_keys bigint, verdict string"

@@ -7,7 +7,7 @@ skipped like nulls, though their calls still count.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.exact import exact_sum, finite_or_null
+from martwright.functions.exact import exact_total, finite_or_null, mean_of, sum_of, to_decimal
 from martwright.functions.temporal import utc_day
 from martwright.operators.quantiles import profile_measures
 from martwright.operators.ranking import POSITION, ascending, descending, top_rows
@@ -40,44 +40,47 @@ def count_statements(log: DataFrame) -> DataFrame:
     return log.select("query_text").distinct().agg(F.count("*").alias("statements"))
 
 
-def workload_totals(log: DataFrame, excluded: str = HOUSEKEEPING_PATTERN) -> DataFrame:
-    """Exact totals per statement, from a table or a stream. Null and excluded texts drop out."""
-    # Tying the text to an aggregate keeps the optimizer from moving the slow pattern test below the
-    # grouping, where it would run once per call instead of once per statement.
-    text = F.when(F.col("calls") > 0, F.col("query_text"))
+def statement_totals(log: DataFrame) -> DataFrame:
+    """Exact totals per statement, null included, from a table or a stream."""
     return (
         log.withColumn("exec_ms", finite_or_null(F.col("exec_ms")))
         .groupBy("query_text")
         .agg(
             F.count("*").alias("calls"),
-            exact_sum("exec_ms").alias("exec_ms"),
-            F.count("exec_ms").alias("timed_calls"),
+            exact_total("exec_ms").alias("exec_ms"),
             F.sum("row_count").alias("total_rows"),
         )
-        .where(~text.rlike(excluded))
     )
 
 
+def is_workload(text: Column, excluded: str = HOUSEKEEPING_PATTERN) -> Column:
+    """Whether a statement belongs on the panel. Null and excluded texts do not."""
+    return ~text.rlike(excluded)
+
+
 def most_called_first() -> list[Column]:
     """The order of the workload panel. Ties are settled by the whole text."""
     return [descending("calls"), ascending("query_text")]
 
 
 def for_display(leaders: DataFrame) -> DataFrame:
-    """Ranked ``workload_totals`` with their times rounded and, only now, their texts shortened."""
+    """Ranked ``statement_totals`` with their times rounded and, only now, their texts cut."""
     return leaders.select(
         POSITION,
         "calls",
-        F.col("exec_ms").cast("decimal(24,1)").alias("total_ms"),
-        F.try_divide("exec_ms", "timed_calls").cast("decimal(24,2)").alias("mean_ms"),
+        to_decimal(sum_of("exec_ms", places=3), "decimal(24,1)").alias("total_ms"),
+        to_decimal(mean_of("exec_ms", places=3), "decimal(24,2)").alias("mean_ms"),
         "total_rows",
         F.left("query_text", F.lit(SHOWN_TEXT_LENGTH)).alias("query_text"),
     )
 
 
-def workload_panel(log: DataFrame, limit: int = PANEL_ROWS) -> DataFrame:
-    """The most-called statements that are no housekeeping."""
-    return for_display(top_rows(workload_totals(log), most_called_first(), limit))
+def workload_panel(totals: DataFrame, limit: int = PANEL_ROWS) -> DataFrame:
+    """Of the ``statement_totals``, the most-called statements that are no housekeeping."""
+    # Tying the text to an aggregate keeps the optimizer from moving the slow pattern test below the
+    # grouping, where it would run once per call instead of once per statement.
+    workload = totals.where(is_workload(F.when(F.col("calls") > 0, F.col("query_text"))))
+    return for_display(top_rows(workload, most_called_first(), limit))
 
 
 def estimate_daily_statements(log: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def statement_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dashboard panel: the fifteen most-called statements that are no housekeeping."""
-    return workload_panel(read_table(spark, sf_dir, "statement_log"))
+    return workload_panel(statement_totals(read_table(spark, sf_dir, "statement_log")))
 
 
 def daily_statement_count_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,12 @@ from martwright.concurrency import map_concurrently
 from martwright.functions.logic import any_of
 from martwright.functions.temporal import DayRange, month_of
 from martwright.operators.mutations import ACTION, upserted
-from martwright.plans.taxi.marts import ZONE_DAILY_STATS, zone_day_totals, zone_stats_from_totals
+from martwright.plans.taxi.marts import (
+    ZONE_DAILY_STATS,
+    add_up,
+    zone_day_totals,
+    zone_stats_from_totals,
+)
 from martwright.plans.taxi.source import (
     FEBRUARY,
     JANUARY,
@@ -19,7 +24,7 @@ from martwright.plans.taxi.source import (
     read_zones,
     trip_urls,
 )
-from martwright.sources.scratch import materialize, scratch_folder
+from martwright.sources.scratch import materialized, scratch_folder
 from martwright.sources.store import Snapshot, StoredTable, TableStore
 
 _STATS = ZONE_DAILY_STATS.name
@@ -34,7 +39,7 @@ class IncrementalZoneMart:
     them. A merge therefore reads only the new files, and never counts one twice. Every change is
     one commit, so readers see the mart before or after it, and a stopped job can simply run again.
 
-    ``file_column`` is the column of the trips that names their file.
+    ``file_column`` is the column of the trips that tells their files apart, such as the full URL.
     """
 
     def __init__(self, store: TableStore, file_column: str) -> None:
@@ -62,16 +67,17 @@ class IncrementalZoneMart:
             DayRange.of(month).holds_time(F.col("pickup_at")) & self._file.isin(new)
             for month, new in uncounted.items()
         )
-        totals = materialize(zone_day_totals(trips.where(is_new), DayRange.covering(uncounted)))
-        if _STATS in base:
-            stored = {name: _months_of(base, name, uncounted) for name in (_TOTALS, _STATS)}
-            totals, touched = _added(stored[_TOTALS], totals), totals.select(*_KEY)
-            fresh = zone_stats_from_totals(totals.join(touched, _KEY, "left_semi"), zones)
-            stats = upserted(stored[_STATS].drop(ACTION), fresh, _KEY)
-        else:
-            stats = zone_stats_from_totals(totals, zones).withColumn(ACTION, F.lit("inserted"))
         now_counted = {month: [*counted.get(month, ()), *new] for month, new in uncounted.items()}
-        self._replace_months(base, now_counted, {_TOTALS: totals, _STATS: stats})
+        arrived = zone_day_totals(trips.where(is_new), DayRange.covering(uncounted))
+        with materialized(arrived) as totals:
+            if _STATS in base:
+                touched = totals.select(*_KEY)
+                totals = add_up(_months_of(base, _TOTALS, uncounted).unionByName(totals), *_KEY)
+                fresh = zone_stats_from_totals(totals.join(touched, _KEY, "left_semi"), zones)
+                stats = upserted(_months_of(base, _STATS, uncounted).drop(ACTION), fresh, _KEY)
+            else:
+                stats = zone_stats_from_totals(totals, zones).withColumn(ACTION, F.lit("inserted"))
+            self._replace_months(base, now_counted, {_TOTALS: totals, _STATS: stats})
 
     def backfill(
         self, month: str, files: Sequence[str], trips: DataFrame, zones: DataFrame
@@ -79,9 +85,9 @@ class IncrementalZoneMart:
         """Recompute one month's days from all the files. No other month is read or rewritten."""
         base = self.store.current()
         wanted = trips.where(self._file.isin(list(files)))
-        totals = materialize(zone_day_totals(wanted, DayRange.of(month)))
-        stats = zone_stats_from_totals(totals, zones).withColumn(ACTION, F.lit("backfilled"))
-        self._replace_months(base, {month: list(files)}, {_TOTALS: totals, _STATS: stats})
+        with materialized(zone_day_totals(wanted, DayRange.of(month))) as totals:
+            stats = zone_stats_from_totals(totals, zones).withColumn(ACTION, F.lit("backfilled"))
+            self._replace_months(base, {month: list(files)}, {_TOTALS: totals, _STATS: stats})
 
     def _replace_months(
         self, base: Snapshot, counted: Mapping[str, list[str]], frames: Mapping[str, DataFrame]
@@ -127,12 +133,3 @@ def _months_of(snapshot: Snapshot, name: str, months: Mapping[str, object]) -> D
     table = snapshot.tables[name]
     parts = {month: path for month, path in table.parts.items() if month in months}
     return StoredTable(table.schema, parts).read(snapshot.spark)
-
-
-def _added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    sums = [
-        F.sum(field.name).cast(field.dataType).alias(field.name)
-        for field in arrived.schema
-        if field.name not in _KEY
-    ]
-    return stored.unionByName(arrived).groupBy(*_KEY).agg(*sums)

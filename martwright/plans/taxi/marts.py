@@ -10,14 +10,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.export.definition import Mart, Source
+from martwright.export.definition import Mart, Source, Summary
 from martwright.functions.exact import (
     EXACT_TYPE,
-    MAX_RATIO,
-    MAX_SUMMABLE,
-    exact_sum,
+    combined_total,
+    exact_total,
     ratio_mean,
-    ratio_sum,
+    ratio_total,
+    sum_of,
     to_decimal,
 )
 from martwright.functions.temporal import DayRange
@@ -48,19 +48,10 @@ PAYMENT_LABELS = {
 OTHER_PAYMENT = "other"
 
 # LEAST skips nulls, so a missing tip counts as the cap. Published figures depend on that.
-_TIP_RATIO = (
-    f"if(fare_amount >= {MIN_FARE}, least(tip_amount / fare_amount, {MAX_TIP_RATIO}), NULL)"
-)
-# What the zone mart sums over trips: each value, and when it is too broken to be summed.
-_SUMMED = {
-    "amount": ("total_amount", f"abs(total_amount) >= {MAX_SUMMABLE}"),
-    "miles": ("trip_distance_miles", f"abs(trip_distance_miles) >= {MAX_SUMMABLE}"),
-    "ratio": (
-        _TIP_RATIO,
-        "greatest(abs(fare_amount), abs(tip_amount)) >= double('inf')"
-        f" OR abs({_TIP_RATIO}) >= {MAX_RATIO}",
-    ),
-}
+_TIP_RATIO = f"""CASE
+    WHEN greatest(abs(fare_amount), abs(tip_amount)) >= double('inf') THEN double('nan')
+    WHEN fare_amount >= {MIN_FARE} THEN least(tip_amount / fare_amount, {MAX_TIP_RATIO}) END"""
+_TOTALS = ("amount", "miles", "tip_ratio")
 
 MONEY = "decimal(14,2)"
 MONEY_TOTAL = "decimal(24,2)"
@@ -119,26 +110,20 @@ def trips_within(trips: DataFrame, days: DayRange) -> DataFrame:
 
 
 def zone_day_totals(trips: DataFrame, days: DayRange) -> DataFrame:
-    """Unrounded sums and counts per pickup zone and day, from a table or a stream of trips.
+    """``trips`` and unrounded totals per pickup zone and day, from a table or a stream."""
+    return _totals_by_zone(trips_within(trips, days))
 
-    Every column can be added to the same of other trips. Values that cannot be summed are only
-    counted here, since they do no harm in a zone that turns out to be unknown.
-    """
-    screened = trips_within(trips, days).selectExpr(
-        "pu_zone_id AS zone_id",
-        "day",
-        *(f"if({is_bad}, NULL, {value}) AS {name}" for name, (value, is_bad) in _SUMMED.items()),
-        *(f"{is_bad} AS bad_{name}" for name, (_, is_bad) in _SUMMED.items()),
-    )
-    return screened.groupBy("zone_id", "day").agg(
-        F.count("*").alias("trips"),
-        exact_sum("amount").alias("amount"),
-        exact_sum("miles").alias("miles"),
-        F.count("miles").alias("trips_with_miles"),
-        ratio_sum("ratio").alias("ratio"),
-        F.count("ratio").alias("trips_with_ratio"),
-        *(F.expr(f"count_if(bad_{name}) AS bad_{name}") for name in _SUMMED),
-    )
+
+def trip_totals(trips: DataFrame) -> DataFrame:
+    """The totals per pickup zone, payment method and day, from which both fact marts follow."""
+    dated = trips.withColumn("day", F.col("pickup_at").cast("date"))
+    return _totals_by_zone(dated, _payment_label())
+
+
+def add_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """Rows of ``trips`` and totals, combined into one for each value of the keys."""
+    combined = (combined_total(name).alias(name) for name in _TOTALS)
+    return totals.groupBy(*keys).agg(F.sum("trips").alias("trips"), *combined)
 
 
 def with_lookup_rows(totals: DataFrame, zones: DataFrame) -> DataFrame:
@@ -153,22 +138,16 @@ def zone_measures() -> dict[str, Column]:
     A trip counts once for each lookup row of its zone, as in a plain join. A lookup that repeats
     a zone thus inflates the mart, and is stopped by its own primary key before it is published.
     """
-
-    def finished(name: str, total: str, value: Column) -> Column:
-        error = f"'{name} cannot be computed from NaN, infinite or oversized values'"
-        guard = F.expr(f"if(bad_{total} > 0, raise_error({error}), NULL)")
-        return F.coalesce(guard, to_decimal(value, ZONE_DAILY_STATS.columns[name]))
-
-    # Spark gives up decimal places to make room for a product, so most sums are kept out of it.
-    revenue = f"if(lookup_rows > 1, CAST(amount * int(lookup_rows) AS {EXACT_TYPE}), amount)"
-    distance = f"try_divide(miles * {KM_PER_MILE}, trips_with_miles)"
-    tip_ratio = ratio_mean(F.col("ratio"), F.col("trips_with_ratio"))
-    return {
-        "trips": F.expr("trips * lookup_rows"),
-        "total_revenue": finished("total_revenue", "amount", F.expr(revenue)),
-        "avg_distance_km": finished("avg_distance_km", "miles", F.expr(distance)),
-        "avg_tip_pct": finished("avg_tip_pct", "ratio", tip_ratio),
+    amount, times = sum_of("amount"), F.col("lookup_rows").cast("int")
+    unrounded = {
+        # Spark gives up decimal places to make room for a product, so most sums are kept out of it.
+        "total_revenue": F.when(times > 1, (amount * times).cast(EXACT_TYPE)).otherwise(amount),
+        "avg_distance_km": F.try_divide(sum_of("miles") * KM_PER_MILE, "miles.count"),
+        "avg_tip_pct": ratio_mean("tip_ratio"),
     }
+    types = ZONE_DAILY_STATS.columns
+    rounded = {name: to_decimal(value, types[name]) for name, value in unrounded.items()}
+    return {"trips": F.expr("trips * lookup_rows"), **rounded}
 
 
 def zone_stats_from_totals(totals: DataFrame, zones: DataFrame) -> DataFrame:
@@ -178,6 +157,12 @@ def zone_stats_from_totals(totals: DataFrame, zones: DataFrame) -> DataFrame:
     return known.select("zone_id", "day", *measures)
 
 
+def payment_stats_from_totals(totals: DataFrame) -> DataFrame:
+    """The payment mart's rows, from one row of totals per payment method and day."""
+    amount = to_decimal(sum_of("amount"), MONEY).alias("total_amount")
+    return totals.select("payment_type", "day", "trips", amount)
+
+
 def build_zone_daily_stats(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFrame:
     """Trips, revenue, mean kilometres and mean tip ratio per known pickup zone and day.
 
@@ -189,56 +174,59 @@ def build_zone_daily_stats(trips: DataFrame, zones: DataFrame, days: DayRange) -
 
 def build_payment_daily_stats(trips: DataFrame, days: DayRange) -> DataFrame:
     """Trips and amount per payment method and day, from a table or a stream. All zones count."""
-    label = decode_labels(F.col("payment_type"), PAYMENT_LABELS, OTHER_PAYMENT)
-    return (
+    return payment_stats_from_totals(
         trips_within(trips, days)
-        .groupBy(label.alias("payment_type"), "day")
-        .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("total_amount"))
-        .withColumn("total_amount", to_decimal(F.col("total_amount"), MONEY))
+        .groupBy(_payment_label(), "day")
+        .agg(F.count("*").alias("trips"), exact_total("total_amount").alias("amount"))
     )
 
 
 def build_route_daily_stats(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFrame:
     """Trips and revenue per day and directed pair of known zones. Missing amounts count as 0."""
-    is_bad = F.abs("total_amount") >= MAX_SUMMABLE
     routes = (
         trips_within(trips, days)
-        .withColumn("amount", F.when(~is_bad, F.col("total_amount")))
         .groupBy("pu_zone_id", "do_zone_id", "day")
-        .agg(
-            F.count("*").alias("trips"),
-            exact_sum("amount").alias("amount"),
-            F.bool_or(is_bad).alias("has_bad_amount"),
-        )
+        .agg(F.count("*").alias("trips"), exact_total("total_amount").alias("amount"))
     )
     known = zones.select("zone_id").distinct()
     for end in ("pu_zone_id", "do_zone_id"):
         routes = routes.join(known.toDF(end), end)
-    error = F.raise_error("total_revenue cannot be computed from NaN, infinite or oversized values")
-    revenue = F.when(F.col("has_bad_amount"), error).otherwise(F.zeroifnull("amount"))
-    return ROUTE_DAILY_STATS.conform(routes.withColumn("total_revenue", to_decimal(revenue, MONEY)))
+    revenue = to_decimal(F.zeroifnull(sum_of("amount")), MONEY)
+    return ROUTE_DAILY_STATS.conform(routes.withColumn("total_revenue", revenue))
+
+
+TRIP_TOTALS = Summary("trip_totals", TRIP_FEED.table, trip_totals)
+
+
+def _zone_mart(tables: Mapping[str, DataFrame], days: DayRange) -> DataFrame:
+    totals = add_up(tables[TRIP_TOTALS.name], "zone_id", "day")
+    return zone_stats_from_totals(totals, tables["zones"])
+
+
+def _payment_mart(tables: Mapping[str, DataFrame], days: DayRange) -> DataFrame:
+    return payment_stats_from_totals(add_up(tables[TRIP_TOTALS.name], "payment_type", "day"))
 
 
 MARTS = (
     Mart(TAXI_ZONES, lambda raw, days: raw["zones"]),
-    Mart(
-        ZONE_DAILY_STATS,
-        lambda raw, days: build_zone_daily_stats(raw["trips"], raw["zones"], days),
-        sort_by=["day"],
-    ),
-    Mart(PAYMENT_DAILY_STATS, lambda raw, days: build_payment_daily_stats(raw["trips"], days)),
+    Mart(ZONE_DAILY_STATS, _zone_mart, sort_by=["day"]),
+    Mart(PAYMENT_DAILY_STATS, _payment_mart),
 )
 ROUTE_MART = Mart(
     ROUTE_DAILY_STATS,
     lambda raw, days: build_route_daily_stats(raw["trips"], raw["zones"], days),
     sort_by=["day"],
 )
-TAXI_SOURCE = Source(feeds=(ZONE_FEED, TRIP_FEED), marts=MARTS)
+TAXI_SOURCE = Source(feeds=(ZONE_FEED, TRIP_FEED), marts=MARTS, summaries=[TRIP_TOTALS])
 
 
 def build_marts(raw: Mapping[str, DataFrame], days: DayRange = PINNED_DAYS) -> dict[str, DataFrame]:
-    """The three standard marts by name, neither stored nor checked."""
-    return TAXI_SOURCE.build(raw, days)
+    """The three standard marts by name, straight from the raw tables, unstored and unchecked."""
+    return {
+        TAXI_ZONES.name: raw["zones"],
+        ZONE_DAILY_STATS.name: build_zone_daily_stats(raw["trips"], raw["zones"], days),
+        PAYMENT_DAILY_STATS.name: build_payment_daily_stats(raw["trips"], days),
+    }
 
 
 def mart_totals(tables: Mapping[str, DataFrame], label: str = "mart") -> DataFrame:
@@ -265,3 +253,20 @@ def zone_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def payment_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payment mart for the pinned months: trips and amount per payment method and day."""
     return build_payment_daily_stats(read_trips(spark, sf_dir), PINNED_DAYS)
+
+
+def _payment_label() -> Column:
+    return decode_labels(F.col("payment_type"), PAYMENT_LABELS, OTHER_PAYMENT).alias("payment_type")
+
+
+def _totals_by_zone(dated_trips: DataFrame, *also_by: Column) -> DataFrame:
+    return (
+        dated_trips.withColumns({"zone_id": F.col("pu_zone_id"), "tip_ratio": F.expr(_TIP_RATIO)})
+        .groupBy("zone_id", *also_by, "day")
+        .agg(
+            F.count("*").alias("trips"),
+            exact_total("total_amount").alias("amount"),
+            exact_total("trip_distance_miles").alias("miles"),
+            ratio_total("tip_ratio").alias("tip_ratio"),
+        )
+    )

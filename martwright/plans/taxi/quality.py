@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.concurrency import map_concurrently
-from martwright.functions.exact import is_finite, to_decimal
+from martwright.export.definition import Gate
+from martwright.functions.exact import combined_total, is_finite, sum_of, to_decimal
 from martwright.functions.logic import any_of, first_that_holds, is_true, none_null
 from martwright.functions.temporal import DayRange
 from martwright.operators.combine import union_labelled
@@ -22,10 +23,12 @@ from martwright.plans.taxi.marts import (
     MIN_FARE,
     MONEY_TOTAL,
     TAXI_SOURCE,
+    add_up,
     build_marts,
-    build_payment_daily_stats,
+    payment_stats_from_totals,
+    trip_totals,
+    trips_within,
     with_lookup_rows,
-    zone_day_totals,
     zone_measures,
 )
 from martwright.plans.taxi.source import (
@@ -43,7 +46,7 @@ from martwright.plans.taxi.source import (
 )
 from martwright.sources.catalog import Namespace
 from martwright.sources.literals import literal_frame
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import materialize, scratch_folder
 from martwright.sources.store import TableStore
 from martwright.sources.tables import read_table
 
@@ -81,11 +84,12 @@ def place_trips(trips: DataFrame, days: DayRange) -> DataFrame:
 
 def reconcile_marts(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataFrame:
     """Per day: both fact marts' totals, and the trips of unknown zones that only one has."""
-    payments = build_payment_daily_stats(trips, days).select(
+    totals = materialize(trip_totals(trips_within(trips, days)))
+    payments = payment_stats_from_totals(add_up(totals, "payment_type", "day")).select(
         "day", F.col("trips").alias("payment_trips"), F.col("total_amount").alias("payment_amount")
     )
     is_known, in_mart = F.col("lookup_rows").isNotNull(), zone_measures()
-    by_zone = with_lookup_rows(zone_day_totals(trips, days), zones).select(
+    by_zone = with_lookup_rows(add_up(totals, "zone_id", "day"), zones).select(
         "day",
         F.when(is_known, in_mart["trips"]).alias("zone_trips"),
         F.when(is_known, in_mart["total_revenue"]).alias("zone_amount"),
@@ -93,14 +97,17 @@ def reconcile_marts(trips: DataFrame, zones: DataFrame, days: DayRange) -> DataF
         F.when(~is_known, F.col("amount")).alias("unknown_amount"),
     )
     counts = ["payment_trips", "zone_trips", "unknown_trips"]
-    amounts = ["payment_amount", "zone_amount", "unknown_amount"]
+    amounts = ["payment_amount", "zone_amount"]
+    unknown_amount = F.zeroifnull(sum_of("unknown_amount", places=3))
     per_day = (
         payments.unionByName(by_zone, allowMissingColumns=True)
         .groupBy("day")
         .agg(
             *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
             *(to_decimal(F.zeroifnull(F.sum(name)), MONEY_TOTAL).alias(name) for name in amounts),
+            combined_total("unknown_amount").alias("unknown_amount"),
         )
+        .withColumn("unknown_amount", to_decimal(unknown_amount, MONEY_TOTAL))
     )
     explained = F.col("zone_trips") + F.col("unknown_trips")
     return per_day.withColumn("balanced", F.col("payment_trips") == explained)
@@ -178,6 +185,17 @@ def range_violations() -> dict[str, Column]:
     }
 
 
+def null_gates(max_percent: float = TOLERATED_PERCENT) -> list[Gate]:
+    """For a trip feed: a limit on the nulls in each contract column, named as in the source."""
+    columns = TRIP_CONTRACT.columns
+    return [Gate(column.source, F.col(column.name).isNull(), max_percent) for column in columns]
+
+
+def range_gates(max_percent: float = TOLERATED_PERCENT) -> list[Gate]:
+    """For a trip feed: a limit on the rows that break each value rule."""
+    return [Gate(name, breaks, max_percent) for name, breaks in range_violations().items()]
+
+
 def quarantine_violations(trips: DataFrame, store: TableStore) -> DataFrame:
     """Store each trip that breaks a value rule once, with its ``broken_rules``, and judge files.
 

@@ -4,7 +4,7 @@ Sources drift. Extra, reordered, differently capitalised and retyped columns are
 column, or a single value that does not convert, rejects the file: it never becomes a silent null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -49,8 +49,8 @@ class ColumnContract:
         """A frame whose types are already trusted, with the contract's names for its columns."""
         return frame.withColumnsRenamed({column.source: column.name for column in self.columns})
 
-    def copy(self, frame: DataFrame, path: str, added: Mapping[str, Column]) -> int:
-        """Convert a file's rows into Parquet at a new path, with columns added, and count them.
+    def copy(self, frame: DataFrame, path: str, finish: Callable[[DataFrame], DataFrame]) -> int:
+        """Convert a file's rows, ``finish`` them, write them as new Parquet, and count them.
 
         Values are checked in the same pass that writes them, so after a ``ContractViolation`` the
         path may hold rows, which must not be used.
@@ -68,7 +68,7 @@ class ColumnContract:
                 misfits[column.source] = value.isNotNull() & converted.isNull()
         tally = Observation()
         observed = frame.observe(tally, F.count("*").alias("_rows"), *_tallies(misfits))
-        observed.select(conversions).withColumns(dict(added)).write.parquet(path)
+        finish(observed.select(conversions)).write.parquet(path)
         counts = dict(tally.get)
         row_count = counts.pop("_rows")
         _raise_first_misfit({source: counts[source] for source in misfits})

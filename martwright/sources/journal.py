@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ class Journal:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self._records: list[dict[str, Any]] = []
 
     def last_number(self) -> int:
         """The newest record's number, or 0. Found by bisection, so long journals are not listed."""
@@ -38,11 +38,10 @@ class Journal:
         """One record, with its ``number`` among the fields."""
         return json.loads(self.folder.read_text(_file_name(number)))
 
-    def records(self) -> list[dict[str, Any]]:
-        """All records, oldest first. They never change, so each is fetched only once."""
-        while self.folder.has(_file_name(len(self._records) + 1)):
-            self._records.append(self.record(len(self._records) + 1))
-        return list(self._records)
+    def records(self, after: int = 0) -> list[dict[str, Any]]:
+        """The records with a number above ``after``, oldest first."""
+        present = takewhile(lambda number: self.folder.has(_file_name(number)), count(after + 1))
+        return [self.record(number) for number in present]
 
     def add(self, number: int, record: Mapping[str, Any]) -> None:
         """Add the record that follows ``number - 1``."""

@@ -2,10 +2,13 @@
 
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 
+from martwright.export import ExportRun
 from martwright.plans.exports import ingestion, publishing, reruns
+from martwright.plans.exports.drill import taxi_drill
 from martwright.sources.tables import SCHEMAS
 from tests.building import NAN, monthly_trips, trip, trip_url, write_tables, zones
 from tests.comparing import assert_same_rows, rows
@@ -86,6 +89,56 @@ def test_a_mart_that_cannot_be_computed_fails_the_run(spark, tmp_path, amount):
     assert_same_rows(publishing.export_full_run(spark, tables), expected)
 
 
+def test_months_added_one_by_one_equal_full_rebuilds(spark, tables):
+    expected = []
+    for run_no in (1, 2, 3, 4):
+        months = dict.fromkeys(["pinned", "ingested"], QUARTER[:run_no])
+        means = (Decimal("1.609"), Decimal("0.2"))
+        expected += [
+            (run_no, ZONE_DAYS, key, None, *rest, *means) for key, *rest in zone_days(**months)
+        ]
+        expected += [
+            (run_no, PAYMENT_DAYS, None, *row, None, None) for row in payment_days(**months)
+        ]
+    assert_same_rows(reruns.export_incremental(spark, tables), expected)
+
+
+def test_an_incremental_run_rereads_no_trip_even_after_a_stop(spark, tables):
+    def spoil_raw_trips():
+        # Deliberately corrupted for the test, so that any read of them fails.
+        for file in Path(drill.folder.path, "raw", "trips").rglob("*.parquet"):
+            file.write_bytes(b"no longer Parquet")
+
+    with taxi_drill(spark, tables) as drill:
+        drill.export([JAN], incremental=True)
+        spoil_raw_trips()
+        stopped = ExportRun(drill.source, [JAN, FEB], drill.storage)
+        stopped.ingest()
+        stopped.stage(incremental=True)
+        for _ in range(2):
+            spoil_raw_trips()
+            after = drill.export(QUARTER, incremental=True)
+    assert_same_rows(after.published[PAYMENT_DAYS], payment_days())
+    assert rows(drill.storage.ledger.runs().select("status")) == [("success",)] * 3
+
+
+def test_declared_gates_stop_a_run_at_the_first_bad_file(spark, tmp_path):
+    def month(name, **bad_rows):
+        values = {"vendorid": None, "tip_amount": None, "fare_amount": 0.5, "trip_distance": 201.0}
+        bad = [{column: values[column]} for column, count in bad_rows.items() for _ in range(count)]
+        return [trip(f"{name}-10T12:00", **changes) for changes in (bad + [{}] * 1_000)[:1_000]]
+
+    trips = month(JAN, vendorid=500) + month(FEB, vendorid=11, tip_amount=100, fare_amount=10)
+    trips += month(MAR, fare_amount=11, trip_distance=11)
+    tables = write_tables(tmp_path, trip_records=trips, zone_lookup=zones(1))
+    assert sorted(rows(reruns.export_strict_gates(spark, tables))) == [
+        (1, "success", None, [], 1_000, 1_000),
+        (2, "failed", trip_url(FEB), ["tip_amount", "vendorid"], 1_000, 1_000),
+        (3, "failed", trip_url(MAR), ["distance", "low_fare"], 2_000, 1_000),
+        (4, "success", None, [], 3_000, 3_000),
+    ]
+
+
 def test_an_added_mart(spark, tables):
     def route(row):
         ends = [row["pulocationid"], row["dolocationid"]]

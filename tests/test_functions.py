@@ -8,7 +8,14 @@ from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.functions.exact import exact_sum, ratio_mean, ratio_sum, to_decimal
+from martwright.functions.exact import (
+    combined_total,
+    exact_total,
+    ratio_mean,
+    ratio_total,
+    sum_of,
+    to_decimal,
+)
 from martwright.functions.logic import all_of, any_of, first_that_holds
 from martwright.functions.temporal import DayRange, instant, utc_day, utc_midnight, utc_wall_clock
 from martwright.functions.text import json_document, json_integers
@@ -16,6 +23,11 @@ from tests.building import INF, NAN, utc
 from tests.comparing import assert_same_rows, rows
 
 
+def sums(values, *groups, total=exact_total, places=18):
+    totals = values.groupBy(*groups).agg(total("value").alias("total"))
+    return totals.select(*groups, sum_of("total", places))
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_exact_sum_equals_decimal_arithmetic_on_printed_values(frame, partitions):
     chance = random.Random(3)
@@ -31,28 +43,46 @@ def test_exact_sum_equals_decimal_arithmetic_on_printed_values(frame, partitions
         for group, value in values:
             expected[group] += Decimal(repr(value)).quantize(Decimal("1e-18"))
     spread = frame("group int, value double", values).repartition(partitions)
-    assert_same_rows(spread.groupBy("group").agg(exact_sum("value")), expected.items())
+    assert_same_rows(sums(spread, "group"), expected.items())
 
 
 def test_exact_sum_skips_nulls_and_is_null_without_values(frame):
     values = frame("group int, value double", [(1, 0.1), (1, None), (1, 0.2), (2, None)])
-    sums = values.groupBy("group").agg(exact_sum("value"))
-    assert_same_rows(sums, [(1, Decimal("0.3")), (2, None)])
+    assert_same_rows(sums(values, "group"), [(1, Decimal("0.3")), (2, None)])
 
 
 @pytest.mark.parametrize("value", [NAN, INF, -INF, 1e300])
 def test_exact_sum_refuses_what_it_cannot_add(frame, value):
-    with pytest.raises(Exception, match="cannot sum"):
-        frame("value double", [(1.0,), (value,)]).agg(exact_sum("value")).collect()
+    with pytest.raises(Exception, match="cannot be computed"):
+        sums(frame("value double", [(1.0,), (value,)])).collect()
+
+
+def test_large_sums_are_exact_and_cut_towards_zero(frame):
+    groups = {
+        "2000000000000000000.25": [2e18, 0.25],
+        "12299999999999999999999.999": [1.23e22, -1e-9],
+        "-12299999999999999999999.999": [-1.23e22, 1e-9],
+        "19800000000000000000": [9.9e17] * 20,
+        "-1234567890123.5": [5e26, -5e26, -1234567890123.5],
+    }
+    values = [(total, value) for total, members in groups.items() for value in members]
+    found = sums(frame("group string, value double", values), "group", places=3)
+    assert_same_rows(found, [(total, Decimal(total)) for total in groups])
+
+
+def test_a_huge_ratio_counts_where_the_mean_still_fits(frame):
+    huge = frame("value double", [(-3e10 - 0.5,)]).agg(ratio_total("value").alias("total"))
+    many = huge.selectExpr("struct(0 AS whole, 0.5 AS fraction, 999999999 AS count, 0 AS broken)")
+    combined = huge.union(many).agg(combined_total("total").alias("total"))
+    assert rows(combined.select(ratio_mean("total"))) == [(Decimal(-30),)]
 
 
 def test_a_mean_of_endless_fractions_that_lands_on_a_half_rounds_away_from_zero(frame):
     ratios = [1 / 3, 1 / 3, 1 / 3, 0.0002]
     values = frame("sign int, ratio double", [(s, s * r) for s in (1, -1) for r in ratios * 1_000])
-    mean = ratio_mean(ratio_sum("ratio"), F.count("ratio")).cast("decimal(6,4)")
-    assert_same_rows(
-        values.groupBy("sign").agg(mean), [(1, Decimal("0.2501")), (-1, Decimal("-0.2501"))]
-    )
+    totals = values.groupBy("sign").agg(ratio_total("ratio").alias("total"))
+    means = totals.select("sign", ratio_mean("total").cast("decimal(6,4)"))
+    assert_same_rows(means, [(1, Decimal("0.2501")), (-1, Decimal("-0.2501"))])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -121,6 +151,9 @@ def test_only_integers_in_whole_json_objects_count(frame):
         '{"a": 1, "b":': None,
         '{"a": 1} and more': None,
         '{"a": 1}}': None,
+        '{"a": 1},"x": 2': None,
+        '{"a": 1},"is_whole": true}': None,
+        '{"a": 1}]': None,
         "{'a': 1}": None,
         None: None,
     }

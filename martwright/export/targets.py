@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from martwright.concurrency import map_concurrently
 from martwright.export.ledger import RUNNING, RUNS, RunEvent
 from martwright.operators.constraints import TableSpec
-from martwright.sources.catalog import Namespace
+from martwright.sources.catalog import ColumnStatistics, Namespace, SwitchedNames, version_name
 from martwright.sources.jdbc import Database, TableName, quoted
 from martwright.sources.store import Snapshot, StoredTable, TableStore
 
@@ -40,39 +40,47 @@ class FileTarget:
     """Serves marts as one commit of a table store.
 
     ``published`` gives one complete set, which later publishes do not disturb. For SQL users each
-    mart is also a catalog table with statistics; those names follow the commit one by one.
+    mart also has a name in the catalog, and those names all switch in one step. Both kinds of
+    reader find the statistics.
     """
 
     def __init__(self, store: TableStore, namespace: Namespace) -> None:
         self.store = store
-        self.namespace = namespace
+        self.names = SwitchedNames(namespace)
         self._replaced = Snapshot(store.spark)
         self._loaded: dict[str, StoredTable] = {}
 
     def prepare(self, specs: Sequence[TableSpec]) -> None:
-        self.namespace.create()
         self._replaced = self.store.current()
         self._loaded = {}
 
     def published(self, specs: Sequence[TableSpec]) -> Mapping[str, DataFrame]:
-        snapshot = self.store.current()
-        return {spec.name: snapshot[spec.name] for spec in specs if spec.name in snapshot}
+        wanted, tables = {spec.name for spec in specs}, self.store.current().tables
+        return {name: self.names.read(name, tables[name]) for name in tables if name in wanted}
 
     def load(self, marts: Mapping[str, DataFrame], run_id: str) -> None:
         self._loaded = self.store.write(marts, label=run_id)
 
     def publish(self, specs: Sequence[TableSpec], run_id: str) -> None:
         tables = {spec.name: self._loaded[spec.name] for spec in specs}
-        self.store.commit(self._replaced, tables, {"run_id": run_id})
+        # The commit comes last, since it is the one step that cannot be taken back.
+        try:
+            self.names.switch(tables)
+            if self.store.keep and (expiring := self._replaced.number - self.store.keep) > 0:
+                self.names.forget(self.store.snapshot(expiring).tables)
+            self.store.commit(self._replaced, tables, {"run_id": run_id})
+        except BaseException:
+            self.names.switch(self.store.current().tables)
+            raise
 
     def refresh_statistics(self, specs: Sequence[TableSpec]) -> None:
         tables = self.store.current().tables
+        versions = [version_name(spec.name, tables[spec.name]) for spec in specs]
+        map_concurrently(self.store.spark, self.names.versions.analyze, versions)
 
-        def refresh(spec: TableSpec) -> None:
-            self.namespace.expose(spec.name, tables[spec.name])
-            self.namespace.analyze(spec.name)
-
-        map_concurrently(self.store.spark, refresh, specs)
+    def statistics(self, mart: str) -> list[ColumnStatistics]:
+        """What the catalog knows of a published mart's columns."""
+        return self.names.versions.statistics(version_name(mart, self.store.current().tables[mart]))
 
 
 @dataclass(frozen=True)

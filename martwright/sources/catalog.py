@@ -1,7 +1,9 @@
 """Give stored tables names in Spark's catalog, and keep their column statistics there."""
 
+import hashlib
 import json
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -42,9 +44,17 @@ class Namespace:
         database = re.sub(r"\W", "_", f"scratch_{spark.sparkContext.applicationId}")
         return cls(database, scratch_folder(spark, "catalog"))
 
+    def qualified(self, name: str) -> str:
+        """A table's name as SQL needs it."""
+        return f"`{self.database}`.`{name}`"
+
+    def has(self, name: str) -> bool:
+        """Whether a table or view of that name exists."""
+        return self.folder.spark.catalog.tableExists(self.qualified(name))
+
     def table(self, name: str) -> DataFrame:
         """A table read through the catalog, so that the optimizer finds its statistics."""
-        return self.folder.spark.table(self._qualified(name))
+        return self.folder.spark.table(self.qualified(name))
 
     def create(self) -> None:
         """Create the database unless it exists."""
@@ -55,10 +65,10 @@ class Namespace:
 
     def expose(self, name: str, stored: StoredTable) -> None:
         """Point a name at a table that was written whole. If its columns stay, that is one step."""
-        spark, table = self.folder.spark, self._qualified(name)
+        spark, table = self.folder.spark, self.qualified(name)
         location = {"path": stored.parts[WHOLE]}
         columns = _column_list(stored.schema)
-        if spark.catalog.tableExists(table):
+        if self.has(name):
             # Dropping a managed table would delete its files.
             if spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"the name {table} is taken by something else")
@@ -72,17 +82,17 @@ class Namespace:
         """Compute statistics in one pass and save them with the table. Nested columns have none."""
         columns = ", ".join(f"`{column}`" for column in self._scalar_columns(name))
         self.folder.spark.sql(
-            f"ANALYZE TABLE {self._qualified(name)} COMPUTE STATISTICS FOR COLUMNS {columns}"
+            f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR COLUMNS {columns}"
         )
 
     def statistics(self, name: str) -> list[ColumnStatistics]:
         """The statistics saved by ``analyze``. Text columns have no extremes."""
-        described = self.folder.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON")
+        described = self.folder.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
         rows = json.loads(described.first()[0])["statistics"]["num_rows"]
         return [self._column_statistics(name, each, rows) for each in self._scalar_columns(name)]
 
     def _column_statistics(self, name: str, column: str, row_count: int) -> ColumnStatistics:
-        lines = self.folder.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} `{column}`")
+        lines = self.folder.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} `{column}`")
         facts = {fact: value for fact, value in lines.collect() if value != "NULL"}
         return ColumnStatistics(
             column_name=column,
@@ -97,8 +107,75 @@ class Namespace:
         fields = self.table(name).schema.fields
         return [field.name for field in fields if isinstance(field.dataType, AtomicType)]
 
-    def _qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+
+class SwitchedNames:
+    """Fixed names for a set of stored tables, which move on to the next set all at once.
+
+    The catalog changes one entry at a time. So every version of a table is registered under a name
+    of its own, one view stacks the current set, and each fixed name is a view that picks its table
+    out of that stack. Changing the stack is then the only switch. The optimizer reduces a read of a
+    fixed name to a plain scan of its table, with that table's statistics.
+    """
+
+    _STACK = "current_set"
+
+    def __init__(self, served: Namespace) -> None:
+        self.served = served
+        self.versions = Namespace(f"{served.database}_versions", served.folder / "versions")
+        self._spark = served.folder.spark
+
+    def switch(self, tables: Mapping[str, StoredTable]) -> None:
+        """Serve exactly these tables under their names. No failure leaves a part of them served."""
+        stack = self.versions.qualified(self._STACK)
+        self.served.create()
+        self.versions.create()
+        before = self._served_names()
+        for name, stored in tables.items():
+            if name not in before and self.served.has(name):
+                raise ValueError(f"{self.served.qualified(name)} is taken by something else")
+            if not self.versions.has(version_name(name, stored)):
+                self.versions.expose(version_name(name, stored), stored)
+        if tables:
+            layers = " UNION ALL ".join(self._layer(name, tables) for name in tables)
+            self._spark.sql(f"{'ALTER' if before else 'CREATE'} VIEW {stack} AS {layers}")
+        else:
+            self._spark.sql(f"DROP VIEW IF EXISTS {stack}")
+        for name in set(before) - set(tables):
+            self._spark.sql(f"DROP VIEW IF EXISTS {self.served.qualified(name)}")
+        for name in tables:
+            if not self.served.has(name):
+                self._spark.sql(
+                    f"CREATE VIEW {self.served.qualified(name)} WITH SCHEMA EVOLUTION AS "
+                    f"SELECT `{name}`.* FROM {stack} WHERE _table = '{name}'"
+                )
+
+    def read(self, name: str, stored: StoredTable) -> DataFrame:
+        """One version of a table; with its statistics, if this catalog has it registered."""
+        version = version_name(name, stored)
+        if self.versions.has(version):
+            return self.versions.table(version)
+        return stored.read(self._spark)
+
+    def forget(self, tables: Mapping[str, StoredTable]) -> None:
+        """Take versions that are no longer served out of the catalog. Their files stay."""
+        for name, stored in tables.items():
+            version = self.versions.qualified(version_name(name, stored))
+            self._spark.sql(f"DROP TABLE IF EXISTS {version}")
+
+    def _served_names(self) -> list[str]:
+        if not self.versions.has(self._STACK):
+            return []
+        return self.versions.table(self._STACK).drop("_table").columns
+
+    def _layer(self, name: str, tables: Mapping[str, StoredTable]) -> str:
+        columns = (f"{'struct(*)' if other == name else 'NULL'} AS `{other}`" for other in tables)
+        version = self.versions.qualified(version_name(name, tables[name]))
+        return f"SELECT '{name}' AS _table, {', '.join(columns)} FROM {version}"
+
+
+def version_name(name: str, stored: StoredTable) -> str:
+    """What one version of a table is registered as. It follows from where its files lie."""
+    return f"{name}_{hashlib.sha256(stored.parts[WHOLE].encode()).hexdigest()[:16]}"
 
 
 def _column_list(schema: StructType) -> str:

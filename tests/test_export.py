@@ -1,11 +1,15 @@
 """The export's guarantees, with a tiny source of its own, for both kinds of serving target."""
 
 import json
+from contextlib import suppress
 from dataclasses import replace
+from functools import reduce
+from itertools import count
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.export import ExportRun, ExportStorage, Feed, Mart, Source, inventory, run_export
@@ -14,6 +18,7 @@ from martwright.operators.gates import count_verdict
 from martwright.sources.catalog import Namespace
 from martwright.sources.contracts import ColumnContract, ContractColumn
 from martwright.sources.jdbc import Database
+from martwright.sources.store import TableStore
 from martwright.streaming.live import watch_publications
 from martwright.streaming.subscription import Subscription
 from tests.comparing import assert_same_rows, rows
@@ -113,12 +118,69 @@ def test_a_killed_run_stays_running_and_its_half_loaded_marts_are_never_served(s
     assert ledger_entry(storage, killed).status == "running"
 
 
-def test_published_marts_are_catalog_tables_with_statistics(source, file_storage):
+def test_both_kinds_of_reader_get_a_scan_with_statistics(source, file_storage, configure, capsys):
+    configure({"spark.sql.cbo.enabled": "true"})
     run_export(source(), ["2024"], file_storage)
     run_export(source("SELECT id, string(id) AS name FROM {numbers}"), ["2024"], file_storage)
-    namespace = file_storage.target.namespace
-    assert_same_rows(namespace.table("parents"), [(id_, str(id_)) for id_ in range(4)])
-    assert [column.distinct_count for column in namespace.statistics("parents")] == [4, 4]
+    assert [column.distinct_count for column in file_storage.target.statistics("parents")] == [4, 4]
+    by_name = file_storage.target.names.served.table("parents")
+    for parents in (by_name, file_storage.published([PARENTS])["parents"]):
+        assert_same_rows(parents, [(id_, str(id_)) for id_ in range(4)])
+        parents.where("id > 1").select("id").explain("cost")
+        plan = capsys.readouterr().out
+        assert "rowCount=4" in plan and plan.count("FileScan") == 1
+        assert "GreaterThan(id,1)" in plan and "ReadSchema: struct<id:bigint>" in plan
+
+
+def test_a_failure_at_any_step_of_a_publish_leaves_all_readers_one_set(
+    spark, source, file_storage, monkeypatch
+):
+    def versioned(version):
+        return source(
+            f"SELECT id, '{version}' AS name FROM {{numbers}}",
+            f"SELECT '{version}' || id AS code, id AS parent FROM {{numbers}}",
+        )
+
+    def versions_served():
+        named, committed = file_storage.target.names.served, file_storage.published(specs)
+        texts = [named.table("parents").select("name"), named.table("children").select("code")]
+        texts += [committed["parents"].select("name"), committed["children"].select("code")]
+        return {text[:3] for (text,) in rows(reduce(DataFrame.union, texts))}
+
+    def failing(step):
+        def stand_in(*arguments):
+            if next(steps) == fails_at:
+                raise OSError("the connection dropped")
+            return step(*arguments)
+
+        return stand_in
+
+    specs = [PARENTS, CHILDREN]
+    run_export(versioned("old"), ["2024"], file_storage)
+    run = ExportRun(versioned("new"), ["2024"], file_storage)
+    for step in (run.ingest, run.stage, run.check):
+        step()
+    for fails_at in count():
+        run.load()
+        steps = count()
+        with monkeypatch.context() as broken, suppress(OSError):
+            broken.setattr(spark, "sql", failing(spark.sql))
+            broken.setattr(TableStore, "commit", failing(TableStore.commit))
+            run.publish()
+        assert versions_served() == {"new" if run.status == "success" else "old"}
+        if run.status == "success":
+            break
+    assert fails_at >= 5
+
+
+def test_catalog_names_follow_marts_that_change_columns_or_go(source, file_storage):
+    run_export(source(), ["2024"], file_storage)
+    spec = replace(PARENTS, columns={"id": "bigint", "size": "int"}, not_null=[])
+    wider = Mart(spec, lambda raw, days: raw["numbers"].withColumn("size", F.lit(7)))
+    assert run_export(replace(source(), marts=[wider]), ["2024"], file_storage).status == "success"
+    served = file_storage.target.names.served
+    assert_same_rows(served.table("parents").select("size"), [(7,)] * 4)
+    assert not served.has("children")
 
 
 def test_a_run_whose_statistics_fail_is_still_a_success(source, file_storage, monkeypatch):

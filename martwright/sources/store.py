@@ -21,6 +21,9 @@ from martwright.sources.literals import empty_frame
 WHOLE = "whole"
 _PART_COLUMN = "part"
 
+# The data folders that this process made, by path, whichever handle on their store it used.
+_own_folders: dict[str, OwnedFolder] = {}
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -74,8 +77,8 @@ class TableStore:
     """A folder of tables and the commits that say which files are current.
 
     With ``keep``, only that many of the newest commits stay readable. The store then removes the
-    older data folders that it made itself. Those of other processes are never touched; ``expired``
-    lists them for the storage's own lifecycle rules.
+    older data folders that this process made. Those of other processes are never touched;
+    ``expired`` lists them for the storage's own lifecycle rules.
     """
 
     def __init__(self, folder: Folder, keep: int | None = None) -> None:
@@ -86,7 +89,6 @@ class TableStore:
         self.keep = keep
         self.commits = Journal(folder / "commits")
         self._data = folder / "data"
-        self._own_folders: list[OwnedFolder] = []
 
     def current(self) -> Snapshot:
         """The newest commit."""
@@ -133,7 +135,7 @@ class TableStore:
         snapshot = Snapshot(self.spark, base.number + 1, dict(tables), dict(notes or {}))
         described = {name: self._to_record(table) for name, table in tables.items()}
         self.commits.add(snapshot.number, {"tables": described, "notes": snapshot.notes})
-        if self.keep is not None and snapshot.number > self.keep:
+        if self.keep is not None:
             self._remove_own_expired()
         return snapshot
 
@@ -173,14 +175,14 @@ class TableStore:
 
     def _new_folder(self, label: str) -> OwnedFolder:
         folder = self._data.new_folder(label)
-        self._own_folders.append(folder)
+        if self.keep is not None:
+            _own_folders[folder.path] = folder
         return folder
 
     def _remove_own_expired(self) -> None:
-        expired = set(self.expired())
-        for folder in [own for own in self._own_folders if own.path in expired]:
-            folder.remove()
-            self._own_folders.remove(folder)
+        for path in self.expired():
+            if own := _own_folders.pop(path, None):
+                own.remove()
 
 
 def _rebased(parts: Mapping[str, str], old: str, new: str) -> dict[str, str]:

@@ -86,12 +86,15 @@ def test_a_commit_on_a_stale_snapshot_is_refused(spark, folder):
     assert store.current()["a"].count() == 1
 
 
-def test_retention_removes_only_the_folders_that_this_store_made(spark, folder):
-    foreign = TableStore(folder).replace({"a": spark.range(1)})
+def test_retention_removes_only_the_folders_that_this_process_made(spark, folder, tmp_path):
+    TableStore(Folder(spark, str(tmp_path / "elsewhere"))).replace({"a": spark.range(1)})
+    shutil.copytree(tmp_path / "elsewhere", folder.path)
     store = TableStore(folder, keep=2)
+    foreign = store.current()
     store.replace({"lasting": spark.range(7)})
+    store.write({"a": spark.range(9)}, label="abandoned")
     for size in (2, 3, 4, 5):
-        store.replace({"a": spark.range(size)})
+        TableStore(folder, keep=2).replace({"a": spark.range(size)})
     assert [snapshot["a"].count() for snapshot in store.history()] == [4, 5]
     assert store.current()["lasting"].count() == 7
     assert foreign["a"].count() == 1

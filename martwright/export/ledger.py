@@ -60,6 +60,12 @@ def fold_runs(events: DataFrame) -> DataFrame:
     )
 
 
+def run_starts(events: DataFrame) -> DataFrame:
+    """Only the ``run_id`` and ``started_at`` of ``fold_runs``, which takes no sort."""
+    starts = events.where(F.col("status") == RUNNING)
+    return starts.groupBy("run_id").agg(F.min("written_at").alias("started_at"))
+
+
 class RunEvent(NamedTuple):
     """One write to the ledger."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.logic import none_null
-from martwright.operators.combine import count_of
+from martwright.operators.combine import count_of, union_labelled
 from martwright.operators.skew import join_lookup, without_keys
 from martwright.sources.literals import empty_frame
 from martwright.sources.scratch import materialize
@@ -46,6 +46,11 @@ class TableSpec:
         """All columns that need a value, the key included."""
         return [*self.key, *self.not_null]
 
+    @property
+    def value_columns(self) -> list[str]:
+        """All columns but the key."""
+        return [column for column in self.columns if column not in self.key]
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""
         columns = (f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
@@ -156,6 +161,23 @@ def missing_parents(child: DataFrame, parent: DataFrame, foreign_key: ForeignKey
     return without_keys(used, known, ["missing_id"])
 
 
+def broken_links(
+    child: DataFrame, links: Mapping[str, ForeignKey], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """``missing_parents`` for each named ``link`` of one table, all from one scan of it."""
+    uses = [
+        F.struct(F.lit(name).alias("link"), F.col(link.column).alias("missing_id"))
+        for name, link in links.items()
+    ]
+    used = child.select(F.inline(F.array(*uses))).dropna().groupBy("link", "missing_id")
+    known = {
+        name: parents[link.parent].select(F.col(link.parent_column).alias("missing_id"))
+        for name, link in links.items()
+    }
+    counted = used.agg(F.count("*").alias("child_rows"))
+    return without_keys(counted, union_labelled(known, "link"), ["link", "missing_id"])
+
+
 def audit_table(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of ``Findings`` on one of the tables. The others serve as its parents."""
     frame = tables[spec.name]

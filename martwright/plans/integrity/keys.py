@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.combine import union_labelled
-from martwright.operators.constraints import ForeignKey, missing_parents, repeated_keys
+from martwright.operators.combine import union_all, union_labelled
+from martwright.operators.constraints import ForeignKey, broken_links, repeated_keys
 from martwright.sources.tables import read_table
 
 # Tables and their columns that serve as a primary key, or as the far end of a to-one link.
@@ -15,15 +15,14 @@ UNIQUE_COLUMNS = [
     ("app_users", "id"),
     ("app_roles", "role"),
 ]
-# Named links, each with its child table.
+# Each child table's named links.
 FOREIGN_KEYS = {
-    "pickup_zone": ("trip_records", ForeignKey("pulocationid", "zone_lookup", "locationid")),
-    "dropoff_zone": ("trip_records", ForeignKey("dolocationid", "zone_lookup", "locationid")),
-    "pickup_zone_revised": (
-        "trip_records",
-        ForeignKey("pulocationid", "zone_lookup_revised", "locationid"),
-    ),
-    "article_author": ("articles", ForeignKey("author_id", "authors", "id")),
+    "trip_records": {
+        "pickup_zone": ForeignKey("pulocationid", "zone_lookup", "locationid"),
+        "dropoff_zone": ForeignKey("dolocationid", "zone_lookup", "locationid"),
+        "pickup_zone_revised": ForeignKey("pulocationid", "zone_lookup_revised", "locationid"),
+    },
+    "articles": {"article_author": ForeignKey("author_id", "authors", "id")},
 }
 
 
@@ -40,10 +39,9 @@ def check_unique_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every id that child rows use although no parent has it, and how many rows depend on it."""
-    findings = {
-        name: missing_parents(
-            read_table(spark, sf_dir, child), read_table(spark, sf_dir, link.parent), link
-        )
-        for name, (child, link) in FOREIGN_KEYS.items()
-    }
-    return union_labelled(findings, "link")
+    names = {link.parent for links in FOREIGN_KEYS.values() for link in links.values()}
+    parents = {name: read_table(spark, sf_dir, name) for name in names}
+    return union_all(
+        broken_links(read_table(spark, sf_dir, child), links, parents)
+        for child, links in FOREIGN_KEYS.items()
+    )

@@ -1,4 +1,4 @@
-"""Reports on the run ledger. ``runs`` is always the ledger's state, one row per run."""
+"""Reports on the run ledger. ``events`` are its writes, and ``runs`` their fold per run."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.export.ledger import RUNNING, RUNS, SUCCESS, fold_runs
+from martwright.export.ledger import RUNNING, RUNS, SUCCESS, fold_runs, run_starts
 from martwright.functions.temporal import elapsed_seconds, instant, utc_day
 from martwright.functions.text import json_integers
 from martwright.operators.gates import lost_over_half
@@ -32,15 +32,17 @@ def newest_run_first() -> list[Column]:
     return [descending("started_at"), ascending("run_id")]
 
 
-def newest_runs(runs: DataFrame, limit: int = 5) -> DataFrame:
-    """The runs that started last, of any status, with their ``position``."""
+def newest_runs(events: DataFrame, limit: int = 5) -> DataFrame:
+    """The runs that started last, of any status, with their ``position``. No other is folded."""
+    leaders = run_starts(events).orderBy(*newest_run_first()).limit(limit)
+    runs = fold_runs(events.join(F.broadcast(leaders), "run_id", "left_semi"))
     details = runs.select("run_id", "status", "started_at", "finished_at", "rows_loaded", "error")
     return top_rows(details, newest_run_first(), limit)
 
 
-def run_report(runs: DataFrame, limit: int = 10) -> DataFrame:
+def run_report(events: DataFrame, limit: int = 10) -> DataFrame:
     """The newest runs for display: durations to a tenth of a second, and errors shortened."""
-    return newest_runs(runs, limit).select(
+    return newest_runs(events, limit).select(
         POSITION,
         "run_id",
         "status",
@@ -136,17 +138,17 @@ def run_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five newest export runs with their outcome."""
-    return newest_runs(read_runs(spark, sf_dir))
+    return newest_runs(read_table(spark, sf_dir, "run_events"))
 
 
 def recent_runs_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dashboard panel: the ten newest runs with duration, row counts and a shortened error."""
-    return run_report(read_runs(spark, sf_dir))
+    return run_report(read_table(spark, sf_dir, "run_events"))
 
 
 def runs_in_window(spark: SparkSession, sf_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Dashboard figure: the number of runs started in the last 24 hours."""
-    return count_recent_runs(read_runs(spark, sf_dir), as_of)
+    return count_recent_runs(run_starts(read_table(spark, sf_dir, "run_events")), as_of)
 
 
 def export_outages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.export import ExportStorage, Source, inventory, run_export
+from martwright.export.definition import PERIOD_PLACEHOLDER
 from martwright.export.errors import ExportFailure
 from martwright.export.ledger import SUCCESS
-from martwright.export.raw import SOURCE_FILE, file_name
+from martwright.export.raw import file_name
 from martwright.export.storage import DEFAULT_SCHEMA, RETAINED_RUNS
 from martwright.functions.temporal import DayRange
 from martwright.plans.monitoring.dashboard import headline_figures, refresh_dashboard
@@ -52,8 +53,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Ingest the pinned files, rebuild all marts, and publish them if they pass their checks."""
-    run = run_export(_source(options), options.months, _storage(spark, options))
+    """Ingest the pinned files, build all marts, and publish them if they pass their checks."""
+    storage = _storage(spark, options)
+    run = run_export(_source(options), options.months, storage, options.incremental)
     return EXIT_OK if run.status == SUCCESS else EXIT_FAILED
 
 
@@ -63,9 +65,9 @@ def inspect(spark: SparkSession, options: argparse.Namespace) -> int:
     lines = inventory(storage).collect()
     if not lines:
         print(f"Nothing has been exported to {options.storage} yet.")
-    times = {file_name(file.source_url): file.ingested_at for file in storage.raw.logged_files()}
+    times = (file.ingested_at for file in storage.raw.logged_files())
     for line in lines:
-        ingested = f"  ingested {times[line.name][:16]} UTC" if line.layer == "files" else ""
+        ingested = f"  ingested {next(times)[:16]} UTC" if line.layer == "files" else ""
         print(f"{line.layer:6}{line.name:40}{line.row_count:18,}{ingested}")
     for path in storage.unused_folders():
         print(f"No longer used: {path}")
@@ -76,7 +78,7 @@ def runs(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show the newest runs in the ledger, once or whenever they change."""
     ledger = _storage(spark, options).ledger
     if not options.follow:
-        return _show(run_report(ledger.runs()))
+        return _show(run_report(ledger.events()))
     status = watch_run_status(ledger.event_stream())
     Subscription(status, scratch_folder(spark, "runs"), on_result=_show).start().awaitTermination()
     return EXIT_OK
@@ -102,7 +104,7 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
     panels = refresh_dashboard(
         TableStore(Folder(spark, options.storage) / "dashboard", keep=RETAINED_RUNS),
         options.at or datetime.now(UTC),
-        runs=storage.ledger.runs(),
+        run_events=storage.ledger.events(),
         sessions=read_table(spark, options.activity, "db_sessions"),
         statement_log=read_table(spark, options.activity, "statement_log"),
         marts=storage.published(TAXI_SOURCE.specs),
@@ -145,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     options = add(export, ingests=True)
     options.add_argument("--months", "--periods", **months)
     options.add_argument("--source", type=_imported, help="a Source, as MODULE:NAME")
+    options.add_argument(
+        "--incremental", action="store_true", help="read only files that no such run has read yet"
+    )
     add(inspect)
     add(runs).add_argument("--follow", action="store_true", help="keep watching until stopped")
     add(merge, ingests=True).add_argument("--months", **months)
@@ -185,6 +190,10 @@ def _source(options: argparse.Namespace) -> Source:
         raise SystemExit(f"the source has no raw table {', '.join(sorted(unknown))}")
     feeds = [replace(feed, url=urls.get(feed.table, feed.url)) for feed in source.feeds]
     if options.mirror:
+        names = {file_name(feed.url): feed for feed in feeds}
+        is_own = (feed.is_lookup or PERIOD_PLACEHOLDER in name for name, feed in names.items())
+        if len(names) < len(feeds) or not all(is_own):
+            raise SystemExit("a mirror is one folder, so it needs a different name for every file")
         source = replace(source, locate=lambda url: f"{options.mirror}/{file_name(url)}")
     return replace(source, feeds=feeds)
 
@@ -197,12 +206,13 @@ def _storage(spark: SparkSession, options: argparse.Namespace) -> ExportStorage:
 def _ingest_for_zone_mart(
     spark: SparkSession, options: argparse.Namespace, months: Sequence[str]
 ) -> tuple[IncrementalZoneMart, list[str], dict[str, DataFrame]]:
-    """The incremental mart, the names of all ingested trip files, and the raw tables."""
+    """The incremental mart, the URLs of all ingested trip files, and the raw tables."""
     raw = _storage(spark, options).raw
     raw.ingest_source(_source(options), months)
-    files = [file_name(file.source_url) for file in raw.logged_files() if file.table == "trips"]
+    urls = [file.source_url for file in raw.logged_files("trips")]
     store = TableStore(Folder(spark, options.storage) / "incremental", keep=RETAINED_RUNS)
-    return IncrementalZoneMart(store, SOURCE_FILE), files, raw.tables()
+    tables = {"trips": raw.table_by_url("trips"), "zones": raw.table("zones")}
+    return IncrementalZoneMart(store, "source_url"), urls, tables
 
 
 def _show(frame: DataFrame) -> int:

@@ -23,8 +23,8 @@ from martwright.functions.logic import first_that_holds
 from martwright.operators.constraints import TableSpec
 from martwright.operators.mutations import with_serial_ids
 from martwright.operators.skew import join_lookup
-from martwright.sources.scratch import materialize
-from martwright.sources.store import Snapshot, TableStore
+from martwright.sources.scratch import ScratchScope, materialize
+from martwright.sources.store import Snapshot, StoredTable, TableStore
 
 INSERT = "insert"
 UPDATE = "update"
@@ -56,11 +56,11 @@ def apply_inserts(
     """
     base = store.current()
     inserts = _pending(base, spec, changes.where(F.col("op") == INSERT), defaults)
-    judged = _reject_whole_requests(materialize(check_values(inserts, spec, base)))
-    inserted = _new_rows(judged, spec, base[spec.name])
-    written = store.write({spec.name: inserted, _outcomes_table(spec): _outcomes(judged)})
-    after = store.commit(base, base.appended(written))
-    return Applied(after[spec.name], written[spec.name].read(store.spark), _rejected(judged))
+    with ScratchScope():
+        judged = _reject_whole_requests(materialize(check_values(inserts, spec, base)))
+        inserted = _new_rows(judged, spec, base[spec.name])
+        written = store.write({spec.name: inserted, _outcomes_table(spec): _outcomes(judged)})
+    return _applied(store.commit(base, base.appended(written)), spec, written)
 
 
 def merge_changes(
@@ -69,26 +69,34 @@ def merge_changes(
     """Apply the whole log. Updates and deletes address the rows that the table had before.
 
     The outcome of every change is committed together with the table. Changes that already have one
-    are skipped, so a merge can be repeated after a stop, or with a log that has grown since.
+    are skipped, so a merge can be repeated after a stop, or with a log that has grown since. The
+    folded edits are committed too, so an update that arrives late yields to the later ones that
+    earlier merges applied.
     """
     base = store.current()
-    table = base[spec.name]
-    checked = materialize(check_values(_pending(base, spec, changes, defaults), spec, base))
-    inserts = _reject_whole_requests(checked.where(F.col("op") == INSERT))
-    edits = checked.where(F.col("op") != INSERT)
-    inserted = _new_rows(inserts, spec, table)
-    # Edits of unknown or deleted rows change nothing anyway; only the report tells them apart.
-    folded = fold_edits(as_edits(edits.where(F.col("reason").isNull()), spec), spec)
-    outcomes = _outcomes(inserts).unionByName(_outcomes(_reject_lost_edits(edits, spec, table)))
-    written = store.write(
-        {
-            spec.name: apply_edits(table, spec, folded).unionByName(inserted.drop("change_id")),
-            _outcomes_table(spec): outcomes,
-        }
-    )
-    after = store.commit(base, {**base.appended(written), spec.name: written[spec.name]})
-    rejected = _rejected(written[_outcomes_table(spec)].read(store.spark))
-    return Applied(after[spec.name], inserted, rejected)
+    table, history = base[spec.name], f"{spec.name}_folded_edits"
+    with ScratchScope():
+        checked = materialize(check_values(_pending(base, spec, changes, defaults), spec, base))
+        inserts = _reject_whole_requests(checked.where(F.col("op") == INSERT))
+        edits = checked.where(F.col("op") != INSERT)
+        # Edits of unknown or deleted rows change nothing anyway; only the report tells them apart.
+        fresh = fold_edits(as_edits(edits.where(F.col("reason").isNull()), spec), spec)
+        fresh = materialize(fresh.join(table.select(*spec.key), list(spec.key)))
+        earlier = base.get(history, fresh.limit(0))
+        outcomes = _outcomes(inserts).unionByName(_outcomes(_reject_lost_edits(edits, spec, table)))
+        written = store.write(
+            {
+                spec.name: _new_rows(inserts, spec, table),
+                _outcomes_table(spec): outcomes,
+                "edited": apply_edits(table, spec, _not_overtaken(fresh, earlier, spec)),
+                history: fold_edits(earlier.unionByName(fresh), spec),
+            }
+        )
+    replaced = {
+        spec.name: written.pop("edited").appended(written[spec.name]),
+        history: written.pop(history),
+    }
+    return _applied(store.commit(base, {**base.appended(written), **replaced}), spec, written)
 
 
 def check_values(changes: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -116,14 +124,14 @@ def as_edits(changes: DataFrame, spec: TableSpec) -> DataFrame:
             (F.col("op") == UPDATE) & F.col(column).isNotNull(),
             F.struct("change_id", F.col(column).alias("value")),
         )
-        for column in _value_columns(spec)
+        for column in spec.value_columns
     }
     return changes.withColumns({"deleted": F.col("op") == DELETE, **stamped})
 
 
 def fold_edits(edits: DataFrame, spec: TableSpec, also_by: Sequence[str] = ()) -> DataFrame:
     """Combine edits into one per addressed row. Works on streams, and on its own results."""
-    latest = [F.max(_latest(column)).alias(_latest(column)) for column in _value_columns(spec)]
+    latest = [F.max(_latest(column)).alias(_latest(column)) for column in spec.value_columns]
     return edits.groupBy(*spec.key, *also_by).agg(F.bool_or("deleted").alias("deleted"), *latest)
 
 
@@ -131,7 +139,7 @@ def apply_edits(table: DataFrame, spec: TableSpec, folded: DataFrame) -> DataFra
     """The table without its deleted rows and with the latest values in the others."""
     values = {
         column: F.coalesce(F.col(_latest(column))["value"], column)
-        for column in _value_columns(spec)
+        for column in spec.value_columns
     }
     return (
         table.join(folded, list(spec.key), "left")
@@ -141,6 +149,23 @@ def apply_edits(table: DataFrame, spec: TableSpec, folded: DataFrame) -> DataFra
     )
 
 
+def _applied(after: Snapshot, spec: TableSpec, added: Mapping[str, StoredTable]) -> Applied:
+    rejected = added[_outcomes_table(spec)].read(after.spark).where(F.col("reason").isNotNull())
+    return Applied(after[spec.name], added[spec.name].read(after.spark), rejected)
+
+
+def _not_overtaken(fresh: DataFrame, earlier: DataFrame, spec: TableSpec) -> DataFrame:
+    """Folded edits without the values for which an applied change has a higher ``change_id``."""
+    columns = [_latest(column) for column in spec.value_columns]
+    stamps = F.struct(*(F.col(column)["change_id"].alias(column) for column in columns))
+    surviving = {
+        column: F.expr(f"if(_applied.{column} > {column}.change_id, NULL, {column})")
+        for column in columns
+    }
+    applied = earlier.select(*spec.key, stamps.alias("_applied"))
+    return fresh.join(applied, list(spec.key), "left").withColumns(surviving)
+
+
 def _pending(
     base: Snapshot, spec: TableSpec, changes: DataFrame, defaults: Mapping[str, Column]
 ) -> DataFrame:
@@ -176,7 +201,7 @@ def _reject(changes: DataFrame, condition: Column, reason: str) -> DataFrame:
 
 
 def _new_rows(inserts: DataFrame, spec: TableSpec, table: DataFrame) -> DataFrame:
-    accepted = inserts.where(F.col("reason").isNull()).select("change_id", *_value_columns(spec))
+    accepted = inserts.where(F.col("reason").isNull()).select("change_id", *spec.value_columns)
     typed = [F.col(name).cast(sql_type) for name, sql_type in spec.columns.items()]
     return with_serial_ids(accepted, spec, table, [F.col("change_id")]).select("change_id", *typed)
 
@@ -185,17 +210,9 @@ def _outcomes(judged: DataFrame) -> DataFrame:
     return judged.select("change_id", "mutation_id", "op", "reason")
 
 
-def _rejected(judged: DataFrame) -> DataFrame:
-    return _outcomes(judged).where(F.col("reason").isNotNull())
-
-
 def _outcomes_table(spec: TableSpec) -> str:
     return f"{spec.name}_change_outcomes"
 
 
-def _value_columns(spec: TableSpec) -> list[str]:
-    return [column for column in spec.columns if column not in spec.key]
-
-
 def _latest(column: str) -> str:
     return f"latest_{column}"

@@ -90,6 +90,14 @@ def test_a_merge_that_is_stopped_and_repeated_applies_each_change_once(store, ch
     assert_same_rows(applied.table, replay(TABLES["article_changes"])[0])
 
 
+def test_edits_that_arrive_for_a_later_merge_yield_to_newer_ones(store, changes):
+    edits = changes.where("op <> 'insert'")
+    for log in (edits.where("change_id % 2 = 0"), edits):
+        merge_changes(TableStore(store.folder), ARTICLES, log, article_defaults())
+    articles, _ = replay(row for row in TABLES["article_changes"] if row[3] != "insert")
+    assert_same_rows(store.current()["articles"], articles)
+
+
 def test_inserts_are_stored_beside_the_old_files_and_only_once(store, changes):
     articles, reasons = replay(row for row in TABLES["article_changes"] if row[3] == "insert")
     old_files = set(store.current()["articles"].inputFiles())

@@ -71,13 +71,30 @@ class OwnRows:
 
 @dataclass(frozen=True)
 class Grant:
-    """Operations that a role may run on a table. Without ``columns`` or ``rows``, it gets all."""
+    """Operations that a role may run on a table, by default on all its columns and rows.
+
+    ``rows`` limits it by the caller's claim, and ``where`` by a SQL condition on the stored row.
+    """
 
     role: str
     table: str
     operations: Collection[str]
     columns: Sequence[str] | None = None
     rows: OwnRows | None = None
+    where: str | None = None
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether the grant covers all columns and rows."""
+        return self.columns is None and self.rows is None and self.where is None
+
+    def reaches(self, frame: DataFrame, caller: Caller) -> Column:
+        """Whether the grant covers a row of the frame. A missing claim is an error."""
+        condition = F.expr(self.where or "true")
+        if rule := self.rows:
+            claim = caller.claim(rule.claim).cast(frame.schema[rule.column].dataType)
+            condition &= rule.is_public | (F.col(rule.column) == claim)
+        return condition
 
 
 class Policy:
@@ -107,11 +124,7 @@ class Policy:
     ) -> DataFrame:
         """The caller's rows and columns of a table. A missing claim is an error, never all rows."""
         grant = self.grant(caller.role, table, operation)
-        frame = tables[table]
-        if rule := grant.rows:
-            claim = caller.claim(rule.claim).cast(frame.schema[rule.column].dataType)
-            is_own = F.col(rule.column) == claim
-            frame = frame.where(rule.is_public | is_own)
+        frame = tables[table].where(grant.reaches(tables[table], caller))
         columns = frame.columns if grant.columns is None else grant.columns
         # Without the alias, Spark would let a later filter or sort reach the columns left out.
         return frame.select(*columns).alias(table)

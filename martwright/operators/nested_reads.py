@@ -5,12 +5,15 @@ a filter, is first cut down to the caller's slice, so role rules apply before li
 and on both sides of each relationship.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from martwright.functions.text import json_document
 from martwright.operators.access import (
     AGGREGATE,
     NO_COLUMN,
@@ -19,7 +22,7 @@ from martwright.operators.access import (
     Caller,
     Policy,
 )
-from martwright.operators.ranking import number_rows, top_rows
+from martwright.operators.ranking import TOP_LIST_ROWS, page_of
 from martwright.operators.relations import (
     Link,
     filter_related,
@@ -27,6 +30,9 @@ from martwright.operators.relations import (
     nest_many,
     nest_one,
 )
+from martwright.sources.scratch import materialize
+
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -45,10 +51,12 @@ class Read:
 
     Attributes:
         source: A table at the top level; below it, a relationship of the level above.
-        fields: The columns to return.
-        where: A condition on the rows.
+        fields: The columns to return. A path such as ``totals.trips`` returns one member of a
+            nested object as a column of its own.
+        where: A condition on the rows. Like ``order``, it may use nested results.
         having: Reads along relationships that must each find a row for this row to be kept.
         nested: Reads along relationships whose results are returned inside each row.
+        using: Further nested reads, for ``fields``, ``where`` and ``order`` only.
         order: Sort keys. They may use nested objects, as in ``taxi_zone.borough``.
         limit: The most rows to return; below the top level, for each row above.
         offset: The number of rows to skip first.
@@ -69,6 +77,7 @@ class Read:
     measures: Mapping[str, Column] = field(default_factory=dict)
     alias: str | None = None
     position: str | None = None
+    using: Sequence["Read"] = ()
 
     @property
     def name(self) -> str:
@@ -80,6 +89,16 @@ class Read:
         """The columns of each returned row."""
         return [*self.fields, *(read.name for read in self.nested)]
 
+    @property
+    def related(self) -> list["Read"]:
+        """All nested reads, whether or not they are returned."""
+        return [*self.nested, *self.using]
+
+    def chooses_rows_by(self, nested: "Read") -> bool:
+        """Whether the filter or the order may use a nested result. In doubt, they do."""
+        mention = re.compile(rf"\b{re.escape(nested.name)}\b", re.IGNORECASE)
+        return any(mention.search(str(criterion)) for criterion in [self.where, *self.order])
+
 
 class Reader:
     """Answers one caller's reads of a set of served tables."""
@@ -106,39 +125,67 @@ class Reader:
             column = error.getMessageParameters()["objectName"]
             raise AccessDenied(NO_COLUMN, f"column {column} not found") from None
 
+    def documents(self, read: Read) -> DataFrame:
+        """A JSON ``document`` per result row, with its ``position`` if the read is ordered."""
+        rows = self.read(replace(read, position=_PLACE))
+        position = F.col(_PLACE) if _PLACE in rows.columns else F.lit(None)
+        return rows.select(
+            position.cast("bigint").alias("position"),
+            json_document(*rows.drop(_PLACE).columns).alias("document"),
+        )
+
     def _top_level(self, read: Read) -> DataFrame:
-        rows = self._rows(read.source, read)
-        if read.order:
-            rows = rows.orderBy(*read.order)
-        if read.offset:
-            rows = rows.offset(read.offset)
-        if read.limit is not None:
-            rows = rows.limit(read.limit)
+        """Rows are chosen first, so that what is only returned is nested into no other rows."""
+        rows = self._chosen(read.source, read)
+        is_numbered = bool(read.position and read.order and not read.measures)
+        is_top_list = read.limit is not None and read.offset + read.limit <= TOP_LIST_ROWS
+        if is_numbered or read.offset or read.limit is not None:
+            rows = page_of(rows, read.order, read.offset, read.limit, _PLACE)
+        rows = self._completed(rows, read.source, read, is_top_list)
         if read.measures:
             return rows.agg(*(measure.alias(name) for name, measure in read.measures.items()))
-        if not (read.position and read.order):
-            return rows.select(*read.columns)
-        if read.limit is None:
-            rows = number_rows(rows, read.order, read.position)
-        else:
-            rows = top_rows(rows, read.order, read.limit, read.position)
-        return rows.select(read.position, *read.columns)
-
-    def _rows(self, table: str, read: Read) -> DataFrame:
-        """The caller's rows that pass the read's filters, with its nested reads attached."""
+        if read.order and (is_top_list or not is_numbered):
+            rows = rows.orderBy(*read.order)
+        position = [F.col(_PLACE).alias(read.position)] if is_numbered else []
+        return rows.select(*position, *read.columns)
+
+    def _chosen(self, table: str, read: Read) -> DataFrame:
+        """The caller's rows that pass the read's filters, with what is needed to order them."""
         operation = AGGREGATE if read.measures else SELECT
         rows = self._policy.slice(self._tables, table, self._caller, operation)
-        if read.where is not None:
-            rows = rows.where(read.where)
         for wanted in read.having:
             relationship = self._relationship(table, wanted)
-            rows = filter_related(rows, self._rows(relationship.related, wanted), relationship.link)
-        for nested in read.nested:
+            related = self._chosen(relationship.related, wanted)
+            related = self._completed(related, relationship.related, wanted)
+            rows = filter_related(rows, related, relationship.link)
+        for nested in filter(read.chooses_rows_by, read.related):
             rows = self._nest(rows, self._relationship(table, nested), nested)
+        return rows if read.where is None else rows.where(read.where)
+
+    def _completed(
+        self, rows: DataFrame, table: str, read: Read, are_few: bool = False
+    ) -> DataFrame:
+        """Chosen rows with all the remaining nested reads."""
+        remaining = [nested for nested in read.related if not read.chooses_rows_by(nested)]
+        if are_few and remaining:
+            # They are read twice below, and ties at the end of a list must not fall differently.
+            rows = materialize(rows)
+        chosen = rows if are_few else None
+        for nested in remaining:
+            rows = self._nest(rows, self._relationship(table, nested), nested, only_for=chosen)
         return rows
 
-    def _nest(self, rows: DataFrame, relationship: Relationship, read: Read) -> DataFrame:
-        related = self._rows(relationship.related, read)
+    def _nest(
+        self,
+        rows: DataFrame,
+        relationship: Relationship,
+        read: Read,
+        only_for: DataFrame | None = None,
+    ) -> DataFrame:
+        related = self._chosen(relationship.related, read)
+        if only_for is not None:
+            related = filter_related(related, only_for, relationship.link.reversed())
+        related = self._completed(related, relationship.related, read)
         link = relationship.link.named(read.name)
         window = {"order": read.order, "limit": read.limit, "offset": read.offset}
         if read.measures:

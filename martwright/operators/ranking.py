@@ -11,6 +11,8 @@ from martwright.operators.skew import find_hot_keys
 from martwright.sources.scratch import materialize
 
 POSITION = "position"
+# A list of up to this many rows is merged in one task, from as many rows of each partition.
+TOP_LIST_ROWS = 1_000
 # monotonically_increasing_id counts rows in its low bits and names the partition in the others.
 _ROW_BITS = 33
 
@@ -64,6 +66,26 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str = POSITION)
     )
 
 
+def page_of(
+    frame: DataFrame,
+    order: Sequence[Column],
+    offset: int = 0,
+    limit: int | None = None,
+    name: str = POSITION,
+) -> DataFrame:
+    """Skip ``offset`` rows in that order, or in any, and number up to ``limit`` others from 1.
+
+    Spark's own offset and limit send all the rows that they keep through one task.
+    """
+    order = order or [F.lit(True)]
+    if limit is not None and offset + limit <= TOP_LIST_ROWS:
+        numbered = top_rows(frame, order, offset + limit, name)
+    else:
+        numbered = number_rows(frame, order, name)
+    page = numbered.withColumn(name, F.col(name) - offset).where(F.col(name) > 0)
+    return page if limit is None else page.where(F.col(name) <= limit)
+
+
 def with_previous(
     frame: DataFrame, order: Sequence[Column], copied: Mapping[str, str]
 ) -> DataFrame:

@@ -38,6 +38,10 @@ class Link:
         """The same relationship, nested under another column."""
         return replace(self, name=name)
 
+    def reversed(self) -> Self:
+        """The same columns, leading from the related table back to this one."""
+        return replace(self, on={related: own for own, related in self.on.items()})
+
     @property
     def keys(self) -> list[str]:
         """Working names for the key columns, which cannot clash with those of either table."""

@@ -13,6 +13,12 @@ from martwright.operators.access import (
     Policy,
 )
 from martwright.operators.nested_reads import Relationship
+from martwright.plans.content.articles import (
+    ARTICLES_OF_AUTHOR,
+    AUTHOR_OF_ARTICLE,
+    PUBLISHED_VIEW,
+    published_articles,
+)
 from martwright.plans.content.users import ROLE_OF_USER
 from martwright.plans.monitoring.runs import EXPORT_RUNS, read_runs
 from martwright.plans.taxi.analytics import DAYS_OF_ZONE, ZONE_OF_DAY
@@ -25,6 +31,8 @@ ANALYST = "analyst"
 OPS = "ops"
 KIOSK = "kiosk"
 UNDERAGE_USER = "underage_user"
+EDITOR = "editor"
+READER = "reader"
 
 USERS = "users"
 ROLES = "roles"
@@ -33,6 +41,7 @@ MART_NAMES = ("taxi_zones", "zone_daily_stats", "payment_daily_stats")
 OWN_BOROUGH = OwnRows("borough", claim="borough")
 OWN_USER = OwnRows("id", claim="user_id")
 PUBLIC_OR_OWN_USER = OwnRows("id", claim="user_id", public_flag="is_public")
+DRAFTS = "NOT is_published"
 
 _READ = (SELECT, AGGREGATE)
 _EVERYTHING = (SELECT, AGGREGATE, INSERT, UPDATE, DELETE)
@@ -56,11 +65,24 @@ POLICY = Policy(
 )
 # The roles table takes no requests of its own, but admins may follow a user's link to it.
 NESTED_READ_POLICY = Policy([*POLICY.grants, Grant(ADMIN, ROLES, _READ)])
+# Editors may retitle, publish and delete drafts. The view is read-only for everyone.
+CONTENT_POLICY = Policy(
+    [
+        *(Grant(ADMIN, table, _EVERYTHING) for table in ("authors", "articles")),
+        Grant(ADMIN, PUBLISHED_VIEW, _READ),
+        *(Grant(READER, table, [SELECT]) for table in ("authors", "articles", PUBLISHED_VIEW)),
+        Grant(EDITOR, "articles", [UPDATE, DELETE], ["title", "is_published"], where=DRAFTS),
+    ]
+)
 
 RELATIONSHIPS = (
     Relationship("taxi_zones", "zone_daily_stats", DAYS_OF_ZONE, many=True),
     Relationship("zone_daily_stats", "taxi_zones", ZONE_OF_DAY, many=False),
     Relationship(USERS, ROLES, ROLE_OF_USER, many=False),
+    Relationship("authors", "articles", ARTICLES_OF_AUTHOR, many=True),
+    Relationship("authors", PUBLISHED_VIEW, ARTICLES_OF_AUTHOR.named(PUBLISHED_VIEW), many=True),
+    Relationship("articles", "authors", AUTHOR_OF_ARTICLE, many=False),
+    Relationship(PUBLISHED_VIEW, "authors", AUTHOR_OF_ARTICLE, many=False),
 )
 
 
@@ -72,3 +94,10 @@ def served_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
         USERS: read_table(spark, sf_dir, "app_users"),
         ROLES: read_table(spark, sf_dir, "app_roles"),
     }
+
+
+def content_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """Authors, articles and the view of the published ones."""
+    authors, articles = read_table(spark, sf_dir, "authors"), read_table(spark, sf_dir, "articles")
+    view = published_articles(articles, authors)
+    return {"authors": authors, "articles": articles, PUBLISHED_VIEW: view}

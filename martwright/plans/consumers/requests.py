@@ -101,7 +101,7 @@ def answer_aggregates(
     A table's totals are computed once and shared, which is only right for grants of whole tables.
     """
     grants = [grant for grant in policy.grants if AGGREGATE in grant.operations]
-    if any(grant.rows or grant.columns is not None for grant in grants):
+    if not all(grant.is_whole for grant in grants):
         raise ValueError("totals cannot be shared between roles that see different slices")
     totals = mart_totals({grant.table: tables[grant.table] for grant in grants}, "granted_table")
     allowed = policy.covers(*_subject())

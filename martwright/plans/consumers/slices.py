@@ -1,12 +1,10 @@
 """What single callers get: their slices of the served tables, and answers to their nested reads."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.text import json_document
 from martwright.operators.access import AGGREGATE, ALLOWED, AccessDenied, Caller, Policy
 from martwright.operators.combine import union_all, union_labelled
 from martwright.operators.nested_reads import Read, Reader
@@ -57,17 +55,11 @@ def answer_read(tables: Mapping[str, DataFrame], caller: Caller, read: Read) ->
     """
     reader = Reader(tables, RELATIONSHIPS, NESTED_READ_POLICY, caller)
     try:
-        rows = reader.read(replace(read, position="_position"))
+        return reader.documents(read).select(F.lit(ALLOWED).alias("verdict"), "*")
     except AccessDenied as denial:
         spark = next(iter(tables.values())).sparkSession
         schema = "verdict string, position bigint, document string"
         return literal_frame(spark, [(denial.verdict, None, None)], schema)
-    position = F.col("_position") if "_position" in rows.columns else F.lit(None)
-    return rows.select(
-        F.lit(ALLOWED).alias("verdict"),
-        position.cast("bigint").alias("position"),
-        json_document(*(read.measures or read.columns)).alias("document"),
-    )
 
 
 def standing_reads() -> dict[str, tuple[Caller, Read]]:

@@ -28,6 +28,11 @@ def article_defaults() -> dict[str, Column]:
     return {"is_published": F.lit(False), "created_at": F.col("requested_at")}
 
 
+def read_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requested changes as a change log of the articles table."""
+    return read_table(spark, sf_dir, "article_changes").withColumnRenamed("article_id", "id")
+
+
 def insert_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Insert the requested articles with serial ids, and return the new rows.
 
@@ -35,7 +40,7 @@ def insert_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     the table ``articles_change_outcomes``.
     """
     store = working_copy(spark, sf_dir, "articles", "authors")
-    changes = _read_changes(spark, sf_dir)
+    changes = read_changes(spark, sf_dir)
     return apply_inserts(store, ARTICLES, changes, article_defaults()).inserted
 
 
@@ -81,9 +86,5 @@ def published_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _merge(store: TableStore, sf_dir: str) -> DataFrame:
-    changes = _read_changes(store.spark, sf_dir)
+    changes = read_changes(store.spark, sf_dir)
     return merge_changes(store, ARTICLES, changes, article_defaults()).table
-
-
-def _read_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "article_changes").withColumnRenamed("article_id", "id")

@@ -1,15 +1,25 @@
 """The shapes of physical plans that the jobs rely on to scale."""
 
 import re
+from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from martwright.plans.content.articles import latest_articles_per_author
+from martwright.operators.nested_reads import Read
+from martwright.operators.ranking import descending
+from martwright.plans.consumers.content import content_nested_query
+from martwright.plans.content.articles import latest_articles_per_author, published_articles_view
+from martwright.plans.exports.publishing import export_full_run
 from martwright.plans.integrity.keys import check_foreign_key
+from martwright.plans.monitoring.dashboard import dashboard_refresh
 from martwright.plans.monitoring.runs import latest_runs
 from martwright.plans.monitoring.statements import top_statements
-from martwright.plans.taxi.analytics import trips_per_day
+from martwright.plans.taxi.analytics import borough_zone_preview, trips_per_day
 from martwright.plans.taxi.marts import payment_daily_stats, zone_daily_stats
+from martwright.plans.taxi.quality import mart_reconciliation
+from tests.comparing import rows
 
 
 @pytest.fixture
@@ -21,6 +31,20 @@ def plan(spark, data_dir, capsys):
     return explained
 
 
+@pytest.fixture
+def every_plan(plan, configure, monkeypatch):
+    """Like ``plan``, but with the plans of all that the query writes along the way."""
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plan
+
+
 def test_the_zone_mart_aggregates_its_one_scan_of_trips_before_any_join(plan):
     text = plan(zone_daily_stats)
     (above_trips,) = re.findall(r"hashpartitioning\(zone_id#\d+L, day.*?FileScan", text, re.S)
@@ -42,6 +66,8 @@ def test_the_payment_mart_shuffles_once(plan):
 
 def test_top_lists_sort_nothing_in_full(plan):
     text = plan(latest_runs)
+    (below_sorts,) = re.findall(r"partial_min\(CASE.*?FileScan", text, re.S)
+    assert "LeftSemi" in below_sorts
     assert "TakeOrderedAndProject" in text
     assert "rangepartitioning" not in text
 
@@ -57,5 +83,58 @@ def test_patterns_are_matched_once_per_statement_and_not_per_call(plan):
 
 def test_children_are_counted_before_they_are_joined_to_their_parents(plan):
     below_aggregates = re.findall(r"partial_count.*?FileScan", plan(check_foreign_key), re.S)
-    assert len(below_aggregates) == 4
+    assert len(below_aggregates) == 2
     assert not any("Join" in branch for branch in below_aggregates)
+
+
+def test_a_preview_aggregates_only_the_trips_of_its_zones(plan):
+    assert "LeftSemi" in re.search(r"partial_sum.*?FileScan", plan(borough_zone_preview), re.S)[0]
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (check_foreign_key, {"trip_records": 1}),
+        (mart_reconciliation, {"trip_records": 1}),
+        (export_full_run, {"raw/trips": 1}),
+        (dashboard_refresh, {"trip_records": 1, "statement_log": 1, "db_sessions.*datname": 1}),
+    ],
+)
+def test_large_tables_are_scanned_no_more_often_than_needed(every_plan, query, scans):
+    text = every_plan(query)
+    assert {table: len(re.findall(f"Location: .*{table}", text)) for table in scans} == scans
+
+
+def test_a_dashboard_folds_the_ledger_and_shuffles_the_statements_once(every_plan):
+    text = every_plan(dashboard_refresh)
+    assert len(re.findall(r"SortAggregate.*partial_min", text)) == 1
+    assert text.count("Exchange hashpartitioning(query_text") == 1
+
+
+@pytest.mark.parametrize("limit", [None, 1_000_000])
+def test_paging_sends_no_rows_of_the_table_through_one_task(every_plan, limit):
+    read = Read("articles", ["id", "title"], order=[descending("id")], offset=10, limit=limit)
+    text = every_plan(partial(content_nested_query, reads={"page": read}))
+    assert "Limit" not in text and "TakeOrdered" not in text
+    assert all("_range" in below for below in re.findall(r"SinglePartition.*\n(.*)", text))
+
+
+def test_the_saved_view_splits_a_prolific_author(spark, configure, tmp_path):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+    authors = spark.range(500).selectExpr("id", "string(id) AS name")
+    articles = spark.range(40_000, numPartitions=8).selectExpr(
+        *("id", "string(id) AS title", "true AS is_published", "now() AS created_at"),
+        "if(id % 10 = 1, id % 499, 0) AS author_id",
+    )
+    authors.write.parquet(f"{tmp_path}/authors.parquet")
+    articles.write.parquet(f"{tmp_path}/articles.parquet")
+    tasks = published_articles_view(spark, str(tmp_path)).selectExpr(
+        "spark_partition_id()", "title"
+    )
+    assert max(Counter(task for task, _ in rows(tasks)).values()) < 20_000

@@ -4,7 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A live query's state grows with its keys, so it lies on disk instead of on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 DEFAULT_SETTINGS = {
+    **STATE_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -4,7 +4,7 @@ The functions that take ``(spark, sf_dir)`` replay a whole table through one of
 deliveries, and return the final result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from martwright.export.ledger import fold_runs
 from martwright.functions.temporal import DayRange
 from martwright.operators.changelog import DELETE, UPDATE, apply_edits, as_edits, fold_edits
-from martwright.operators.ranking import POSITION, top_rows
-from martwright.operators.skew import join_lookup
+from martwright.operators.combine import scalar_of
+from martwright.operators.ranking import POSITION, TOP_LIST_ROWS, top_rows
 from martwright.plans.content.articles import ARTICLES, newest_article_first
 from martwright.plans.monitoring.connections import SERVED_DATABASE, latest_poll, with_labels
 from martwright.plans.monitoring.runs import newest_run_first
 from martwright.plans.monitoring.statements import (
     PANEL_ROWS,
     for_display,
+    is_workload,
     most_called_first,
-    workload_totals,
+    statement_totals,
 )
 from martwright.plans.taxi.marts import (
     build_payment_daily_stats,
@@ -30,11 +31,11 @@ from martwright.plans.taxi.marts import (
     zone_stats_from_totals,
 )
 from martwright.plans.taxi.source import PINNED_DAYS, TRIP_CONTRACT, read_zones
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import materialize, scratch_folder
 from martwright.sources.store import TableStore
 from martwright.sources.tables import read_table
-from martwright.streaming.replay import replay_table
-from martwright.streaming.subscription import LiveQuery, Subscription, keep_leaders
+from martwright.streaming.replay import replay_table, replayed
+from martwright.streaming.subscription import Fallback, LiveQuery, Subscription, keep_leaders
 
 FOLLOWED_DAY = date(2024, 1, 31)
 
@@ -51,27 +52,54 @@ def watch_latest_articles(inserts: DataFrame, limit: int = 5) -> LiveQuery:
 
 
 def watch_published_articles(
-    changes: DataFrame, articles: DataFrame, authors: DataFrame, limit: int = 5
+    changes: DataFrame,
+    articles: DataFrame,
+    authors: DataFrame,
+    limit: int = 5,
+    reserve: int = TOP_LIST_ROWS,
 ) -> LiveQuery:
     """The newest published articles, as a stream of updates and deletes changes the table.
 
-    Any article may move up when others leave, so each delivery ranks the whole table anew, in all
-    tasks. Spark's state holds the folded edits per article and named author.
+    The stored list has ``reserve`` more rows than are shown, which move up when leaders leave. A
+    delivery looks up only the articles that it touches, and shuffles no table. The whole table is
+    ranked again only when the reserve has run out. Spark's state holds each article's folded edits.
     """
     edits = as_edits(changes.withColumnRenamed("article_id", "id"), ARTICLES)
     edits = edits.where(F.col("op").isin(UPDATE, DELETE) & F.col("id").isNotNull())
-    edits = edits.withColumn("named_author", F.when(F.col("op") == UPDATE, F.col("author_id")))
-    known = authors.select(F.col("id").alias("named_author"), F.lit(True).alias("is_known"))
+    names_author = (F.col("op") == UPDATE) & F.col("author_id").isNotNull()
+    # An inner join lets Spark broadcast a small delivery, where an outer one would shuffle authors.
+    with_author = edits.where(names_author).join(authors.selectExpr("id AS author_id"), "author_id")
+    valid = edits.where(~names_author).unionByName(with_author)
+    listed = ["id", "title", "created_at"]
+
+    def published(rows: DataFrame, folded: DataFrame) -> DataFrame:
+        return apply_edits(rows, ARTICLES, folded).where("is_published").select(listed)
+
+    def leaders(rows: DataFrame) -> DataFrame:
+        return top_rows(rows, newest_article_first(), limit + reserve)
+
+    def advance(previous: DataFrame | None, folded: DataFrame) -> DataFrame | None:
+        if previous is None:
+            return None
+        # Below the list's last row, an article might rank behind untouched, unlisted ones.
+        age = F.struct("created_at", "id")
+        touched = published(articles.join(folded, "id", "left_semi"), folded)
+        risen = touched.where(age >= scalar_of(previous, F.min(age)))
+        untouched = previous.join(folded, "id", "left_anti").select(listed)
+        following = materialize(leaders(untouched.unionByName(risen)))
+        return following if following.count() >= limit else None
+
+    def compact(batches: DataFrame) -> DataFrame:
+        return fold_edits(batches, ARTICLES)
 
-    def advance(previous: DataFrame | None, folded: DataFrame) -> DataFrame:
-        checked = join_lookup(folded, known, ["named_author"])
-        valid = checked.where(F.col("named_author").isNull() | F.col("is_known"))
-        current = apply_edits(articles, ARTICLES, fold_edits(valid, ARTICLES))
-        published = current.where(F.col("is_published")).select("id", "title", "created_at")
-        return top_rows(published, newest_article_first(), limit)
-
-    folded_edits = fold_edits(edits, ARTICLES, also_by=["named_author"])
-    return LiveQuery("published_articles", folded_edits, "complete", advance, writes_batch=True)
+    return LiveQuery(
+        "published_articles",
+        fold_edits(valid, ARTICLES),
+        "update",
+        advance,
+        lambda stored: stored.where(F.col(POSITION) <= limit),
+        Fallback(lambda batches: leaders(published(articles, compact(batches))), compact),
+    )
 
 
 def watch_run_status(events: DataFrame, limit: int = 5) -> LiveQuery:
@@ -86,9 +114,10 @@ def watch_run_status(events: DataFrame, limit: int = 5) -> LiveQuery:
 
 
 def watch_top_statements(log: DataFrame, limit: int = PANEL_ROWS) -> LiveQuery:
-    """The most-called statements since a stream of calls began."""
+    """The most-called statements since a stream of calls began. Housekeeping takes no state."""
+    totals = statement_totals(log.where(is_workload(F.col("query_text"))))
     leaders = keep_leaders("query_text", most_called_first(), limit)
-    return LiveQuery("top_statements", workload_totals(log), "update", leaders, for_display)
+    return LiveQuery("top_statements", totals, "update", leaders, for_display)
 
 
 def watch_connections(sessions: DataFrame, database: str = SERVED_DATABASE) -> LiveQuery:
@@ -145,13 +174,13 @@ def watch_publications(
 
 def live_latest_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the five newest articles current as inserts arrive."""
-    return _replayed(spark, sf_dir, "articles", watch_latest_articles)
+    return replayed(spark, sf_dir, "articles", watch_latest_articles)
 
 
 def live_published_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the five newest published articles right as rows are edited, unpublished or deleted."""
     articles, authors = read_table(spark, sf_dir, "articles"), read_table(spark, sf_dir, "authors")
-    return _replayed(
+    return replayed(
         spark,
         sf_dir,
         "article_changes",
@@ -161,22 +190,22 @@ def live_published_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def live_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow the five newest export runs from ``running`` to their outcome."""
-    return _replayed(spark, sf_dir, "run_events", watch_run_status)
+    return replayed(spark, sf_dir, "run_events", watch_run_status)
 
 
 def live_top_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the panel of most-called statements current while the statement log grows."""
-    return _replayed(spark, sf_dir, "statement_log", watch_top_statements)
+    return replayed(spark, sf_dir, "statement_log", watch_top_statements)
 
 
 def live_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the panel of connections current: each newer poll replaces the one before."""
-    return _replayed(spark, sf_dir, "db_sessions", watch_connections)
+    return replayed(spark, sf_dir, "db_sessions", watch_connections)
 
 
 def live_payment_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a stored payment mart current as trip files land, however late their rows are."""
-    return _replayed(
+    return replayed(
         spark,
         sf_dir,
         "trip_records",
@@ -211,15 +240,3 @@ def live_zone_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
         finally:
             following.stop()
     return subscriber.current()
-
-
-def _replayed(
-    spark: SparkSession,
-    sf_dir: str,
-    table: str,
-    watch: Callable[[DataFrame], LiveQuery],
-    columns: Sequence[str] = ("*",),
-) -> DataFrame:
-    with scratch_folder(spark, "replay") as workspace:
-        query = watch(replay_table(spark, sf_dir, table, workspace, columns))
-        return Subscription(query, scratch_folder(spark, "subscription")).catch_up()

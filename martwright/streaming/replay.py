@@ -1,12 +1,14 @@
 """Read a stored table as a stream, to bring a live query up to date with history."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.folders import Folder
+from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import read_table, table_path
+from martwright.streaming.subscription import LiveQuery, Subscription
 
 DELIVERIES = 3
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -38,6 +40,19 @@ def replay_table(
     return reader.option("maxFilesPerTrigger", math.ceil(files / deliveries)).parquet(path)
 
 
+def replayed(
+    spark: SparkSession,
+    sf_dir: str,
+    name: str,
+    watch: Callable[[DataFrame], LiveQuery],
+    columns: Sequence[str] = ("*",),
+) -> DataFrame:
+    """The result of a live query once a whole input table has been streamed through it."""
+    with scratch_folder(spark, "replay") as workspace:
+        query = watch(replay_table(spark, sf_dir, name, workspace, columns))
+        return Subscription(query, scratch_folder(spark, "subscription")).catch_up()
+
+
 def _with_partitions_up_to(spark: SparkSession, limit: int) -> SparkSession:
     """A session like this one, with no more shuffle partitions than the limit.
 

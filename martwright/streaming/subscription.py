@@ -1,22 +1,41 @@
 """Run a live query, committing its whole result once for every delivery."""
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.combine import union_labelled
 from martwright.operators.ranking import POSITION, top_rows
+from martwright.session import STATE_SETTINGS
 from martwright.sources.folders import Folder
-from martwright.sources.scratch import materialized
-from martwright.sources.store import TableStore
+from martwright.sources.scratch import ScratchScope
+from martwright.sources.store import Snapshot, StoredTable, TableStore
 
 RETAINED_RESULTS = 20
+BATCHES_PER_COMPACTION = 100
 
-Advance = Callable[[DataFrame | None, DataFrame], DataFrame]
+Advance = Callable[[DataFrame | None, DataFrame], DataFrame | None]
+
+_BATCHES = "batches"
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Fallback:
+    """How to get a result that does not follow from the previous one and a batch.
+
+    Attributes:
+        recompute: Gives the result from the rows of all batches so far.
+        compact: Shrinks those rows without changing what they mean. It is applied now and then.
+    """
+
+    recompute: Callable[[DataFrame], DataFrame]
+    compact: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -30,9 +49,7 @@ class LiveQuery:
         advance: Gives the next result from the previous one, None at first, and a batch. By
             default the batch is the result.
         present: Turns a stored result into what subscribers see.
-        writes_batch: Whether each batch is written out before ``advance`` gets it. Set it to join a
-            batch that holds all of a large state: the optimizer would otherwise judge its size by
-            the latest delivery alone, and might broadcast it.
+        fallback: With one, all batches are stored, and ``advance`` may give None to call on it.
     """
 
     name: str
@@ -40,7 +57,7 @@ class LiveQuery:
     output_mode: str
     advance: Advance = lambda previous, batch: batch
     present: Callable[[DataFrame], DataFrame] = lambda result: result
-    writes_batch: bool = False
+    fallback: Fallback | None = None
 
 
 class Subscription:
@@ -69,13 +86,14 @@ class Subscription:
     def start(self, interval: str | None = "10 seconds") -> StreamingQuery:
         """Look for deliveries at that interval; with None, take those that wait and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.query.updates.writeStream.outputMode(self.query.output_mode)
-            .option("checkpointLocation", self._progress.path)
-            .foreachBatch(self._emit)
-            .trigger(**trigger)
-            .start()
-        )
+        with _state_on_disk(self.query.updates.sparkSession):
+            return (
+                self.query.updates.writeStream.outputMode(self.query.output_mode)
+                .option("checkpointLocation", self._progress.path)
+                .foreachBatch(self._emit)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
         """Take all deliveries that are waiting, and return the result after the last."""
@@ -96,12 +114,38 @@ class Subscription:
             # Stateful operators save their state only when their batch is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            with materialized(batch) if self.query.writes_batch else nullcontext(batch) as rows:
-                result = self.query.advance(base.get(self.query.name), rows)
-                self.store.replace({self.query.name: result}, {"batch_id": batch_id}, base)
+            with ScratchScope():
+                self.store.commit(base, self._advanced(base, batch), {"batch_id": batch_id})
         if self._on_result:
             self._on_result(self.current())
 
+    def _advanced(self, base: Snapshot, batch: DataFrame) -> dict[str, StoredTable]:
+        name, fallback = self.query.name, self.query.fallback
+        if fallback is None:
+            return self.store.write({name: self.query.advance(base.get(name), batch)})
+        spark, written = self.store.spark, self.store.write({_BATCHES: batch})
+        batches = base.appended(written)[_BATCHES]
+        if len(batches.parts) > BATCHES_PER_COMPACTION:
+            batches = self.store.write({_BATCHES: fallback.compact(batches.read(spark))})[_BATCHES]
+        result = self.query.advance(base.get(name), written[_BATCHES].read(spark))
+        if result is None:
+            result = fallback.recompute(batches.read(spark))
+        return {**self.store.write({name: result}), _BATCHES: batches}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend a session the ``STATE_SETTINGS`` that it has no own value for, while a query starts."""
+    with _starting:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
+
 
 def keep_leaders(key: str, order: Sequence[Column], limit: int) -> Advance:
     """Advance a top list by batches of new or updated rows, at the cost of the batch alone.

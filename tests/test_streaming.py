@@ -1,16 +1,21 @@
 """Live queries delivery by delivery, with a restart from stored state before each."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.export.ledger import RunLedger
+from martwright.plans.consumers.policy import POLICY
 from martwright.plans.taxi.source import PINNED_DAYS, TRIP_CONTRACT, ZONE_CONTRACT
+from martwright.session import STATE_SETTINGS
+from martwright.sources.folders import Folder
 from martwright.sources.store import TableStore
 from martwright.sources.tables import SCHEMAS, table_path
-from martwright.streaming import live
+from martwright.streaming import audiences, live
 from martwright.streaming.replay import replay_table
 from martwright.streaming.subscription import LiveQuery, Subscription
 from tests.building import trip, utc, write_tables, zones
@@ -71,17 +76,18 @@ def test_the_ledger_of_an_export_can_be_followed(folder):
     assert pushed == [[(1, "r", "running", None)], [(1, "r", "success", '{"m": 3}')]]
 
 
-def test_older_articles_move_up_when_newer_ones_leave(follow, frame):
+def change(change_id, article_id, op="update", **values):
+    return {"change_id": change_id, "article_id": article_id, "op": op, **values}
+
+
+@pytest.mark.parametrize("reserve", [0, 9])
+def test_older_articles_move_up_when_newer_ones_leave(follow, frame, reserve):
     articles = frame(SCHEMAS["articles"], [(id_, "old", 1, True, at(id_)) for id_ in (1, 2, 3)])
     authors = frame(SCHEMAS["authors"], [(1, "Known")])
     deliver = follow(
         "article_changes",
-        lambda stream: live.watch_published_articles(stream, articles, authors, limit=1),
+        lambda stream: live.watch_published_articles(stream, articles, authors, 1, reserve),
     )
-
-    def change(change_id, article_id, op="update", **values):
-        return {"change_id": change_id, "article_id": article_id, "op": op, **values}
-
     renamed, withdrawn = change(5, 3, title="new"), change(6, 3, is_published=False)
     assert deliver(renamed, withdrawn) == [(1, 2, "old", at(2))]
     skipped = change(9, 3, is_published=True, author_id=404)
@@ -90,6 +96,77 @@ def test_older_articles_move_up_when_newer_ones_leave(follow, frame):
     assert deliver(late, change(7, 3, is_published=True, author_id=1)) == [(1, 3, "new", at(30))]
 
 
+def test_the_table_is_ranked_again_only_when_the_reserve_runs_out(follow, frame, monkeypatch):
+    monkeypatch.setattr("martwright.streaming.subscription.BATCHES_PER_COMPACTION", 2)
+    articles = frame(SCHEMAS["articles"], [(id_, "old", 1, True, at(id_)) for id_ in range(10, 20)])
+    rankings = []
+
+    def watch(stream):
+        query = live.watch_published_articles(stream, articles, frame(SCHEMAS["authors"], []), 1, 2)
+
+        def recompute(batches):
+            rankings.append(batches)
+            return query.fallback.recompute(batches)
+
+        return replace(query, fallback=replace(query.fallback, recompute=recompute))
+
+    deliver = follow("article_changes", watch)
+    assert deliver(change(1, 16, title="edited")) == [(1, 19, "old", at(19))]
+    sunk, outside = change(2, 19, created_at=at(1)), change(3, 11, created_at=at(15))
+    assert deliver(sunk, outside, change(4, 18, "delete")) == [(1, 17, "old", at(17))]
+    assert len(rankings) == 1
+    assert deliver(change(5, 17, is_published=False)) == [(1, 16, "edited", at(16))]
+    assert len(rankings) == 2
+
+
+def subscription_requests(frame, table, *callers):
+    asked = {"op": "select", "target_table": table}
+    requests = [{**asked, "request_id": number, **caller} for number, caller in enumerate(callers)]
+    return frame(SCHEMAS["api_requests"], requests * 2)
+
+
+def test_only_roles_with_a_grant_receive_the_ledger(follow, frame):
+    callers = [{"role": "ops"}, {"role": "analyst"}, {}]
+    requests = subscription_requests(frame, "export_runs", *callers)
+    deliver = follow("run_events", partial(audiences.watch_runs_for, requests, POLICY))
+    refused = [(1, "no_table", None), (2, "anonymous", None)]
+    assert deliver(("a", at(9), "success", "{}", None)) == [(0, "allowed", []), *refused]
+    starts = [("a", at(1), "running", None, None), ("b", at(2), "running", None, None)]
+    runs = [("b", "running", None), ("a", "success", "{}")]
+    assert deliver(*starts) == [(0, "allowed", runs), *refused]
+
+
+def test_each_subscriber_to_users_sees_only_their_rows_after_every_delivery(follow, frame):
+    callers = [{"role": "underage_user", "user_id_claim": id_} for id_ in (7, 8, None)]
+    requests = subscription_requests(
+        frame, "users", {"role": "admin", "user_id_claim": 7}, *callers
+    )
+    follow_users = follow(
+        "app_users", partial(audiences.watch_users_for, requests, POLICY, limit=3)
+    )
+
+    def deliver(*users):
+        result = follow_users(*({"id": id_, "is_public": flag} for id_, flag in users))
+        assert result.pop() == (3, "no_claim", None)
+        return [ids for _, _, ids in result]
+
+    assert deliver((9, False), (None, False), (8, None)) == [[9, None, 8], [], [8]]
+    assert deliver((7, False), (7, False), (None, True)) == [[7, 7, 9], [7, 7, None], [None, 8]]
+    assert deliver((1, False), (8, True), (5, True)) == [[1, 7, 7], [7, 7, 5], [5, 8, None]]
+
+
+def test_state_lies_on_disk_even_in_a_session_that_does_not_ask_for_it(spark, folder):
+    plain = spark.newSession()
+    for name in STATE_SETTINGS:
+        plain.conf.unset(name)
+    ledger = RunLedger(Folder(plain, folder.path) / "ledger")
+    ledger.start("r")
+    running = Subscription(live.watch_run_status(ledger.event_stream()), folder).start(None)
+    running.awaitTermination()
+    assert any("rocksdb" in name for name in running.lastProgress.stateOperators[0].customMetrics)
+    assert not STATE_SETTINGS.keys() & plain.conf.getAll.keys()
+
+
 def test_a_statement_outside_the_list_keeps_its_calls(follow):
     deliver = follow("statement_log", lambda stream: live.watch_top_statements(stream, limit=1))
     a, b, monitoring = ((at(0), text, 0.125, 1) for text in ("a", "b", "pg_stat"))
@@ -112,14 +189,14 @@ def test_a_batch_that_is_offered_again_is_counted_once(follow, monkeypatch):
         "trip_records",
         lambda stream: live.watch_payment_mart(TRIP_CONTRACT.renamed(stream), PINNED_DAYS),
     )
-    replace = TableStore.replace
+    commit = TableStore.commit
 
     def stop_after_committing(*arguments):
-        replace(*arguments)
+        commit(*arguments)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="stopped"):
-        stopped.setattr(TableStore, "replace", stop_after_committing)
+        stopped.setattr(TableStore, "commit", stop_after_committing)
         deliver(trip(total_amount=0.004), trip("2071-01-01T00:00"))
     late = trip(total_amount=0.001)
     assert deliver(late) == [("credit_card", date(2024, 1, 10), 2, Decimal("0.01"))]

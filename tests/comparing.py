@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martwright.sources.tables import SCHEMAS, table_path
-
 
 def rows(frame: DataFrame) -> list[tuple]:
     """A frame's rows in its own order, with objects as tuples and instants in UTC."""
@@ -39,11 +37,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """A statement's result in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

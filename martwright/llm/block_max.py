@@ -18,7 +18,9 @@ SparseVector = tuple[np.ndarray, np.ndarray]
 class BlockMaxIndex:
     """Vectors without negative weights. It prunes best if similar ones stand close together."""
 
-    def __init__(self, vectors: Sequence[SparseVector], term_count: int, block_rows: int = 64) -> None:
+    def __init__(
+        self, vectors: Sequence[SparseVector], term_count: int, block_rows: int = 64
+    ) -> None:
         rows = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])
         terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
         weights = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])

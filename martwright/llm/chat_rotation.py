@@ -75,7 +75,9 @@ def encode_views(views: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN
 
     @F.arrow_udf("input_ids array<int>, loss_mask array<tinyint>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
         # The views of one conversation follow each other, so most texts are encoded only once.
         encode = lru_cache(maxsize=1_024)(encoding.encode_ordinary)
 

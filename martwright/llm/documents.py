@@ -1,7 +1,8 @@
 """What the operators agree on about documents: rows with a ``doc_id`` and a ``text``.
 
 Findings are computed in narrow tables of their own, under a ``doc_key``, and meet the documents
-again in one join. Texts are therefore shuffled once at most, and other columns never get in the way.
+again in one join. Texts are therefore shuffled once at most, and other columns never get in the
+way.
 """
 
 from string import ascii_lowercase, ascii_uppercase

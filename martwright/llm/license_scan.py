@@ -44,7 +44,7 @@ def scan_licenses(
     min_containment: float = 0.8,
     miss_rate: float = 1e-4,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, its ``licenses``, their ``strictest_terms`` and ``matches``.
+    """One row per input row: ``doc_id``, ``licenses``, ``strictest_terms`` and ``matches``.
 
     A match names a ``license``, the ``first_word`` of the notice counted from 0, and the template's
     ``containment``. Where notices of related licenses fit the same place, only the best stays: the
@@ -57,10 +57,12 @@ def scan_licenses(
     bands = bands_needed(miss_rate)
     with ScratchScope() as scope:
         templates = _templates(docs.sparkSession, licenses)
-        texts = _with_shingles(keyed_texts(docs))
-        found = scope.keep(_verified(_retrieved(texts, templates, bands), templates, min_containment))
+        candidates = _retrieved(_with_shingles(keyed_texts(docs)), templates, bands)
+        found = scope.keep(_verified(candidates, templates, min_containment))
     all_matches = F.coalesce("found", F.array())
-    best = F.filter(all_matches, lambda one: ~F.exists(all_matches, lambda rival: _beats(rival, one)))
+    best = F.filter(
+        all_matches, lambda one: ~F.exists(all_matches, lambda rival: _beats(rival, one))
+    )
     return (
         docs.select("doc_id", document_key())
         .join(found, DOC_KEY, "left")
@@ -81,7 +83,9 @@ def _templates(spark: SparkSession, licenses: Sequence[License]) -> DataFrame:
     if sum(len(text) for *_, text in rows) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"scan for {MAX_TEMPLATE_CHARACTERS:,} characters of templates at a time")
     numbered = [(number, *row) for number, row in enumerate(rows)]
-    listed = literal_frame(spark, numbered, "template int, license string, strictness int, text string")
+    listed = literal_frame(
+        spark, numbered, "template int, license string, strictness int, text string"
+    )
     templates = materialize(_with_shingles(listed).withColumn("length", F.size("shingles")))
     if not templates.where(F.size(F.array_distinct("shingles")) < _MIN_SHARED).isEmpty():
         raise ValueError("a template needs three different words or more")

@@ -21,7 +21,7 @@ from martwright.sources.scratch import ScratchScope, materialize
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
-    """All rows and columns, with shared lines cut from ``text``, plus ``n_lines`` and ``n_dropped``.
+    """The documents with shared lines cut from ``text``, plus ``n_lines`` and ``n_dropped``.
 
     Lines end at line feeds, and are compared without outer blanks and with A to Z in lower case. A
     line of ``min_length`` characters or more that occurs in ``min_documents`` documents stays only

@@ -1,9 +1,9 @@
 """Mix sources to target weights by entropy balancing (Hainmueller, 2012).
 
 Each document gets a rate: how often it is expected in the mix. Of all rates that give every source
-its target number of words, those closest to 1 in relative entropy are wanted. By convex duality they
-are ``exp(tilt * size)``, cut off at the most repeats allowed, with one tilt per source. The tilts are
-found by Newton steps on the dual, and the rates are then rounded into whole copies.
+its target number of words, those closest to 1 in relative entropy are wanted. By convex duality
+they are ``exp(tilt * size)``, cut off at the most repeats allowed, with one tilt per source. The
+tilts are found by Newton steps on the dual, and the rates are then rounded into whole copies.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,8 +31,8 @@ def plan_mix(
     excess is shared out again among the others. A source's taken words miss its target by half its
     longest document at most, and the same rows and seed always give the same copies.
 
-    Words are separated by ASCII blanks. A null or empty text has none and is never taken; a long one
-    is counted whole. Null is a source like any other, and a source without a positive weight is
+    Words are separated by ASCII blanks. A null or empty text has none and is never taken; a long
+    one is counted whole. Null is a source like any other, and a source without a positive weight is
     left out. Repeated rows all count, and get the same number of copies. A null id changes nothing.
     Other columns are ignored, and an empty table gives no rows.
     """
@@ -139,9 +139,9 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
     """Each source's ``tilt``, at which its expected words equal its target.
 
     The dual's gradient is the expected words less the target, and its Hessian is diagonal, so one
-    aggregation makes a Newton step for all sources. The step is taken on the logarithm of the words,
-    where long documents bend the curve far less. One that would leave the bracket known to hold the
-    solution is replaced by the bracket's geometric middle.
+    aggregation makes a Newton step for all sources. The step is taken on the logarithm of the
+    words, where long documents bend the curve far less. One that would leave the bracket known to
+    hold the solution is replaced by the bracket's geometric middle.
     """
     fixed = ["group", "source_size", "source_units", "target"]
     growth = "ln(try_divide(target, source_size))"

@@ -101,7 +101,7 @@ class Segment:
     def _in_order(
         self, phrases: np.ndarray, phrase: np.ndarray, earliest: np.ndarray, slop: int
     ) -> tuple[np.ndarray, ...]:
-        """Take each term's next position in turn, and keep the occurrences that are tight enough."""
+        """Take each term's next position in turn, and keep the tight enough occurrences."""
         start = last = self._next(phrases[phrase, 0], earliest)
         for terms in phrases.T[1:]:
             last = self._next(terms[phrase], last + 1)

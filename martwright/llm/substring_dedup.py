@@ -38,7 +38,8 @@ class Chunker:
     Attributes:
         radius: A boundary's hash tops those of this many bytes on either side. Chunks are longer
             than that, and about twice as long on average.
-        max_bytes: Where the hash has no peak, as in a run of one character, cuts are this far apart.
+        max_bytes: Where the hash has no peak, as in a run of one character, cuts are this far
+            apart.
     """
 
     radius: int = 24

@@ -85,9 +85,9 @@ def judge_urls(
     """
     url = F.coalesce("url", F.lit(""))
     host, path = F.col("host"), F.col("path")
-    by_precedence = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
+    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
     fitting = F.coalesce(
-        *(F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in by_precedence),
+        *(F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in ranked),
         F.lit(None).cast("array<string>"),
     )
     located = pages.select(
@@ -118,8 +118,8 @@ def rank_hosts(
     """The ``trust``, ``distrust`` and ``verdict`` of every ``host`` that is listed or reached.
 
     ``edges`` holds links from a ``source`` to a ``target`` host, and ``seeds`` gives hosts a weight
-    of ``trust`` and of ``distrust``. Each score adds up to 1 over all hosts, unless it has no seeds.
-    What reaches a host without links returns to the seeds.
+    of ``trust`` and of ``distrust``. Each score adds up to 1 over all hosts, unless it has no
+    seeds. What reaches a host without links returns to the seeds.
 
     The scores are summed wave by wave: a step passes on only what arrived in the step before.
     """

@@ -23,7 +23,7 @@ FINEST_SHARE = 1_000_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A frame's hot keys: a table with the ``_key_hash`` and number of ``_splits`` of each."""
+    """A frame's hot keys: a table with the ``_hot_hash`` and number of ``_splits`` of each."""
 
     columns: Sequence[Column | str]
     table: DataFrame | None = None
@@ -41,12 +41,12 @@ class HotKeys:
 
     def with_splits(self, frame: DataFrame) -> DataFrame:
         """All rows with the ``_splits`` of their key, which is 1 for an ordinary key."""
-        matched = self._matched(frame, "left").drop("_key_hash")
+        matched = self._matched(frame, "left").drop("_hot_hash")
         return matched.withColumn("_splits", F.coalesce("_splits", F.lit(1)))
 
     def _matched(self, frame: DataFrame, how: str) -> DataFrame:
         # A null key has a hash like any other.
-        is_listed = F.xxhash64(*self.columns) == F.col("_key_hash")
+        is_listed = F.xxhash64(*self.columns) == F.col("_hot_hash")
         return frame.join(F.broadcast(self.table), is_listed, how)
 
 
@@ -64,14 +64,14 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[Column | str]) -> HotKeys:
     if is_small(frame):
         return HotKeys(columns)
     limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = frame.groupBy(F.xxhash64(*columns).alias("_key_hash")).agg(F.count("*").alias("rows"))
+    counts = frame.groupBy(F.xxhash64(*columns).alias("_hot_hash")).agg(F.count("*").alias("rows"))
     large = materialize(counts.where(F.col("rows") > limit))
     (total,) = large.agg(F.sum("rows")).first()
     if not total:
         return HotKeys(columns)
     loads = F.col("rows") / max(limit, total / FINEST_SHARE)
     splits = (SPARE_SPLITS * F.ceil(loads)).cast("int").alias("_splits")
-    return HotKeys(columns, large.where(loads > 1).select("_key_hash", splits))
+    return HotKeys(columns, large.where(loads > 1).select("_hot_hash", splits))
 
 
 def join_lookup(

@@ -53,7 +53,10 @@ COMMON_LICENSES = (
     License(
         "Apache-2.0",
         "permissive",
-        ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
+        (
+            "Licensed under the Apache License, Version 2.0",
+            "Apache License Version 2.0, January 2004",
+        ),
     ),
     License(
         "BSD",

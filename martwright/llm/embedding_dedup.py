@@ -21,6 +21,7 @@ from martwright.llm.batches import Batches
 from martwright.llm.components import Forest, connected_components
 from martwright.llm.documents import DIGEST, digest
 from martwright.llm.quantization import Quantizer
+from martwright.llm.sampling import bounded_sample
 from martwright.operators.skew import join_lookup
 from martwright.sources.literals import empty_frame
 from martwright.sources.scratch import ScratchScope, materialize
@@ -128,10 +129,8 @@ def _search(distinct: DataFrame, min_cosine: float, settings: IndexSettings) ->
 
 
 def _fit(distinct: DataFrame, count: int, settings: IndexSettings) -> Quantizer:
-    # The filter keeps the sort small; the limit is what bounds the sample.
-    draw = F.pmod(F.xxhash64("embedding"), count)
-    drawn = distinct.where(draw < 2 * settings.sample_rows + 100).orderBy(draw, "node")
-    sample = drawn.limit(settings.sample_rows).toArrow()["embedding"]
+    drawn = bounded_sample(distinct.select("embedding"), "embedding", settings.sample_rows)
+    sample = drawn.toArrow()["embedding"]
     lengths = pc.list_value_length(sample)
     usual = sample.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"]))
     lists = max(1, min(math.isqrt(count), settings.sample_rows // 8))

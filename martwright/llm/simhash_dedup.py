@@ -165,7 +165,8 @@ def _links(distinct: DataFrame, ring: Pigeonring) -> DataFrame:
         .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
         .select("tile", "start", "fingerprint", "node")
     )
-    by_tile = tiled.repartition("tile").sortWithinPartitions("tile")
+    # Sorted in full, so that a task that is run again picks the same spanning links.
+    by_tile = tiled.repartition("tile").sortWithinPartitions("tile", "fingerprint")
     return by_tile.mapInArrow(partial(_link_within_tiles, ring), LINK_SCHEMA)
 
 

@@ -9,7 +9,7 @@ that it touches. Chunks are then deduplicated by their digest.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -108,17 +108,17 @@ def drop_repeated_passages(
 
 def _repeated_runs(docs: DataFrame, chunker: Chunker, min_bytes: int) -> DataFrame:
     """The byte ranges of each affected document's long runs of repeated chunks, in order."""
-    chunks = keyed_texts(docs).mapInArrow(partial(_chunks, chunker), _CHUNK_SCHEMA)
+    precedence = [F.asc_nulls_last(f"{DOC_KEY}.doc_id"), F.asc(f"{DOC_KEY}.text_hash")]
+    in_order = keyed_texts(docs).sortWithinPartitions(*precedence)
+    chunks = in_order.mapInArrow(partial(_chunks, chunker), _CHUNK_SCHEMA)
     # What a task already knows to be a repeat is scattered, which leaves even a chunk that is in
     # every document with one row per batch.
     scatter = F.when(F.col("seen_nearby"), F.xxhash64(DOC_KEY, "start"))
-    by_age = Window.partitionBy(*DIGEST, scatter).orderBy(
-        F.asc_nulls_last(f"{DOC_KEY}.doc_id"), f"{DOC_KEY}.text_hash"
-    )
+    holders = Window.partitionBy(*DIGEST, scatter).orderBy(*precedence)
     in_text = Window.partitionBy(DOC_KEY).orderBy("start")
     after_gap = F.col("start") > F.lag("end", default=-1).over(in_text)
     return (
-        chunks.withColumn("rank", F.rank().over(by_age))
+        chunks.withColumn("rank", F.rank().over(holders))
         .where("seen_nearby OR rank > 1")
         .withColumn("run", F.when(after_gap, F.col("start")))
         .withColumn("run", F.max("run").over(in_text))
@@ -131,10 +131,11 @@ def _repeated_runs(docs: DataFrame, chunker: Chunker, min_bytes: int) -> DataFra
 
 
 def _chunks(chunker: Chunker, batches: Batches) -> Batches:
+    """The chunks of documents that come in order of precedence. Repeated rows are chunked once."""
     for batch in by_text_size(batches, _BATCH_BYTES):
-        texts = batch["text"].cast(pa.large_binary())
+        keys, texts = batch[DOC_KEY].to_pylist(), batch["text"].cast(pa.large_binary())
         owners, starts, ends, digests = [], [], [], []
-        for row in _distinct_by_age(batch[DOC_KEY]):
+        for _, (row, *_) in groupby(range(len(batch)), keys.__getitem__):
             data = texts[row].as_py()
             cuts = chunker.boundaries(data)
             owners += [row] * (len(cuts) - 1)
@@ -156,15 +157,6 @@ def _chunks(chunker: Chunker, batches: Batches) -> Batches:
         )
 
 
-def _distinct_by_age(keys: pa.StructArray) -> list[int]:
-    """One row number for each key, in the order in which documents lay claim to a chunk."""
-    rows = {
-        (key["doc_id"] is None, key["doc_id"] or 0, key["text_hash"]): row
-        for row, key in enumerate(keys.to_pylist())
-    }
-    return [rows[age] for age in sorted(rows)]
-
-
 def _cut_texts(texts: pa.Array, runs: pa.Array) -> pa.Array:
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     cuts = (_cut(text.as_py(), own.as_py()) for text, own in zip(texts, runs, strict=True))

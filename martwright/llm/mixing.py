@@ -36,15 +36,16 @@ def plan_mix(
     left out. Repeated rows all count, and get the same number of copies. A null id changes nothing.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _planned(docs, weights, total_words, max_copies, seed).select(
-        f"{DOC_KEY}.doc_id",
-        "group.source",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.col("copies")).alias("taken"),
-        F.expr("explode(array_repeat(copies, int(rows))) AS copies"),
-    )
+    with ScratchScope() as scope:
+        sized = _sized(docs)
+        plan = materialize(_planned(sized, weights, total_words, max_copies, seed))
+        return scope.keep(
+            join_lookup(sized, plan, [DOC_KEY, "group"], "inner").selectExpr(
+                *(f"{DOC_KEY}.doc_id", "group.source", "size", "source_size", "target"),
+                "size * copies AS taken",
+                "copies",
+            )
+        )
 
 
 def mix_sources(
@@ -59,7 +60,9 @@ def mix_sources(
     A column of that name is replaced; all others pass through.
     """
     key, copies = unused_name(docs, "mix_key"), unused_name(docs, "copies")
-    plan = _planned(docs, weights, total_words, max_copies, seed).where("copies > 0")
+    with ScratchScope() as scope:
+        planned = _planned(_sized(docs), weights, total_words, max_copies, seed)
+        plan = scope.keep(planned.where("copies > 0"))
     taken = plan.select(F.struct(DOC_KEY, "group").alias(key), F.col("copies").alias(copies))
     return (
         docs.withColumn(key, F.struct(document_key(), _group()))
@@ -74,27 +77,23 @@ def _group() -> Column:
     return F.struct("source").alias("group")
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    size = F.regexp_count(text_or_empty(), F.lit(f"[^{BLANKS}]+")).cast("bigint")
+    return materialize(docs.select(document_key(), _group(), size.alias("size")))
+
+
 def _planned(
-    docs: DataFrame, weights: DataFrame, total_words: float | None, max_copies: int, seed: int
+    sized: DataFrame, weights: DataFrame, total_words: float | None, max_copies: int, seed: int
 ) -> DataFrame:
-    """The ``copies`` of each distinct document, which stands for a number of equal ``rows``."""
-    size = F.regexp_count(text_or_empty(), F.lit(f"[^{BLANKS}]+")).cast("bigint")
-    with ScratchScope() as scope:
-        units = materialize(
-            docs.groupBy(document_key(), _group(), size.alias("size"))
-            .agg(F.count("*").alias("rows"))
-            .withColumn("words", F.col("size") * F.col("rows"))
-        )
-        # Documents of one source and size share a rate, so the Newton steps need only this table.
-        histogram = materialize(
-            units.groupBy("group", "size").agg(
-                F.sum("words").alias("words"), F.count("*").alias("units")
-            )
-        )
-        sources = _with_targets(_sources(histogram, weights), total_words, max_copies)
-        tilts = _solve_tilts(histogram, sources, max_copies)
-        rated = join_lookup(units, tilts, ["group"]).withColumn("rate", _rate(max_copies))
-        return scope.keep(_rounded(rated, seed))
+    """The ``copies`` of each distinct document. Repeated rows form one unit."""
+    units = materialize(sized.groupBy(DOC_KEY, "group", "size").agg(F.sum("size").alias("words")))
+    # Documents of one source and size share a rate, so the Newton steps need only this table.
+    by_size = units.groupBy("group", "size")
+    histogram = materialize(by_size.agg(F.sum("words").alias("words"), F.count("*").alias("units")))
+    sources = _with_targets(_sources(histogram, weights), total_words, max_copies)
+    tilts = _solve_tilts(histogram, sources, max_copies)
+    rated = join_lookup(units, tilts, ["group"]).withColumn("rate", _rate(max_copies))
+    return _rounded(rated, seed)
 
 
 def _sources(histogram: DataFrame, weights: DataFrame) -> DataFrame:
@@ -192,12 +191,13 @@ def _rounded(rated: DataFrame, seed: int) -> DataFrame:
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), DOC_KEY), 12) + 0.5) / 2.0**52
     fraction = F.col("rate") - F.floor("rate")
-    priority = F.log(F.try_divide(draw * (1 - fraction), (1 - draw) * fraction))
+    # The floor keeps the logarithm finite, so documents without a fraction also fill many bands.
+    odds = F.greatest(fraction / (1 - fraction), F.lit(1e-18))
     banded = rated.withColumns(
         {
             "settled": F.floor("rate") * F.col("words"),
             "optional": F.when(fraction > 0, F.col("words")).otherwise(0),
-            "priority": F.least(F.coalesce(priority, F.log(draw / (1 - draw))), draw * 4 + 50),
+            "priority": F.log(draw / (1 - draw) / odds),
         }
     ).withColumn("band", F.floor(F.col("priority") * F.sqrt("source_units") / 4))
     source = Window.partitionBy("group")
@@ -211,6 +211,5 @@ def _rounded(rated: DataFrame, seed: int) -> DataFrame:
     halfway = F.col("offset") + F.sum("optional").over(in_band) - F.col("optional") / 2
     goes_up = (F.col("optional") > 0) & (halfway <= F.col("target"))
     copies = (F.floor("rate") + goes_up.cast("int")).cast("int").alias("copies")
-    return banded.join(offsets, ["group", "band"]).select(
-        DOC_KEY, "group", "size", "rows", "source_size", "target", copies
-    )
+    placed = banded.join(offsets, ["group", "band"])
+    return placed.select(DOC_KEY, "group", "source_size", "target", copies)

@@ -1,9 +1,9 @@
 """Score toxicity by the labels of the most similar labelled documents.
 
-A few words make a text toxic, and over all its words the cosine would measure its topic instead. So,
-as is usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), the terms are the words
-that the labels show to matter. One further term counts all words, so that a stray word weighs less
-in a long text than in a short one.
+A few words make a text toxic, and over all its words the cosine would measure its topic instead.
+So, as is usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), the terms are the
+words that the labels show to matter. One further term counts all words, so that a stray word weighs
+less in a long text than in a short one.
 """
 
 import math
@@ -28,6 +28,7 @@ from martwright.llm.documents import (
     text_or_empty,
     without,
 )
+from martwright.llm.sampling import bounded_sample
 from martwright.sources.scratch import ScratchScope, materialize
 
 # A neighbour's vote weighs its cosine divided by its cosine distance plus this much.
@@ -50,13 +51,15 @@ class ToxicitySettings:
         max_examples: At most this many labelled documents, drawn by hash, are the examples. With
             ``max_terms`` it bounds the index that every task gets.
         max_terms: At most this many words are terms, the most significant ones.
-        min_significance: The G statistic by which a word must lean to toxic examples. 15 is p < 1e-4.
+        min_lift: A term must be this many times as common in toxic examples as in clean ones.
+        min_significance: The G statistic that this difference must reach. 15 is p < 0.0001.
         neighbours: How many examples vote.
         evidence: How many of them are reported.
     """
 
     max_examples: int = 30_000
     max_terms: int = 2_048
+    min_lift: float = 5.0
     min_significance: float = 15.0
     neighbours: int = 15
     evidence: int = 3
@@ -77,9 +80,9 @@ def score_toxicity(
     the nearest examples and ``telling_words`` the document's terms. Equal texts score equally.
 
     A null or empty text has no neighbours and the lowest score; a long one is read whole. Repeated
-    rows and rows without an id are scored like any other. Labels with a null, or without a document,
-    are ignored, and an id labelled both ways counts as toxic. Without any example all scores are 0.
-    Other columns are ignored, and an empty table gives no rows.
+    rows and rows without an id are scored like any other. Labels with a null, or without a
+    document, are ignored, and an id labelled both ways counts as toxic. Without any example all
+    scores are 0. Other columns are ignored, and an empty table gives no rows.
     """
     with ScratchScope() as scope:
         examples = _examples(docs if labelled_docs is None else labelled_docs, labels, settings)
@@ -116,20 +119,29 @@ def drop_toxic(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The bounded sample: ``doc_key``, ``text`` and whether it is ``toxic``."""
-    drawn = (
+    """The bounded sample: ``doc_key``, ``text`` and whether it is ``toxic``.
+
+    Copies would make every rare word of one toxic text look telling, and would vote as a bloc. So
+    of equally labelled texts with the same MinHash, only one is an example.
+    """
+    usable = materialize(
         labels.select("doc_id", "toxic")
         .dropna()
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(settings.max_examples)
     )
-    # Bounded by the limit above.
+    drawn = bounded_sample(usable, "doc_id", settings.max_examples)
     labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(drawn), "doc_id")
     one_each = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return materialize(one_each.select(document_key(), "toxic", "text"))
+    min_hash = "array_min(transform(words, (word, at) -> xxhash64(slice(words, at + 1, 5))))"
+    sample = materialize(
+        one_each.withColumn("words", F.split("text", " ")).select(
+            document_key(), "toxic", "text", F.expr(min_hash).alias("min_hash")
+        )
+    )
+    originals = sample.groupBy("min_hash", "toxic").agg(F.min(DOC_KEY).alias(DOC_KEY))
+    return sample.join(F.broadcast(materialize(originals)), DOC_KEY, "left_semi").drop("min_hash")
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -140,12 +152,14 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
-    """The words that toxic examples hold more often than chance allows, the surest first."""
+    """The words that toxic examples hold far more often than clean ones, the surest first."""
     total, toxic_total = examples.agg(F.count("*"), F.count_if("toxic")).first()
 
     def likelihood(hits: Column, trials: Column) -> Column:
         counts = (hits, trials - hits)
-        return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in counts)
+        return sum(
+            F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in counts
+        )
 
     holders, toxic = F.col("holders"), F.col("toxic")
     apart = likelihood(toxic, holders) + likelihood(toxic_total - toxic, total - holders)
@@ -154,7 +168,7 @@ def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> list[str]
         examples.mapInArrow(_holders_by_word, "word string, holders bigint, toxic bigint")
         .groupBy("word")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
-        .where(toxic * total > holders * toxic_total)
+        .where(toxic * (total - toxic_total) >= (holders - toxic) * toxic_total * settings.min_lift)
         .where(significance >= settings.min_significance)
         .orderBy(significance.desc(), "word")
     )

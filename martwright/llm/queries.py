@@ -126,6 +126,6 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.expr(IS_HELD_OUT).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        "telling_words",
+        "telling_terms",
         "evidence",
     )

@@ -2,12 +2,13 @@
 
 A few words make a text toxic, and over all its words the cosine would measure its topic instead.
 So, as is usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), the terms are the
-words that the labels show to matter. One further term counts all words, so that a stray word weighs
-less in a long text than in a short one.
+words and word stems that the labels show to matter. One further term counts all words, so that a
+stray word weighs less in a long text than in a short one.
 """
 
 import math
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -50,17 +51,19 @@ class ToxicitySettings:
     Attributes:
         max_examples: At most this many labelled documents, drawn by hash, are the examples. With
             ``max_terms`` it bounds the index that every task gets.
-        max_terms: At most this many words are terms, the most significant ones.
+        max_terms: At most this many words and stems are terms, the most significant ones.
+        stem_lengths: A word's first so many letters are a stem, which its other forms share.
         min_lift: A term must be this many times as common in toxic examples as in clean ones.
-        min_significance: The G statistic that this difference must reach. 15 is p < 0.0001.
+        min_significance: The G statistic that this difference must reach. 10.83 is p < 0.001.
         neighbours: How many examples vote.
         evidence: How many of them are reported.
     """
 
     max_examples: int = 30_000
     max_terms: int = 2_048
+    stem_lengths: tuple[int, ...] = (4, 6)
     min_lift: float = 5.0
-    min_significance: float = 15.0
+    min_significance: float = 10.83
     neighbours: int = 15
     evidence: int = 3
 
@@ -76,8 +79,9 @@ def score_toxicity(
     ``labels`` marks documents by ``doc_id`` as ``toxic`` (1) or not (0). Their texts are taken from
     ``labelled_docs``, by default the documents themselves. The nearest examples by exact TF-IDF
     cosine vote, the nearer the more, and the vote is calibrated into a probability on how each
-    example fares among the others. Document frequencies cover all of ``docs``. ``evidence`` lists
-    the nearest examples and ``telling_words`` the document's terms. Equal texts score equally.
+    example fares among the others. Document frequencies cover all of ``docs`` and the examples.
+    ``evidence`` lists the nearest examples, and ``telling_terms`` the document's own terms. Equal
+    texts score equally.
 
     A null or empty text has no neighbours and the lowest score; a long one is read whole. Repeated
     rows and rows without an id are scored like any other. Labels with a null, or without a
@@ -86,20 +90,23 @@ def score_toxicity(
     """
     with ScratchScope() as scope:
         examples = _examples(docs if labelled_docs is None else labelled_docs, labels, settings)
-        words = _telling_words(examples, settings)
-        counted = materialize(_count_terms(keyed_texts(docs), words))
-        known = materialize(_count_terms(examples, words))
-        jury = _Jury(known.toArrow(), _inverse_frequencies(counted, len(words) + 1), settings)
+        terms = _telling_terms(examples, settings)
+        counted = materialize(_count_terms(keyed_texts(docs), terms, settings))
+        known = materialize(_count_terms(examples, terms, settings))
+        corpus = counted.select("terms")
+        if labelled_docs is not None:
+            corpus = corpus.union(known.join(counted, DOC_KEY, "left_anti").select("terms"))
+        jury = _Jury(known.toArrow(), _inverse_frequencies(corpus, len(terms) + 1), settings)
         trials = known.mapInArrow(jury.try_examples, "vote double, toxic boolean").toArrow()
         slope, intercept = _calibrate(trials["vote"].to_numpy(), trials["toxic"].to_numpy())
-        spelled = F.split(F.lit(" ".join(words)), " ")
+        spelled = F.split(F.lit(" ".join(terms)), " ")
         return scope.keep(
             counted.mapInArrow(jury.vote, _VOTES_SCHEMA).select(
                 f"{DOC_KEY}.doc_id",
                 (1 / (1 + F.exp(-(F.col("vote") * slope + intercept)))).alias("score"),
                 F.transform(
                     F.array_remove("terms", _ALL_WORDS), lambda term: F.element_at(spelled, term)
-                ).alias("telling_words"),
+                ).alias("telling_terms"),
                 "evidence",
                 DOC_KEY,
             )
@@ -151,8 +158,16 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words, np.repeat(np.arange(len(texts)), np.diff(offsets))
 
 
-def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
-    """The words that toxic examples hold far more often than clean ones, the surest first."""
+def _forms(words: pa.Array, stem_lengths: Sequence[int]) -> Iterator[pa.Array]:
+    """The words, and their stems of each length, as in ``stem*``. Too short a word has null."""
+    yield words
+    for length in stem_lengths:
+        stems = pc.utf8_replace_slice(words, length, sys.maxsize, "*")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
+
+
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
+    """The words and stems that toxic examples hold far more often than clean ones, surest first."""
     total, toxic_total = examples.agg(F.count("*"), F.count_if("toxic")).first()
 
     def likelihood(hits: Column, trials: Column) -> Column:
@@ -164,30 +179,37 @@ def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> list[str]
     holders, toxic = F.col("holders"), F.col("toxic")
     apart = likelihood(toxic, holders) + likelihood(toxic_total - toxic, total - holders)
     significance = F.round(2 * (apart - likelihood(F.lit(toxic_total), F.lit(total))), 6)
+    count_holders = partial(_holders_by_term, settings.stem_lengths)
     ranked = (
-        examples.mapInArrow(_holders_by_word, "word string, holders bigint, toxic bigint")
-        .groupBy("word")
+        examples.mapInArrow(count_holders, "term string, holders bigint, toxic bigint")
+        .groupBy("term")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
         .where(toxic * (total - toxic_total) >= (holders - toxic) * toxic_total * settings.min_lift)
         .where(significance >= settings.min_significance)
-        .orderBy(significance.desc(), "word")
+        .orderBy(significance.desc(), "term")
     )
-    return [row.word for row in ranked.take(settings.max_terms)]
+    return [row.term for row in ranked.take(settings.max_terms)]
 
 
-def _holders_by_word(batches: Batches) -> Batches:
+def _holders_by_term(stem_lengths: Sequence[int], batches: Batches) -> Batches:
     for batch in by_text_size(batches, _BATCH_BYTES):
         words, rows = _words(batch["text"])
-        kinds = len(words.dictionary)
-        rows, held, _ = _tally(rows, words.indices.to_numpy(), kinds)
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        yield pa.record_batch(
-            {
-                "word": words.dictionary.cast(batch["text"].type),
-                "holders": np.bincount(held, minlength=kinds),
-                "toxic": np.bincount(held[is_toxic], minlength=kinds),
-            }
-        )
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        for form in map(pc.dictionary_encode, _forms(words.dictionary, stem_lengths)):
+            kinds, terms = len(form.dictionary), _per_word(form.indices, words)
+            holders, held, _ = _tally(rows[terms >= 0], terms[terms >= 0], kinds)
+            yield pa.record_batch(
+                {
+                    "term": form.dictionary.cast(batch["text"].type),
+                    "holders": np.bincount(held, minlength=kinds),
+                    "toxic": np.bincount(held[is_toxic[holders]], minlength=kinds),
+                }
+            )
+
+
+def _per_word(numbers: pa.Array, words: pa.DictionaryArray) -> np.ndarray:
+    """Each word's number, from those of the distinct words. Null becomes -1."""
+    return numbers.fill_null(-1).to_numpy()[words.indices.to_numpy()]
 
 
 def _tally(rows: np.ndarray, terms: np.ndarray, kinds: int) -> tuple[np.ndarray, ...]:
@@ -196,23 +218,24 @@ def _tally(rows: np.ndarray, terms: np.ndarray, kinds: int) -> tuple[np.ndarray,
     return *np.divmod(pairs, max(kinds, 1)), counts
 
 
-def _count_terms(texts: DataFrame, words: list[str]) -> DataFrame:
-    """Replace ``text`` by its ``terms``, numbered from 1 as the words are, and their ``counts``."""
+def _count_terms(texts: DataFrame, vocabulary: list[str], settings: ToxicitySettings) -> DataFrame:
+    """Replace ``text`` by its ``terms`` and their ``counts``. The vocabulary is numbered from 1."""
     others = texts.drop("text").schema.toNullable().toDDL()
     schema = f"{others}, terms array<int>, counts array<int>"
-    return texts.mapInArrow(partial(_term_counts, words), schema)
+    return texts.mapInArrow(partial(_term_counts, vocabulary, settings.stem_lengths), schema)
 
 
-def _term_counts(vocabulary: list[str], batches: Batches) -> Batches:
+def _term_counts(vocabulary: list[str], stem_lengths: Sequence[int], batches: Batches) -> Batches:
+    wanted = pa.array(vocabulary, pa.large_string())
     for batch in by_text_size(batches, _BATCH_BYTES):
         words, rows = _words(batch["text"])
-        numbers = pc.index_in(words.dictionary, pa.array(vocabulary, words.dictionary.type))
-        terms = (numbers.fill_null(-1).to_numpy() + 1)[words.indices.to_numpy()]
         lengths = np.bincount(rows)
         worded = np.flatnonzero(lengths)
-        rows = np.append(rows[terms > 0], worded)
-        terms = np.append(terms[terms > 0], np.full(len(worded), _ALL_WORDS))
-        rows, terms, counts = _tally(rows, terms, len(vocabulary) + 1)
+        found = [(worded, np.full(len(worded), _ALL_WORDS))]
+        for form in _forms(words.dictionary, stem_lengths):
+            terms = _per_word(pc.index_in(form, wanted), words) + 1
+            found.append((rows[terms > 0], terms[terms > 0]))
+        rows, terms, counts = _tally(*np.hstack(found), len(vocabulary) + 1)
         counts[terms == _ALL_WORDS] = lengths[worded]
         offsets, counted = offsets_of(rows, len(batch)), batch.drop_columns("text")
         for name, values in (("terms", terms), ("counts", counts)):

@@ -15,17 +15,18 @@ from martwright.llm.mixing import plan_mix
 from martwright.llm.simhash_dedup import group_near_duplicates
 from martwright.llm.substring_dedup import drop_repeated_passages
 from martwright.llm.toxicity import score_toxicity
-from martwright.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from martwright.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from martwright.operators.ranking import POSITION, ascending, number_rows
+from martwright.sources.literals import literal_frame
 from martwright.sources.tables import table_path
 
-URL_RULES = (
-    UrlRule(ALLOW, "com"),
-    UrlRule(BLOCK, "example.com", "/en/"),
-    UrlRule(ALLOW, "www.example.com", "/en/"),
-    UrlRule(BLOCK, "net", "/es/"),
-    UrlRule(BLOCK, "net", "/fr/"),
-)
+URL_RULES = [
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+]
 SOURCE_WEIGHTS = [5, 2, 1]
 CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The fifth of the documents whose labels are kept for measuring accuracy.
@@ -70,7 +71,8 @@ def lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether every page is allowed, by the ``URL_RULES`` or else by its host's reputation."""
-    return judge_urls(read_corpus_table(spark, sf_dir, "pages"), URL_RULES)
+    rules = literal_frame(spark, URL_RULES, RULE_SCHEMA)
+    return judge_urls(read_corpus_table(spark, sf_dir, "pages"), rules)
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from martwright.operators.skew import find_hot_keys, join_lookup
 from martwright.sources.scratch import ScratchScope, materialize
 
 ALLOW, BLOCK = "allow", "block"
+RULE_SCHEMA = "verdict string, host string, path string"
 
 # Words that mark a host name as a seed of distrust: gambling, adult and spam sites.
 SUSPECT_WORDS = ("adult", "bets", "casino", "pills", "porn", "spam", "viagra", "warez", "xxx")
@@ -25,29 +26,6 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<=\s)href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """A verdict for a host and all its subdomains, wherever the path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self) -> None:
-        if self.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {self.verdict}")
-
-    @property
-    def name(self) -> str:
-        """How results refer to the rule."""
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule covers a URL."""
-        is_covered = (host == self.host) | host.endswith(f".{self.host}")
-        return is_covered & path.startswith(self.path)
-
-
 @dataclass(frozen=True)
 class Propagation:
     """How trust and distrust spread, and how much distrust blocks a host.
@@ -67,49 +45,48 @@ class Propagation:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: DataFrame,
     suspect_words: Sequence[str] = SUSPECT_WORDS,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
     """One row per row of (``page_id``, ``url``, ``html``), with a ``verdict`` and its grounds.
 
-    The longest ``rule`` that fits the URL's ``host`` and ``path`` decides; in a tie, a blocking
-    one. Without any, the host's ``trust`` and ``distrust`` do. A host is a blocked seed if rules
-    block most of its pages or its name has one of the ``suspect_words``. Otherwise it is a trusted
-    seed if rules allow most of its pages.
+    ``rules`` is a table of ``RULE_SCHEMA``, which may be a whole blocklist. A rule fits its host
+    and all subdomains wherever the URL's path starts with its own. The longest ``rule`` that fits a
+    page's ``host`` and ``path`` decides; in a tie, a blocking one. Without any, the host's
+    ``trust`` and ``distrust`` do. A host is a blocked seed if rules block most of its pages or its
+    name has one of the ``suspect_words``. Otherwise it is a trusted seed if rules allow most of its
+    pages.
 
     A URL that is null or lacks ``://`` has an empty host and path, takes no part in the graph and
     is allowed. Null or empty HTML has no links, and long HTML is read whole. Repeated rows each get
-    the verdict, and repeated links count once. The id is only handed through. Other columns are
-    ignored, and an empty table gives no rows.
+    the verdict, and repeated links count once. The id is only handed through. Rules with a null or
+    an unknown verdict and other columns are ignored, and an empty table gives no rows.
     """
-    url = F.coalesce("url", F.lit(""))
-    host, path = F.col("host"), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
-    fitting = F.coalesce(
-        *(F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in ranked),
-        F.lit(None).cast("array<string>"),
-    )
+    url, host = F.coalesce("url", F.lit("")), F.col("host")
     located = pages.select(
         "page_id",
         lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         "html",
-    ).withColumns({"rule": fitting[0], "ruling": fitting[1]})
+    )
     linked_hosts = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
-    addressed = located.where(host != "")
-    edges = addressed.select(host.alias("source"), F.explode(linked_hosts).alias("target"))
-    edges = edges.withColumn("target", lower_ascii(F.col("target")))
-    hosts = rank_hosts(edges, _seeds(addressed, suspect_words), propagation)
-    return join_lookup(located.drop("html"), hosts, ["host"]).select(
-        "page_id",
-        "host",
-        "path",
-        "rule",
-        F.coalesce("ruling", "verdict", F.lit(ALLOW)).alias("verdict"),
-        F.coalesce("trust", F.lit(0.0)).alias("trust"),
-        F.coalesce("distrust", F.lit(0.0)).alias("distrust"),
+    edges = (
+        located.where(host != "")
+        .select(host.alias("source"), F.explode(linked_hosts).alias("target"))
+        .withColumn("target", lower_ascii(F.col("target")))
     )
+    with ScratchScope() as scope:
+        ruled = materialize(_with_rulings(located.drop("html"), rules))
+        hosts = rank_hosts(edges, _seeds(ruled.where(host != ""), suspect_words), propagation)
+        return scope.keep(
+            join_lookup(ruled, hosts, ["host"]).select(
+                *("page_id", "host", "path", "rule"),
+                F.coalesce("ruling", "verdict", F.lit(ALLOW)).alias("verdict"),
+                F.coalesce("trust", F.lit(0.0)).alias("trust"),
+                F.coalesce("distrust", F.lit(0.0)).alias("distrust"),
+            )
+        )
 
 
 def rank_hosts(
@@ -142,6 +119,27 @@ def rank_hosts(
         return scope.keep(_judged(materialize(totals), propagation))
 
 
+def _with_rulings(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the deciding ``rule`` and its ``ruling``. Domains are matched once per host."""
+    usable = rules.select("verdict", "host", "path").dropna().where("host <> ''")
+    usable = usable.where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
+    (depth,) = usable.agg(F.max(F.size(F.split("host", r"\.")))).first()
+    by_domain = usable.withColumn("host", lower_ascii(F.col("host"))).selectExpr(
+        "host AS domain",
+        "struct(length(host || path) AS length, verdict, host || path AS name, path) AS rule",
+    )
+    domains = [F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]
+    hosts = pages.select("host").distinct()
+    within = hosts.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
+    fitting = join_lookup(materialize(within), materialize(by_domain), ["domain"], "inner")
+    by_host = materialize(fitting.groupBy("host").agg(F.collect_list("rule").alias("rules")))
+    # Of two rules of one length, the blocking one is the greater.
+    deciding = F.expr("array_max(filter(rules, rule -> startswith(path, rule.path)))")
+    return join_lookup(pages, by_host, ["host"]).select(
+        *pages.columns, deciding["name"].alias("rule"), deciding["verdict"].alias("ruling")
+    )
+
+
 def _seeds(ruled_pages: DataFrame, suspect_words: Sequence[str]) -> DataFrame:
     words = F.lit(list(suspect_words)).cast("array<string>")
     is_suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), words)

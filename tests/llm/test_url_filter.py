@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from martwright.llm.queries import URL_RULES
-from martwright.llm.url_filter import ALLOW, BLOCK, Propagation, UrlRule, judge_urls, rank_hosts
+from martwright.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, Propagation, judge_urls, rank_hosts
 from tests.comparing import assert_same_rows, rows
 from tests.llm.building import CORPUS_SCHEMAS, with_clashing_columns
 
@@ -30,7 +30,7 @@ def test_the_longest_fitting_rule_decides(frame):
     }
     long_html = "<a " * 50_000
     pages = frame(PAGES, [(None, url, html) for url in cases for html in (None, None, long_html)])
-    verdicts = judge_urls(with_clashing_columns(pages), URL_RULES)
+    verdicts = judge_urls(with_clashing_columns(pages), frame(RULE_SCHEMA, URL_RULES))
     assert_same_rows(verdicts.select("host", "path", "rule", "verdict"), list(cases.values()) * 3)
 
 
@@ -47,7 +47,8 @@ def test_hosts_without_a_rule_are_judged_by_their_links(frame, at_any_scale):
         "casinos-history.test": None,
     }
     pages = frame(PAGES, [(1, f"http://{host}/", html) for host, html in links.items()])
-    verdicts = judge_urls(pages, [UrlRule(ALLOW, "good.test"), UrlRule(BLOCK, "bad.test")])
+    rules = frame(RULE_SCHEMA, [(ALLOW, "good.test", "/"), (BLOCK, "bad.test", "/")])
+    verdicts = judge_urls(pages, rules)
     blocked = {
         host for host, verdict in rows(verdicts.select("host", "verdict")) if verdict == BLOCK
     }
@@ -81,6 +82,11 @@ def test_scores_are_personalised_page_rank_forwards_and_backwards(frame):
     assert found[:, 2] == pytest.approx(page_rank(links.T, distrust, 0.3), abs=2e-5)
 
 
-def test_a_rule_needs_a_known_verdict():
-    with pytest.raises(ValueError, match="must allow or block"):
-        UrlRule("maybe", "com")
+def test_a_tie_blocks_and_odd_rules_are_ignored(frame):
+    tied = [(ALLOW, "a.org", "/"), (BLOCK, "ORG", "/xy"), (BLOCK, "ORG", "/xy")]
+    odd = [("maybe", "b.org", "/"), (BLOCK, None, "/"), (BLOCK, "b.org", None), (BLOCK, "", "")]
+    pages = frame(PAGES, [(1, "http://a.org/xyz", ""), (2, "http://b.org/", ""), (3, None, "")])
+    verdicts = judge_urls(pages, frame(RULE_SCHEMA, tied + odd)).select(
+        "page_id", "rule", "verdict"
+    )
+    assert_same_rows(verdicts, [(1, "org/xy", BLOCK), (2, None, ALLOW), (3, None, ALLOW)])

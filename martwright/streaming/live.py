@@ -6,18 +6,21 @@ deliveries, and return the final result.
 
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.export.ledger import fold_runs
 from martwright.functions.temporal import DayRange
+from martwright.operators.access import Caller
 from martwright.operators.changelog import DELETE, UPDATE, apply_edits, as_edits, fold_edits
 from martwright.operators.combine import scalar_of
 from martwright.operators.ranking import POSITION, TOP_LIST_ROWS, top_rows
+from martwright.plans.consumers.policy import OPS, POLICY
 from martwright.plans.content.articles import ARTICLES, newest_article_first
 from martwright.plans.monitoring.connections import SERVED_DATABASE, latest_poll, with_labels
-from martwright.plans.monitoring.runs import newest_run_first
+from martwright.plans.monitoring.runs import EXPORT_RUNS, newest_run_first
 from martwright.plans.monitoring.statements import (
     PANEL_ROWS,
     for_display,
@@ -102,11 +105,16 @@ def watch_published_articles(
     )
 
 
-def watch_run_status(events: DataFrame, limit: int = 5) -> LiveQuery:
-    """The newest export runs of a stream of ledger writes, each turning into its outcome."""
+def watch_run_status(
+    events: DataFrame, limit: int = 5, visible: Callable[[DataFrame], DataFrame] = lambda runs: runs
+) -> LiveQuery:
+    """The newest export runs of a stream of ledger writes, each turning into its outcome.
+
+    ``visible`` cuts the runs down before the limit. A run must not lose visibility by finishing.
+    """
     return LiveQuery(
         "run_status",
-        fold_runs(events).select("run_id", "started_at", "status", "rows_loaded"),
+        visible(fold_runs(events)).select("run_id", "started_at", "status", "rows_loaded"),
         "update",
         keep_leaders("run_id", newest_run_first(), limit),
         lambda leaders: leaders.select(POSITION, "run_id", "status", "rows_loaded"),
@@ -188,9 +196,13 @@ def live_published_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def live_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Follow the five newest export runs from ``running`` to their outcome."""
-    return replayed(spark, sf_dir, "run_events", watch_run_status)
+def live_run_status(spark: SparkSession, sf_dir: str, caller: Caller = Caller(OPS)) -> DataFrame:
+    """Follow the five newest export runs from ``running`` to their outcome, as the caller may."""
+
+    def granted(runs: DataFrame) -> DataFrame:
+        return POLICY.slice({EXPORT_RUNS: runs}, EXPORT_RUNS, caller)
+
+    return replayed(spark, sf_dir, "run_events", partial(watch_run_status, visible=granted))
 
 
 def live_top_statements(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Compare Spark results with expected rows and with DuckDB."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
@@ -48,6 +50,19 @@ def sql_rows(sql: str, folder: str) -> list[tuple]:
     return _plain_rows(run_sql(sql, folder))
 
 
+@contextmanager
+def explained_writes() -> Iterator[None]:
+    """Print the plan of every frame that is written as Parquet within the block."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", explain_and_write):
+        yield
+
+
 def _plain_rows(table: pa.Table) -> list[tuple]:
     return [_plain(row) for row in table.to_pylist()]
 

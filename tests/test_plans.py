@@ -5,7 +5,6 @@ from collections import Counter
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from martwright.operators.nested_reads import Read
 from martwright.operators.ranking import descending
@@ -19,7 +18,7 @@ from martwright.plans.monitoring.statements import top_statements
 from martwright.plans.taxi.analytics import borough_zone_preview, trips_per_day
 from martwright.plans.taxi.marts import payment_daily_stats, zone_daily_stats
 from martwright.plans.taxi.quality import mart_reconciliation
-from tests.comparing import rows
+from tests.comparing import explained_writes, rows
 
 
 @pytest.fixture
@@ -32,17 +31,11 @@ def plan(spark, data_dir, capsys):
 
 
 @pytest.fixture
-def every_plan(plan, configure, monkeypatch):
+def every_plan(plan, configure):
     """Like ``plan``, but with the plans of all that the query writes along the way."""
     configure({"spark.sql.maxMetadataStringLength": "5000"})
-    write = DataFrameWriter.parquet
-
-    def explain_and_write(writer, path):
-        writer._df.explain()
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    return plan
+    with explained_writes():
+        yield plan
 
 
 def test_the_zone_mart_aggregates_its_one_scan_of_trips_before_any_join(plan):

@@ -9,17 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.export.ledger import RunLedger
+from martwright.operators.access import AccessDenied, Caller
 from martwright.plans.consumers.policy import POLICY
 from martwright.plans.taxi.source import PINNED_DAYS, TRIP_CONTRACT, ZONE_CONTRACT
 from martwright.session import STATE_SETTINGS
 from martwright.sources.folders import Folder
 from martwright.sources.store import TableStore
-from martwright.sources.tables import SCHEMAS, table_path
+from martwright.sources.tables import SCHEMAS, read_table, table_path
 from martwright.streaming import audiences, live
 from martwright.streaming.replay import replay_table
 from martwright.streaming.subscription import LiveQuery, Subscription
 from tests.building import trip, utc, write_tables, zones
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, explained_writes, rows
 
 
 def at(minute):
@@ -119,6 +120,32 @@ def test_the_table_is_ranked_again_only_when_the_reserve_runs_out(follow, frame,
     assert len(rankings) == 2
 
 
+def test_a_small_delivery_shuffles_neither_articles_nor_authors(
+    spark, frame, folder, data_dir, configure, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    tables = [read_table(spark, f"{data_dir}/sf0.1", name) for name in ("articles", "authors")]
+    schema, inbox = SCHEMAS["article_changes"], (folder / "inbox").path
+    frame(schema, [change(1, 1, title="new", author_id=1)]).coalesce(1).write.parquet(inbox)
+    query = live.watch_published_articles(spark.readStream.schema(schema).parquet(inbox), *tables)
+    subscription = Subscription(query, folder)
+    running = subscription.start(None)
+    running.awaitTermination()
+    running.explain()
+    stored = subscription.store.current()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    with explained_writes():
+        assert query.advance(stored[query.name], stored["batches"]) is not None
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastHashJoin") == 4
+    assert plans.count("Exchange hashpartitioning") == 1
+
+
+def test_an_analyst_cannot_subscribe_to_the_ledger(spark, tmp_path):
+    with pytest.raises(AccessDenied, match="export_runs not found"):
+        live.live_run_status(spark, write_tables(tmp_path), Caller("analyst"))
+
+
 def subscription_requests(frame, table, *callers):
     asked = {"op": "select", "target_table": table}
     requests = [{**asked, "request_id": number, **caller} for number, caller in enumerate(callers)]

@@ -48,7 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.col("node").cast("bigint"), F.col("parent").cast("bigint"))
     links = links.where("node <> parent").mapInArrow(_contract, LINK_SCHEMA)
     while True:
-        by_child = links.repartition("node").sortWithinPartitions("node")
+        # Many tasks find the same link for a node of a dense group.
+        by_child = links.distinct().repartition("node").sortWithinPartitions("node")
         links = stored_links.store(by_child.mapInArrow(_contract, LINK_SCHEMA))
         open_nodes = stored_open.store(_open_nodes(links))
         if open_nodes.isEmpty():

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import ScratchScope, materialize
 
 HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -65,13 +65,14 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[Column | str]) -> HotKeys:
         return HotKeys(columns)
     limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     counts = frame.groupBy(F.xxhash64(*columns).alias("_hot_hash")).agg(F.count("*").alias("rows"))
-    large = materialize(counts.where(F.col("rows") > limit))
-    (total,) = large.agg(F.sum("rows")).first()
-    if not total:
-        return HotKeys(columns)
-    loads = F.col("rows") / max(limit, total / FINEST_SHARE)
-    splits = (SPARE_SPLITS * F.ceil(loads)).cast("int").alias("_splits")
-    return HotKeys(columns, large.where(loads > 1).select("_hot_hash", splits))
+    with ScratchScope() as scope:
+        large = materialize(counts.where(F.col("rows") > limit))
+        (total,) = large.agg(F.sum("rows")).first()
+        if not total:
+            return HotKeys(columns)
+        loads = F.col("rows") / max(limit, total / FINEST_SHARE)
+        splits = (SPARE_SPLITS * F.ceil(loads)).cast("int").alias("_splits")
+        return HotKeys(columns, scope.keep(large.where(loads > 1).select("_hot_hash", splits)))
 
 
 def join_lookup(

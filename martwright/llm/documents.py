@@ -10,6 +10,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.skew import is_small
+from martwright.sources.scratch import materialize
+
 DOC_KEY = "doc_key"
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 BLANKS = " \t\n\v\f\r"
@@ -44,14 +47,19 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add a column from a table of (``doc_key``, value). It is null for documents not listed."""
     key = unused_name(docs, DOC_KEY)
     keyed = docs.withColumn(key, document_key())
-    return keyed.join(findings.toDF(key, name), key, "left").drop(key)
+    # Findings grow with the corpus but are far narrower than it. Hashing them spares sorting texts.
+    return keyed.join(findings.toDF(key, name).hint("shuffle_hash"), key, "left").drop(key)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_key`` is not among the rejected ones, with all their columns."""
+    """The documents whose ``doc_key`` is not among the rejected ones, with all their columns.
+
+    The rejected keys are stored first. If they are few enough to broadcast, no text is shuffled.
+    """
     key = unused_name(docs, DOC_KEY)
-    keyed = docs.withColumn(key, document_key())
-    return keyed.join(rejected.select(F.col(DOC_KEY).alias(key)), key, "left_anti").drop(key)
+    keys = materialize(rejected.select(F.col(DOC_KEY).alias(key)).distinct())
+    hashed = keys if is_small(keys) else keys.hint("shuffle_hash")
+    return docs.withColumn(key, document_key()).join(hashed, key, "left_anti").drop(key)
 
 
 def lower_ascii(text: Column) -> Column:

@@ -66,7 +66,7 @@ def mix_sources(
     taken = plan.select(F.struct(DOC_KEY, "group").alias(key), F.col("copies").alias(copies))
     return (
         docs.withColumn(key, F.struct(document_key(), _group()))
-        .join(taken, key)
+        .join(taken.hint("shuffle_hash"), key)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
         .drop(key, copies)
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.batches import Batches, whole_runs
 from martwright.llm.components import LINK_SCHEMA, Forest, connected_components
-from martwright.llm.documents import DOC_KEY, DOC_KEY_TYPE, document_key, keyed_texts, unused_name
+from martwright.llm.documents import DOC_KEY, DOC_KEY_TYPE, attach, keyed_texts, unused_name
 from martwright.operators.skew import join_lookup
 from martwright.sources.scratch import ScratchScope, materialize
 
@@ -121,11 +121,13 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. A row without an id stays unless it falls into some group.
     """
-    key = unused_name(docs, DOC_KEY)
-    groups = group_near_duplicates(docs, shingle_words, ring)
-    kept = groups.where("doc_id <=> component_id").select(F.col(DOC_KEY).alias(key))
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return once.join(kept, key, "left_semi").drop(key)
+    with ScratchScope() as scope:
+        groups = group_near_duplicates(docs, shingle_words, ring)
+        kept = scope.keep(groups.where("doc_id <=> component_id").groupBy(DOC_KEY).count())
+    rows = unused_name(docs, "rows")
+    marked = attach(docs, kept, rows)
+    repeated = marked.where(F.col(rows) > 1).dropDuplicates(["doc_id", "text"])
+    return marked.where(F.col(rows) == 1).union(repeated).drop(rows)
 
 
 def _fingerprints(shingle_words: int, batches: Batches) -> Batches:

@@ -61,5 +61,17 @@ def test_each_stage_takes_effect_and_run_chains_them(spark, tables):
     assert_same_rows(whole, rows(mixed.select(whole.columns)))
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "simhash_dedup", "mixing"])
+def test_a_stage_shuffles_texts_once_and_never_sorts_them(spark, tables, configure, capsys, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = read_corpus_table(spark, tables, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Sort" not in plan
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []

@@ -104,7 +104,7 @@ def group_near_duplicates(
         distinct = materialize(
             prints.groupBy("fingerprint").agg(F.min(f"{DOC_KEY}.doc_id").alias("node")).dropna()
         )
-        components = connected_components(_links(distinct, ring))
+        components = connected_components(materialize(_links(distinct, ring)))
         labels = distinct.join(components, "node", "left").select(
             "fingerprint", F.coalesce("component_id", "node").alias("component_id")
         )
@@ -167,8 +167,7 @@ def _links(distinct: DataFrame, ring: Pigeonring) -> DataFrame:
         .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
         .select("tile", "start", "fingerprint", "node")
     )
-    # Sorted in full, so that a task that is run again picks the same spanning links.
-    by_tile = tiled.repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    by_tile = tiled.repartition("tile").sortWithinPartitions("tile")
     return by_tile.mapInArrow(partial(_link_within_tiles, ring), LINK_SCHEMA)
 
 

@@ -26,8 +26,8 @@ def document_key() -> Column:
 
 
 def text_or_empty() -> Column:
-    """The ``text``, with null read as empty."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The ``text``, with null read as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.batches import Batches, by_text_size
-from martwright.llm.documents import DIGEST, DOC_KEY, DOC_KEY_TYPE, attach, keyed_texts, unused_name
+from martwright.llm.documents import (
+    DIGEST,
+    DOC_KEY,
+    DOC_KEY_TYPE,
+    attach,
+    keyed_texts,
+    text_or_empty,
+    unused_name,
+)
 from martwright.sources.scratch import materialize
 
 # A random 16-bit value for each byte. Each step shifts the hash by one bit, so it spans 16 bytes.
@@ -89,9 +97,9 @@ def drop_repeated_passages(
     repeats, cut = unused_name(docs, "repeats"), unused_name(docs, "cut")
     cut_out = F.arrow_udf(_cut_texts, _CUT_SCHEMA)
     # Texts without repeats never leave the JVM.
-    affected = F.when(F.col(repeats).isNotNull(), F.col("text"))
+    affected = F.when(F.col(repeats).isNotNull(), text_or_empty())
     remaining = F.coalesce(F.col(cut)["text"], "text")
-    removed_chars = F.coalesce(F.length("text") - F.length(remaining), F.lit(0))
+    removed_chars = F.coalesce(F.length(affected) - F.length(remaining), F.lit(0))
     return (
         attach(docs, materialize(_repeated_runs(docs, chunker, min_bytes)), repeats)
         .withColumn(cut, cut_out(affected, repeats))

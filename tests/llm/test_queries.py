@@ -2,6 +2,8 @@
 
 import zlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.expected import expected_sql
@@ -54,6 +56,15 @@ def test_native_operators_start_no_python_worker(spark, data_dir, monkeypatch, q
     assert rows(query(spark, f"{data_dir}/sf0.001"))
 
 
+@pytest.mark.parametrize("query", [queries.passages_removed, queries.toxicity_scores])
+def test_bytes_that_are_no_text_do_not_stop_a_job(spark, tmp_path, query):
+    tables = write_corpus(tmp_path, labels=[(1, 1, 1)])
+    # Deliberately corrupted for the test.
+    corrupt = pa.array([bytes(range(256))] * 2).view(pa.string())
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": corrupt}), tmp_path / "documents.parquet")
+    assert len(rows(query(spark, tables).drop("text"))) == 2
+
+
 def test_fingerprints_are_sixteen_hexadecimal_digits(spark, tmp_path):
     tables = write_corpus(tmp_path, documents=documents([None, " ", "Only three\twords"]))
     hashed = spark.sql("SELECT xxhash64('only three words')").first()[0] % 2**64

@@ -35,7 +35,7 @@ _LONGEST_WORD = 24
 _BATCH_BYTES = 32 << 20
 _CHUNK_SCHEMA = f"""
     {DOC_KEY} {DOC_KEY_TYPE}, start int, end int, digest_high bigint, digest_low bigint,
-    seen_nearby boolean"""
+    seen_nearby boolean, recurs_nearby boolean"""
 _CUT_SCHEMA = "text string, removed array<struct<start: int, end: int>>"
 
 
@@ -88,16 +88,17 @@ def drop_repeated_passages(
     shorter ones are common phrases and stay. So do about a chunk's worth of bytes at either end of
     a passage, which share their chunks with the text around it. ``removed_spans`` lists the cuts as
     character offsets into the original text, and ``n_removed_chars`` is their total.
+    ``has_repeat`` marks every document with a repeated passage, also the one that keeps it.
 
     A null or empty text stays as it is; a long one is read whole. Repeated rows are one document
     and get the same result. Rows without an id come after all others, and a tie between different
-    texts is settled by their hashes. Columns named like the two new ones are replaced, all others
+    texts is settled by their hashes. Columns named like the new ones are replaced, all others
     pass through, and an empty table stays empty.
     """
     repeats, cut = unused_name(docs, "repeats"), unused_name(docs, "cut")
     cut_out = F.arrow_udf(_cut_texts, _CUT_SCHEMA)
     # Texts without repeats never leave the JVM.
-    affected = F.when(F.col(repeats).isNotNull(), text_or_empty())
+    affected = F.when(F.array_size(repeats) > 0, text_or_empty())
     remaining = F.coalesce(F.col(cut)["text"], "text")
     removed_chars = F.coalesce(F.length(affected) - F.length(remaining), F.lit(0))
     return (
@@ -106,6 +107,7 @@ def drop_repeated_passages(
         .withColumns(
             {
                 "text": remaining,
+                "has_repeat": F.col(repeats).isNotNull(),
                 "n_removed_chars": removed_chars.cast("bigint"),
                 "removed_spans": F.col(cut)["removed"],
             }
@@ -115,7 +117,7 @@ def drop_repeated_passages(
 
 
 def _repeated_runs(docs: DataFrame, chunker: Chunker, min_bytes: int) -> DataFrame:
-    """The byte ranges of each affected document's long runs of repeated chunks, in order."""
+    """For each document with a long run of recurring chunks, the byte ranges that it loses."""
     precedence = [F.asc_nulls_last(f"{DOC_KEY}.doc_id"), F.asc(f"{DOC_KEY}.text_hash")]
     in_order = keyed_texts(docs).sortWithinPartitions(*precedence)
     chunks = in_order.mapInArrow(partial(_chunks, chunker), _CHUNK_SCHEMA)
@@ -123,18 +125,23 @@ def _repeated_runs(docs: DataFrame, chunker: Chunker, min_bytes: int) -> DataFra
     # every document with one row per batch.
     scatter = F.when(F.col("seen_nearby"), F.xxhash64(DOC_KEY, "start"))
     holders = Window.partitionBy(*DIGEST, scatter).orderBy(*precedence)
-    in_text = Window.partitionBy(DOC_KEY).orderBy("start")
+    in_text = Window.partitionBy(DOC_KEY, "is_repeat").orderBy("start")
     after_gap = F.col("start") > F.lag("end", default=-1).over(in_text)
+    flags = {
+        "is_repeat": F.col("seen_nearby") | (F.rank().over(holders) > 1),
+        "recurs": F.col("recurs_nearby") | (F.lead(DOC_KEY).over(holders) != F.col(DOC_KEY)),
+    }
+    lost = F.collect_list(F.when(F.col("is_repeat"), F.struct("start", "end")))
     return (
-        chunks.withColumn("rank", F.rank().over(holders))
-        .where("seen_nearby OR rank > 1")
+        chunks.withColumns(flags)
+        .where("is_repeat OR recurs")
         .withColumn("run", F.when(after_gap, F.col("start")))
         .withColumn("run", F.max("run").over(in_text))
-        .groupBy(DOC_KEY, F.col("run").alias("start"))
+        .groupBy(DOC_KEY, "is_repeat", F.col("run").alias("start"))
         .agg(F.max("end").alias("end"))
         .where(F.col("end") - F.col("start") >= min_bytes)
         .groupBy(DOC_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+        .agg(F.sort_array(lost).alias("runs"))
     )
 
 
@@ -161,6 +168,7 @@ def _chunks(chunker: Chunker, batches: Batches) -> Batches:
                 "digest_high": high,
                 "digest_low": low,
                 "seen_nearby": np.diff(np.maximum.accumulate(codes), prepend=-1) == 0,
+                "recurs_nearby": np.bincount(codes)[codes] > 1,
             }
         )
 

@@ -73,9 +73,10 @@ def test_planted_passages_go_from_all_but_their_first_place(frame, partitions):
     twice = prose(chance, 80)
     docs += [(200, docs[-1][1]), (201, f"{twice} {prose(chance, 40)} {twice}")]
     result = rows(drop_repeated_passages(frame(DOCS, docs[::-1]).repartition(partitions)))
-    assert {row[0] for row in result if row[2]} == {*range(20, 100), 200, 201}
+    assert {row[0] for row in result if row[2]} == {*range(100), 129, 200, 201}
+    assert {row[0] for row in result if row[3]} == {*range(20, 100), 200, 201}
     originals, expected = dict(docs), repeated_runs(docs)
-    for doc_id, text, removed, spans in result:
+    for doc_id, text, _, removed, spans in result:
         original = originals[doc_id]
         assert text == without_spans(original, spans)
         assert removed == len(original) - len(text)

@@ -120,9 +120,11 @@ class Reader:
         try:
             return self._top_level(read)
         except AnalysisException as error:
-            if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            condition = error.getCondition() or ""
+            if not condition.startswith(("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND")):
                 raise
-            column = error.getMessageParameters()["objectName"]
+            details = error.getMessageParameters()
+            column = details.get("objectName") or details["fieldName"]
             raise AccessDenied(NO_COLUMN, f"column {column} not found") from None
 
     def documents(self, read: Read) -> DataFrame:

@@ -63,6 +63,7 @@ def test_unknown_tables_fields_and_links_are_refused(answer):
     for read in [
         Read("comments", ["id"]),
         Read("authors", ["email"]),
+        Read("articles", ["author.email"], using=[Read("author", ["name"])]),
         Read("authors", ["id"], order=[ascending("email")]),
         Read("authors", ["id"], nested=[Read("comments", ["id"])]),
         Read("authors", ["id"], nested=[Read("articles", ["body"])]),

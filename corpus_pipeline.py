@@ -1,6 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the documents' own columns.
+In every stage, long texts are read whole, further columns pass through whatever their names and
+values, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +18,48 @@ from martwright.sources.scratch import RollingTable, ScratchScope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.5 or more against the folder's labelled documents."""
+    """Drop the documents that score 0.5 or more against the folder's labelled documents.
+
+    Only the text decides, so repeated rows share their fate and a null id changes nothing. Null and
+    empty texts get the lowest score. Without labels, all documents stay.
+    """
     labelled_docs = read_corpus_table(spark, sf_dir, "documents")
     return drop_toxic(docs, training_labels(spark, sf_dir), labelled_docs)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that five documents share from all but one, and recount ``n_chars``."""
+    """Cut lines that five documents share from all but one, and recount ``n_chars``.
+
+    Every row stays, even if no line does. Null and empty texts are unchanged. Repeated rows count
+    as one document, and a row without an id as none.
+    """
     return without_shared_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints are linked within four bits."""
+    """Keep one document of each group whose fingerprints are linked within four bits.
+
+    The smallest id stays, once even if its row is repeated. Null, empty and blank texts are copies
+    of each other. A row without an id yields to a document with the same fingerprint.
+    """
     return drop_near_duplicates(docs, shingle_words=4, ring=Pigeonring(max_distance=4))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Only the text decides, so repeated rows share their fate and a null id changes nothing. Null and
+    empty texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights; one row per ``copy``."""
+    """Leave out and repeat documents until the sources have their weights; one row per ``copy``.
+
+    Null is a source of its own, and texts without words are left out. Repeated rows get equally
+    many copies, and a null id changes nothing. A column named ``copy`` is replaced.
+    """
     return mix_sources(docs, source_weights(docs))
 
 

@@ -10,7 +10,7 @@ import corpus_pipeline
 from martwright.llm.queries import read_corpus_table
 from martwright.sources.scratch import materialize
 from tests.comparing import assert_same_rows, rows
-from tests.llm.building import prose, with_clashing_columns, write_corpus
+from tests.llm.building import CORPUS_SCHEMAS, prose, with_clashing_columns, write_corpus
 
 FOOTER = "\nThis line stands at the foot of quite a few pages."
 TOXIC, FOOTED, COPIES, LEAK = set(range(30)), set(range(30, 36)), {120, 121}, 50
@@ -73,5 +73,15 @@ def test_a_stage_shuffles_texts_once_and_never_sorts_them(spark, tables, configu
     assert "Sort" not in plan
 
 
+def test_odd_rows_in_every_stage(spark, frame, tables):
+    long_text = prose(random.Random(2), 30_000)
+    odd = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, long_text)]
+    docs = frame(CORPUS_SCHEMAS["documents"], [(*doc, None, None, None) for doc in odd])
+    expected = {"simhash_dedup": [odd[0], *odd[3:]], "mixing": odd[2:]}
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, tables).select("doc_id", "text")
+        assert_same_rows(kept, expected.get(name, odd))
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []

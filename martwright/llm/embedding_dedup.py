@@ -1,7 +1,8 @@
 """Group embeddings that point in nearly the same direction, through a product-quantised index.
 
-Every vector is a member of its nearest coarse list and a query to its several nearest ones. Within
-a list, table lookups give the distance from a query to each member's codes. A member is a candidate
+Every vector is a member of its nearest coarse list, and a query to all lists whose border it lies
+close to: few where vectors are sparse, and as many as it takes in a crowd of near copies. Within a
+list, table lookups give the distance from a query to each member's codes. A member is a candidate
 if that distance is within the search radius plus its own coding error, so that by the triangle
 inequality coding loses no link. Candidates are settled by their exact cosine. The only links missed
 are those where neither vector probes the other's list.
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import Batches
+from martwright.llm.batches import Batches, offsets_of
 from martwright.llm.components import Forest, connected_components
 from martwright.llm.documents import DIGEST, digest
 from martwright.llm.quantization import Quantizer
@@ -29,6 +30,8 @@ from martwright.sources.scratch import ScratchScope, materialize
 _FOUND_SCHEMA = "node bigint, parent bigint, links bigint"
 _PAIRS_AT_ONCE = 1_000_000
 _VECTORS_AT_ONCE = 1_024
+_TRIAL_PAIRS = 16_384
+_QUERIES_PER_MEMBER = 8
 # Covers what single precision adds to a squared distance between unit vectors.
 _ROUNDING_MARGIN = 1e-4
 
@@ -38,7 +41,9 @@ class IndexSettings:
     """The shape of the index.
 
     Attributes:
-        probes: The lists that each vector is compared with. More find more links.
+        recall: The share to find of the hardest links: those right at the threshold whose ends lie
+            in different lists. The probes are set to it by trials on held-out vectors. At 1, no
+            link can be missed.
         subspaces: The codes per vector, of one byte each.
         sample_rows: The centroids and codebooks are fitted on this many distinct vectors at most.
             All vectors are indexed. There are as many lists as the root of their number, but no
@@ -46,7 +51,7 @@ class IndexSettings:
         tile_bytes: A crowded list is cut into tiles with about this much vector data at most.
     """
 
-    probes: int = 12
+    recall: float = 0.995
     subspaces: int = 16
     sample_rows: int = 32_768
     tile_bytes: int = 64 << 20
@@ -107,91 +112,118 @@ def _search(distinct: DataFrame, min_cosine: float, settings: IndexSettings) ->
     count = distinct.count()
     if not count:
         return empty_frame(distinct.sparkSession, _FOUND_SCHEMA)
-    quantizer = _fit(distinct, count, settings)
+    quantizer, margin = _fit(distinct, count, min_cosine, settings)
+    index_columns = "home int, lists array<int>, codes array<tinyint>, error float"
     indexed = materialize(
         distinct.mapInArrow(
-            partial(_encode, quantizer, settings.probes),
-            f"{distinct.schema.toDDL()}, lists array<int>, codes array<tinyint>, error float",
+            partial(_encode, quantizer, margin), f"{distinct.schema.toDDL()}, {index_columns}"
         )
     )
     lists, dimensions = quantizer.centroids.shape
-    affordable = settings.tile_bytes // ((settings.probes + 1) * dimensions * 4)
+    affordable = settings.tile_bytes // ((_QUERIES_PER_MEMBER + 1) * dimensions * 4)
     members_per_tile = max(1, min(2 * math.ceil(count / lists), affordable))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, quantizer, min_cosine)
 
     return (
-        _tiled(indexed, members_per_tile, members_per_tile * settings.probes)
-        .groupBy("list", "member_block", "query_block", F.size("embedding"))
+        _tiled(indexed, members_per_tile, members_per_tile * _QUERIES_PER_MEMBER)
+        .groupBy("list", "tile", F.size("embedding"))
         .applyInArrow(link_tile, _FOUND_SCHEMA)
     )
 
 
-def _fit(distinct: DataFrame, count: int, settings: IndexSettings) -> Quantizer:
+def _fit(
+    distinct: DataFrame, count: int, min_cosine: float, settings: IndexSettings
+) -> tuple[Quantizer, float]:
+    """The quantizer, and the margin for probing that an eighth of the sample is held out to set."""
     drawn = bounded_sample(distinct.select("embedding"), "embedding", settings.sample_rows)
     sample = drawn.toArrow()["embedding"]
     lengths = pc.list_value_length(sample)
     usual = sample.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"]))
+    held_out, fitted = np.split(_unit_vectors(usual), [len(usual) // 8])
     lists = max(1, min(math.isqrt(count), settings.sample_rows // 8))
-    return Quantizer.fit(_unit_vectors(usual), lists, settings.subspaces)
+    quantizer = Quantizer.fit(fitted, lists, settings.subspaces)
+    needed = quantizer.margins_needed(*_trial_pairs(held_out, min_cosine))
+    # One end of any link lies within half the radius of a border that parts them. That margin
+    # counts as one more trial, and so applies wherever the others are too few to go by.
+    certain = math.sqrt(2 - 2 * min_cosine + _ROUNDING_MARGIN) / 2
+    return quantizer, float(np.quantile([*needed, certain], settings.recall, method="higher"))
 
 
-def _encode(quantizer: Quantizer, probes: int, batches: Batches) -> Batches:
+def _trial_pairs(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors, and partners at just that cosine in directions in which the vectors differ."""
+    draws = (3, min(_TRIAL_PAIRS, 4 * len(vectors)))
+    start, one, other = np.random.default_rng(0).choice(vectors, draws)
+    sideways = one - other - np.vecdot(one - other, start)[:, None] * start
+    lengths = np.linalg.norm(sideways, axis=1)
+    start, sideways = start[lengths > 0], sideways[lengths > 0] / lengths[lengths > 0, None]
+    return start, cosine * start + math.sqrt(1 - cosine**2) * sideways
+
+
+def _encode(quantizer: Quantizer, margin: float, batches: Batches) -> Batches:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"])
         for length in lengths.unique():
             alike = pa.Table.from_batches([batch.filter(pc.equal(lengths, length))])
             for rows in alike.to_batches(_VECTORS_AT_ONCE):
                 vectors = _unit_vectors(rows["embedding"])
-                lists = quantizer.nearest_lists(vectors, probes)
-                codes, errors = quantizer.encode(vectors, lists[:, 0])
-                rows = rows.append_column("lists", _list_array(lists))
+                homes, probed = quantizer.probed_lists(vectors, margin)
+                codes, errors = quantizer.encode(vectors, homes)
+                rows = rows.append_column("home", pa.array(homes, pa.int32()))
+                rows = rows.append_column("lists", _true_columns(probed))
                 rows = rows.append_column("codes", _list_array(codes.view(np.int8)))
                 yield rows.append_column("error", pa.array(errors, pa.float32()))
 
 
 def _tiled(indexed: DataFrame, members_per_tile: int, queries_per_tile: int) -> DataFrame:
-    """Lay each list out as a grid, so that each of its members meets each query in one tile."""
-    probing = indexed.select("*", F.posexplode("lists").alias("probe", "list"))
+    """Lay each list out as a grid, so that each of its members meets each query in one tile.
+
+    A member goes to all tiles of one row, and a query to all tiles of one column.
+    """
+    probing = indexed.withColumn("list", F.explode("lists"))
     grids = probing.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("probe") == 0) / members_per_tile).alias("member_blocks"),
-        F.ceil(F.count("*") / queries_per_tile).alias("query_blocks"),
+        F.ceil(F.expr("count_if(list = home)") / members_per_tile).alias("height"),
+        F.ceil(F.count("*") / queries_per_tile).alias("width"),
     )
     # One row per list, and the sample bounds the number of lists.
-    placed = probing.join(F.broadcast(materialize(grids.where("member_blocks > 0"))), "list")
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            *indexed.columns,
-            "list",
-            f"{own == 'member'} AS is_member",
-            f"pmod(xxhash64(embedding), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+    placed = probing.join(F.broadcast(materialize(grids.where("height > 0"))), "list").selectExpr(
+        "*",
+        "pmod(xxhash64(embedding), height) AS grid_row",
+        "pmod(xxhash64(embedding), width) AS grid_column",
+    )
+    across = "sequence(grid_row * width, (grid_row + 1) * width - 1)"
+    down = "sequence(grid_column, height * width - 1, width)"
+    tiles = F.expr(f"if(list = home, array_union({across}, {down}), {down})")
+    return (
+        placed.withColumn("tile", F.explode(tiles))
+        .withColumn("is_member", F.expr("list = home AND tile DIV width = grid_row"))
+        .selectExpr(
+            *("list", "tile", "node", "copies", "embedding", "home", "is_member"),
+            "tile % width = grid_column AS is_query",
+            *(f"if(is_member, {name}, NULL) AS {name}" for name in ("lists", "codes", "error")),
         )
-
-    members = side(placed.where("probe = 0"), "member", "query")
-    return members.unionByName(side(placed, "query", "member"))
+    )
 
 
 def _link_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:
-    nodes, copies, errors = (tile[name].to_numpy() for name in ("node", "copies", "error"))
-    is_member = tile["is_member"].to_numpy()
-    members, all_queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    vectors, lists = _unit_vectors(tile["embedding"]), _matrix(tile["lists"])
-    home, codes = tile["list"][0].as_py(), _matrix(tile["codes"])[members].view(np.uint8)
-    reach = (math.sqrt(2 - 2 * min_cosine) + errors[members, None]) ** 2 + _ROUNDING_MARGIN
+    nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))
+    members, all_queries = (np.flatnonzero(tile[name]) for name in ("is_member", "is_query"))
+    coded, vectors = tile.drop_columns("embedding").take(members), _unit_vectors(tile["embedding"])
+    codes = pc.list_flatten(coded["codes"]).to_numpy().view(np.uint8)
+    home, codes = tile["list"][0].as_py(), codes.reshape(-1, len(quantizer.codebooks))
+    errors = coded["error"].to_numpy()[:, None]
+    reach = (math.sqrt(2 - 2 * min_cosine) + errors) ** 2 + _ROUNDING_MARGIN
     forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
     step = max(1, min(_VECTORS_AT_ONCE, _PAIRS_AT_ONCE // max(1, len(members))))
     for queries in np.split(all_queries, range(step, len(all_queries), step)):
         near = quantizer.asymmetric_distances(codes, home, vectors[queries]) <= reach
         near &= nodes[members, None] != nodes[queries]
+        # Two vectors that probe each other's lists meet twice, and count in only one of the tiles.
+        near &= ~_holds(coded["lists"], homes[queries]) | (nodes[members, None] < nodes[queries])
         in_rows, in_columns = near.any(axis=1), near.any(axis=0)
         left, right = members[in_rows], queries[in_columns]
-        # Two vectors that probe each other's lists meet twice, and count in only one of the tiles.
-        meets_twice = (lists[left, :, None] == lists[right, 0]).any(axis=1)
-        linked = near[in_rows][:, in_columns] & (~meets_twice | (nodes[left, None] < nodes[right]))
-        linked &= vectors[left] @ vectors[right].T >= min_cosine
+        linked = near[in_rows][:, in_columns] & (vectors[left] @ vectors[right].T >= min_cosine)
         links[left] += linked @ copies[right]
         links[right] += copies[left] @ linked
         at_left, at_right = np.nonzero(linked)
@@ -200,8 +232,18 @@ def _link_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Ta
     return found.filter(links > 0)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _holds(lists: pa.ChunkedArray, wanted: np.ndarray) -> np.ndarray:
+    """Whether each of the lists (rows) holds each wanted number (columns)."""
+    owners, numbers = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    distinct, columns = np.unique(wanted, return_inverse=True)
+    held, is_wanted = np.zeros((len(lists), len(distinct)), bool), np.isin(numbers, distinct)
+    held[owners[is_wanted], np.searchsorted(distinct, numbers[is_wanted])] = True
+    return held[:, columns]
+
+
+def _true_columns(matrix: np.ndarray) -> pa.ListArray:
+    rows, columns = np.nonzero(matrix)
+    return pa.ListArray.from_arrays(offsets_of(rows, len(matrix)), columns.astype(np.int32))
 
 
 def _list_array(matrix: np.ndarray) -> pa.ListArray:
@@ -209,7 +251,7 @@ def _list_array(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = _matrix(embeddings).astype(np.float64)
+    vectors = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1).astype(np.float64)
     # Scaled first, so that no square overflows or vanishes.
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -9,6 +9,8 @@ CODES_PER_SUBSPACE = 256
 _ROWS_PER_CODE = 32
 _K_MEANS_STEPS = 8
 _ROWS_AT_ONCE = 2_048
+# Added to the squared distance of two centroids, so that single precision never understates it.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,23 @@ class Quantizer:
         parts = np.hsplit(some - centroids[_nearest(some, centroids)], subspaces)
         return cls(centroids, np.stack([_k_means(part, CODES_PER_SUBSPACE) for part in parts]))
 
-    def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector, its own list and then the next nearest ones, ``count`` at most."""
+    def probed_lists(self, vectors: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and for all lists (columns) whether it probes them.
+
+        It probes its own, and those whose border with its own lies within the margin.
+        """
         distances = _squared_distances(self._fitted(vectors), self.centroids)
-        count = min(count, len(self.centroids))
-        return np.argpartition(distances, range(count), axis=1)[:, :count].astype(np.int32)
+        homes = distances.argmin(axis=1)
+        spans = np.sqrt(abs(_squared_distances(self.centroids[homes], self.centroids)) + _ROUNDING)
+        return homes, distances - distances.min(axis=1, keepdims=True) <= 2 * margin * spans
+
+    def margins_needed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair that a border parts, the margin at which one probes the other's list."""
+        ends = [self._fitted(left), self._fitted(right)]
+        first, second = (self.centroids[_nearest(end, self.centroids)] for end in ends)
+        depths = [abs(np.vecdot(end - (first + second) / 2, first - second)) for end in ends]
+        spans = np.linalg.norm(first - second, axis=1)
+        return np.minimum(*depths)[spans > 0] / spans[spans > 0]
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's codes within its list, and its distance from what they stand for."""

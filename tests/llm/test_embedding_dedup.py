@@ -51,11 +51,20 @@ def test_crowded_lists_copies_and_chains_equal_brute_force(frame, at_any_scale):
         chain.append(turned(chance, chain[-1], 0.96))
     vectors = np.vstack([base, crowd, crowd[:3], crowd[:3], *chain, 7 * base[2:5]])
     vectors = chance.permutation(vectors).astype(np.float32)
-    small_tiles = IndexSettings(probes=19, sample_rows=160, tile_bytes=50_000)
+    small_tiles = IndexSettings(recall=1, sample_rows=160, tile_bytes=50_000)
     table = frame(VECTORS, enumerate(vectors.tolist()))
     assert_same_rows(group_similar_embeddings(table, settings=small_tiles), brute_force(vectors))
 
 
+def test_a_third_of_all_vectors_as_near_copies_keep_their_links(frame):
+    chance = np.random.default_rng(4)
+    base = unit(chance.normal(size=(10_000, 32)))
+    crowd = turned(chance, np.repeat(base[:1], 5_000, axis=0), 0.99)
+    table = frame(VECTORS, enumerate(np.vstack([base, crowd]).tolist()))
+    links = sum(row[1] for row in rows(group_similar_embeddings(table)))
+    assert 0.99 <= links / (5_001 * 5_000) <= 1
+
+
 def test_odd_vectors_link_with_nothing(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [INF, 1.0]] * 2
     usable = [(20, [3e38, 3e38]), (21, [1e-44, 1e-44]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]

@@ -6,6 +6,8 @@ they are ``exp(tilt * size)``, cut off at the most repeats allowed, with one til
 tilts are found by Newton steps on the dual, and the rates are then rounded into whole copies.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from martwright.sources.scratch import RollingTable, ScratchScope, materialize
 
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
+_SIZE_CLASSES_PER_DOUBLING = 8
 
 
 def plan_mix(
@@ -29,7 +32,8 @@ def plan_mix(
     ``weights`` gives each ``source`` a ``weight``, by which it shares ``total_words``, by default
     as many as the corpus has. No ``target`` exceeds ``max_copies`` times its ``source_size``; the
     excess is shared out again among the others. A source's taken words miss its target by half its
-    longest document at most, and the same rows and seed always give the same copies.
+    longest document at most, and by about its shortest if it has documents of many sizes. The same
+    rows and seed always give the same copies.
 
     Words are separated by ASCII blanks. A null or empty text has none and is never taken; a long
     one is counted whole. Null is a source like any other, and a source without a positive weight is
@@ -93,7 +97,10 @@ def _planned(
     sources = _with_targets(_sources(histogram, weights), total_words, max_copies)
     tilts = _solve_tilts(histogram, sources, max_copies)
     rated = join_lookup(units, tilts, ["group"]).withColumn("rate", _rate(max_copies))
-    return _rounded(rated, seed)
+    rounded = materialize(_rounded(rated, seed))
+    copies = F.expr("copies + coalesce(correction, 0) AS copies")
+    corrected = join_lookup(rounded, materialize(_corrections(rounded)), [DOC_KEY, "group"])
+    return corrected.select(DOC_KEY, "group", "source_size", "target", copies)
 
 
 def _sources(histogram: DataFrame, weights: DataFrame) -> DataFrame:
@@ -188,6 +195,8 @@ def _rounded(rated: DataFrame, seed: int) -> DataFrame:
     That order rounds a document up about as often as its fraction says. The running total is taken
     in two levels: within bands of the order, which hold about the root of a source's documents, and
     over the totals of the bands. So no source, however large, passes through one task.
+
+    ``other_way`` is what rounding in the other direction would add to the ``copies``.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), DOC_KEY), 12) + 0.5) / 2.0**52
     fraction = F.col("rate") - F.floor("rate")
@@ -211,5 +220,70 @@ def _rounded(rated: DataFrame, seed: int) -> DataFrame:
     halfway = F.col("offset") + F.sum("optional").over(in_band) - F.col("optional") / 2
     goes_up = (F.col("optional") > 0) & (halfway <= F.col("target"))
     copies = (F.floor("rate") + goes_up.cast("int")).cast("int").alias("copies")
-    placed = banded.join(offsets, ["group", "band"])
-    return placed.select(DOC_KEY, "group", "source_size", "target", copies)
+    other_way = F.when(goes_up, -1).when(F.col("optional") > 0, 1).alias("other_way")
+    return banded.join(offsets, ["group", "band"]).select(
+        DOC_KEY, "group", "source_size", "target", "words", "priority", copies, other_way
+    )
+
+
+def _corrections(rounded: DataFrame) -> DataFrame:
+    """The few documents to round the other way, where a long one has left a gap to the target.
+
+    Each class of sizes offers the document that came closest to going up, and the one closest to
+    going down, so a source has about a thousand offers at the very most.
+    """
+    closeness = (F.col("other_way") * F.col("priority")).alias("closeness")
+    offer = F.struct("words", "other_way", DOC_KEY).alias("offer")
+    size_class = F.floor(F.log2("words") * _SIZE_CLASSES_PER_DOUBLING)
+    by_source = (
+        rounded.groupBy("group", "target", "other_way", size_class)
+        .agg(
+            F.expr("sum(words * copies) AS taken"),
+            F.min(F.struct(closeness, offer)).alias("best"),
+        )
+        .groupBy("group", "target")
+        .agg(
+            F.expr("target - sum(taken) AS gap"),
+            F.expr("collect_list(best.offer) FILTER (WHERE other_way IS NOT NULL) AS offers"),
+        )
+    )
+    return (
+        by_source.withColumn("choice", _choice(F.col("offers"), F.col("gap")))
+        .where("abs(choice.gap) < abs(gap)")
+        .select("group", F.inline("choice.accepted"))
+        .select(DOC_KEY, "group", F.col("other_way").alias("correction"))
+    )
+
+
+def _choice(offers: Column, gap: Column) -> Column:
+    """The offers ``accepted``, and the ``gap`` that they leave.
+
+    From the longest to the shortest, an offer is accepted if it leaves less of the gap beyond the
+    reach of the shorter ones, or as much but a narrower gap.
+    """
+
+    def state(*values: Column) -> Column:
+        names = ("gap", "least", "most", "accepted")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
+
+    def change(offer: Column) -> Column:
+        return offer["other_way"] * offer["words"]
+
+    def reach(pick: Callable[..., Column]) -> Column:
+        return F.aggregate(offers, zero, lambda total, offer: total + pick(change(offer), zero))
+
+    def consider(so_far: Column, offer: Column) -> Column:
+        least = so_far["least"] - F.least(change(offer), zero)
+        most = so_far["most"] - F.greatest(change(offer), zero)
+
+        def cost(left: Column) -> Column:
+            return F.array(F.greatest(left - most, least - left, zero), F.abs(left))
+
+        before, after, accepted = so_far["gap"], so_far["gap"] - change(offer), so_far["accepted"]
+        taken = state(after, least, most, F.array_append(accepted, offer))
+        refused = state(before, least, most, accepted)
+        return F.when(cost(after) < cost(before), taken).otherwise(refused)
+
+    zero = F.lit(0).cast("bigint")
+    start = state(gap, reach(F.least), reach(F.greatest), F.slice(offers, 1, 0))
+    return F.aggregate(F.sort_array(offers, asc=False), start, consider)

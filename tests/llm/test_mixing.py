@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from martwright.llm.mixing import mix_sources, plan_mix
-from martwright.llm.queries import source_weights
+from martwright.llm.queries import source_mix, source_weights
 from tests.comparing import assert_same_rows, rows
 from tests.llm.building import DOCS, WORKING_NAMES, with_clashing_columns
 
@@ -42,6 +42,22 @@ def test_excess_is_shared_out_until_no_source_is_above_its_limit(frame, at_any_s
     assert all(abs(taken[name] - targets[name]) <= max(sizes[name]) / 2 for name in sizes)
 
 
+def test_short_documents_close_the_gap_that_a_long_one_leaves(frame):
+    sizes = [round(1.15**power) for power in range(60)]
+    targets = {f"times {factor}": factor * sum(sizes) for factor in (0.3, 0.6, 0.9, 1.2, 1.7, 2.3)}
+    docs = frame(SOURCED, corpus(dict.fromkeys(targets, sizes)))
+    plan = plan_mix(docs, frame(WEIGHTS, targets.items()), sum(targets.values()))
+    assert dict(rows(plan.groupBy("source").sum("taken"))) == pytest.approx(targets, rel=0.001)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_sample_corpus_meets_its_targets(spark, data_dir, record_property, scale):
+    totals = source_mix(spark, f"{data_dir}/{scale}").groupBy("source", "target").sum("taken")
+    worst_miss = max(abs(taken / target - 1) for _, target, taken in rows(totals))
+    record_property("worst_miss", worst_miss)
+    assert worst_miss < 0.005
+
+
 def tilted_rates(counts, target):
     def rates(tilt):
         return {size: min(3, math.exp(min(tilt * size, 9))) for size in counts}

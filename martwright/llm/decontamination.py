@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import Batches, offsets_of, split_words, spread
+from martwright.llm.batches import Batches, batches_of_size, offsets_of, split_words, spread
 from martwright.llm.documents import DOC_KEY, DOC_KEY_TYPE, without
-from martwright.llm.phrase_index import Segment, build_index
+from martwright.llm.phrase_index import INDEX_FILE_OPTIONS, SEGMENT_BYTES, Segment, build_index
 from martwright.operators.combine import union_all
 from martwright.sources.scratch import ScratchScope, materialize
 
@@ -25,7 +25,8 @@ def find_contamination(
 ) -> DataFrame:
     """``search_benchmark`` in an index of the documents that is stored only for this search."""
     with ScratchScope() as scope:
-        index = materialize(build_index(docs))
+        with batches_of_size(docs.sparkSession, SEGMENT_BYTES):
+            index = materialize(build_index(docs), INDEX_FILE_OPTIONS)
         return scope.keep(search_benchmark(index, benchmark, window, slop))
 
 
@@ -69,7 +70,8 @@ def search_benchmark(
     def searched(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
         windows = _Windows(own.where(F.length("text") > 0).toArrow(), window)
-        return materialize(index.mapInArrow(partial(_search_segments, windows, slop), schema))
+        with batches_of_size(index.sparkSession, SEGMENT_BYTES):
+            return materialize(index.mapInArrow(partial(_search_segments, windows, slop), schema))
 
     return (
         union_all(map(searched, range(blocks)))

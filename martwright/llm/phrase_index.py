@@ -19,6 +19,14 @@ from martwright.llm.documents import DOC_KEY, DOC_KEY_TYPE, keyed_texts
 INDEX_SCHEMA = f"""
     documents array<{DOC_KEY_TYPE}>, lengths array<int>,
     terms array<string>, frequencies array<int>, positions array<int>"""
+SEGMENT_BYTES = 4 << 20
+# Parquet first looks at the size of a row group after 100 rows, and Spark decodes up to 4,096 rows
+# of a group at once. Rows as large as segments need a look after each, or they fill the heap.
+INDEX_FILE_OPTIONS = {
+    "parquet.block.size": str(SEGMENT_BYTES),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 
 # A posting is one number, with the term in its high half and the position in its low half.
 _HALF = 32
@@ -26,11 +34,13 @@ _NOWHERE = 1 << (_HALF - 1)
 _CANDIDATES_AT_ONCE = 1_000_000
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 4 << 20) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Index every word of every document. Store the result to search it many times.
 
     A segment lists its ``documents`` with their ``lengths`` in words, its ``terms`` with their
     ``frequencies``, and term by term the rising ``positions`` within all its words.
+
+    Write it with the ``INDEX_FILE_OPTIONS``, so that tasks store and read it segment by segment.
     """
     return keyed_texts(docs).mapInArrow(partial(_segments, segment_bytes), INDEX_SCHEMA)
 

@@ -3,14 +3,17 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from martwright.llm import decontamination
 from martwright.llm.decontamination import drop_contaminated, find_contamination, search_benchmark
 from martwright.llm.phrase_index import build_index
 from tests.comparing import assert_same_rows
 from tests.llm.building import CORPUS_SCHEMAS, DOCS, WORKING_NAMES, odd_docs, with_clashing_columns
 
 ITEMS = CORPUS_SCHEMAS["benchmark"]
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def words_of(text):
@@ -69,6 +72,52 @@ def test_matches_name_their_words_and_never_span_two_documents(frame):
     assert_same_rows(report.select("doc_id", "matches"), expected)
 
 
+def search_one_large_partition(spark, frame):
+    """Search 20 MB of text, five segments, that a single task indexes."""
+    docs = spark.range(0, 200, numPartitions=1).selectExpr(
+        "id AS doc_id", "concat(repeat('abc ', 25000), id) AS text"
+    )
+    report = find_contamination(docs, frame(ITEMS, [(1, "abc 0"), (2, "abc 199")]))
+    expected = [(id_, 25_001, 2 * (id_ in (0, 199))) for id_ in range(200)]
+    assert_same_rows(report.select("doc_id", "n_words", "n_hit"), expected)
+
+
+def test_each_full_segment_is_stored_in_a_row_group_of_its_own(spark, frame, monkeypatch):
+    files = []
+
+    def search_and_note_files(index, *settings):
+        files.extend(map(pq.read_metadata, index.inputFiles()))
+        return search_benchmark(index, *settings)
+
+    monkeypatch.setattr(decontamination, "search_benchmark", search_and_note_files)
+    search_one_large_partition(spark, frame)
+    assert [(file.num_rows, file.num_row_groups) for file in files] == [(5, 5)]
+
+
+def test_a_large_partition_reaches_python_in_small_batches(spark, frame, monkeypatch):
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+    small, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(batch):
+        (small if batch.nbytes < 10 << 20 else large).add(1)
+        return batch
+
+    def map_and_count(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(counted, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_and_count)
+    search_one_large_partition(spark, frame)
+    assert (small.value, large.value) == (10, 0)
+
+
+@pytest.mark.parametrize("settings", [{}, {BATCH_BYTES: "1000"}])
+def test_the_batch_size_of_the_session_is_left_as_it_was(spark, frame, configure, settings):
+    configure(settings)
+    find_contamination(frame(DOCS, [(1, "a b")]), frame(ITEMS, [(1, "b")]))
+    assert spark.conf.get(BATCH_BYTES, None) == settings.get(BATCH_BYTES)
+
+
 def test_one_word_over_and_over(frame):
     report = find_contamination(
         frame(DOCS, [(1, "a " * 100_000)]), frame(ITEMS, [(None, "a " * 30)])

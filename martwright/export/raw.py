Stop converting files behind one that a gate refuses

Symptom: export_strict_gates read and rewrote the March file in both runs that refused February, and then deleted the result.
Fix: Under gates, the first pending file goes alone and the waves then double up to 12. A retry reads only the refused file, a long backfill still runs side by side, and sources without gates are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 549 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.67 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 1970 -> 1552 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 19.17 -> 15.92 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 515 -> 617 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.66 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -6,10 +6,9 @@ it again cannot double any. A logged URL is never read again, even if its file h
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -206,7 +205,7 @@ class RawLayer:
         for feed, _ in deliveries:
             self.create_table(feed)
         files = [(feed, url) for feed, urls in deliveries for url in self.pending(feed, urls)]
-        for wave in batched(files, MAX_CONCURRENT_ACTIONS):
+        for wave in _waves(files):
             rejection = None
             for outcome in map_concurrently(
                 self.spark, lambda file: self.try_store(*file, locate), wave
@@ -228,3 +227,16 @@ class RawLayer:
 
     def _table_names(self) -> list[str]:
         return [name for name in self.folder.subfolders() if (self.folder / name).has(_SCHEMA_FILE)]
+
+
+def _waves(files: Sequence[tuple[Feed, str]]) -> Iterator[Sequence[tuple[Feed, str]]]:
+    """The pending files in order, in groups to convert side by side.
+
+    Work on the files behind a rejected one is lost, and a retry begins with that same file. Gates
+    make rejections routine, so under them the first file goes alone and the groups then double.
+    """
+    size = 1 if any(feed.gates for feed, _ in files) else MAX_CONCURRENT_ACTIONS
+    while files:
+        yield files[:size]
+        files = files[size:]
+        size = min(2 * size, MAX_CONCURRENT_ACTIONS)

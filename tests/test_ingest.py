@@ -6,8 +6,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from martwright.concurrency import map_concurrently
 from martwright.export import Feed
+from martwright.export.definition import Gate
 from martwright.export.errors import IngestError
 from martwright.export.raw import RawLayer
 from martwright.plans.taxi.source import ZONE_FEED
@@ -46,6 +49,11 @@ def deliver(frame, landing):
     return add
 
 
+@pytest.fixture
+def gated_feed(spark):
+    return replace(FEED, gates=[Gate("no_count", F.col("n").isNull(), max_percent=50)])
+
+
 @pytest.mark.parametrize(
     ("schema", "row"),
     [
@@ -98,6 +106,50 @@ def test_files_before_a_short_one_stay_and_later_ones_do_not(raw, landing, deliv
     assert raw.unlogged_folders() == []
 
 
+def test_retries_of_a_file_that_fails_a_gate_read_no_later_file(raw, landing, deliver, gated_feed):
+    def locate(url):
+        opened.append(url)
+        return landing.locate(url)
+
+    opened = []
+    urls = [deliver("bad", [(None, NOON)]), deliver("sound", [(1, NOON)])]
+    for _ in range(2):
+        with pytest.raises(IngestError, match="cannot ingest bad: it fails no_count"):
+            raw.ingest(gated_feed, urls, locate)
+    assert opened == ["bad", "bad"]
+
+
+@pytest.mark.parametrize(("has_gates", "expected"), [(True, [1, 2, 3, 1]), (False, [3, 3, 1])])
+def test_a_backfill_converts_files_side_by_side(
+    raw, landing, deliver, gated_feed, monkeypatch, has_gates, expected
+):
+    def counting(spark, action, wave):
+        at_a_time.append(len(wave))
+        return map_concurrently(spark, action, wave)
+
+    at_a_time = []
+    monkeypatch.setattr("martwright.export.raw.map_concurrently", counting)
+    monkeypatch.setattr("martwright.export.raw.MAX_CONCURRENT_ACTIONS", 3)
+    urls = [deliver(name, [(1, NOON)]) for name in "abcdefg"]
+    raw.ingest(gated_feed if has_gates else FEED, urls, landing.locate)
+    assert at_a_time == expected
+    assert [file.source_url for file in raw.logged_files()] == urls
+
+
+@pytest.mark.parametrize(
+    ("refused_rows", "reason"), [([], "it has 0 rows"), ([(None, None)] * 2, "it fails no_count")]
+)
+def test_gated_files_enter_whole_up_to_the_first_refused_one(
+    raw, landing, deliver, gated_feed, refused_rows, reason
+):
+    odd_rows = [(1, NOON), (None, None)] * 2
+    urls = [deliver(name, refused_rows if name in "df" else odd_rows) for name in "abcdef"]
+    with pytest.raises(IngestError, match=f"cannot ingest d: {reason}"):
+        raw.ingest(gated_feed, urls * 2, landing.locate)
+    assert_same_rows(raw.table("facts"), [(*row, name) for name in "abc" for row in odd_rows])
+    assert raw.unlogged_folders() == []
+
+
 def test_a_logged_file_is_not_read_again_even_if_it_changed(raw, landing, deliver):
     raw.ingest(FEED, [deliver("a", [(1, NOON)])] * 2, landing.locate)
     RawLayer(raw.folder).ingest(FEED, [deliver("a", [(9, NOON)])], landing.locate)

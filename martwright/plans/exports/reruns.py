@@ -76,14 +76,20 @@ def export_strict_gates(spark: SparkSession, sf_dir: str) -> DataFrame:
         (PINNED_MONTHS, null_gates(max_percent=10) + range_gates(max_percent=10)),
     ]
     outcomes = []
+    raw_trips = F.lit(0).cast("bigint")
     with taxi_drill(spark, sf_dir) as drill:
         for months, gates in attempts:
             drill.source = replace(drill.source, feeds=[ZONE_FEED, replace(TRIP_FEED, gates=gates)])
             after = drill.export(months)
             error = after.run.failure
             refusal = (error.url, error.gates) if isinstance(error, IngestError) else (None, [])
+            # Raw files never change, so each is counted once, after the run that added it.
+            raw = drill.storage.raw
+            added = [file for file in raw.logged_files("trips") if file.run_id == after.run.run_id]
+            if added:
+                raw_trips += count_of(raw.rows("trips", added))
             figures = {
-                "raw_trips": count_of(after.raw["trips"]),
+                "raw_trips": raw_trips,
                 "zone_trips": scalar_of(after.published["zone_daily_stats"], _all_trips()),
             }
             outcome = literal_frame(spark, [refusal], "refused_url string, broken array<string>")

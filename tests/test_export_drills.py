@@ -1,5 +1,6 @@
 """The export drills, against marts that are worked out trip by trip in plain Python."""
 
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -139,6 +140,31 @@ def test_declared_gates_stop_a_run_at_the_first_bad_file(spark, tmp_path):
     ]
 
 
+def test_the_report_on_gates_counts_each_raw_file_once(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    odd_trips = [trip(None, pulocationid=None, source_url=trip_url(MAR))] * 20
+    trips = [trip(f"{month}-10T12:00") for month in QUARTER] * 1_000 + odd_trips
+    tables = write_tables(tmp_path, trip_records=trips, zone_lookup=zones(1))
+    report = reruns.export_strict_gates(spark, tables)
+    report.explain()
+    # Spark runs equal subqueries once, so only different lists of files are scans of their own.
+    scans = set(re.findall(r"paths\)\[([^]]*/raw/trips/[^]]*)]", capsys.readouterr().out))
+    assert sum(scan.count("/raw/trips/") for scan in scans) == len(QUARTER)
+    broken = ["pulocationid", "tpep_dropoff_datetime", "tpep_pickup_datetime"]
+    assert sorted(rows(report)) == [
+        (1, "success", None, [], 1_000, 1_000),
+        (2, "failed", trip_url(MAR), broken, 2_000, 1_000),
+        (3, "success", None, [], 3_020, 3_000),
+        (4, "success", None, [], 3_020, 3_000),
+    ]
+
+
+def test_the_report_on_gates_counts_zero_if_no_file_came(spark, tmp_path):
+    report = reruns.export_strict_gates(spark, write_tables(tmp_path, zone_lookup=zones(1)))
+    assert dict(report.dtypes)["raw_trips"] == "bigint"
+    assert_same_rows(report, [(n, "failed", trip_url(JAN), [], 0, 0) for n in (1, 2, 3, 4)])
+
+
 def test_an_added_mart(spark, tables):
     def route(row):
         ends = [row["pulocationid"], row["dolocationid"]]
